@@ -1 +1,6 @@
-"""Column expressions: built-in Spark functions only, no Python on the executors."""
+"""Expressions made of built-in Spark functions, so that no Python runs on the executors.
+
+The long ones, in `convert`, `csv_text` and `json_text`, take and return SQL text for `selectExpr` or `F.expr`.
+That is the form in which the schema registry holds custom parsing, and Spark takes a whole expression in one call
+where the `Column` API would need hundreds.
+"""

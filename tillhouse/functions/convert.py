@@ -7,9 +7,6 @@ is allowed. Surrounding ASCII white space is ignored everywhere.
 
 import re
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)"
 EXPONENT = r"[eE][+-]?\d+"
 
@@ -32,7 +29,7 @@ def is_known_type(data_type: str | None) -> bool:
     return data_type in ("string", "date", "timestamp", *_INTEGER_TYPES)
 
 
-def from_text(text: Column, data_type: str) -> Column:
+def from_text(text: str, data_type: str) -> str:
     """Convert to string, int, bigint, decimal(p,s), date or timestamp."""
     if not is_known_type(data_type):
         raise ValueError(f"cannot convert text to {data_type}")
@@ -47,59 +44,59 @@ def from_text(text: Column, data_type: str) -> Column:
     return to_decimal(text, data_type)
 
 
-def fails_to_convert(text: Column, data_type: str) -> Column:
+def fails_to_convert(text: str, data_type: str) -> str:
     """True where something was delivered and the conversion loses it."""
-    return empty_as_null(text).isNotNull() & from_text(text, data_type).isNull()
+    return f"({text} != '' AND {from_text(text, data_type)} IS NULL)"
 
 
-def empty_as_null(text: Column) -> Column:
-    return F.when(text != "", text)
+def empty_as_null(text: str) -> str:
+    return f"CASE WHEN {text} != '' THEN {text} END"
 
 
-def to_integer(text: Column, data_type: str = "int") -> Column:
+def to_integer(text: str, data_type: str = "int") -> str:
     """ASCII digits with an optional sign."""
-    return F.when(_has_digit_at_both_ends(text) | _matches(text, _INTEGER), text.try_cast(data_type))
+    return f"CASE WHEN {_is_unpadded(text)} OR {_matches(text, _INTEGER)} THEN try_cast({text} AS {data_type}) END"
 
 
-def to_decimal(text: Column, data_type: str = "decimal(10,2)") -> Column:
+def to_decimal(text: str, data_type: str = "decimal(10,2)") -> str:
     """A number with optional sign, point and exponent. Halves go away from zero."""
-    exact = text.try_cast(data_type)
-    # Rescaling 1e-999999999 exactly would stall the task, so vanishing numbers are recognised as doubles.
-    vanishes = F.abs(text.try_cast("double")) < 1e-40
-    return F.when(_matches(text, NUMBER), exact).when(
-        _matches(text, NUMBER + EXPONENT), F.when(vanishes, F.lit(0).cast(data_type)).otherwise(exact)
-    )
+    # Rescaling 1e-999999999 exactly would stall the task, so extreme exponents are recognised as doubles.
+    size = f"abs(try_cast({text} AS double))"
+    return f"""try_cast(CASE
+        WHEN {_matches(text, NUMBER)} THEN {text}
+        WHEN {_matches(text, NUMBER + EXPONENT)} THEN CASE WHEN {size} < 1e-40 THEN '0' WHEN {size} < 1e40 THEN {text} END
+    END AS {data_type})"""
 
 
-def to_date(text: Column) -> Column:
+def to_date(text: str) -> str:
     """Year-month-day. An omitted month or day is 1, and a space or T after the day starts ignored text."""
-    usual = (text >= "1") & _has_digit_at_both_ends(text) & (F.substring(text, 5, 1) == "-")
-    return F.when(usual | _matches(text, _DATE), text.try_cast("date"))
+    usual = f"{text} >= '1' AND {_is_unpadded(text)} AND instr({text}, '-') = 5"
+    return f"CASE WHEN {usual} OR {_matches(text, _DATE)} THEN try_cast({text} AS date) END"
 
 
-def to_iso_date(text: Column) -> Column:
+def to_iso_date(text: str) -> str:
     """Exactly YYYY-MM-DD, without padding."""
-    return F.when(text.rlike(rf"\A{_YEAR}-\d\d-\d\d\z"), text.try_cast("date"))
+    return rf"CASE WHEN {text} RLIKE r'\A{_YEAR}-\d\d-\d\d\z' THEN try_cast({text} AS date) END"
 
 
-def to_timestamp(text: Column) -> Column:
+def to_timestamp(text: str) -> str:
     """A full date with optional time and zone. The defaults are midnight and UTC, in any session zone."""
     pattern = _whole(rf"({_DAY})(?:[ T]({_TIME}) ?({_ZONE})?)?")
-    day, time, zone = (empty_as_null(F.regexp_extract(text, pattern, group)) for group in (1, 2, 3))
-    with_seconds = F.substring_index(F.concat(F.coalesce(time, F.lit("0:0")), F.lit(":0")), ":", 3)
-    spelled_out = F.concat(day, F.lit(" "), with_seconds, F.coalesce(zone, F.lit("Z")))
-    usual = text.rlike(rf"\A{_DAY} \d\d:\d\d:\d\d(?:\.\d+)?\z")
-    return F.when(usual, F.concat(text, F.lit("Z"))).otherwise(spelled_out).try_cast("timestamp")
+    day, time, zone = (empty_as_null(f"regexp_extract({text}, {pattern}, {group})") for group in (1, 2, 3))
+    return rf"""try_cast(CASE
+        WHEN {text} RLIKE r'\A{_DAY} \d\d:\d\d:\d\d(?:\.\d+)?\z' THEN {text} || 'Z'
+        ELSE {day} || ' ' || substring_index(coalesce({time}, '0:0') || ':0', ':', 3) || coalesce({zone}, 'Z')
+    END AS timestamp)"""
 
 
 def _whole(pattern: str) -> str:
-    return rf"(?s)\A\s*{pattern}\s*\z"
+    return rf"r'(?s)\A\s*+(?>{pattern})\s*+\z'"
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return text.rlike(_whole(pattern))
+def _matches(text: str, pattern: str) -> str:
+    return f"{text} RLIKE {_whole(pattern)}"
 
 
-def _has_digit_at_both_ends(text: Column) -> Column:
-    """Unpadded text, on which Spark's own cast is strict enough. Nearly every value skips its pattern here."""
-    return (text >= "0") & (text < ":") & F.substring(text, -1, 1).between("0", "9")
+def _is_unpadded(text: str) -> str:
+    """A digit at both ends, where Spark's own cast is strict enough. Nearly every value skips its pattern so."""
+    return f"({text} >= '0' AND {text} < ':' AND contains('0123456789', substring({text}, -1)))"

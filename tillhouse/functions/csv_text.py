@@ -1,23 +1,19 @@
 """Fields of one CSV record held as text, for when their number matters and is not known in advance."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
 
 
-def split_fields(record: Column) -> Column:
+def split_fields(record: str) -> str:
     """All fields, empty and trailing ones too. Quotes around a field protect commas and are doubled inside it."""
-    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(record.contains('"'), F.transform(as_written, _unquote)).otherwise(F.split(record, ",", -1))
+    return f"""CASE
+        WHEN contains({record}, '"') THEN transform(
+            regexp_extract_all({record} || ',', r'{_FIELD_AND_COMMA}', 1),
+            field -> if(field LIKE '"%"', replace(substring(field, 2, length(field) - 2), '""', '"'), field)
+        )
+        ELSE split({record}, ',', -1)
+    END"""
 
 
-def without_line_end(line: Column) -> Column:
+def without_line_end(line: str) -> str:
     """Drop the CR that is left when a CRLF file is split at LF."""
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-
-
-def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(quoted, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"

@@ -7,8 +7,7 @@ parses the object: a string `abc` travels as `<mark>abc` and a number as `110.03
 
 from collections.abc import Collection
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tillhouse.functions.names import text_literal
 
 # A Unicode noncharacter: reserved for a program's own use and never part of interchanged text.
 _MARK = "\ufdd0"
@@ -17,51 +16,49 @@ _STRING = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"(?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
 _KEYS_AND_PUNCTUATION = rf'(?:[^"\d-]++|"{_STRING}"(?=\s*:))*+'
 _NEXT_SCALAR = rf'\G({_KEYS_AND_PUNCTUATION})(?:"({_STRING})"|({_NUMBER})(?!\s*:))'
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def members(text: Column) -> Column:
+def members(text: str) -> str:
     """The object's members, for the other functions here. Null unless the text is exactly one JSON object."""
-    marked = F.regexp_replace(text, _NEXT_SCALAR, f'$1"$3{_MARK}$2"')
+    marked = f"""regexp_replace({text}, r'{_NEXT_SCALAR}', '$1"$3{_MARK}$2"')"""
     # On its own an object may be followed by anything; as the first of two array elements it may not.
-    pair = F.from_json(F.concat(F.lit("["), marked, F.lit(",{}]")), "array<map<string,string>>", _STRICT)
-    return F.when(F.size(pair) == 2, F.map_entries(F.get(pair, 0)))
+    pair = f"from_json('[' || {marked} || ',{{}}]', 'array<map<string,string>>', {_STRICT})"
+    return f"transform(array({pair}), pair -> CASE WHEN size(pair) = 2 THEN map_entries(pair[0]) END)[0]"
 
 
-def member_text(parsed: Column, key: str) -> Column:
+def member_text(parsed: str, key: str) -> str:
     """A member as text: a string's content, a number's spelling, JSON text for anything nested."""
-    value = _last_value(parsed, key)
-    return F.when(value.startswith(_MARK), F.substr(value, F.lit(2))).otherwise(_unmarked(value))
+    as_text = f"if(startswith(member.value, '{_MARK}'), substring(member.value, 2), {_unmarked('member.value')})"
+    return _of_last_member(parsed, key, as_text)
 
 
-def member_json(parsed: Column, key: str) -> Column:
+def member_json(parsed: str, key: str) -> str:
     """A member as JSON text, so that a string keeps its quotes."""
-    return _as_json(_last_value(parsed, key))
+    return _of_last_member(parsed, key, _as_json("member.value"))
 
 
-def other_members(parsed: Column, keys: Collection[str]) -> Column:
+def other_members(parsed: str, keys: Collection[str]) -> str:
     """A JSON object of the members not named in `keys`; null if there are none."""
-    others = F.filter(parsed, lambda member: ~member["key"].isin(list(keys)))
-    written = F.transform(
-        others,
-        lambda member: F.concat(
-            _quoted(member["key"]), F.lit(":"), F.coalesce(_as_json(member["value"]), F.lit("null"))
-        ),
-    )
-    return F.when(F.size(others) > 0, F.concat(F.lit("{"), F.array_join(written, ","), F.lit("}")))
+    is_other = f"member.key NOT IN ({', '.join(map(text_literal, keys))})" if keys else "true"
+    written = f"{_in_quotes('member.key')} || ':' || coalesce({_as_json('member.value')}, 'null')"
+    listed = f"array_join(transform(filter({parsed}, member -> {is_other}), member -> {written}), ',')"
+    return f"CASE WHEN exists({parsed}, member -> {is_other}) THEN '{{' || {listed} || '}}' END"
 
 
-def _last_value(parsed: Column, key: str) -> Column:
-    return F.try_element_at(F.filter(parsed, lambda member: member["key"] == key), F.lit(-1))["value"]
+def _of_last_member(parsed: str, key: str, result: str) -> str:
+    """Of a repeated key the last counts."""
+    named = f"filter({parsed}, member -> member.key = {text_literal(key)})"
+    return f"try_element_at(transform({named}, member -> {result}), -1)"
 
 
-def _as_json(value: Column) -> Column:
-    return F.when(value.startswith(_MARK), _quoted(F.substr(value, F.lit(2)))).otherwise(_unmarked(value))
+def _as_json(value: str) -> str:
+    return f"if(startswith({value}, '{_MARK}'), {_in_quotes(f'substring({value}, 2)')}, {_unmarked(value)})"
 
 
-def _unmarked(value: Column) -> Column:
-    return F.regexp_replace(value, rf'"({_NUMBER}){_MARK}"|{_MARK}', "$1")
+def _unmarked(value: str) -> str:
+    return f"""regexp_replace({value}, r'"({_NUMBER}){_MARK}"|{_MARK}', '$1')"""
 
 
-def _quoted(text: Column) -> Column:
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+def _in_quotes(text: str) -> str:
+    return f"btrim(to_json(array({text})), '[]')"

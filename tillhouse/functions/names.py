@@ -1,4 +1,4 @@
-"""Column names that come from delivered files, and may hold anything."""
+"""Names and texts that come from delivered files or the configuration, and may hold anything."""
 
 import zlib
 from collections.abc import Collection, Iterable
@@ -7,9 +7,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """SQL for the top-level column of this name, even if the name holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def text_literal(text: str | None) -> str:
+    """SQL for this exact text."""
+    if text is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
+
+
 def column(name: str) -> Column:
-    """The top-level column of this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def stored_names(delivered: Iterable[str], known: Collection[str]) -> dict[str, str]:
@@ -28,15 +39,9 @@ def stored_names(delivered: Iterable[str], known: Collection[str]) -> dict[str,
     }
 
 
-def find_stored(name: str, columns: Collection[str]) -> str | None:
-    """Which of the columns stores the delivered name, if any."""
-    return next((stored for stored in (_suffixed(name), name) if stored in columns), None)
-
-
-def delivered_column(name: str, columns: Collection[str]) -> Column:
-    """The values delivered under exactly this name; null text if no file ever had it."""
-    stored = find_stored(name, columns)
-    return F.lit(None).cast("string") if stored is None else column(stored)
+def delivered_as(name: str, columns: Collection[str]) -> str:
+    """SQL for the values that were delivered under exactly this name; null text if no file ever had it."""
+    return next((quoted(stored) for stored in (_suffixed(name), name) if stored in columns), text_literal(None))
 
 
 def _suffixed(name: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tillhouse.functions.names import column
+from tillhouse.functions.names import column, quoted
 
 
 def flatten(rows: DataFrame, arrays: Collection[str] | None = None) -> DataFrame:
@@ -20,14 +20,14 @@ def flatten(rows: DataFrame, arrays: Collection[str] | None = None) -> DataFrame
     while True:
         fields = rows.schema.fields
         if structs := [field for field in fields if isinstance(field.dataType, StructType)]:
-            plain = [(field.name, column(field.name)) for field in fields if field not in structs]
+            plain = [(field.name, quoted(field.name)) for field in fields if field not in structs]
             plain += [
-                (f"{struct.name}_{child}", column(struct.name).getField(child))
+                (f"{struct.name}_{child}", f"{quoted(struct.name)}.{quoted(child)}")
                 for struct in structs
                 for child in struct.dataType.names
             ]
             _refuse_clashes([name for name, _ in plain])
-            rows = rows.select(*(value.alias(name) for name, value in plain))
+            rows = rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in plain))
             continue
         lists = [field.name for field in fields if isinstance(field.dataType, ArrayType)]
         chosen = [name for name in lists if arrays is None or name in arrays]
@@ -39,7 +39,7 @@ def flatten(rows: DataFrame, arrays: Collection[str] | None = None) -> DataFrame
 
 def elements_of(rows: DataFrame, array: str, position: str) -> DataFrame:
     """One flat row per non-null element of one array, with its place in the array, from 1, as `position`."""
-    others = [column(name) for name in rows.columns if name != array]
+    others = [quoted(name) for name in rows.columns if name != array]
     elements = rows.select(*others, F.posexplode(column(array)).alias(position, array))
     present = elements.filter(column(array).isNotNull()).withColumn(position, F.col(position) + 1)
     return flatten(present, arrays=())

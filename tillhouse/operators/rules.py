@@ -1,16 +1,16 @@
 """Quality rules, and the gate that sorts rows into valid, rejected and dropped."""
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
 from tillhouse.functions import convert
-from tillhouse.functions.names import column
+from tillhouse.functions.names import quoted, text_literal
 
 VALID, REJECTED, DROPPED = "valid", "rejected", "dropped"
 VERDICT_COLUMNS = ("outcome", "reject_reason", "drop_cause", "drop_column")
@@ -34,10 +34,10 @@ class Rule:
 
 @dataclass(frozen=True)
 class Check:
-    """A rule bound to a column. `violated` is null where the rule cannot decide."""
+    """A rule bound to a column. The SQL condition `violated` is null where the rule cannot decide."""
 
     column: str
-    violated: Column
+    violated: str
     reason: str
 
 
@@ -58,82 +58,72 @@ def gate(rows: DataFrame, required: Sequence[str], checks: Sequence[Check]) -> D
     A row that lacks a required value is dropped. Otherwise the first violated check rejects it. Otherwise a
     check that cannot decide, having met a null, drops it. Otherwise it is valid.
     """
-    missing = _first((column(name).isNull(), name) for name in required)
-    violation = _first((check.violated, check.reason) for check in checks)
-    undecided = _first((check.violated.isNull(), check.column) for check in checks)
-
-    def verdict(if_missing, if_violated, if_undecided, if_valid) -> Column:
-        return (
-            F.when(missing.isNotNull(), if_missing)
-            .when(violation.isNotNull(), if_violated)
-            .when(undecided.isNotNull(), if_undecided)
-            .otherwise(if_valid)
-        )
-
-    return rows.withColumns(
-        {
-            "outcome": verdict(DROPPED, REJECTED, DROPPED, VALID),
-            "reject_reason": verdict(None, violation, None, None),
-            "drop_cause": verdict("required", None, "undecided", None),
-            "drop_column": verdict(missing, None, undecided, None),
-        }
-    )
+    verdicts = [
+        *((f"{quoted(name)} IS NULL", (DROPPED, None, "required", name)) for name in required),
+        *((check.violated, (REJECTED, check.reason, None, None)) for check in checks),
+        *((f"({check.violated}) IS NULL", (DROPPED, None, "undecided", check.column)) for check in checks),
+        ("true", (VALID, None, None, None)),
+    ]
+
+    def first_that_applies(place: int) -> str:
+        branches = (f"WHEN {applies} THEN {text_literal(verdict[place])}" for applies, verdict in verdicts)
+        return f"CASE {' '.join(branches)} END"
+
+    return rows.withColumns({name: F.expr(first_that_applies(place)) for place, name in enumerate(VERDICT_COLUMNS)})
 
 
 def with_outcome(judged: DataFrame, outcome: str) -> DataFrame:
     """The rows with this outcome, and of the verdict only the columns that explain it."""
     explaining = {VALID: (), REJECTED: ("reject_reason",), DROPPED: ("drop_cause", "drop_column")}[outcome]
     unused = [name for name in VERDICT_COLUMNS if name not in explaining]
-    return judged.filter(F.col("outcome") == outcome).drop(*unused)
-
-
-def _first(labelled: Iterable[tuple[Column, str]]) -> Column:
-    """The label of the first condition that holds, or null."""
-    return F.coalesce(*(F.when(holds, label) for holds, label in labelled), F.lit(None).cast("string"))
+    return judged.filter(f"outcome = '{outcome}'").drop(*unused)
 
 
-def _bound(text: str | None) -> Column | None:
-    """A configured number: exact where a decimal holds it with room to spare, else a double."""
+def _number(text: str | None) -> str | None:
+    """SQL for a configured number: exact where a decimal holds it with room to spare, else a double."""
     if text is None or not _NUMBER.fullmatch(text):
         return None
-    if not 1e-18 <= abs(float(text)) < 1e19 or Decimal(text).as_tuple().exponent < -18:
-        return F.lit(float(text) or 0)
-    return F.lit(Decimal(format(Decimal(text), "f")))
+    size = abs(float(text))
+    if size == 0:
+        return "0"
+    if size < 1e19 and Decimal(text).as_tuple().exponent >= -18:
+        return format(Decimal(text), "f")
+    return f"double('{float(text)}')"
 
 
 def _not_null(rule: Rule, data_type: DataType) -> Check:
-    return Check(rule.column, column(rule.column).isNull(), f"{rule.column} is NULL")
+    return Check(rule.column, f"{quoted(rule.column)} IS NULL", f"{rule.column} is NULL")
 
 
 def _valid_date(rule: Rule, data_type: DataType) -> Check:
-    return Check(rule.column, column(rule.column).isNull(), f"{rule.column} Invalid Date")
+    return Check(rule.column, f"{quoted(rule.column)} IS NULL", f"{rule.column} Invalid Date")
 
 
 def _greater_than(rule: Rule, data_type: DataType) -> Check | None:
-    bound = _bound(rule.value)
+    bound = _number(rule.value)
     if bound is None or not isinstance(data_type, NumericType):
         return None
-    return Check(rule.column, column(rule.column) <= bound, f"{rule.column} <= {rule.value}")
+    return Check(rule.column, f"{quoted(rule.column)} <= {bound}", f"{rule.column} <= {rule.value}")
 
 
 def _range(rule: Rule, data_type: DataType) -> Check | None:
     low, _, high = (rule.value or "").partition("..")
-    low, high = _bound(low), _bound(high)
+    low, high = _number(low), _number(high)
     if low is None or high is None or not isinstance(data_type, NumericType):
         return None
-    return Check(rule.column, ~column(rule.column).between(low, high), f"{rule.column} out of range")
+    return Check(rule.column, f"{quoted(rule.column)} NOT BETWEEN {low} AND {high}", f"{rule.column} out of range")
 
 
 def _valid_phone(rule: Rule, data_type: DataType) -> Check:
-    text = column(text_column(rule.column))
-    return Check(rule.column, text.isNull() | ~text.rlike(r"\A\d{10}\z"), f"{rule.column} Invalid Phone")
+    text = quoted(text_column(rule.column))
+    return Check(rule.column, rf"coalesce({text}, '') NOT RLIKE r'\A\d{{10}}\z'", f"{rule.column} Invalid Phone")
 
 
 def _date_format(rule: Rule, data_type: DataType) -> Check | None:
     if rule.value != "YYYY-MM-DD":
         return None
-    text = column(text_column(rule.column))
-    return Check(rule.column, convert.to_iso_date(text).isNull(), f"{rule.column} Invalid Format")
+    text = quoted(text_column(rule.column))
+    return Check(rule.column, f"{convert.to_iso_date(text)} IS NULL", f"{rule.column} Invalid Format")
 
 
 _BUILDERS: dict[str, Callable[[Rule, DataType], Check | None]] = {

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import convert, json_text
-from tillhouse.functions.names import column, delivered_column
+from tillhouse.functions.names import column, delivered_as, quoted
 from tillhouse.operators import rules
 from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.flatten import flatten
@@ -36,16 +36,14 @@ def typed(records: DataFrame, feed: Feed) -> DataFrame:
     not_business = (*lineage, *(field.name for field in delivery), RESCUED_DATA, RESCUE_REASON)
     fields = [*(feed.fields or (Field(name, None) for name in present if name not in not_business)), *delivery]
 
-    def delivered(field: Field) -> Column:
-        return F.expr(field.parse) if field.parse else delivered_column(field.delivered_name, present)
-
-    renamed = flat.select(*(delivered(field).alias(field.name) for field in fields), *lineage)
+    delivered = {field.name: field.parse or delivered_as(field.delivered_name, present) for field in fields}
+    renamed = flat.selectExpr(*(f"({sql}) AS {quoted(name)}" for name, sql in delivered.items()), *lineage)
     types = dict(renamed.dtypes)
-    judged_as_text = {rule.column for rule in feed.rules if rule.name in rules.TEXT_RULES} & types.keys()
-    return renamed.select(
-        *(_converted(field, types[field.name]).alias(field.name) for field in fields),
+    judged_as_text = sorted({rule.column for rule in feed.rules if rule.name in rules.TEXT_RULES} & types.keys())
+    return renamed.selectExpr(
+        *(f"{_converted(field, types[field.name])} AS {quoted(field.name)}" for field in fields),
         *lineage,
-        *(column(name).cast("string").alias(rules.text_column(name)) for name in sorted(judged_as_text)),
+        *(f"string({quoted(name)}) AS {quoted(rules.text_column(name))}" for name in judged_as_text),
     )
 
 
@@ -63,7 +61,7 @@ def survivors(records: DataFrame, feed: Feed) -> DataFrame:
         rows = rows.drop(*FILE_ORDER)
     if not feed.keys:
         return rows
-    return first_per_key(rows, [column(key) for key in feed.keys], precedence(feed, rows.columns))
+    return first_per_key(rows, [quoted(key) for key in feed.keys], precedence(feed, rows.columns))
 
 
 def judged(records: DataFrame, feed: Feed) -> DataFrame:
@@ -96,9 +94,9 @@ def bind_rule(rule: rules.Rule, rows: DataFrame, feed: Feed) -> rules.Check | No
 
 def _unpack_json(records: DataFrame, feed: Feed) -> DataFrame:
     for name, keys in feed.json_objects.items():
-        records = records.withColumn(name, json_text.members(delivered_column(name, records.columns)))
-        wanted = (json_text.member_text(column(name), key).alias(key) for key in keys)
-        records = records.withColumn(name, F.struct(*wanted))
+        records = records.withColumn(name, F.expr(json_text.members(delivered_as(name, records.columns))))
+        wanted = (f"{json_text.member_text(quoted(name), key)} AS {quoted(key)}" for key in keys)
+        records = records.withColumn(name, F.expr(f"struct({', '.join(wanted)})"))
     return records
 
 
@@ -110,10 +108,10 @@ def _arrays_in_use(feed: Feed) -> set[str] | None:
     return {"_".join(path[: depth + 1]) for path in paths for depth in range(len(path))}
 
 
-def _converted(field: Field, delivered_type: str) -> Column:
-    value = column(field.name)
+def _converted(field: Field, delivered_type: str) -> str:
+    value = quoted(field.name)
     if field.data_type is None:
         return value
     if delivered_type == "string" and convert.is_known_type(field.data_type):
         return convert.from_text(value, field.data_type)
-    return value.try_cast(field.data_type)
+    return f"try_cast({value} AS {field.data_type})"

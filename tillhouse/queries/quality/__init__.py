@@ -1,9 +1,8 @@
 """Data quality: stricter gates, and reports on what the feeds get wrong."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.operators.rules import DROPPED, REJECTED, Rule
+from tillhouse.operators.rules import REJECTED, Rule
 from tillhouse.plans import cleaning, control, silver
 from tillhouse.plans.feeds import CUSTOMERS, ORDERS, PRODUCTS, SALES_FEEDS, Feed, Field
 from tillhouse.queries.inputs import Inputs

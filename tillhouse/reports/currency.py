@@ -58,8 +58,8 @@ def revenue_in_currencies(daily_sales: DataFrame, rates: DataFrame) -> DataFrame
 def _offered_quotes(rates: DataFrame) -> DataFrame:
     dated = rates.select(
         "base_currency",
-        convert.to_iso_date(F.col("rate_date")).alias("quoted_on"),
+        F.expr(convert.to_iso_date("rate_date")).alias("quoted_on"),
         *(F.col(f"rates_{code.lower()}").alias(code) for code in CURRENCIES),
     ).dropna(subset=["base_currency", "quoted_on"])
     quotes = dated.unpivot(["base_currency", "quoted_on"], list(CURRENCIES), "currency", "rate")
-    return quotes.withColumn("rate", convert.to_decimal(F.col("rate"), RATE))
+    return quotes.withColumn("rate", F.expr(convert.to_decimal("rate", RATE)))

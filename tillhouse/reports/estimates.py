@@ -23,14 +23,10 @@ HOT_KEY_COUNTERS = 10_000
 _MERGE_GROUPS = 256
 
 
-def distinct_sketch(value: Column | str) -> Column:
-    return F.hll_sketch_agg(value, SKETCH_BITS)
-
-
 def distinct_buyers(fact: DataFrame) -> DataFrame:
     """Estimated buyers per category and month, and up to that month by uniting the monthly sketches."""
     monthly = fact.groupBy("category", order_month()).agg(
-        F.count("*").alias("total_orders"), distinct_sketch("customer_id").alias("buyers")
+        F.count("*").alias("total_orders"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers")
     )
     to_date = F.hll_union_agg("buyers").over(Window.partitionBy("category").orderBy("order_month"))
     return monthly.select(

@@ -2,16 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions import convert
-from tillhouse.functions.names import column
+from tillhouse.functions.names import quoted, text_literal
 from tillhouse.operators.dedupe import stack
 from tillhouse.plans import cleaning
 from tillhouse.plans.control import as_rule
 from tillhouse.plans.feeds import PRICE, RETAIL_FEEDS
-from tillhouse.reports.estimates import distinct_sketch
+from tillhouse.reports.estimates import SKETCH_BITS
 from tillhouse.sources.literals import frame_of
 
 # The types that the silver tables of the retail feeds use.
@@ -29,21 +29,16 @@ def rule_violation_counts(feeds: Mapping[str, DataFrame], rules: Sequence[Row])
         typed = cleaning.typed(records, feed)
         checks = {entry: check for entry in own if (check := cleaning.bind_rule(as_rule(entry), typed, feed))}
         skipped = [entry for entry in skipped if entry not in checks]
-        counted += _measured(
-            typed,
-            [
-                dict(
-                    rule_id=F.lit(entry.rule_id).cast("bigint"),
-                    table_name=name,
-                    column_name=entry.column_name,
-                    rule_name=entry.rule_name,
-                    status="applied",
-                    violations=F.count_if(check.violated),
-                    undecided=F.count_if(check.violated.isNull()),
-                )
-                for entry, check in checks.items()
-            ],
-        )
+        lines = [
+            {
+                "rule_id": f"{entry.rule_id}L",
+                **_labels(table_name=name, column_name=entry.column_name, rule_name=entry.rule_name, status="applied"),
+                "violations": f"count_if({check.violated})",
+                "undecided": f"count_if(({check.violated}) IS NULL)",
+            }
+            for entry, check in checks.items()
+        ]
+        counted += _measured(typed, lines)
     unusable = [(*entry[:4], "skipped") for entry in skipped]
     return stack([frame_of(spark, unusable, f"{labels}, status string, violations bigint, undecided bigint"), *counted])
 
@@ -63,10 +58,9 @@ def registry_conformance(feeds: Mapping[str, DataFrame], registry: Sequence[Row]
             elif data_type not in REGISTRY_TYPES:
                 uncountable.append((name, field, data_type, "unknown_type"))
             else:
-                failed = F.count_if(convert.fails_to_convert(column(field), data_type))
-                status = F.when(failed > 0, "mismatch").otherwise("ok")
-                labels = dict(source_name=name, column_name=field, expected_datatype=data_type)
-                measures.append(dict(labels, status=status, failed_values=failed))
+                failed = f"count_if({convert.fails_to_convert(quoted(field), data_type)})"
+                labels = _labels(source_name=name, column_name=field, expected_datatype=data_type)
+                measures.append({**labels, "status": f"if({failed} > 0, 'mismatch', 'ok')", "failed_values": failed})
         counted += _measured(records, measures)
     schema = "source_name string, column_name string, expected_datatype string, status string, failed_values bigint"
     return stack([frame_of(spark, uncountable, schema), *counted])
@@ -78,12 +72,11 @@ def cast_failures(feeds: Mapping[str, DataFrame]) -> DataFrame:
     def failures(name: str) -> DataFrame:
         typed = [field for field in RETAIL_FEEDS[name].fields if field.data_type not in ("string", None)]
         lost = [
-            F.when(convert.fails_to_convert(column(field.name), field.data_type), column(field.name)).alias(field.name)
+            f"if({convert.fails_to_convert(field.name, field.data_type)}, {field.name}, NULL) AS {field.name}"
             for field in typed
         ]
-        pairs = (F.struct(F.lit(field.name).alias("column_name"), column(field.name).alias("raw_text")) for field in typed)
-        values = feeds[name].select("seq", *lost).select(F.lit(name).alias("source_name"), "seq", F.inline(F.array(*pairs)))
-        return values.filter(F.col("raw_text").isNotNull())
+        wide = feeds[name].selectExpr(f"{text_literal(name)} AS source_name", "seq", *lost)
+        return wide.unpivot(["source_name", "seq"], None, "column_name", "raw_text").filter("raw_text IS NOT NULL")
 
     return stack(map(failures, feeds)).distinct()
 
@@ -94,9 +87,10 @@ def duplicate_keys(feeds: Mapping[str, DataFrame]) -> DataFrame:
     def repeated(name: str) -> DataFrame:
         feed = RETAIL_FEEDS[name]
         (key,) = (field for field in feed.fields if field.name in feed.keys)
-        others = [convert.empty_as_null(column(other)).alias(other) for other in feed.columns if other != key.name]
-        keyed = feeds[name].select(
-            convert.from_text(column(key.name), key.data_type).cast("bigint").alias("key_value"), "seq", *others
+        keyed = feeds[name].selectExpr(
+            f"bigint({convert.from_text(key.name, key.data_type)}) AS key_value",
+            "seq",
+            *(f"{convert.empty_as_null(other)} AS {other}" for other in feed.columns if other != key.name),
         )
         variant = [other for other in keyed.columns if other != "seq"]
         records = keyed.groupBy(*keyed.columns).agg(F.count("*").alias("rows"))
@@ -124,17 +118,16 @@ def duplicate_keys(feeds: Mapping[str, DataFrame]) -> DataFrame:
 def column_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls, lengths and the estimated number of distinct values of every delivered column."""
 
-    def profile(name: str, field: str) -> dict:
-        text = convert.empty_as_null(column(field))
-        return dict(
-            source_name=name,
-            column_name=field,
-            row_count=F.count("*"),
-            null_count=F.count_if(text.isNull()),
-            min_length=F.min(F.length(text)),
-            max_length=F.max(F.length(text)),
-            distinct_estimate=F.hll_sketch_estimate(distinct_sketch(text)),
-        )
+    def profile(name: str, field: str) -> dict[str, str]:
+        text = convert.empty_as_null(quoted(field))
+        return {
+            **_labels(source_name=name, column_name=field),
+            "row_count": "count(*)",
+            "null_count": f"count(*) - count({text})",
+            "min_length": f"min(length({text}))",
+            "max_length": f"max(length({text}))",
+            "distinct_estimate": f"hll_sketch_estimate(hll_sketch_agg({text}, {SKETCH_BITS}))",
+        }
 
     return stack(
         part
@@ -148,9 +141,11 @@ def _business_columns(records: DataFrame) -> list[str]:
     return [name for name in records.columns if name not in delivery and not name.startswith("_")]
 
 
-def _measured(rows: DataFrame, lines: list[dict[str, Column | str]]) -> list[DataFrame]:
-    """Report lines, each made of labels and aggregates over all `rows`, from a single aggregation."""
-    if not lines:
-        return []
-    structs = (F.struct(*(F.lit(value).alias(name) for name, value in line.items())) for line in lines)
-    return [rows.agg(F.array(*structs).alias("lines")).select(F.inline("lines"))]
+def _labels(**texts: str) -> dict[str, str]:
+    return {name: text_literal(text) for name, text in texts.items()}
+
+
+def _measured(rows: DataFrame, lines: list[dict[str, str]]) -> list[DataFrame]:
+    """Report lines, each given as SQL for labels and aggregates over all `rows`, from a single aggregation."""
+    structs = ["struct(" + ", ".join(f"{sql} AS {name}" for name, sql in line.items()) + ")" for line in lines]
+    return [rows.selectExpr(f"array({', '.join(structs)}) AS lines").selectExpr("inline(lines)")] if lines else []

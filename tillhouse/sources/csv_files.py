@@ -14,15 +14,22 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.convert import empty_as_null
 from tillhouse.functions.csv_text import split_fields, without_line_end
-from tillhouse.functions.names import stored_names
+from tillhouse.functions.names import quoted, stored_names
 from tillhouse.operators.dedupe import stack
 from tillhouse.sources.files import FileSystem, literal_path
-from tillhouse.sources.landed import FILE_ORDER, MAX_COLUMNS, RESCUE_REASON, RESCUED_DATA, SOURCE_FILE, file_order
+from tillhouse.sources.landed import (
+    FILE_ORDER,
+    FILE_ORDER_FROM_SCAN,
+    MAX_COLUMNS,
+    RESCUE_REASON,
+    RESCUED_DATA,
+    SOURCE_FILE,
+)
 from tillhouse.sources.literals import frame_of
 
 _HEADER_READERS = 16
@@ -51,7 +58,7 @@ def describe_csv_folder(spark: SparkSession, folder: str, expected: Sequence[str
     The folder is scanned once, and each task passes on one row per file.
     """
     text = spark.read.text(literal_path(folder), lineSep="\n", recursiveFileLookup=True)
-    lines = text.select("value", *file_order()).filter(F.col("value").rlike(r"[^\x00-\x20]"))
+    lines = text.selectExpr("value", *FILE_ORDER_FROM_SCAN).filter(F.col("value").rlike(r"[^\x00-\x20]"))
     # A scan yields nothing for a file without lines, so such files are taken from Spark's listing.
     listed = frame_of(spark, ((file,) for file in text.inputFiles()), f"{SOURCE_FILE} string")
     scanned = lines.groupBy(SOURCE_FILE).agg(
@@ -62,7 +69,7 @@ def describe_csv_folder(spark: SparkSession, folder: str, expected: Sequence[str
         .groupBy(F.regexp_replace(SOURCE_FILE, r"^(\w+):///", "$1:/").alias("file"))
         .agg(F.max("header").alias("header"), F.max("lines").alias("lines"))
     )
-    header = F.coalesce(split_fields(without_line_end(F.col("header"))), F.array().cast("array<string>"))
+    header = F.expr(f"coalesce({split_fields(without_line_end('header'))}, array())")
     return files.select(
         "file",
         F.size(header).alias("column_count"),
@@ -113,27 +120,26 @@ def _scan_records(spark: SparkSession, paths: list[str], names: list[str]) -> Da
     records = spark.read.csv(
         paths, schema, header=True, multiLine=True, escape='"', columnNameOfCorruptRecord=RESCUED_DATA
     )
-    misfit = _misfit(F.size(split_fields(F.col(RESCUED_DATA))), len(names)).otherwise("broken_quoting")
-    return records.select(
-        *(empty_as_null(F.col(place)).alias(name) for place, name in zip(places, names)),
+    misfit = _misfit(f"size({split_fields(RESCUED_DATA)})", len(names))
+    return records.selectExpr(
+        *(f"{empty_as_null(place)} AS {quoted(name)}" for place, name in zip(places, names)),
         RESCUED_DATA,
-        F.when(F.col(RESCUED_DATA).isNotNull(), misfit).alias(RESCUE_REASON),
-        *file_order(),
+        f"nvl2({RESCUED_DATA}, coalesce({misfit}, 'broken_quoting'), NULL) AS {RESCUE_REASON}",
+        *FILE_ORDER_FROM_SCAN,
     )
 
 
 def _scan_lines(spark: SparkSession, paths: list[str], names: list[str]) -> DataFrame:
     text = spark.read.csv(paths, "line string", header=True, sep=_NO_SEPARATOR, quote="", lineSep="\n")
-    line = without_line_end(F.col("line"))
-    lines = text.select(line.alias("line"), split_fields(line).alias("fields"), *file_order())
-    misfit = _misfit(F.size("fields"), len(names))
-    return lines.select(
-        *(empty_as_null(F.get("fields", place)).alias(name) for place, name in enumerate(names)),
-        F.when(misfit.isNotNull(), F.col("line")).alias(RESCUED_DATA),
-        misfit.alias(RESCUE_REASON),
+    lines = text.selectExpr(f"{without_line_end('line')} AS line", *FILE_ORDER_FROM_SCAN)
+    misfit = _misfit("size(fields)", len(names))
+    return lines.selectExpr("*", f"{split_fields('line')} AS fields").selectExpr(
+        *(f"{empty_as_null(f'get(fields, {place})')} AS {quoted(name)}" for place, name in enumerate(names)),
+        f"nvl2({misfit}, line, NULL) AS {RESCUED_DATA}",
+        f"{misfit} AS {RESCUE_REASON}",
         *FILE_ORDER,
     )
 
 
-def _misfit(fields: Column, width: int) -> Column:
-    return F.when(fields < width, "too_few_fields").when(fields > width, "too_many_fields")
+def _misfit(fields: str, width: int) -> str:
+    return f"CASE WHEN {fields} < {width} THEN 'too_few_fields' WHEN {fields} > {width} THEN 'too_many_fields' END"

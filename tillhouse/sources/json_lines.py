@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import json_text
-from tillhouse.functions.names import stored_names
+from tillhouse.functions.names import quoted, stored_names
 from tillhouse.sources.files import literal_path
-from tillhouse.sources.landed import MAX_COLUMNS, RESCUE_REASON, RESCUED_DATA, file_order
+from tillhouse.sources.landed import FILE_ORDER_FROM_SCAN, MAX_COLUMNS, RESCUE_REASON, RESCUED_DATA
 
 
 def read_json_lines(
@@ -24,7 +24,7 @@ def read_json_lines(
     beyond `MAX_COLUMNS` are rescued instead, rarest first.
     """
     text = spark.read.text([literal_path(file) for file in files])
-    lines = text.select(F.col("value").alias("_line"), *file_order())
+    lines = text.selectExpr("value AS _line", *FILE_ORDER_FROM_SCAN)
     return parse_json_lines(lines, "_line", keys or _learn_keys(text, known), nested, known)
 
 
@@ -36,23 +36,23 @@ def parse_json_lines(
     The keys in `nested` are kept as JSON text. Other keys than `keys`, and lines that are not a JSON object,
     go to the rescued data.
     """
-    parsed = F.col("_members")
-    objects = lines.filter(F.col(line).rlike(r"\S")).withColumn("_members", json_text.members(F.col(line)))
+    objects = lines.filter(rf"{line} RLIKE r'\S'").selectExpr("*", f"{json_text.members(line)} AS _members")
+    objects = objects.selectExpr("*", f"{json_text.other_members('_members', keys)} AS _others")
     values = [
-        (json_text.member_json if key in nested else json_text.member_text)(parsed, key).alias(name)
+        f"{(json_text.member_json if key in nested else json_text.member_text)('_members', key)} AS {quoted(name)}"
         for key, name in stored_names(keys, known).items()
     ]
-    others = json_text.other_members(parsed, keys)
-    return objects.select(
+    reason = "CASE WHEN _members IS NULL THEN 'not_an_object' WHEN _others IS NOT NULL THEN 'unexpected_keys' END"
+    return objects.selectExpr(
         *values,
-        F.when(parsed.isNull(), F.col(line)).otherwise(others).alias(RESCUED_DATA),
-        F.when(parsed.isNull(), "not_an_object").when(others.isNotNull(), "unexpected_keys").alias(RESCUE_REASON),
-        *(name for name in lines.columns if name != line),
+        f"if(_members IS NULL, {line}, _others) AS {RESCUED_DATA}",
+        f"{reason} AS {RESCUE_REASON}",
+        *(quoted(name) for name in lines.columns if name != line),
     )
 
 
 def _learn_keys(text: DataFrame, known: Collection[str]) -> list[str]:
-    uses = text.select(F.explode(json_text.members(F.col("value"))["key"]).alias("key")).groupBy("key").count()
+    uses = text.selectExpr(f"explode({json_text.members('value')}.key) AS key").groupBy("key").count()
     is_known = F.col("key").isin(list(known))
     commonest = [row.key for row in uses.orderBy(is_known.desc(), F.desc("count"), "key").take(MAX_COLUMNS)]
     new = [key for key in commonest if key not in known]

@@ -1,8 +1,5 @@
 """The columns that every reader of landed files adds to the delivered ones."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Input that fits no column, and why. Both are null for a record that fits.
 RESCUED_DATA = "_rescued_data"
 RESCUE_REASON = "_rescue_reason"
@@ -10,12 +7,11 @@ RESCUE_REASON = "_rescue_reason"
 # Sorting by these three gives the records in the order of their files' names, and of their places in them.
 SOURCE_FILE = "_source_file"
 FILE_ORDER = (SOURCE_FILE, "_source_block", "_source_row")
+FILE_ORDER_FROM_SCAN = (
+    f"_metadata.file_path AS {SOURCE_FILE}",
+    "_metadata.file_block_start AS _source_block",
+    "monotonically_increasing_id() AS _source_row",
+)
 
 # A wider record is taken for a file without a header, or for data used as keys.
 MAX_COLUMNS = 1000
-
-
-def file_order() -> list[Column]:
-    """The `FILE_ORDER` columns, to be selected straight from a file scan."""
-    values = (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    return [value.alias(name) for value, name in zip(values, FILE_ORDER)]

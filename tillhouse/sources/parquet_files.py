@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, TimestampNTZType, TimestampType
 
-from tillhouse.functions.names import column, stored_names
+from tillhouse.functions.names import column, quoted, stored_names
 from tillhouse.sources.files import literal_path
-from tillhouse.sources.landed import RESCUE_REASON, RESCUED_DATA, file_order
+from tillhouse.sources.landed import FILE_ORDER_FROM_SCAN, RESCUE_REASON, RESCUED_DATA
 
 
 def scan_parquet(spark: SparkSession, paths: Sequence[str], merge_schemas: bool = False) -> DataFrame:
@@ -20,10 +20,10 @@ def scan_parquet(spark: SparkSession, paths: Sequence[str], merge_schemas: bool
 
 def read_parquet(spark: SparkSession, files: Sequence[str], known: StructType) -> DataFrame:
     """The records of a batch of files, for a table with the `known` schema."""
-    return fit_to_table(scan_parquet(spark, files, merge_schemas=True), known, *file_order())
+    return fit_to_table(scan_parquet(spark, files, merge_schemas=True), known, FILE_ORDER_FROM_SCAN)
 
 
-def fit_to_table(records: DataFrame, known: StructType, *lineage) -> DataFrame:
+def fit_to_table(records: DataFrame, known: StructType, lineage: Sequence[str] = ()) -> DataFrame:
     """Typed records in a form that the table can take: a column that has changed its type is rescued as JSON."""
     names = stored_names(records.columns, known.names)
     types = {field.name: field.dataType for field in known}
@@ -34,9 +34,9 @@ def fit_to_table(records: DataFrame, known: StructType, *lineage) -> DataFrame:
         (F.lit(None).cast(types[stored]) if name in misfits else column(name)).alias(stored)
         for name, stored in names.items()
     ]
-    rescued = F.nullif(F.to_json(F.struct(*map(column, misfits))) if misfits else F.lit("{}"), F.lit("{}"))
-    reason = F.when(rescued.isNotNull(), "changed_type")
-    return records.select(*values, rescued.alias(RESCUED_DATA), reason.alias(RESCUE_REASON), *lineage)
+    rescued = f"nullif(to_json(struct({', '.join(map(quoted, misfits))})), '{{}}')"
+    added = (f"{rescued} AS {RESCUED_DATA}", f"nvl2({rescued}, 'changed_type', NULL) AS {RESCUE_REASON}", *lineage)
+    return records.select(*values, *map(F.expr, added))
 
 
 def _fits(new: DataType, known: DataType | None) -> bool:

@@ -62,7 +62,7 @@ def monitor_feed(store: Store, records: DataFrame) -> DataFrame:
     The stream's state is four counters per store and day. Each batch stores the windows that it changed.
     """
     typed = cleaning.typed(records, ORDERS).withColumn("landing_date", utc_date("landed_at"))
-    violations = [cleaning.bind_rule(rule, typed, ORDERS).violated for rule in ORDERS.rules]
+    violations = [F.expr(cleaning.bind_rule(rule, typed, ORDERS).violated) for rule in ORDERS.rules]
     counts = typed.groupBy(*MONITOR_KEYS).agg(
         F.count("*").alias("input_rows"),
         F.count_if(F.greatest(*(F.col(name).isNull() for name in ORDERS.required))).alias("missing_rows"),
