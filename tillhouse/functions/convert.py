@@ -60,11 +60,11 @@ def to_integer(text: str, data_type: str = "int") -> str:
 
 def to_decimal(text: str, data_type: str = "decimal(10,2)") -> str:
     """A number with optional sign, point and exponent. Halves go away from zero."""
-    # Rescaling 1e-999999999 exactly would stall the task, so extreme exponents are recognised as doubles.
-    size = f"abs(try_cast({text} AS double))"
+    usual = f"{_is_unpadded(text)} AND length({text}) = octet_length({text}) AND NOT contains({text}, '-')"
+    # Rescaling 1e-999999999 exactly would stall the task, so vanishing numbers are recognised as doubles.
     return f"""try_cast(CASE
-        WHEN {_matches(text, NUMBER)} THEN {text}
-        WHEN {_matches(text, NUMBER + EXPONENT)} THEN CASE WHEN {size} < 1e-40 THEN '0' WHEN {size} < 1e40 THEN {text} END
+        WHEN {text} >= '1' AND {usual} OR {_matches(text, NUMBER)} THEN {text}
+        WHEN {_matches(text, NUMBER + EXPONENT)} THEN if(abs(try_cast({text} AS double)) < 1e-40, '0', {text})
     END AS {data_type})"""
 
 
@@ -98,5 +98,6 @@ def _matches(text: str, pattern: str) -> str:
 
 
 def _is_unpadded(text: str) -> str:
-    """A digit at both ends, where Spark's own cast is strict enough. Nearly every value skips its pattern so."""
-    return f"({text} >= '0' AND {text} < ':' AND contains('0123456789', substring({text}, -1)))"
+    """A digit first and no control character last. Nearly all values pass this and are spared a pattern."""
+    last_byte = f"substring(binary({text}), -1)"
+    return rf"({text} >= '0' AND {text} < ':' AND {last_byte} > x'20' AND NOT endswith({text}, '\u007f'))"

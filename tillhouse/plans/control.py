@@ -2,13 +2,12 @@
 
 import logging
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.functions import convert
 from tillhouse.operators.rules import STANDARD_RULES, Rule
@@ -34,6 +33,7 @@ SCHEMAS = {
 }
 
 # Sources, registered columns and rules are kept by hand and read into memory to build plans from.
+HAND_KEPT = ("source_config", "schema_registry", "quality_rules")
 MAX_ENTRIES = 100_000
 # Registered types that need no more than Spark's own cast.
 _PLAIN_TYPES = ("boolean", "tinyint", "smallint", "float", "double")
@@ -65,25 +65,23 @@ class Configuration:
         return cls(**dict(zip(tables, found)))
 
     @classmethod
-    def from_entries(cls, spark: SparkSession, **tables: Collection[tuple]) -> "Configuration":
+    def from_entries(cls, **tables: Collection[tuple]) -> "Configuration":
         """The same from tuples in the tables' column order. Trailing columns may be left out."""
-        frames = {name: frame_of(spark, rows, SCHEMAS[name]) for name, rows in tables.items()}
-        return cls.from_frames(spark, **frames)
+        return cls(**{name: _as_entries(rows, name) for name, rows in tables.items()})
 
     @classmethod
     def stored(cls, store: Store) -> "Configuration":
-        return cls.from_frames(store.spark, **{name: table(store, name).read() for name in vars(cls())})
+        return cls.from_frames(store.spark, **{name: table(store, name).read() for name in HAND_KEPT})
 
     @classmethod
-    def retail(cls, spark: SparkSession) -> "Configuration":
+    def retail(cls, load_type: str = "full") -> "Configuration":
         """The four retail feeds, landing in `landing/<name>`, with their columns and rules."""
         feeds = RETAIL_FEEDS.values()
         rules = [(feed.name, rule.column, rule.name, rule.value) for feed in feeds for rule in feed.rules]
         types = {(feed.name, field.name): field.data_type for feed in feeds for field in feed.fields}
         return cls.from_entries(
-            spark,
             source_config=[
-                (feed.name, f"landing/{feed.name}", "json" if feed.json_objects else "csv", feed.name, "full", "Y")
+                (feed.name, f"landing/{feed.name}", "json" if feed.json_objects else "csv", feed.name, load_type, "Y")
                 for feed in feeds
             ],
             schema_registry=[
@@ -98,6 +96,10 @@ class Configuration:
         """The distinct entries whose flag is exactly `Y`."""
         return list(dict.fromkeys(Source(*entry[:4]) for entry in self.source_config if entry.is_active == "Y"))
 
+    def is_incremental(self, source: Source) -> bool:
+        """Whether the source's load type asks to merge its new records rather than to rebuild its tables."""
+        return all(entry.load_type == "incremental" for entry in self.source_config if entry[:4] == source)
+
     def feed(self, name: str, enforced: Collection[str] = STANDARD_RULES) -> Feed:
         """A source's feed, under its configured rules of the `enforced` kinds, lowest `rule_id` first.
 
@@ -138,14 +140,11 @@ def as_rule(entry: Row) -> Rule:
 def entries(rows: DataFrame, name: str) -> tuple[Row, ...]:
     """The distinct rows of a hand-kept table, in the layout of the control table of this name."""
     present = rows.columns
-    layout = [
-        (F.col(field.name) if field.name in present else F.lit(None)).cast(field.dataType).alias(field.name)
-        for field in StructType.fromDDL(SCHEMAS[name])
-    ]
-    found = rows.select(*layout).take(MAX_ENTRIES + 1)
+    layout = [f"CAST({column if column in present else 'NULL'} AS {to})" for column, to in _column_types(name).items()]
+    found = rows.selectExpr(*layout).take(MAX_ENTRIES + 1)
     if len(found) > MAX_ENTRIES:
         raise ValueError(f"{name} has more than {MAX_ENTRIES} entries")
-    return tuple(dict.fromkeys(found))
+    return _as_entries(found, name)
 
 
 def add_entries(store: Store, name: str, rows: Collection[tuple]) -> DataFrame:
@@ -176,6 +175,14 @@ def set_up(store: Store, configuration: Configuration) -> None:
     in_parallel(store.spark, fill, SCHEMAS)
 
 
+def _column_types(name: str) -> dict[str, str]:
+    return dict(column.split() for column in SCHEMAS[name].split(", "))
+
+
+def _as_entries(rows: Iterable[tuple], name: str) -> tuple[Row, ...]:
+    return tuple(dict.fromkeys(Row(**dict(zip_longest(_column_types(name), row))) for row in rows))
+
+
 def _rule_order(entry: Row) -> tuple:
     return entry.rule_id is None, entry.rule_id or 0
 

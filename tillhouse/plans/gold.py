@@ -1,5 +1,7 @@
 """Gold: the product dimension, the sales fact table and its three summaries."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,11 +40,12 @@ def match_orders(orders: DataFrame, products: DataFrame, customers: DataFrame, h
 def fact_orders(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per silver order with a silver product and customer, at the customer's present address."""
     matched = match_orders(
-        orders.select(*ORDER_COLUMNS),
-        products.select("product_id", *PRODUCT_COLUMNS),
-        customers.select("customer_id", *ADDRESS_COLUMNS),
+        orders.selectExpr(*ORDER_COLUMNS),
+        products.selectExpr("product_id", *PRODUCT_COLUMNS),
+        customers.selectExpr("customer_id", *ADDRESS_COLUMNS),
     )
-    return matched.select(*ORDER_COLUMNS, *PRODUCT_COLUMNS, *ADDRESS_COLUMNS, money.line_amount().alias("sales_amount"))
+    sales = matched.selectExpr(*ORDER_COLUMNS, *PRODUCT_COLUMNS, *ADDRESS_COLUMNS)
+    return sales.withColumn("sales_amount", money.line_amount())
 
 
 def daily_sales_summary(fact: DataFrame) -> DataFrame:
@@ -71,9 +74,14 @@ SUMMARIES = {
 }
 
 
-def refresh(store: Store) -> None:
+def stored_silver(store: Store, tables: Mapping[str, str] | None = None) -> list[DataFrame]:
+    """The silver orders, products and customers. `tables` names those that are not called after their feed."""
+    return [store.read("silver", (tables or {}).get(feed.name, feed.name)) for feed in SALES_FEEDS]
+
+
+def refresh(store: Store, tables: Mapping[str, str] | None = None) -> None:
     """Replace the five tables from the stored silver tables, and make them available to SQL by name."""
-    orders, products, customers = (store.read("silver", feed.name) for feed in SALES_FEEDS)
+    orders, products, customers = stored_silver(store, tables)
     replace_tables(store, dim_products=dim_products(products), fact_orders=fact_orders(orders, products, customers))
     refresh_summaries(store)
     register_views(store)

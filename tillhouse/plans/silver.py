@@ -5,7 +5,6 @@ be merged in later without going back to bronze.
 """
 
 from collections.abc import Collection
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from tillhouse.run import Run, in_parallel
 from tillhouse.sources.landed import FILE_ORDER
 from tillhouse.sources.literals import frame_of
 from tillhouse.sources.scratch import cached
-from tillhouse.sources.tables import Store
+from tillhouse.sources.tables import APPEND, SNAPSHOT, Store
 
 LAYERS = {VALID: "silver", REJECTED: "reject", DROPPED: "dropped"}
 
@@ -30,16 +29,14 @@ _ACCOUNT = (
 )
 
 
-class Outcomes(NamedTuple):
-    valid: DataFrame
-    rejected: DataFrame
-    dropped: DataFrame
+def stamped(judged: DataFrame, run: Run) -> DataFrame:
+    """Judged rows with the time of processing and the rejected flag."""
+    return judged.withColumns({"processed_at": F.lit(run.at), "is_rejected": F.expr(f"outcome = '{REJECTED}'")})
 
 
-def stamped(judged: DataFrame, outcome: str, run: Run) -> DataFrame:
-    """The rows with one outcome as their table stores them."""
-    stamps = {"processed_at": F.lit(run.at), "is_rejected": F.lit(outcome == REJECTED)}
-    return with_outcome(judged, outcome).withColumns(stamps)
+def quarantine(store: Store, name: str, judged: DataFrame, run: Run) -> DataFrame:
+    """Replace only the reject table of this name, for a gate that stands beside the main one."""
+    return store.table(LAYERS[REJECTED], name).replace(with_outcome(stamped(judged, run), REJECTED))
 
 
 def stored_outcomes(store: Store, name: str) -> DataFrame | None:
@@ -49,30 +46,14 @@ def stored_outcomes(store: Store, name: str) -> DataFrame | None:
     return stack(parts) if parts else None
 
 
-def replace_tables(store: Store, name: str, judged: DataFrame, run: Run) -> Outcomes:
-    """Replace the three tables of this name from one evaluation of `judged`. An empty one keeps its columns."""
-
-    def replace(outcome: str) -> DataFrame:
-        return store.table(LAYERS[outcome], name).replace(stamped(judged, outcome, run))
-
-    with cached(judged):
-        return Outcomes(replace(VALID), *in_parallel(store.spark, replace, (REJECTED, DROPPED)))
-
-
 def append_to_tables(store: Store, name: str, judged: DataFrame, run: Run, batch: str | None = None) -> None:
     """Append each judged row to the table for its outcome."""
-
-    def append(outcome: str) -> None:
-        store.table(LAYERS[outcome], name).append(stamped(judged, outcome, run), batch)
-
-    with cached(judged):
-        append(VALID)
-        in_parallel(store.spark, append, (REJECTED, DROPPED))
+    store.route(stamped(judged, run), "outcome", LAYERS, name, APPEND, batch)
 
 
-def rebuild(store: Store, feed: Feed, records: DataFrame, run: Run, name: str | None = None) -> Outcomes:
-    """Replace a feed's tables from all its records."""
-    return replace_tables(store, name or feed.name, cleaning.judged(records, feed), run)
+def rebuild(store: Store, feed: Feed, records: DataFrame, run: Run, name: str | None = None) -> None:
+    """Replace rows and schema of a feed's three tables from all its records. An empty one keeps its columns."""
+    store.route(stamped(cleaning.judged(records, feed), run), "outcome", LAYERS, name or feed.name, SNAPSHOT)
 
 
 def merge_records(
@@ -85,39 +66,37 @@ def merge_records(
     stop between two tables completes it.
     """
     name = name or feed.name
-    challengers = cleaning.judged(records, feed)
     if not feed.keys:
-        append_to_tables(store, name, challengers, run, batch)
+        append_to_tables(store, name, cleaning.judged(records, feed), run, batch)
+        return
+    holders = stored_outcomes(store, name)
+    if holders is None:
+        rebuild(store, feed, records, run, name)
         return
 
-    def merge(changes: DataFrame) -> None:
-        def merge_outcome(outcome: str) -> None:
-            store.table(LAYERS[outcome], name).merge(stamped(changes, outcome, run), feed.keys, batch)
+    def merge(outcome: str) -> None:
+        own = changes.filter(F.col("outcome") == outcome).drop("outcome")
+        store.table(LAYERS[outcome], name).merge(own, feed.keys)
 
-        merge_outcome(VALID)
-        in_parallel(store.spark, merge_outcome, (REJECTED, DROPPED))
-
-    holders = stored_outcomes(store, name)
-    with cached(challengers):
-        if holders is None:
-            merge(challengers)
-        else:
-            with cached(_contest(holders, challengers, feed)) as changes:
-                merge(changes)
+    with (
+        cached(stamped(cleaning.judged(records, feed), run)) as challengers,
+        cached(_contest(holders, challengers, feed)) as changes,
+    ):
+        merge(VALID)
+        in_parallel(store.spark, merge, (REJECTED, DROPPED))
 
 
 def refresh_active_sources(
     store: Store, run: Run, configuration: Configuration | None = None, enforced: Collection[str] = STANDARD_RULES
-) -> list[Source]:
-    """Rebuild the tables of every active source from its bronze table, and return those sources."""
+) -> None:
+    """Rebuild the tables of every active source from its bronze table, under the configured rules."""
     configuration = configuration or Configuration.stored(store)
 
     def refresh(source: Source) -> None:
-        rebuild(store, configuration.feed(source.name, enforced), store.read("bronze", source.target), run, source.target)
+        feed = configuration.feed(source.name, enforced)
+        rebuild(store, feed, store.read("bronze", source.target), run, source.target)
 
-    sources = loaded_sources(store, configuration)
-    in_parallel(store.spark, refresh, sources)
-    return sources
+    in_parallel(store.spark, refresh, loaded_sources(store, configuration))
 
 
 def loaded_sources(store: Store, configuration: Configuration) -> list[Source]:

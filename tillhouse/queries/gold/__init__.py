@@ -56,8 +56,8 @@ def fact_orders_incremental_merge(spark: SparkSession, data_dir: str, cutoff: da
     store, run = Store.scratch(spark), Run()
     is_early = F.col("landed_at") < F.lit(cutoff)
     early = Inputs(spark, data_dir, is_early)
-    cleaned = in_parallel(spark, lambda feed: silver.rebuild(store, feed, early.records(feed), run).valid, SALES_FEEDS)
-    store.table(gold.LAYER, "fact_orders").replace(gold.fact_orders(*cleaned))
+    in_parallel(spark, lambda feed: silver.rebuild(store, feed, early.records(feed), run), SALES_FEEDS)
+    gold.replace_tables(store, fact_orders=gold.fact_orders(*gold.stored_silver(store)))
     return incremental.apply_deliveries(store, Inputs(spark, data_dir, ~is_early).sales_records(), run)
 
 

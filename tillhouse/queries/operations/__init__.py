@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.dedupe import stack
 from tillhouse.plans import audit, checks, control, customers, gold
 from tillhouse.plans.control import Configuration
-from tillhouse.plans.feeds import RETAIL_FEEDS, SALES_FEEDS
+from tillhouse.plans.feeds import RETAIL_FEEDS
 from tillhouse.queries.inputs import MERGE_TIME, Inputs
 from tillhouse.reports import loads
 from tillhouse.run import in_parallel
@@ -18,7 +18,7 @@ from tillhouse.sources.tables import Store
 def control_tables_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill the control and audit tables, repeat the setup, and count the rows that are then stored."""
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
-    given = {name: inputs.table(name) for name in ("source_config", "schema_registry", "quality_rules")}
+    given = {name: inputs.table(name) for name in control.HAND_KEPT}
     configuration = Configuration.from_frames(spark, **given)
     control.set_up(store, configuration)
     control.set_up(store, configuration)
@@ -35,7 +35,7 @@ def table_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> Da
     """
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
     in_parallel(spark, lambda feed: store.table("silver", feed.name).replace(inputs.silver(feed)), RETAIL_FEEDS.values())
-    orders, products, cleaned_customers = (store.read("silver", feed.name) for feed in SALES_FEEDS)
+    orders, products, cleaned_customers = gold.stored_silver(store)
     fact = gold.fact_orders(orders, products, cleaned_customers)
     gold.replace_tables(store, fact_orders=fact, dim_products=gold.dim_products(products))
     customers.initial_load(customers.dimension_table(store), cleaned_customers, MERGE_TIME)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.rules import REJECTED, Rule
+from tillhouse.operators.rules import Rule
 from tillhouse.plans import cleaning, control, silver
 from tillhouse.plans.feeds import CUSTOMERS, ORDERS, PRODUCTS, SALES_FEEDS, Feed, Field
 from tillhouse.queries.inputs import Inputs
@@ -22,23 +22,23 @@ ORDER_DATES = Feed(
 def rule_valid_phone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the customers with the phone rule, ten ASCII digits, after the email rule, and show each verdict."""
     feed = CUSTOMERS.with_rules(*CUSTOMERS.rules, PHONE_RULE)
-    stored = silver.rebuild(Store.scratch(spark), feed, Inputs(spark, data_dir).records(feed), Run())
-    gated = stored.valid.unionByName(stored.rejected, allowMissingColumns=True)
+    store = Store.scratch(spark)
+    silver.rebuild(store, feed, Inputs(spark, data_dir).records(feed), Run())
+    gated = store.read("silver", feed.name).unionByName(store.read("reject", feed.name))
     return gated.select("seq", "customer_id", "phone", "is_rejected", "reject_reason")
 
 
 def rule_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the silver orders whose quantity or price lies outside the `ORDER_RANGES`."""
     judged = cleaning.judge(Inputs(spark, data_dir).silver(ORDERS), ORDERS.with_rules(*ORDER_RANGES))
-    rejected = Store.scratch(spark).table("reject", ORDERS.name).replace(silver.stamped(judged, REJECTED, Run()))
+    rejected = silver.quarantine(Store.scratch(spark), ORDERS.name, judged, Run())
     return rejected.select("order_id", "quantity", "unit_price", "reject_reason")
 
 
 def rule_date_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every order record whose date is impossible, or real but not written as YYYY-MM-DD."""
     judged = cleaning.judged(Inputs(spark, data_dir).records(ORDERS), ORDER_DATES)
-    quarantine = Store.scratch(spark).table("reject", ORDER_DATES.name)
-    rejected = quarantine.replace(silver.stamped(judged, REJECTED, Run()).distinct())
+    rejected = silver.quarantine(Store.scratch(spark), ORDER_DATES.name, judged.distinct(), Run())
     return rejected.select("seq", "order_id", "raw_date", "reject_reason")
 
 

@@ -76,13 +76,16 @@ def web_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return web_orders.order_lines(Inputs(spark, data_dir).table("web_orders"))
 
 
-def _rebuild(spark: SparkSession, data_dir: str, feed: Feed) -> silver.Outcomes:
-    return silver.rebuild(Store.scratch(spark), feed, Inputs(spark, data_dir).records(feed), Run())
+def _rebuild(spark: SparkSession, data_dir: str, feed: Feed) -> Store:
+    store = Store.scratch(spark)
+    silver.rebuild(store, feed, Inputs(spark, data_dir).records(feed), Run())
+    return store
 
 
 def _valid(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return _rebuild(spark, data_dir, feed).valid.select(*feed.columns, "seq")
+    return _rebuild(spark, data_dir, feed).read("silver", feed.name).select(*feed.columns, "seq")
 
 
 def _rejected(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return _rebuild(spark, data_dir, feed).rejected.select(*feed.columns, "seq", "is_rejected", "reject_reason")
+    rejected = _rebuild(spark, data_dir, feed).read("reject", feed.name)
+    return rejected.select(*feed.columns, "seq", "is_rejected", "reject_reason")

@@ -68,14 +68,17 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.0075) ->
     most = int(1 / share) + 2
     partial = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.count("*").alias("rows"),
-        *(F.call_function("approx_top_k_accumulate", F.col(name), F.lit(HOT_KEY_COUNTERS)).alias(name) for name in columns),
+        *(F.expr(f"approx_top_k_accumulate({name}, {HOT_KEY_COUNTERS}) AS {name}") for name in columns),
     )
 
     def commonest(name: str) -> Column:
-        sketch = F.call_function("approx_top_k_combine", F.col(name), F.lit(HOT_KEY_COUNTERS))
-        return F.struct(F.lit(name).alias("name"), F.call_function("approx_top_k_estimate", sketch, F.lit(most)).alias("top"))
+        top = f"approx_top_k_estimate(approx_top_k_combine({name}, {HOT_KEY_COUNTERS}), {most})"
+        return F.struct(F.lit(name).alias("name"), F.expr(top).alias("top"))
 
-    merged = partial.agg(F.sum("rows").alias("rows"), F.array(*map(commonest, columns)).alias("columns"))
+    # Grouping by a constant gives no row for an empty table, where there would be no sketch to combine.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.sum("rows").alias("rows"), F.array(*map(commonest, columns)).alias("columns")
+    )
     return (
         merged.select("rows", F.inline("columns"))
         .select("rows", "name", F.inline("top"))

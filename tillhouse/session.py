@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs are tuned for. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -8,6 +9,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets a task write the silver, reject and dropped rows side by side instead of sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -19,3 +23,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, setting: str, value: int) -> Iterator[None]:
+    """Within a block, use this value for a setting that only affects speed, unless the user has chosen one."""
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

@@ -115,6 +115,8 @@ def _distinct_names(names: list[str], file: str) -> tuple[str, ...]:
 
 
 def _scan_records(spark: SparkSession, paths: list[str], names: list[str]) -> DataFrame:
+    if not names:
+        return _scan_lines(spark, paths, names)
     places = [f"_c{place}" for place in range(len(names))]
     schema = ", ".join(f"{name} string" for name in (*places, RESCUED_DATA))
     records = spark.read.csv(

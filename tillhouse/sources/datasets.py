@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.files import literal_path
+from tillhouse.sources.files import NEVER_TOO_OLD, literal_path
 from tillhouse.sources.parquet_files import scan_parquet
 
 BYTES_PER_BATCH = 256 * 1024**3
@@ -35,4 +35,4 @@ def stream_table(spark: SparkSession, folder: str, name: str, bytes_per_batch: i
     # A stream cannot start from a single file, but it can from a pattern, which matches a file or a folder.
     pattern = f"{literal_path(folder)}/{{{name}.parquet}}"
     reader = spark.readStream.schema(read_table(spark, folder, name).schema)
-    return reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d").parquet(pattern)
+    return reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=NEVER_TOO_OLD).parquet(pattern)

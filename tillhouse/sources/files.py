@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# By default a file stream ignores files dated a week before its newest, as a copied backlog may well be.
+NEVER_TOO_OLD = "36500d"
+
 
 class FileSystem:
     """The Hadoop file system that holds a location, under the session's settings."""
@@ -29,6 +32,15 @@ class FileSystem:
         """The bytes at and below a path."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def touch(self, file: str) -> None:
+        self._system.create(self._path(file)).close()
+
+    def move(self, source: str, target: str) -> None:
+        """Move a folder to a path that must not exist yet."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot move {source} to {target}")
+
     def first_bytes(self, file: str, count: int) -> bytes:
         """The start of a file, decompressed if its name says that it is compressed."""
         if self._codecs is None:

@@ -10,7 +10,8 @@ overwritten or deleted. A table takes one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 from tillhouse.operators.changes import DELETED, apply_changes
 from tillhouse.operators.dedupe import first_per_key, stack
 from tillhouse.sources.files import FileSystem, is_plain_name, literal_path
+from tillhouse.sources.literals import frame_of
 from tillhouse.sources.scratch import scratch_path
 
 SNAPSHOT, APPEND, CHANGES = "snapshot", "append", "changes"
@@ -29,6 +31,7 @@ SNAPSHOT, APPEND, CHANGES = "snapshot", "append", "changes"
 MAX_CHANGE_SHARE = 0.5
 MAX_CHANGE_FOLDERS = 100
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _FOLDER_NAME = re.compile(rf"(\d{{8}})-({SNAPSHOT}|{APPEND}|{CHANGES})(?:-(.+))?")
 
 
@@ -69,6 +72,15 @@ class Table:
             latest = first_per_key(numbered, keys, [F.desc("_output")]).drop("_output")
         return apply_changes(self._scan(base), latest, keys)
 
+    def version(self) -> int:
+        """A number that grows with every write; 0 before the first."""
+        return newest.number if (newest := self._newest()) else 0
+
+    def appended_since(self, version: int) -> DataFrame:
+        """The rows that were appended after the table had this version. Older files are not even listed."""
+        later = [output for output in self._outputs() if output.number > version and self._is_complete(output)]
+        return self._scan(later) if later else frame_of(self.spark, [], self.schema())
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace rows and schema, and return what was stored."""
         return self._scan([self._write(rows, SNAPSHOT)])
@@ -137,12 +149,27 @@ class Table:
         paths = [literal_path(output.path) for output in outputs]
         return self.spark.read.schema(self._schemas[newest]).parquet(*paths)
 
-    def _write(self, rows: DataFrame, kind: str, batch: str | None = None) -> _Output:
+    def _next_output(self, kind: str, batch: str | None) -> _Output:
         number = max((output.number for output in self._outputs()), default=0) + 1
-        path = f"{self.path}/{number:08d}-{kind}" + (f"-{batch}" if batch else "")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        self._schemas[path] = rows.schema
-        return _Output(number, kind, batch, path)
+        return _Output(number, kind, batch, f"{self.path}/{number:08d}-{kind}" + (f"-{batch}" if batch else ""))
+
+    def _write(self, rows: DataFrame, kind: str, batch: str | None = None) -> _Output:
+        output = self._next_output(kind, batch)
+        rows.write.option(_MARK_SUCCESS, "true").parquet(output.path)
+        self._schemas[output.path] = rows.schema
+        return output
+
+    def _adopt(self, folder: str, schema: StructType, kind: str, batch: str | None) -> None:
+        """Take over Parquet files that were just written elsewhere. No folder stands for no rows."""
+        if self._written(batch):
+            return
+        if self._files.exists(folder):
+            output = self._next_output(kind, batch)
+            self._files.move(folder, output.path)
+            self._files.touch(f"{output.path}/_SUCCESS")
+            self._schemas[output.path] = schema
+        elif kind == SNAPSHOT or not self.exists():
+            self._write(frame_of(self.spark, [], schema), kind, batch)
 
 
 class Store:
@@ -172,5 +199,19 @@ class Store:
         """The tables that a layer holds."""
         return [name for name in self._files.names_in(f"{self.root}/{layer}") if self.table(layer, name).exists()]
 
+    def route(
+        self, rows: DataFrame, by: str, layers: Mapping[str, str], name: str, kind: str, batch: str | None = None
+    ) -> None:
+        """Write each row to the table `name` in the layer for its value of `by`, as a `SNAPSHOT` or an `APPEND`.
+
+        One job writes a folder per value, and the folders are then moved into their tables. The rows are thus
+        computed once and never cached.
+        """
+        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
+        rows.write.option(_MARK_SUCCESS, "false").partitionBy(by).parquet(staging)
+        schema = rows.drop(by).schema
+        for value, layer in layers.items():
+            self.table(layer, name)._adopt(f"{staging}/{by}={value}", schema, kind, batch)
+
     def checkpoint(self, stream: str) -> str:
         return f"{self.root}/checkpoints/{stream}"

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.files import literal_path
+from tillhouse.session import preferring
+from tillhouse.sources.files import NEVER_TOO_OLD, literal_path
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -58,5 +59,8 @@ def for_new_files(
             handle(listing.sparkSession, files, batch)
 
     reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
-    listing = reader.load(literal_path(folder), recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    drain(listing.select("path"), checkpoint, handle_batch)
+    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=NEVER_TOO_OLD)
+    # By default Spark looks up each file of a batch in a task of its own.
+    lookup_tasks = spark.sparkContext.defaultParallelism
+    with preferring(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", lookup_tasks):
+        drain(reader.load(literal_path(folder)).select("path"), checkpoint, handle_batch)
