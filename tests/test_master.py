@@ -2,13 +2,14 @@
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from tests.support import Stopped, land, rows_of, stop_before_writing, utc
 from tillhouse import Run, cli
 from tillhouse.operators.rules import ALL_RULES
-from tillhouse.plans import audit, bronze, checks, control, customers, marks, master, silver
+from tillhouse.plans import audit, checks, control, customers, marks, master, silver
 from tillhouse.plans.control import Configuration
 from tillhouse.plans.feeds import CUSTOMERS, ORDERS, PRODUCTS, RETAIL_FEEDS, Field
 from tillhouse.sources.datasets import read_table
@@ -75,7 +76,8 @@ def test_two_deliveries_with_a_stop_in_the_second_run(spark, store, landing, loa
     ]
     audited = rows_of(control.table(store, "run_audit").read(), "start_time", "status", "records_processed", "last_step")
     assert [row[1:] for row in audited] == [("SUCCESS", 10, "gold"), ("FAILED", 5, "silver"), ("SUCCESS", 0, "gold")]
-    assert any("changes" in file for file in store.read("gold", "fact_orders").inputFiles()) <= (load_type != "full")
+    was_merged = any(Path(store.table("gold", "fact_orders").path).glob("*-changes"))
+    assert was_merged == (load_type == "incremental")
     assert checks.run_checks(spark, store.read).passed
 
 
@@ -101,9 +103,8 @@ def test_a_new_source_reaches_silver_by_control_entries_alone(store, landing):
         ],
         quality_rules=[(2, "gift_cards", "balance", "range", "1..500"), (1, "gift_cards", "balance", "greater_than", "0")],
     )
-    control.set_up(store, entries)
-    bronze.ingest_active_sources(store, landing, JULY)
-    silver.refresh_active_sources(store, JULY, enforced=ALL_RULES)
+    master.onboard(store, landing, JULY, entries, ALL_RULES)
+    assert rows_of(control.table(store, "load_log").read(), "status", "records_processed") == [("SUCCESS", 5)]
     assert rows_of(silver.stored_outcomes(store, "vouchers"), "card_id", "balance", "outcome", "reject_reason") == [
         (None, Decimal(1), "dropped", None),
         (1, Decimal("12.50"), "valid", None),

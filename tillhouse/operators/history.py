@@ -74,6 +74,17 @@ def versions_from_records(records: DataFrame, dimension: Dimension, time: str) -
     return as_versions(openers, dimension, F.col(time), F.col(END))
 
 
+def repaired(history: DataFrame, dimension: Dimension) -> DataFrame:
+    """A sound history from a faulty one, trusting only when each version started.
+
+    Versions without a key, and those that were never valid, are left out. Of those that start together the one
+    that lasted longest counts. Each version then ends where the next change starts, and the last is current.
+    """
+    usable = history.filter(F.col(dimension.key).isNotNull() & (F.col(END).isNull() | (F.col(END) > F.col(START))))
+    starts = first_per_key(usable, [dimension.key, START], [F.desc_nulls_first(END), *dimension.attributes])
+    return versions_from_records(starts, dimension, START)
+
+
 def attributes_on_day(history: DataFrame, days: DataFrame, dimension: Dimension, day: str) -> DataFrame:
     """For each distinct key and `day` of `days` that a version covers at 00:00 UTC, its tracked attributes.
 

@@ -9,7 +9,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillhouse.plans import audit, control, marks
 from tillhouse.plans.audit import Load
@@ -21,10 +20,10 @@ from tillhouse.sources.csv_files import read_csv, read_csv_lines
 from tillhouse.sources.database import Database, read_database_table
 from tillhouse.sources.files import FileSystem, is_plain_name
 from tillhouse.sources.json_lines import read_json_lines
-from tillhouse.sources.landed import RESCUE_REASON, RESCUED_DATA, SOURCE_FILE
+from tillhouse.sources.landed import RESCUE_REASON, RESCUED_DATA, SOURCE_FILE, rescue_changed_types, under_stored_names
 from tillhouse.sources.literals import frame_of
-from tillhouse.sources.parquet_files import fit_to_table, read_parquet
-from tillhouse.sources.tables import Store, Table
+from tillhouse.sources.parquet_files import read_parquet
+from tillhouse.sources.tables import Store
 from tillhouse.streaming.drain import for_new_files
 
 JOB = "bronze_ingest"
@@ -100,19 +99,19 @@ def ingest(
     table = store.table("bronze", source.target)
 
     def append(records: DataFrame, batch: str) -> None:
-        stored = table.append(stamp_lineage(records, run), batch)
+        stored = table.append(stamp_lineage(rescue_changed_types(records, table.schema()), run), batch)
         if on_batch:
             on_batch(stored.count())
 
     if source.file_format == "jdbc":
-        records = fit_to_table(_read_database(store.spark, source, landing), _schema(table))
+        records = under_stored_names(_read_database(store.spark, source, landing), table.schema().names)
         append(records, _digest(*source, run.id, run.at.isoformat()))
     else:
         for_new_files(
             store.spark,
             _folder(store.spark, source, landing),
             store.checkpoint(f"bronze/{source.target}/{_digest(*source)}"),
-            lambda spark, files, batch: append(_read_files(spark, files, source, feed, _schema(table)), batch),
+            lambda spark, files, batch: append(_read_files(spark, files, source, feed, table.schema().names), batch),
             landing.files_per_batch,
         )
     if not table.exists():
@@ -136,7 +135,7 @@ def _folder(spark: SparkSession, source: Source, landing: Landing) -> str:
     return folder
 
 
-def _read_files(spark: SparkSession, files: list[str], source: Source, feed: Feed, known: StructType) -> DataFrame:
+def _read_files(spark: SparkSession, files: list[str], source: Source, feed: Feed, known: list[str]) -> DataFrame:
     # Text readers take any bytes, so a wrong format in the configuration would fill bronze with rubbish.
     foreign = set().union(*EXTENSIONS.values()) - EXTENSIONS[source.file_format]
     for file in files:
@@ -144,11 +143,11 @@ def _read_files(spark: SparkSession, files: list[str], source: Source, feed: Fee
             raise ValueError(f"{file} is not a {source.file_format} file")
     match source.file_format:
         case "csv":
-            return read_csv(spark, files, known.names)
+            return read_csv(spark, files, known)
         case "csv_lines":
-            return read_csv_lines(spark, files, known.names)
+            return read_csv_lines(spark, files, known)
         case "json":
-            return read_json_lines(spark, files, known.names, feed.delivered_columns, feed.json_objects)
+            return read_json_lines(spark, files, known, feed.delivered_columns, feed.json_objects)
         case _:
             return read_parquet(spark, files, known)
 
@@ -160,9 +159,5 @@ def _read_database(spark: SparkSession, source: Source, landing: Landing) -> Dat
     return read_database_table(spark, landing.databases[name], table)
 
 
-def _schema(table: Table) -> StructType:
-    return table.schema() if table.exists() else StructType()
-
-
 def _digest(*identity: str) -> str:
     return hashlib.sha256("\0".join(identity).encode()).hexdigest()[:16]

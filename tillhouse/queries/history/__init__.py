@@ -62,6 +62,12 @@ def dim_customers_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.broken_histories(Inputs(spark, data_dir).table("customer_versions"), "customer_id")
 
 
+def dim_customers_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored history by one without repeats, gaps or overlaps, and with one current version each."""
+    versions = Inputs(spark, data_dir).table("customer_versions")
+    return _new_dimension(spark).replace(history.repaired(versions, customers.DIMENSION))
+
+
 def customers_since_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned customers that changed after the stored high-water mark."""
     inputs = Inputs(spark, data_dir)

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets a task write the silver, reject and dropped rows side by side instead of sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -1,6 +1,9 @@
 """The few file system calls that the DataFrame API lacks. They work on any storage that Spark can reach."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +44,14 @@ class FileSystem:
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
+    @contextmanager
+    def staging_folder(self, parent: str) -> Iterator[str]:
+        """A new folder, which is removed again once the block has moved everything out of it."""
+        folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+        yield folder
+        if not self.names_in(folder):
+            self._system.delete(self._path(folder), False)
+
     def first_bytes(self, file: str, count: int) -> bytes:
         """The start of a file, decompressed if its name says that it is compressed."""
         if self._codecs is None:

@@ -1,4 +1,12 @@
-"""The columns that every reader of landed files adds to the delivered ones."""
+"""What landed records have in common, whatever their format."""
+
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
+
+from tillhouse.functions.names import quoted, stored_names, text_literal
 
 # Input that fits no column, and why. Both are null for a record that fits.
 RESCUED_DATA = "_rescued_data"
@@ -15,3 +23,43 @@ FILE_ORDER_FROM_SCAN = (
 
 # A wider record is taken for a file without a header, or for data used as keys.
 MAX_COLUMNS = 1000
+
+
+def under_stored_names(records: DataFrame, known: Collection[str], lineage: Sequence[str] = ()) -> DataFrame:
+    """Typed records, named for a table with the `known` columns, and with nothing rescued."""
+    return records.selectExpr(
+        *(f"{quoted(name)} AS {quoted(stored)}" for name, stored in stored_names(records.columns, known).items()),
+        *(f"{text_literal(None)} AS {name}" for name in (RESCUED_DATA, RESCUE_REASON)),
+        *lineage,
+    )
+
+
+def rescue_changed_types(records: DataFrame, known: StructType) -> DataFrame:
+    """Move the values of columns that a table holds with another type into the rescued data, as JSON."""
+    types = {field.name: field.dataType for field in known}
+    misfits = [field.name for field in records.schema if not _fits(field.dataType, types.get(field.name))]
+    if not misfits:
+        return records
+    has_misfit = F.expr(" OR ".join(f"{quoted(name)} IS NOT NULL" for name in misfits))
+    as_json = F.to_json(F.struct(*map(quoted, misfits), RESCUED_DATA))
+    return records.withColumns(
+        {
+            RESCUED_DATA: F.when(has_misfit, as_json).otherwise(F.col(RESCUED_DATA)),
+            RESCUE_REASON: F.when(has_misfit, "changed_type").otherwise(F.col(RESCUE_REASON)),
+            **{name: F.lit(None).cast(types[name]) for name in misfits},
+        }
+    )
+
+
+def _fits(new: DataType, known: DataType | None) -> bool:
+    """Whether two types differ at most in which struct fields they have."""
+    match new, known:
+        case _, None:
+            return True
+        case StructType(), StructType():
+            types = {field.name: field.dataType for field in known}
+            return all(_fits(field.dataType, types.get(field.name)) for field in new)
+        case ArrayType(), ArrayType():
+            return _fits(new.elementType, known.elementType)
+        case _:
+            return new.simpleString() == known.simpleString()

@@ -1,14 +1,12 @@
 """Parquet files, with the types and nesting that they carry."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, TimestampNTZType, TimestampType
 
-from tillhouse.functions.names import column, quoted, stored_names
 from tillhouse.sources.files import literal_path
-from tillhouse.sources.landed import FILE_ORDER_FROM_SCAN, RESCUE_REASON, RESCUED_DATA
+from tillhouse.sources.landed import FILE_ORDER_FROM_SCAN, under_stored_names
 
 
 def scan_parquet(spark: SparkSession, paths: Sequence[str], merge_schemas: bool = False) -> DataFrame:
@@ -18,39 +16,9 @@ def scan_parquet(spark: SparkSession, paths: Sequence[str], merge_schemas: bool
     return spark.read.schema(_in_utc(carried)).parquet(*paths)
 
 
-def read_parquet(spark: SparkSession, files: Sequence[str], known: StructType) -> DataFrame:
-    """The records of a batch of files, for a table with the `known` schema."""
-    return fit_to_table(scan_parquet(spark, files, merge_schemas=True), known, FILE_ORDER_FROM_SCAN)
-
-
-def fit_to_table(records: DataFrame, known: StructType, lineage: Sequence[str] = ()) -> DataFrame:
-    """Typed records in a form that the table can take: a column that has changed its type is rescued as JSON."""
-    names = stored_names(records.columns, known.names)
-    types = {field.name: field.dataType for field in known}
-    misfits = [
-        field.name for field in records.schema if not _fits(field.dataType, types.get(names[field.name]))
-    ]
-    values = [
-        (F.lit(None).cast(types[stored]) if name in misfits else column(name)).alias(stored)
-        for name, stored in names.items()
-    ]
-    rescued = f"nullif(to_json(struct({', '.join(map(quoted, misfits))})), '{{}}')"
-    added = (f"{rescued} AS {RESCUED_DATA}", f"nvl2({rescued}, 'changed_type', NULL) AS {RESCUE_REASON}", *lineage)
-    return records.select(*values, *map(F.expr, added))
-
-
-def _fits(new: DataType, known: DataType | None) -> bool:
-    """Whether two types differ at most in which struct fields they have."""
-    match new, known:
-        case _, None:
-            return True
-        case StructType(), StructType():
-            types = {field.name: field.dataType for field in known}
-            return all(_fits(field.dataType, types.get(field.name)) for field in new)
-        case ArrayType(), ArrayType():
-            return _fits(new.elementType, known.elementType)
-        case _:
-            return new.simpleString() == known.simpleString()
+def read_parquet(spark: SparkSession, files: Sequence[str], known: Collection[str] = ()) -> DataFrame:
+    """The records of a batch of files, for a table that already has the `known` columns."""
+    return under_stored_names(scan_parquet(spark, files, merge_schemas=True), known, FILE_ORDER_FROM_SCAN)
 
 
 def _in_utc(data_type: DataType) -> DataType:

@@ -10,7 +10,6 @@ overwritten or deleted. A table takes one writer at a time.
 """
 
 import re
-import uuid
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -55,8 +54,9 @@ class Table:
         return self._newest() is not None
 
     def schema(self) -> StructType:
-        """The columns, found without listing the table's older files."""
-        return self._scan([self._newest()]).drop(DELETED).schema
+        """The columns, found without listing the table's older files; none if there is no table yet."""
+        newest = self._newest()
+        return StructType([field for field in self._schema_of(newest) if field.name != DELETED] if newest else [])
 
     def read(self) -> DataFrame:
         """The rows as they are now. The frame keeps showing them after later writes."""
@@ -109,6 +109,18 @@ class Table:
         else:
             self._write(changes.withMetadata(DELETED, {"keys": list(keys)}), CHANGES, batch)
 
+    def adopt(self, folder: str, schema: StructType, kind: str, batch: str | None) -> None:
+        """Take over Parquet files that were just written elsewhere. No folder stands for no rows."""
+        if self._written(batch):
+            return
+        if self._files.exists(folder):
+            output = self._next_output(kind, batch)
+            self._files.move(folder, output.path)
+            self._files.touch(f"{output.path}/_SUCCESS")
+            self._schemas[output.path] = schema
+        elif kind == SNAPSHOT or not self.exists():
+            self._write(frame_of(self.spark, [], schema), kind, batch)
+
     def superseded(self) -> list[str]:
         """The folders before the last snapshot, which a retention job may remove once nobody reads them."""
         base, _ = self._live()
@@ -141,13 +153,15 @@ class Table:
         base_size, changes_size = (sum(self._files.size(output.path) for output in side) for side in (base, changes))
         return len(changes) >= MAX_CHANGE_FOLDERS or changes_size >= MAX_CHANGE_SHARE * base_size
 
+    def _schema_of(self, output: _Output) -> StructType:
+        if output.path not in self._schemas:
+            self._schemas[output.path] = self.spark.read.parquet(literal_path(output.path)).schema
+        return self._schemas[output.path]
+
     def _scan(self, outputs: list[_Output]) -> DataFrame:
         """Read outputs under the schema of the newest, which is the widest."""
-        newest = outputs[-1].path
-        if newest not in self._schemas:
-            self._schemas[newest] = self.spark.read.parquet(literal_path(newest)).schema
         paths = [literal_path(output.path) for output in outputs]
-        return self.spark.read.schema(self._schemas[newest]).parquet(*paths)
+        return self.spark.read.schema(self._schema_of(outputs[-1])).parquet(*paths)
 
     def _next_output(self, kind: str, batch: str | None) -> _Output:
         number = max((output.number for output in self._outputs()), default=0) + 1
@@ -159,18 +173,6 @@ class Table:
         self._schemas[output.path] = rows.schema
         return output
 
-    def _adopt(self, folder: str, schema: StructType, kind: str, batch: str | None) -> None:
-        """Take over Parquet files that were just written elsewhere. No folder stands for no rows."""
-        if self._written(batch):
-            return
-        if self._files.exists(folder):
-            output = self._next_output(kind, batch)
-            self._files.move(folder, output.path)
-            self._files.touch(f"{output.path}/_SUCCESS")
-            self._schemas[output.path] = schema
-        elif kind == SNAPSHOT or not self.exists():
-            self._write(frame_of(self.spark, [], schema), kind, batch)
-
 
 class Store:
     """All tables and stream checkpoints of one lakehouse, below one root folder."""
@@ -207,11 +209,11 @@ class Store:
         One job writes a folder per value, and the folders are then moved into their tables. The rows are thus
         computed once and never cached.
         """
-        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        rows.write.option(_MARK_SUCCESS, "false").partitionBy(by).parquet(staging)
         schema = rows.drop(by).schema
-        for value, layer in layers.items():
-            self.table(layer, name)._adopt(f"{staging}/{by}={value}", schema, kind, batch)
+        with self._files.staging_folder(self.root) as staging:
+            rows.write.option(_MARK_SUCCESS, "false").partitionBy(by).parquet(staging)
+            for value, layer in layers.items():
+                self.table(layer, name).adopt(f"{staging}/{by}={value}", schema, kind, batch)
 
     def checkpoint(self, stream: str) -> str:
         return f"{self.root}/checkpoints/{stream}"
