@@ -16,7 +16,7 @@ from tillhouse.plans.feeds import CURRENCIES, CUSTOMERS, ORDERS, PRODUCTS
 
 TEXT, NUMBER, TIME = pa.string(), pa.int64(), pa.timestamp("us")
 
-ODD_TEXTS = [None, "", " ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "back\\slash\\", "Zoë", "Zoë", "🛒", "～"]
+ODD_TEXTS = [None, "", " ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "back\\slash\\", "Zoë", "Zoe\u0308", "🛒", "～"]
 ODD_IDS = [None, "", " ", "#3", "3.0", "-3", "99999999999999999999", "３", "3\x01", "3e0"]
 ODD_DATES = [None, "", "2025-02-30", "0000-00-00", "31/12/2025", "2025-6-1", "2025-06", "2025", " 2025-06-01 ",
              "2025-06-01T10:00", "2025-06-01 noon", "2025-06-01x", "12025-06-01", "+2025-06-01"]
@@ -131,9 +131,9 @@ class _Maker(random.Random):
             header += self.mostly([], [["coupon_code"], [header[0]]], 0.4)
             lines = [",".join(header), *(self.mostly(line(len(header)), ["", ",".join(header)]) for _ in range(6))]
             end = self.choice(["\n", "\r\n"])
-            return self.choice(["", "﻿", end, "﻿" + end]) + end.join(lines) + self.choice(["", end])
+            return self.choice(["", "\ufeff", end, "\ufeff" + end]) + end.join(lines) + self.choice(["", end])
 
-        texts = ["", "\n", "﻿", "order_id,quantity", *(export() for _ in range(10))]
+        texts = ["", "\n", "\ufeff", "order_id,quantity", *(export() for _ in range(10))]
         rows = [(number, "export.csv", text, self.moment()) for number, text in enumerate(texts)]
         return _table(rows, file_id=NUMBER, file_name=TEXT, file_text=TEXT, landed_at=TIME)
 

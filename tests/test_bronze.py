@@ -44,7 +44,7 @@ def test_text_arrives_exactly_as_delivered(store, landing, line_end):
 @DIALECTS
 def test_values_bind_by_name_and_new_names_widen_the_table(store, landing, dialect):
     land(landing, "in/1.csv", "a,b\n1,2\n")
-    land(landing, "in/2 [copy] 100%.csv", "﻿b,a\r\n4,3\r\n\r\n")
+    land(landing, "in/2 [copy] 100%.csv", "\ufeffb,a\r\n4,3\r\n\r\n")
     assert delivered(ingest(store, landing, dialect), "a", "b") == [("1", "2"), ("3", "4")]
     land(landing, "in/day=2/3.csv.gz", gzip.compress(b'\n"c.d",a\n6,5'))
     assert delivered(ingest(store, landing, dialect), "a", "b", "c.d") == [("1", "2", None), ("3", "4", None), ("5", None, "6")]
@@ -168,7 +168,7 @@ def test_a_failing_source_is_logged_and_stops_no_other(store, landing):
 
 
 def test_a_landing_folder_is_described_file_by_file(spark, landing):
-    contents = ["", "﻿\n", "a,b", "﻿\r\nb,c,c,\r\n1\r\n\r\n1,2,3,4,5\r\n"]
+    contents = ["", "\ufeff\n", "a,b", "\ufeff\r\nb,c,c,\r\n1\r\n\r\n1,2,3,4,5\r\n"]
     for number, content in enumerate(contents):
         land(landing, f"in/{number} é.csv", content)
     described = rows_of(describe_csv_folder(spark, f"{landing.root}/in", ["a", "b"]))

@@ -11,7 +11,7 @@ from tillhouse.functions.names import text_literal
 from tillhouse.functions.times import first_midnight_from, utc_date, utc_midnight
 from tillhouse.sources.literals import frame_of
 
-NEVER_CONVERTS = [None, "", " ", "n/a", "７", "7\x00", "\x017", "7\x7f", "7 "]
+NEVER_CONVERTS = [None, "", " ", "n/a", "７", "7\x00", "\x017", "7\x7f", "7\u00a0"]
 
 CASES = {
     "int": {

@@ -17,6 +17,9 @@ _DAY = rf"{_YEAR}-\d\d?-\d\d?"
 _TIME = r"\d\d?:\d\d?(?::\d\d?(?:\.\d+)?)?"
 _ZONE = r"Z|UTC|[+-]\d\d(?::?\d\d)?"
 
+# Looking up a zone for every value is slow, and needless in a session that is on UTC anyway.
+_UTC_SUFFIX = "if(current_timezone() IN ('UTC', 'Etc/UTC'), '', 'Z')"
+
 _INTEGER_TYPES = ("int", "bigint")
 _DECIMAL_TYPE = re.compile(r"decimal\((\d+),(\d+)\)")
 
@@ -84,7 +87,7 @@ def to_timestamp(text: str) -> str:
     pattern = _whole(rf"({_DAY})(?:[ T]({_TIME}) ?({_ZONE})?)?")
     day, time, zone = (empty_as_null(f"regexp_extract({text}, {pattern}, {group})") for group in (1, 2, 3))
     return rf"""try_cast(CASE
-        WHEN {text} RLIKE r'\A{_DAY} \d\d:\d\d:\d\d(?:\.\d+)?\z' THEN {text} || 'Z'
+        WHEN {text} RLIKE r'\A{_DAY} \d\d:\d\d:\d\d(?:\.\d+)?\z' THEN {text} || {_UTC_SUFFIX}
         ELSE {day} || ' ' || substring_index(coalesce({time}, '0:0') || ':0', ':', 3) || coalesce({zone}, 'Z')
     END AS timestamp)"""
 

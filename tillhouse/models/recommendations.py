@@ -36,18 +36,23 @@ def recommend_products(fact: DataFrame, count: int = 10) -> DataFrame:
     visits = materialize(lookup(visits, shelves, ["shelf"]))
     prior, all_purchases = _prior_strength(visits, shelves)
 
-    candidates = lookup(_first_free_slots(purchases, slots, visits, count), slots.drop("shelf"), ["slot"])
+    # A product met on the overall shelf is scored without the customer's own taste. If that understates it, it is
+    # also met on its category's shelf, or else that shelf has `count` better ones.
     is_overall = F.col("shelf") == _ALL_PRODUCTS
-    in_category = visits.filter(~is_overall).select(
-        "customer_id", F.col("shelf").alias("category"), (F.col("bought") / F.col("shelf_buyers")).alias("own_pull")
+    own_pull = F.when(is_overall, 0.0).otherwise(F.col("bought") / F.col("shelf_buyers"))
+    totals = visits.filter(is_overall).select("customer_id", F.col("bought").alias("all_bought"))
+    weighted = lookup(visits, totals, ["customer_id"]).select(
+        "customer_id",
+        "shelf",
+        "first_slot",
+        F.least("last_slot", F.col("first_slot") + F.col("bought") + count - 1).alias("reach"),
+        ((own_pull + prior / all_purchases) / (F.col("all_bought") + prior)).alias("weight"),
     )
-    pull = F.coalesce("own_pull", F.lit(0.0)) + prior / all_purchases
     scored = (
-        candidates.select("customer_id", "product_id", "category", "buyers")
-        .distinct()
-        .join(in_category, ["customer_id", "category"], "left")
-        .join(visits.filter(is_overall).select("customer_id", "bought"), "customer_id")
-        .withColumn("score", F.col("buyers") * pull / (F.col("bought") + prior))
+        lookup(_slots_in_reach(purchases, slots, weighted, count), slots, ["slot"])
+        .groupBy("customer_id", "product_id")
+        .agg(F.max(F.col("buyers") * F.col("weight")).alias("score"), F.bool_or("is_bought").alias("is_bought"))
+        .filter(~F.col("is_bought"))
     )
     best = top_per_key(scored, ["customer_id"], [F.desc("score"), "product_id"], count, "rank")
     return best.select("customer_id", "rank", "product_id", "score")
@@ -77,26 +82,14 @@ def _pairs(items: Column) -> Column:
     return items.cast("double") * (items - 1)
 
 
-def _first_free_slots(purchases: DataFrame, slots: DataFrame, visits: DataFrame, count: int) -> DataFrame:
-    """For each customer and visited shelf, the first `count` slots whose product the customer has not bought.
+def _slots_in_reach(purchases: DataFrame, slots: DataFrame, visits: DataFrame, count: int) -> DataFrame:
+    """For each visit to a shelf, slots that include the first `count` whose product the customer has not bought.
 
-    They lie within the first `bought + count` slots, and each at most `count` after the shelf's start or after a
+    Those lie within the first `bought + count` slots, and each at most `count` after the shelf's start or after a
     bought slot. Candidates thus grow with purchases row by row, however many one account has made.
     """
-    reach = visits.select(
-        "customer_id",
-        "shelf",
-        "first_slot",
-        F.least("last_slot", F.col("first_slot") + F.col("bought") + count - 1).alias("reach"),
-    )
     bought = lookup(purchases.drop("category"), slots.select("product_id", "shelf", "slot"), ["product_id"])
-    taken = lookup(bought, reach, ["customer_id", "shelf"]).filter("slot <= reach")
-    starts = stack([taken, reach.withColumn("slot", F.col("first_slot") - 1)])
-    ahead = F.sequence("slot", F.least("reach", F.col("slot") + count))
-    free = (
-        starts.select("customer_id", "shelf", F.posexplode(ahead).alias("steps", "slot"))
-        .groupBy("customer_id", "shelf", "slot")
-        .agg(F.min("steps").alias("steps"))
-        .filter("steps > 0")
-    )
-    return top_per_key(free, ["customer_id", "shelf"], ["slot"], count, "place").select("customer_id", "slot")
+    taken = lookup(bought, visits, ["customer_id", "shelf"]).filter("slot <= reach").withColumnRenamed("slot", "start")
+    starts = stack([taken, visits.withColumn("start", F.col("first_slot") - 1)])
+    ahead = F.sequence(F.greatest("start", "first_slot"), F.least("reach", F.col("start") + count))
+    return starts.withColumn("slot", F.explode(ahead)).selectExpr("customer_id", "slot", "weight", "slot = start AS is_bought")

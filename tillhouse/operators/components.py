@@ -35,7 +35,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
+    """The first pass goes by id instead of hash, which finishes a star around its smallest member at once."""
+    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) if seed else F.col(end) for end in ("a", "b"))
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(rank_a < rank_b, F.col("a")).otherwise(F.col("b")).alias("name"),

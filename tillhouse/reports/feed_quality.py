@@ -1,4 +1,4 @@
-"""What is wrong with the delivered records. Each report takes the raw feeds by name and scans each once."""
+"""What is wrong with the delivered records. Each report takes the raw feeds by name."""
 
 from collections.abc import Mapping, Sequence
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import convert
 from tillhouse.functions.names import quoted, text_literal
 from tillhouse.operators.dedupe import stack
+from tillhouse.operators.joins import lookup
 from tillhouse.plans import cleaning
 from tillhouse.plans.control import as_rule
 from tillhouse.plans.feeds import PRICE, RETAIL_FEEDS
@@ -71,11 +72,10 @@ def cast_failures(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
     def failures(name: str) -> DataFrame:
         typed = [field for field in RETAIL_FEEDS[name].fields if field.data_type not in ("string", None)]
-        lost = [
-            f"if({convert.fails_to_convert(field.name, field.data_type)}, {field.name}, NULL) AS {field.name}"
-            for field in typed
-        ]
-        wide = feeds[name].selectExpr(f"{text_literal(name)} AS source_name", "seq", *lost)
+        fails = {field.name: convert.fails_to_convert(field.name, field.data_type) for field in typed}
+        lost = (f"if({failed}, {field}, NULL) AS {field}" for field, failed in fails.items())
+        faulty = feeds[name].filter(" OR ".join(fails.values()))
+        wide = faulty.selectExpr(f"{text_literal(name)} AS source_name", "seq", *lost)
         return wide.unpivot(["source_name", "seq"], None, "column_name", "raw_text").filter("raw_text IS NOT NULL")
 
     return stack(map(failures, feeds)).distinct()
@@ -93,23 +93,21 @@ def duplicate_keys(feeds: Mapping[str, DataFrame]) -> DataFrame:
             *(f"{convert.empty_as_null(other)} AS {other}" for other in feed.columns if other != key.name),
         )
         variant = [other for other in keyed.columns if other != "seq"]
-        records = keyed.groupBy(*keyed.columns).agg(F.count("*").alias("rows"))
+        # Most keys occur once. Finding the others takes only the key column, and leaves little to compare.
+        several = keyed.groupBy("key_value").count().filter("count > 1")
+        records = lookup(keyed, several, ["key_value"], "left_semi").groupBy(*keyed.columns).count()
         variants = records.groupBy(*variant).agg(
-            F.sum("rows").alias("rows"),
+            F.sum("count").alias("rows"),
             F.count("*").alias("records"),
             F.min("seq").alias("first_seq"),
             F.max("seq").alias("last_seq"),
         )
-        return (
-            variants.groupBy(F.lit(name).alias("source_name"), "key_value")
-            .agg(
-                F.sum("rows").alias("row_count"),
-                F.sum("records").alias("record_count"),
-                F.count("*").alias("variant_count"),
-                F.min("first_seq").alias("first_seq"),
-                F.max("last_seq").alias("last_seq"),
-            )
-            .filter("key_value IS NOT NULL AND row_count > 1")
+        return variants.groupBy(F.lit(name).alias("source_name"), "key_value").agg(
+            F.sum("rows").alias("row_count"),
+            F.sum("records").alias("record_count"),
+            F.count("*").alias("variant_count"),
+            F.min("first_seq").alias("first_seq"),
+            F.max("last_seq").alias("last_seq"),
         )
 
     return stack(map(repeated, feeds))

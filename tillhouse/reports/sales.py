@@ -66,13 +66,19 @@ def brand_margin(fact: DataFrame, products: DataFrame) -> DataFrame:
 def sales_cube(fact: DataFrame) -> DataFrame:
     """Totals and exact buyers for every subset of month, category and state. A column left out is null.
 
-    Orders are first summed per customer and cell, so that only those rows are repeated for the eight subsets.
+    Distinct buyers don't add up over months or categories, so those four subsets are counted from the orders.
+    They do add up over states, as the fact table has each customer in one, so the other four are only sums.
     """
-    per_buyer = fact.groupBy(order_month(), "category", "state", "customer_id").agg(
-        F.count("*").alias("orders"), F.sum("quantity").alias("quantity"), F.sum("sales_amount").alias("sales_amount")
+    cells = ["order_month", "category"]
+    subsets = [[*subset, "state"] for subset in ([], cells[:1], cells[1:], cells)]
+    by_state = (
+        fact.select("*", order_month())
+        .groupingSets(subsets, *cells, "state")
+        .agg(F.count("*").alias("total_orders"), F.count_distinct("customer_id").alias("buyers"), *_quantity_and_revenue())
     )
-    return per_buyer.cube("order_month", "category", "state").agg(
-        F.sum("orders").alias("total_orders"), F.count_distinct("customer_id").alias("buyers"), *_quantity_and_revenue()
+    return by_state.groupingSets([[*cells, "state"], cells], *cells, "state").agg(
+        *(F.sum(name).alias(name) for name in ("total_orders", "buyers", "total_quantity")),
+        money.total("total_revenue").alias("total_revenue"),
     )
 
 

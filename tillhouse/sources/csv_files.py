@@ -1,18 +1,16 @@
 """CSV files whose headers may differ, read as text and bound to columns by name.
 
-Spark binds CSV fields by position, so a reordered header would swap values unnoticed. Files are therefore
-grouped by header, and each group is scanned under its own. There are two dialects:
+Spark binds CSV fields by position, so a reordered header would swap values unnoticed. A first, light scan
+therefore finds each file's header, and records are then joined to the layout of their file. There are two dialects:
 
 * In `csv` a quoted field may hold line breaks. Such a file cannot be split between tasks.
 * In `csv_lines` every LF or CRLF ends a record, so files of any size are split, and a stray quote spoils only
   its own line.
 """
 
-import csv
-import io
 from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +19,7 @@ from tillhouse.functions.convert import empty_as_null
 from tillhouse.functions.csv_text import split_fields, without_line_end
 from tillhouse.functions.names import quoted, stored_names
 from tillhouse.operators.dedupe import stack
-from tillhouse.sources.files import FileSystem, literal_path
+from tillhouse.sources.files import literal_path
 from tillhouse.sources.landed import (
     FILE_ORDER,
     FILE_ORDER_FROM_SCAN,
@@ -32,24 +30,43 @@ from tillhouse.sources.landed import (
 )
 from tillhouse.sources.literals import frame_of
 
-_HEADER_READERS = 16
-_HEADER_BYTES = (4 * 1024, 1024 * 1024)
-# What Spark's CSV reader skips as a blank line.
-_BLANK = "".join(map(chr, range(0x21)))
+MAX_HEADER_LENGTH = 64 * 1024
+
 # A Unicode noncharacter as separator makes the CSV reader return whole lines, less each file's header.
 _NO_SEPARATOR = "\ufdd0"
 
-_Scan = Callable[[SparkSession, list[str], list[str]], DataFrame]
+_Headers = dict[str, list[str]]
 
 
 def read_csv(spark: SparkSession, files: Sequence[str], known: Collection[str] = ()) -> DataFrame:
     """The records of a batch of `csv` files, for a table that already has the `known` columns."""
-    return _read_by_header(spark, files, known, _scan_records)
+    headers = _headers(spark, files)
+    if not headers:
+        return read_csv_lines(spark, files, known)
+    by_width = defaultdict(list)
+    for file, header in headers.items():
+        by_width[len(header)].append(literal_path(unquote(file)))
+
+    def scan(width: int) -> DataFrame:
+        """The parser hands over the text of a record only if it does not fit this width."""
+        places = [f"_c{place}" for place in range(width)]
+        reader = spark.read.schema(", ".join(f"{name} string" for name in (*places, "misfit")))
+        reader = reader.options(header=True, multiLine=True, escape='"', columnNameOfCorruptRecord="misfit")
+        records = reader.csv(by_width[width])
+        return records.selectExpr(f"array({', '.join(places)}) AS fields", "misfit", *FILE_ORDER_FROM_SCAN)
+
+    return _bind_by_name(stack(map(scan, by_width)), headers, known, "misfit")
 
 
 def read_csv_lines(spark: SparkSession, files: Sequence[str], known: Collection[str] = ()) -> DataFrame:
     """The records of a batch of `csv_lines` files, for a table that already has the `known` columns."""
-    return _read_by_header(spark, files, known, _scan_lines)
+    reader = spark.read.schema("line string").options(header=True, sep=_NO_SEPARATOR, quote="", lineSep="\n")
+    records = (
+        reader.csv([literal_path(file) for file in files])
+        .selectExpr(f"{without_line_end('line')} AS line", *FILE_ORDER_FROM_SCAN)
+        .selectExpr("*", f"{split_fields('line')} AS fields")
+    )
+    return _bind_by_name(records, _headers(spark, files), known, "if(size(fields) != width, line, NULL)")
 
 
 def describe_csv_folder(spark: SparkSession, folder: str, expected: Sequence[str]) -> DataFrame:
@@ -58,18 +75,14 @@ def describe_csv_folder(spark: SparkSession, folder: str, expected: Sequence[str
     The folder is scanned once, and each task passes on one row per file.
     """
     text = spark.read.text(literal_path(folder), lineSep="\n", recursiveFileLookup=True)
-    lines = text.selectExpr("value", *FILE_ORDER_FROM_SCAN).filter(F.col("value").rlike(r"[^\x00-\x20]"))
     # A scan yields nothing for a file without lines, so such files are taken from Spark's listing.
     listed = frame_of(spark, ((file,) for file in text.inputFiles()), f"{SOURCE_FILE} string")
-    scanned = lines.groupBy(SOURCE_FILE).agg(
-        F.min_by("value", F.struct(*FILE_ORDER[1:])).alias("header"), F.count("*").alias("lines")
-    )
     files = (
-        stack([scanned, listed])
+        stack([_first_lines(text.selectExpr("value", *FILE_ORDER_FROM_SCAN)), listed])
         .groupBy(F.regexp_replace(SOURCE_FILE, r"^(\w+):///", "$1:/").alias("file"))
-        .agg(F.max("header").alias("header"), F.max("lines").alias("lines"))
+        .agg(F.max("first_line").alias("first_line"), F.max("lines").alias("lines"))
     )
-    header = F.expr(f"coalesce({split_fields(without_line_end('header'))}, array())")
+    header = F.expr(f"coalesce({split_fields('first_line')}, array())")
     return files.select(
         "file",
         F.size(header).alias("column_count"),
@@ -79,69 +92,57 @@ def describe_csv_folder(spark: SparkSession, folder: str, expected: Sequence[str
     )
 
 
-def _read_by_header(spark: SparkSession, files: Sequence[str], known: Collection[str], scan: _Scan) -> DataFrame:
-    system = FileSystem(spark, files[0])
-    groups = defaultdict(list)
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for file, header in zip(files, pool.map(lambda file: _header(system, file), files)):
-            groups[header].append(literal_path(file))
-    names = stored_names((name for header in groups for name in header), known)
-    return stack(scan(spark, paths, [names[name] for name in header]) for header, paths in groups.items())
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Per file, the first of its non-blank lines and their number. Blank is what Spark's CSV reader skips."""
+    return (
+        lines.filter(F.col("value").rlike(r"[^\x00-\x20]"))
+        .groupBy(SOURCE_FILE)
+        .agg(F.min_by("value", F.struct(*FILE_ORDER[1:])).alias("value"), F.count("*").alias("lines"))
+        .selectExpr(SOURCE_FILE, f"{without_line_end('value')} AS first_line", "lines")
+    )
 
 
-def _header(system: FileSystem, file: str) -> tuple[str, ...]:
-    """The names in a file's first non-blank line. Looking at just that spares a second scan of all records."""
-    for size in _HEADER_BYTES:
-        start = system.first_bytes(file, size)
-        lines = start.decode("utf-8-sig", errors="replace").split("\n")
-        whole_lines = lines if len(start) < size else lines[:-1]
-        if line := next((line for line in whole_lines if line.strip(_BLANK)), None):
-            return _distinct_names(next(csv.reader(io.StringIO(line, newline=""))), file)
-        if len(start) < size:
-            return ()
-    raise ValueError(f"no header line at the start of {file}")
+def _headers(spark: SparkSession, files: Sequence[str]) -> _Headers:
+    """The names in the header of each file of a batch that has one. Only a file's first split is aggregated."""
+    text = spark.read.text([literal_path(file) for file in files], lineSep="\n")
+    first_lines = _first_lines(text.selectExpr("value", *FILE_ORDER_FROM_SCAN).filter("_source_block = 0"))
+    names = f"if(length(first_line) <= {MAX_HEADER_LENGTH}, {split_fields('first_line')}, NULL)"
+    return {file: _distinct_names(file, header) for file, header in first_lines.selectExpr(SOURCE_FILE, names).collect()}
 
 
-def _distinct_names(names: list[str], file: str) -> tuple[str, ...]:
+def _distinct_names(file: str, names: list[str] | None) -> list[str]:
     """A name belongs to its first occurrence; later ones become `name#2` and so on."""
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"the header of {file} has more than {MAX_COLUMNS} fields")
+    if names is None:
+        raise ValueError(f"the first line of {file} is too long for a header")
     uses = Counter()
     distinct = []
     for name in names:
         uses[name] += 1
         distinct.append(name if uses[name] == 1 else f"{name}#{uses[name]}")
-    return tuple(distinct)
+    return distinct
 
 
-def _scan_records(spark: SparkSession, paths: list[str], names: list[str]) -> DataFrame:
-    if not names:
-        return _scan_lines(spark, paths, names)
-    places = [f"_c{place}" for place in range(len(names))]
-    schema = ", ".join(f"{name} string" for name in (*places, RESCUED_DATA))
-    records = spark.read.csv(
-        paths, schema, header=True, multiLine=True, escape='"', columnNameOfCorruptRecord=RESCUED_DATA
-    )
-    misfit = _misfit(f"size({split_fields(RESCUED_DATA)})", len(names))
-    return records.selectExpr(
-        *(f"{empty_as_null(place)} AS {quoted(name)}" for place, name in zip(places, names)),
-        RESCUED_DATA,
-        f"nvl2({RESCUED_DATA}, coalesce({misfit}, 'broken_quoting'), NULL) AS {RESCUE_REASON}",
-        *FILE_ORDER_FROM_SCAN,
-    )
+def _bind_by_name(records: DataFrame, headers: _Headers, known: Collection[str], misfit: str) -> DataFrame:
+    """Turn each record's `fields` into columns. `misfit` is SQL for the text of a record that must be rescued."""
+    names = stored_names((name for header in headers.values() for name in header), known)
+    if len({*known, *names.values()}) > MAX_COLUMNS:
+        raise ValueError(f"the headers would widen the table beyond {MAX_COLUMNS} columns")
 
+    def places(header: list[str]) -> list[int | None]:
+        return list(map({name: place for place, name in enumerate(header)}.get, names))
 
-def _scan_lines(spark: SparkSession, paths: list[str], names: list[str]) -> DataFrame:
-    text = spark.read.csv(paths, "line string", header=True, sep=_NO_SEPARATOR, quote="", lineSep="\n")
-    lines = text.selectExpr(f"{without_line_end('line')} AS line", *FILE_ORDER_FROM_SCAN)
-    misfit = _misfit("size(fields)", len(names))
-    return lines.selectExpr("*", f"{split_fields('line')} AS fields").selectExpr(
-        *(f"{empty_as_null(f'get(fields, {place})')} AS {quoted(name)}" for place, name in enumerate(names)),
-        f"nvl2({misfit}, line, NULL) AS {RESCUED_DATA}",
-        f"{misfit} AS {RESCUE_REASON}",
+    layouts = frame_of(
+        records.sparkSession,
+        ((file, len(header), places(header)) for file, header in headers.items()),
+        f"{SOURCE_FILE} string, width int, places array<int>",
+    )
+    reason = f"""CASE sign(size({split_fields(misfit)}) - width)
+        WHEN -1 THEN 'too_few_fields' WHEN 1 THEN 'too_many_fields' ELSE 'broken_quoting'
+    END"""
+    # The layouts are bounded: one row per file of the batch, with at most `MAX_COLUMNS` numbers.
+    return records.join(F.broadcast(layouts), SOURCE_FILE, "left").selectExpr(
+        *(f"{empty_as_null(f'get(fields, places[{at}])')} AS {quoted(name)}" for at, name in enumerate(names.values())),
+        f"{misfit} AS {RESCUED_DATA}",
+        f"nvl2({misfit}, {reason}, NULL) AS {RESCUE_REASON}",
         *FILE_ORDER,
     )
-
-
-def _misfit(fields: str, width: int) -> str:
-    return f"CASE WHEN {fields} < {width} THEN 'too_few_fields' WHEN {fields} > {width} THEN 'too_many_fields' END"

@@ -15,12 +15,8 @@ class FileSystem:
     """The Hadoop file system that holds a location, under the session's settings."""
 
     def __init__(self, spark: SparkSession, location: str):
-        hadoop = spark._jvm.org.apache.hadoop
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._hadoop = hadoop
-        self._path = hadoop.fs.Path
-        self._system = self._path(location).getFileSystem(self._settings)
-        self._codecs = None
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -52,19 +48,6 @@ class FileSystem:
         if not self.names_in(folder):
             self._system.delete(self._path(folder), False)
 
-    def first_bytes(self, file: str, count: int) -> bytes:
-        """The start of a file, decompressed if its name says that it is compressed."""
-        if self._codecs is None:
-            self._codecs = self._hadoop.io.compress.CompressionCodecFactory(self._settings)
-        path = self._path(file)
-        stream = self._system.open(path)
-        try:
-            if (codec := self._codecs.getCodec(path)) is not None:
-                stream = codec.createInputStream(stream)
-            return bytes(stream.readNBytes(count))
-        finally:
-            stream.close()
-
 
 def literal_path(path: str) -> str:
     """The path as Spark's readers need it, which would otherwise take brackets and stars for a pattern."""
