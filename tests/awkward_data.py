@@ -14,14 +14,14 @@ import pyarrow.parquet as pq
 
 from tillhouse.plans.feeds import CURRENCIES, CUSTOMERS, ORDERS, PRODUCTS
 
-TEXT, NUMBER, TIME = pa.string(), pa.int64(), pa.timestamp("us")
+TEXT, NUMBER, TIME, PRICE = pa.string(), pa.int64(), pa.timestamp("us"), pa.decimal128(10, 2)
 
 ODD_TEXTS = [None, "", " ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "back\\slash\\", "Zoë", "Zoe\u0308", "🛒", "～"]
 ODD_IDS = [None, "", " ", "#3", "3.0", "-3", "99999999999999999999", "３", "3\x01", "3e0"]
-ODD_DATES = [None, "", "2025-02-30", "0000-00-00", "31/12/2025", "2025-6-1", "2025-06", "2025", " 2025-06-01 ",
-             "2025-06-01T10:00", "2025-06-01 noon", "2025-06-01x", "12025-06-01", "+2025-06-01"]
-ODD_PRICES = [None, "", "0", "0.004", "0.005", "-1", "1,5", "1e2", "25E-1", ".5", "7.", "99999999.99", "99999999.995",
-              "１２", "NaN", "\t120.555\n"]
+ODD_DATES = [None, "", "2025-02-30", "0000-00-00", "31/12/2025", "2025-6-1", "2025-06", "2025", " 2025-06-01 "]
+ODD_DATES += ["2025-06-01T10:00", "2025-06-01 noon", "2025-06-01x", "12025-06-01", "+2025-06-01"]
+ODD_PRICES = [None, "", "0", "0.004", "0.005", "-1", "1,5", "1e2", "25E-1", ".5", "7.", "99999999.99", "99999999.995"]
+ODD_PRICES += ["１２", "NaN", "\t120.555\n"]
 ODD_QUANTITIES = [None, "", "0", "-2", "2.5", "3 pcs", "+4", "011", "2147483647", "2147483648"]
 ODD_TIMES = [None, "", "unknown", "2025-13-01 00:00:00", "2025-06-30", "2025-06-30 18:00", "2025-06-30T18:00:00Z",
              "2025-06-30T23:30:00.000001+05:30", "2025-06-30 24:00:00", "18:00:00", " 2025-03-09 02:30:00 "]
@@ -68,7 +68,8 @@ class _Maker(random.Random):
     def moment(self) -> datetime:
         """Few distinct times, close to midnight and to each other, so that ties and boundaries are common."""
         day = datetime(2024, 12, 1) + timedelta(days=self.choice([0, 31, 32, 98, 211, 212, 300, 365, 380]))
-        return day + self.choice([timedelta(0), timedelta(microseconds=-1), timedelta(microseconds=1), timedelta(hours=18)])
+        tick = timedelta(microseconds=1)
+        return day + self.choice([0 * tick, -tick, tick, timedelta(hours=18)])
 
     def id_text(self, low: int, high: int) -> str | None:
         """A third of all ids are the lowest one."""
@@ -111,7 +112,10 @@ class _Maker(random.Random):
 
     def rate_line(self) -> str:
         odd = [None, "n/a", "0", "-1", "0.0000004", "0.0000005", 1.5, 3, " 2.5 "]
-        rates = {self.mostly(code, [code.lower()]): self.mostly(f"{self.uniform(1, 99):.4f}", odd, 0.3) for code in CURRENCIES}
+        rates = {
+            self.mostly(code, [code.lower()]): self.mostly(f"{self.uniform(1, 99):.4f}", odd, 0.3)
+            for code in CURRENCIES
+        }
         line = {
             "base": self.mostly(self.choice(["USD", "CHF"]), ["usd", "", None]),
             "date": self.mostly(str((self.moment() + timedelta(days=2)).date()), ODD_DATES),
@@ -143,7 +147,8 @@ class _Maker(random.Random):
 
         def line():
             price = maybe(self.choice([Decimal("0.00"), Decimal("19.99")]))
-            return maybe({"product_id": maybe(self.randint(1, 42)), "quantity": maybe(self.randint(-1, 3)), "unit_price": price})
+            product, quantity = maybe(self.randint(1, 42)), maybe(self.randint(-1, 3))
+            return maybe({"product_id": product, "quantity": quantity, "unit_price": price})
 
         rows = [
             (
@@ -162,7 +167,7 @@ class _Maker(random.Random):
             customer_id=NUMBER,
             placed_at=TIME,
             delivery=pa.struct({"carrier": TEXT, "address": pa.struct(_texts(["city", "state"]))}),
-            order_lines=pa.list_(pa.struct({"product_id": NUMBER, "quantity": pa.int32(), "unit_price": pa.decimal128(10, 2)})),
+            order_lines=pa.list_(pa.struct({"product_id": NUMBER, "quantity": pa.int32(), "unit_price": PRICE})),
             coupons=pa.list_(TEXT),
         )
 
@@ -170,7 +175,8 @@ class _Maker(random.Random):
         def version() -> tuple:
             end = self.choice([None, self.moment()])
             customer = self.mostly(self.randint(2000, 2065), [2000, 2000, None], 0.4)
-            return customer, "A", None, None, "1", *self.choice(CITIES), self.moment(), end, self.mostly(not end, [bool(end)])
+            person = "A", None, None, "1", *self.choice(CITIES)
+            return customer, *person, self.moment(), end, self.mostly(not end, [bool(end)])
 
         return _table(
             self.with_repeats([version() for _ in range(160)]),
@@ -184,7 +190,8 @@ class _Maker(random.Random):
     def load_log(self) -> pa.Table:
         def attempt(source: str, statuses: list[str]) -> tuple:
             status = self.choice(statuses)
-            return self.randrange(25), "nightly", source, status, self.randrange(2), self.moment(), self.choice([None, "it's\nbad"])
+            line = self.randrange(25), "nightly", source, status, self.randrange(2), self.moment()
+            return *line, self.choice([None, "it's\nbad"])
 
         sources = {"orders": ["SUCCESS", "FAILED", "FAILED", "success"], "Orders": ["FAILED"], "products": ["SUCCESS"]}
         return _table(
@@ -198,10 +205,11 @@ class _Maker(random.Random):
 
     def events(self) -> pa.Table:
         values = [None, 0.0, 0.004, 1.005, 2.675, -1.0, 99999999.994, 99999999.995, 1e300, float("nan"), float("inf")]
-        props = [None, "", '{"k": 5}', '{"k": -5}', '{"k": "5"}', '{"k": 5.5}', '{"k": 2147483648}', '{"K": 5}', '{"k": 5',
-                 '{"k": 5} x', '[{"k": 5}]', '{"a": {"k": 5}}', "{'k': 5}"]
+        props = [None, "", '{"k": 5}', '{"k": -5}', '{"k": "5"}', '{"k": 5.5}', '{"k": 2147483648}', '{"K": 5}']
+        props += ['{"k": 5', '{"k": 5} x', '[{"k": 5}]', '{"a": {"k": 5}}', "{'k': 5}"]
+        kinds = ["view", "", None]
         rows = [
-            (number, self.moment(), self.mostly(7, [None, 2**31]), self.choice(["view", "", None]), self.choice(values), text)
+            (number, self.moment(), self.mostly(7, [None, 2**31]), self.choice(kinds), self.choice(values), text)
             for number, text in enumerate(props * 6)
         ]
         types = dict(event_id=NUMBER, ts=TIME, user_id=NUMBER, event_type=TEXT, value=pa.float64(), props=TEXT)
@@ -252,7 +260,8 @@ class _Maker(random.Random):
         ]
         mark = datetime(2025, 6, 30, 18)
         marks = [("customers", None, None, time) for time in (mark, None, mark - timedelta(days=9))]
-        marks += [("orders", None, None, datetime(2030, 1, 1)), ("Products", None, None, mark), (None, None, None, mark)]
+        others = {"orders": datetime(2030, 1, 1), "Products": mark, None: mark}
+        marks += [(source, None, None, time) for source, time in others.items()]
         return {
             "source_config": _table(
                 self.with_repeats(sources),
@@ -267,6 +276,6 @@ class _Maker(random.Random):
                 **_texts(["table_name", "column_name", "rule_name", "rule_value"]),
             ),
             "source_marks": _table(
-                marks, **_texts(["source_name", "last_processed_file"]), last_processed_timestamp=TIME, watermark_value=TIME
+                marks, source_name=TEXT, last_processed_file=TEXT, last_processed_timestamp=TIME, watermark_value=TIME
             ),
         }

@@ -47,7 +47,8 @@ def test_values_bind_by_name_and_new_names_widen_the_table(store, landing, diale
     land(landing, "in/2 [copy] 100%.csv", "\ufeffb,a\r\n4,3\r\n\r\n")
     assert delivered(ingest(store, landing, dialect), "a", "b") == [("1", "2"), ("3", "4")]
     land(landing, "in/day=2/3.csv.gz", gzip.compress(b'\n"c.d",a\n6,5'))
-    assert delivered(ingest(store, landing, dialect), "a", "b", "c.d") == [("1", "2", None), ("3", "4", None), ("5", None, "6")]
+    widened = ingest(store, landing, dialect)
+    assert delivered(widened, "a", "b", "c.d") == [("1", "2", None), ("3", "4", None), ("5", None, "6")]
 
 
 @DIALECTS
@@ -56,7 +57,8 @@ def test_names_are_exact_and_belong_to_their_first_occurrence(store, landing, di
     ingest(store, landing, dialect)
     land(landing, "in/2.csv", "id,ID,id\n2,3,4\n")
     stored = ingest(store, landing, dialect)
-    assert delivered(stored, "ID", "id", "id#2", "_run_id", "") == [("1", None, None, "mine", "x"), ("3", "2", "4", None, None)]
+    assert delivered(stored, "ID", "id", "id#2") == [("1", None, None), ("3", "2", "4")]
+    assert delivered(stored, "_run_id", "") == [(None, None), ("mine", "x")]
     assert rows_of(stored, "_run_id") == [("run",), ("run",)]
 
 

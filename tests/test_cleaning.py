@@ -36,7 +36,8 @@ def test_each_survivor_gets_one_verdict(spark):
 
 
 def test_a_bad_first_order_hides_a_good_later_one(spark):
-    delivered = [order(2, "007"), order(1, " 7", quantity="0"), order(3, "8"), order(3, "8"), order(4, None), order(5, "#9")]
+    delivered = [order(2, "007"), order(1, " 7", quantity="0"), order(3, "8"), order(3, "8")]
+    delivered += [order(4, None), order(5, "#9")]
     judged = cleaning.judged(records(spark, ORDERS, delivered), ORDERS)
     assert rows_of(judged, "seq", "outcome") == [(1, "rejected"), (3, "valid"), (4, "dropped")]
 

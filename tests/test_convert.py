@@ -31,7 +31,8 @@ CASES = {
         **dict.fromkeys(["99999999.995", "1e8", "1e999999999", "1,5", ".", "1e", "e1", "NaN", "1d", "1７1", "1 1"]),
     },
     "date": {
-        **dict.fromkeys(["2024-02-09", "2024-2-9", " 2024-02-09\n", "2024-02-09T25", "2024-02-09 a\nb"], date(2024, 2, 9)),
+        **dict.fromkeys(["2024-02-09", "2024-2-9", " 2024-02-09\n"], date(2024, 2, 9)),
+        **dict.fromkeys(["2024-02-09T25", "2024-02-09 a\nb"], date(2024, 2, 9)),
         "2024-02": date(2024, 2, 1),
         "2024": date(2024, 1, 1),
         "2024-02-29": date(2024, 2, 29),

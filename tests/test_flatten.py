@@ -26,7 +26,8 @@ def test_clashing_names_are_refused(spark):
 
 def test_null_elements_keep_their_places(spark):
     nested = spark.sql("SELECT array(named_struct('n', 5), NULL, named_struct('n', NULL)) items, array(1, 2) other")
-    assert rows_of(elements_of(nested, "items", "place"), "place", "items_n", "other") == [(1, 5, (1, 2)), (3, None, (1, 2))]
+    elements = elements_of(nested, "items", "place")
+    assert rows_of(elements, "place", "items_n", "other") == [(1, 5, (1, 2)), (3, None, (1, 2))]
 
 
 def test_a_feed_unnests_only_the_arrays_that_its_fields_use(spark):

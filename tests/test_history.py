@@ -6,7 +6,9 @@ from tillhouse.operators.history import Dimension
 from tillhouse.sources.literals import frame_of
 
 SHOPS = Dimension("shop", attributes=("name", "city"), tracked=("city",))
-VERSIONS = "shop bigint, name string, city string, effective_start timestamp, effective_end timestamp, is_current boolean"
+VERSIONS = (
+    "shop bigint, name string, city string, effective_start timestamp, effective_end timestamp, is_current boolean"
+)
 JANUARY, FEBRUARY, MARCH = utc("2025-01-01"), utc("2025-02-01"), utc("2025-03-01")
 
 
@@ -14,7 +16,7 @@ def test_a_merge_closes_and_opens_only_what_moved_and_can_be_repeated(spark):
     cities = {1: "Avon", 2: "Avon", 3: "Avon", 4: None, 5: None}
     stored = frame_of(spark, [(shop, "old", city, JANUARY, None, True) for shop, city in cities.items()], VERSIONS)
     wanted = {1: "Avon", 2: "Brill", 4: "Avon", 5: None, 6: "Avon", None: "Avon"}
-    updates = frame_of(spark, [(shop, "new", city) for shop, city in wanted.items()], "shop int, name string, city string")
+    updates = frame_of(spark, [(*update, "new") for update in wanted.items()], "shop int, city string, name string")
     expected = [
         (1, "old", "Avon", JANUARY, None, True),
         (2, "new", "Brill", FEBRUARY, None, True),
@@ -34,7 +36,7 @@ def test_a_merge_closes_and_opens_only_what_moved_and_can_be_repeated(spark):
 def test_an_older_open_version_shows_again_when_a_later_one_has_ended(spark):
     stored = [(1, "", "Avon", JANUARY, None, True), (1, "", "Brill", FEBRUARY, MARCH, False)]
     stored += [(1, "", "Cley", utc("2025-02-10 08:00"), utc("2025-02-11"), False)]
-    days = [date(2024, 12, 31), date(2025, 1, 31), date(2025, 2, 1), date(2025, 2, 10), date(2025, 2, 11), date(2025, 3, 1)]
+    days = [date(2024, 12, 31), *(date(2025, *day) for day in ((1, 31), (2, 1), (2, 10), (2, 11), (3, 1)))]
     asked = frame_of(spark, [(1, day) for day in days * 2], "shop int, day date")
     found = history.attributes_on_day(frame_of(spark, stored * 2, VERSIONS), asked, SHOPS, "day")
     assert rows_of(found, "day", "city") == list(zip(days[1:], ["Avon", "Brill", "Brill", "Brill", "Avon"]))

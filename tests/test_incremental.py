@@ -35,7 +35,8 @@ def test_a_restatement_adds_corrects_and_removes_days(spark, store):
         return spark.sql(f"SELECT date(day) order_date, sales_amount FROM VALUES {values} AS t (day, sales_amount)")
 
     published = store.table("gold", "daily_sales_summary")
-    published.replace(gold.daily_sales_summary(fact("('2025-01-01', 1.00), ('2025-01-02', 2.00), ('2025-01-03', 3.00)")))
+    then = fact("('2025-01-01', 1.00), ('2025-01-02', 2.00), ('2025-01-03', 3.00)")
+    published.replace(gold.daily_sales_summary(then))
     now = fact("('2025-01-01', 1.00), ('2025-01-02', 7.00), ('2025-01-04', 4.00)")
     restated = rows_of(incremental.restate_daily_sales(published, now), "order_date", "revenue_change")
     assert [(day.day, change) for day, change in restated] == [(2, 5), (3, -3), (4, 4)]

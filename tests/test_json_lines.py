@@ -46,7 +46,8 @@ def test_other_keys_are_rescued_and_blank_lines_skipped(spark):
 
 def test_silver_rates_take_the_last_of_a_repeated_key_and_mind_case(spark):
     lines = [
-        '{"base": "EUR", "base": "USD", "date": "", "rates": {"EUR": "1", "EUR": 0.90, "gbp": "2", "JPY": "3", "JPY": null}}',
+        '{"base": "EUR", "base": "USD", "date": "", '
+        '"rates": {"EUR": "1", "EUR": 0.90, "gbp": "2", "JPY": "3", "JPY": null}}',
         '{"base": "CHF", "rates": "{\\"EUR\\": 1}"}',
     ]
     silver = cleaning.valid(parsed(spark, lines), EXCHANGE_RATES)

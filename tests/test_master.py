@@ -34,7 +34,11 @@ def land_first_delivery(landing):
     )
     land_csv(landing, PRODUCTS, "b", "1,Lamp,Home,Light,Acme,4.00")
     land_csv(
-        landing, CUSTOMERS, "b", "7,A,B,a@shop.example,1,Avon,North,2025-05-01", "8,C,D,c@shop.example,2,Avon,North,2025-05-02"
+        landing,
+        CUSTOMERS,
+        "b",
+        "7,A,B,a@shop.example,1,Avon,North,2025-05-01",
+        "8,C,D,c@shop.example,2,Avon,North,2025-05-02",
     )
     land(landing, "landing/exchange_rates/b.json", '{"base": "USD", "rates": {"EUR": 0.90}}\n\n{"base": "USD"}')
 
@@ -74,7 +78,8 @@ def test_two_deliveries_with_a_stop_in_the_second_run(spark, store, landing, loa
         (7, "Brill", AUGUST.at, None),
         (8, "Avon", JULY.at, None),
     ]
-    audited = rows_of(control.table(store, "run_audit").read(), "start_time", "status", "records_processed", "last_step")
+    run_audit = control.table(store, "run_audit").read()
+    audited = rows_of(run_audit, "start_time", "status", "records_processed", "last_step")
     assert [row[1:] for row in audited] == [("SUCCESS", 10, "gold"), ("FAILED", 5, "silver"), ("SUCCESS", 0, "gold")]
     was_merged = any(Path(store.table("gold", "fact_orders").path).glob("*-changes"))
     assert was_merged == (load_type == "incremental")
@@ -101,7 +106,10 @@ def test_a_new_source_reaches_silver_by_control_entries_alone(store, landing):
             ("gift_cards", "Card", "BIGINT", "card_id", None, True, True),
             ("gift_cards", "Balance", "Decimal(10, 2)", "balance", "replace(Balance, ',', '.')"),
         ],
-        quality_rules=[(2, "gift_cards", "balance", "range", "1..500"), (1, "gift_cards", "balance", "greater_than", "0")],
+        quality_rules=[
+            (2, "gift_cards", "balance", "range", "1..500"),
+            (1, "gift_cards", "balance", "greater_than", "0"),
+        ],
     )
     master.onboard(store, landing, JULY, entries, ALL_RULES)
     assert rows_of(control.table(store, "load_log").read(), "status", "records_processed") == [("SUCCESS", 5)]

@@ -27,13 +27,19 @@ def folder(request, datasets) -> str:
 
 
 def sales_on(spark, days_by_customer: dict[int, list[int]]):
-    sold = [(who, "Home", FIRST_DAY + timedelta(day), Decimal(5)) for who, days in days_by_customer.items() for day in days]
+    days = [(customer, FIRST_DAY + timedelta(day)) for customer, own in days_by_customer.items() for day in own]
+    sold = [(customer, "Home", day, Decimal(5)) for customer, day in days]
     return frame_of(spark, sold, SALES)
 
 
 @pytest.mark.parametrize(
     "query",
-    [models.category_revenue_forecast, models.customer_segments, models.repeat_purchase_model, models.product_recommendations],
+    [
+        models.category_revenue_forecast,
+        models.customer_segments,
+        models.repeat_purchase_model,
+        models.product_recommendations,
+    ],
 )
 def test_no_sales_give_no_rows(spark, datasets, query):
     assert query(spark, datasets["empty"]).collect() == []
@@ -65,7 +71,8 @@ def test_the_forecast_is_the_least_squares_fit(spark, folder):
         error = np.sqrt(np.mean((fitted[:length] - history) ** 2))
         own = [row[1:] for row in found if row[0] == category]
         assert [(day - first).days for day, _, _ in own] == list(days[length:])
-        assert [row[1:] for row in own] == [pytest.approx((value, error), abs=1e-9 * error) for value in fitted[length:]]
+        expected = [pytest.approx((value, error), abs=1e-9 * error) for value in fitted[length:]]
+        assert [row[1:] for row in own] == expected
 
 
 def test_the_forecast_needs_two_weeks(spark):
@@ -143,7 +150,7 @@ def test_recommendations_equal_those_from_scoring_every_product(spark, folder):
         tastes[customer][category] += 1
     by_chance = sum(size**2 for size in sizes.values()) / len(purchases) ** 2
     regulars = [taste for taste in tastes.values() if taste.total() > 1]
-    alike = np.mean([sum(n * (n - 1) for n in taste.values()) / (taste.total() ** 2 - taste.total()) for taste in regulars])
+    alike = np.mean([sum(comb(count, 2) for count in taste.values()) / comb(taste.total(), 2) for taste in regulars])
     prior = 1 / np.clip((alike - by_chance) / (1 - by_chance), 0.001, 0.999) - 1
 
     found = defaultdict(list)
@@ -151,8 +158,9 @@ def test_recommendations_equal_those_from_scoring_every_product(spark, folder):
         found[customer].append((product, score))
         assert rank == len(found[customer])
     for customer, taste in tastes.items():
+        blend = {category: taste[category] + prior * size / len(purchases) for category, size in sizes.items()}
         scores = {
-            product: (taste[category] + prior * sizes[category] / len(purchases)) / (taste.total() + prior) * count / sizes[category]
+            product: blend[category] / sum(blend.values()) * count / sizes[category]
             for (product, category), count in buyers.items()
             if (customer, product, category) not in purchases
         }
@@ -168,7 +176,8 @@ def test_recommendations_beat_best_sellers_on_held_out_purchases(spark):
         weights = [(10 if product % 8 == customer % 8 else 1) / (1 + product // 8) for product in range(240)]
         held_out[customer], *bought = dict.fromkeys(chance.choices(range(240), weights, k=9))
         known += [(customer, product, f"category {product % 8}") for product in bought]
-    recommended = rows_of(recommendations.recommend_products(frame_of(spark, known, PURCHASES)), "customer_id", "product_id")
+    best = recommendations.recommend_products(frame_of(spark, known, PURCHASES))
+    recommended = rows_of(best, "customer_id", "product_id")
 
     owned = {purchase[:2] for purchase in known}
     best_sellers = [product for product, _ in Counter(product for _, product in owned).most_common()]

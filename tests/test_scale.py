@@ -34,8 +34,12 @@ def test_hot_customers_and_products_are_split_between_tasks(spark):
         return cleaning.valid(spark.range(count).selectExpr("id AS seq", *texts), feed)
 
     hot = "if(pmod(hash(id, {0}), 3) = 0, 0, pmod(hash(id, {0}), 2000))"
-    orders = feed_of(ORDERS, 90_000, order_id="id", customer_id=hot.format(1), product_id=hot.format(2), order_date=2025)
-    fact = gold.fact_orders(orders, feed_of(PRODUCTS, 2000, product_id="id"), feed_of(CUSTOMERS, 2000, customer_id="id"))
+    ids = dict(order_id="id", customer_id=hot.format(1), product_id=hot.format(2))
+    fact = gold.fact_orders(
+        feed_of(ORDERS, 90_000, **ids, order_date=2025),
+        feed_of(PRODUCTS, 2000, product_id="id"),
+        feed_of(CUSTOMERS, 2000, customer_id="id"),
+    )
     with settings(spark, AS_IF_LARGE):
         assert final_plan(fact.groupBy("customer_id").agg(F.max("order_id"))).count("skew=true") == 2
         per_task = Counter(task for task, _ in fact.select(F.spark_partition_id(), "order_id").collect())
@@ -81,4 +85,5 @@ def test_the_key_range_of_a_batch_reaches_the_scan(spark, store):
     ],
 )
 def test_no_nested_loops_and_no_python_on_the_executors(spark, datasets, query):
-    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", final_plan(query(spark, datasets["given"])))
+    plan = final_plan(query(spark, datasets["given"]))
+    assert not re.search("Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan)

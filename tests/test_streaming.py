@@ -53,7 +53,9 @@ def test_gate(store, folder, feed_in_batches):
 
 @pytest.mark.parametrize("feed", [ORDERS, CUSTOMERS], ids=lambda feed: feed.name)
 def test_silver(store, folder, feed_in_batches, feed):
-    kept = feed_in_batches(feed, lambda stream: silver.keep_silver(store, feed, stream, Run()), store.table("reject", feed.name))
+    kept = feed_in_batches(
+        feed, lambda stream: silver.keep_silver(store, feed, stream, Run()), store.table("reject", feed.name)
+    )
     assert_same_rows(rows_of(kept, *feed.columns, "seq"), stated(folder, f"silver_{feed.name}"))
     rejected = rows_of(store.read("reject", feed.name), "seq", "reject_reason")
     assert_same_rows(rejected, stated(folder, f"reject_{feed.name}", "seq", "reject_reason"))
@@ -61,9 +63,8 @@ def test_silver(store, folder, feed_in_batches, feed):
 
 def test_daily_sales(spark, store, folder, feed_in_batches):
     lookups = [materialize(Inputs(spark, folder).silver(feed)) for feed in (PRODUCTS, CUSTOMERS)]
-    summary = feed_in_batches(
-        ORDERS, lambda stream: orders.keep_daily_sales(store, stream, *lookups), store.table("state", "order_contributions")
-    )
+    ledger = store.table("state", "order_contributions")
+    summary = feed_in_batches(ORDERS, lambda stream: orders.keep_daily_sales(store, stream, *lookups), ledger)
     assert_same_rows(rows_of(summary), stated(folder, "stream_daily_sales"))
 
 
@@ -71,12 +72,12 @@ def test_customer_history(store, folder, feed_in_batches):
     def is_sound(versions):
         assert broken_histories(versions, "customer_id").isEmpty()
 
-    versions = feed_in_batches(
-        CUSTOMERS, lambda stream: customers.keep_history(store, stream), store.table("state", "customer_records"), is_sound
-    )
+    ledger = store.table("state", "customer_records")
+    versions = feed_in_batches(CUSTOMERS, lambda stream: customers.keep_history(store, stream), ledger, is_sound)
     assert_same_rows(rows_of(versions), stated(folder, "dim_customers_backfill"))
 
 
 def test_feed_monitor(store, folder, feed_in_batches):
-    counts = feed_in_batches(ORDERS, lambda stream: orders.monitor_feed(store, stream), store.table("monitoring", "order_feed"))
+    monitor = store.table("monitoring", "order_feed")
+    counts = feed_in_batches(ORDERS, lambda stream: orders.monitor_feed(store, stream), monitor)
     assert_same_rows(rows_of(counts), stated(folder, "stream_feed_monitor"))

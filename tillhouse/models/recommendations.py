@@ -92,4 +92,5 @@ def _slots_in_reach(purchases: DataFrame, slots: DataFrame, visits: DataFrame, c
     taken = lookup(bought, visits, ["customer_id", "shelf"]).filter("slot <= reach").withColumnRenamed("slot", "start")
     starts = stack([taken, visits.withColumn("start", F.col("first_slot") - 1)])
     ahead = F.sequence(F.greatest("start", "first_slot"), F.least("reach", F.col("start") + count))
-    return starts.withColumn("slot", F.explode(ahead)).selectExpr("customer_id", "slot", "weight", "slot = start AS is_bought")
+    reached = starts.withColumn("slot", F.explode(ahead))
+    return reached.selectExpr("customer_id", "slot", "weight", "slot = start AS is_bought")

@@ -31,18 +31,13 @@ def buy_probabilities(fact: DataFrame, horizon_days: int = 90) -> DataFrame:
 def _customers_at(days: DataFrame, cutoff: int) -> DataFrame:
     """The customers with an order by the cutoff: their features then, and as `label` whether they came back."""
     known = F.col("day") <= cutoff
-    last_day, orders, revenue = (
-        aggregate(F.when(known, F.col(name)))
-        for aggregate, name in ((F.max, "day"), (F.sum, "orders"), (F.sum, "revenue"))
-    )
-    return (
-        days.groupBy("customer_id")
-        .agg(
-            F.array(*(F.log1p(value.cast("double")) for value in (cutoff - last_day, orders, revenue))).alias("features"),
-            F.bool_or(~known).cast("double").alias("label"),
-        )
-        .filter(F.col("features")[0].isNotNull())
+    recency = cutoff - F.max(F.when(known, F.col("day")))
+    orders, revenue = (F.sum(F.when(known, F.col(name))).cast("double") for name in ("orders", "revenue"))
+    customers = days.groupBy("customer_id").agg(
+        F.array(F.log1p(recency), F.log1p(orders), F.log1p(revenue)).alias("features"),
+        F.bool_or(~known).cast("double").alias("label"),
     )
+    return customers.filter(F.col("features")[0].isNotNull())
 
 
 def _fit(training: DataFrame) -> Column:

@@ -45,8 +45,8 @@ def sample_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the five gold tables from stored silver tables, and show that their totals agree."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
-    in_parallel(spark, lambda feed: store.table("silver", feed.name).replace(inputs.silver(feed)), SALES_FEEDS)
+    store = Store.scratch(spark)
+    Inputs(spark, data_dir).store_silver(store, SALES_FEEDS)
     gold.refresh(store)
     return gold.totals(store)
 

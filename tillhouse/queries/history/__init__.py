@@ -23,7 +23,8 @@ def dim_customers_initial_load(spark: SparkSession, data_dir: str, at: datetime
 def dim_customers_scd2_merge(spark: SparkSession, data_dir: str, at: datetime = MERGE_TIME) -> DataFrame:
     """Merge the cleaned customers into the history: close the versions of those who moved, and open new ones."""
     inputs = Inputs(spark, data_dir)
-    return customers.merge_customers(_new_dimension(spark), inputs.silver(CUSTOMERS), at, inputs.table("customer_versions"))
+    versions = inputs.table("customer_versions")
+    return customers.merge_customers(_new_dimension(spark), inputs.silver(CUSTOMERS), at, versions)
 
 
 def customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:

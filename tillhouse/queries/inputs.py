@@ -1,5 +1,6 @@
 """The inputs that the queries share."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -7,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.plans import cleaning, gold
 from tillhouse.plans.feeds import SALES_FEEDS, Feed
+from tillhouse.run import in_parallel
 from tillhouse.sources.datasets import read_table, stream_table
 from tillhouse.sources.json_lines import parse_json_lines
+from tillhouse.sources.tables import Store
 
 # The default time of a history merge, and the landing time up to which the stored gold tables were built.
 MERGE_TIME = datetime(2026, 1, 2, tzinfo=UTC)
@@ -31,7 +34,9 @@ class Inputs:
         raw = self.table(f"raw_{feed.name}")
         if self.landed is not None:
             raw = raw.filter(self.landed)
-        return parse_json_lines(raw, "json_line", feed.delivered_columns, feed.json_objects) if feed.json_objects else raw
+        if feed.json_objects:
+            return parse_json_lines(raw, "json_line", feed.delivered_columns, feed.json_objects)
+        return raw
 
     def stream(self, feed: Feed) -> DataFrame:
         return stream_table(self.spark, self.folder, f"raw_{feed.name}")
@@ -45,5 +50,9 @@ class Inputs:
     def silver(self, feed: Feed) -> DataFrame:
         return cleaning.valid(self.records(feed), feed)
 
+    def store_silver(self, store: Store, feeds: Iterable[Feed]) -> None:
+        """Write just the silver tables, for a job that starts from stored ones."""
+        in_parallel(self.spark, lambda feed: store.table("silver", feed.name).replace(self.silver(feed)), feeds)
+
     def fact(self) -> DataFrame:
         return gold.fact_orders(*map(self.silver, SALES_FEEDS))

@@ -11,7 +11,6 @@ from tillhouse.plans.control import Configuration
 from tillhouse.plans.feeds import RETAIL_FEEDS
 from tillhouse.queries.inputs import MERGE_TIME, Inputs
 from tillhouse.reports import loads
-from tillhouse.run import in_parallel
 from tillhouse.sources.tables import Store
 
 
@@ -34,7 +33,7 @@ def table_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> Da
     If any check fails the caller gets a `ChecksFailed` warning along with all results, or with `strict` an error.
     """
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
-    in_parallel(spark, lambda feed: store.table("silver", feed.name).replace(inputs.silver(feed)), RETAIL_FEEDS.values())
+    inputs.store_silver(store, RETAIL_FEEDS.values())
     orders, products, cleaned_customers = gold.stored_silver(store)
     fact = gold.fact_orders(orders, products, cleaned_customers)
     gold.replace_tables(store, fact_orders=fact, dim_products=gold.dim_products(products))

@@ -30,7 +30,8 @@ def daily_revenue_in_currencies(spark: SparkSession, data_dir: str) -> DataFrame
 def daily_sales_all_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and web sales side by side, by day and category."""
     inputs = Inputs(spark, data_dir)
-    return sales.all_channels(inputs.fact(), web_orders.order_lines(inputs.table("web_orders")), inputs.silver(PRODUCTS))
+    web_lines = web_orders.order_lines(inputs.table("web_orders"))
+    return sales.all_channels(inputs.fact(), web_lines, inputs.silver(PRODUCTS))
 
 
 def brand_margin(spark: SparkSession, data_dir: str) -> DataFrame:

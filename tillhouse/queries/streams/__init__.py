@@ -30,7 +30,8 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep sales per day and category live from the order stream, with products and customers as lookups."""
     inputs = Inputs(spark, data_dir)
     lookups = [inputs.silver(PRODUCTS).select("product_id", "category"), inputs.silver(CUSTOMERS).select("customer_id")]
-    return orders.keep_daily_sales(Store.scratch(spark), inputs.stream(ORDERS), *in_parallel(spark, materialize, lookups))
+    products, known_customers = in_parallel(spark, materialize, lookups)
+    return orders.keep_daily_sales(Store.scratch(spark), inputs.stream(ORDERS), products, known_customers)
 
 
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:

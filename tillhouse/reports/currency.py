@@ -36,7 +36,7 @@ def revenue_in_currencies(daily_sales: DataFrame, rates: DataFrame) -> DataFrame
     quotes = usable_quotes(rates).filter(F.col("base_currency") == SALES_CURRENCY)
     timeline = stack(
         [
-            quotes.select(F.col("quoted_on").alias("order_date"), "currency", F.struct("rate", "quoted_on").alias("quote")),
+            quotes.selectExpr("quoted_on AS order_date", "currency", "struct(rate, quoted_on) AS quote"),
             daily_sales.select(
                 "order_date",
                 F.explode(F.lit(list(CURRENCIES))).alias("currency"),

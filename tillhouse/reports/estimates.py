@@ -53,7 +53,8 @@ def order_value_quantiles(fact: DataFrame) -> DataFrame:
     amounts = {name: value.cast(fact.schema["sales_amount"].dataType) for name, value in estimates.items()}
     if not estimated.filter(F.array_max("quantiles") >= _EXACT_AS_DOUBLE).isEmpty():
         huge = lookup(fact.filter(amount >= _EXACT_AS_DOUBLE), estimated, ["category"])
-        actual = (F.min(F.when(amount.cast("double") == value, amount)).alias(name) for name, value in estimates.items())
+        as_double = amount.cast("double")
+        actual = (F.min(F.when(as_double == value, amount)).alias(name) for name, value in estimates.items())
         estimated = estimated.join(huge.groupBy("category").agg(*actual), "category", "left")
         amounts = {name: F.coalesce(name, value) for name, value in amounts.items()}
     quantiles = (value.alias(name) for name, value in amounts.items())

@@ -71,14 +71,11 @@ def funnel_by_store(records: DataFrame, products: DataFrame, customers: DataFram
     )
     received = cleaning.typed(records, ORDERS).select("store_code", F.lit("input").alias("fate"))
     is_input = F.col("fate") == "input"
-    return (
-        stack([received, matched.select("store_code", fate.alias("fate"))])
-        .groupBy("store_code")
-        .agg(
-            F.count_if(is_input).alias("input_rows"),
-            (F.count_if(is_input) - F.count_if(~is_input)).alias("duplicate_rows"),
-            *(F.count_if(F.col("fate") == name).alias(f"{name}_rows") for name in (DROPPED, REJECTED, "orphan", "fact")),
-        )
+    counted = stack([received, matched.select("store_code", fate.alias("fate"))])
+    return counted.groupBy("store_code").agg(
+        F.count_if(is_input).alias("input_rows"),
+        (F.count_if(is_input) - F.count_if(~is_input)).alias("duplicate_rows"),
+        *(F.count_if(F.col("fate") == name).alias(f"{name}_rows") for name in (DROPPED, REJECTED, "orphan", "fact")),
     )
 
 

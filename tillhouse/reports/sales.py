@@ -71,11 +71,9 @@ def sales_cube(fact: DataFrame) -> DataFrame:
     """
     cells = ["order_month", "category"]
     subsets = [[*subset, "state"] for subset in ([], cells[:1], cells[1:], cells)]
-    by_state = (
-        fact.select("*", order_month())
-        .groupingSets(subsets, *cells, "state")
-        .agg(F.count("*").alias("total_orders"), F.count_distinct("customer_id").alias("buyers"), *_quantity_and_revenue())
-    )
+    counts = F.count("*").alias("total_orders"), F.count_distinct("customer_id").alias("buyers")
+    dated = fact.select("*", order_month())
+    by_state = dated.groupingSets(subsets, *cells, "state").agg(*counts, *_quantity_and_revenue())
     return by_state.groupingSets([[*cells, "state"], cells], *cells, "state").agg(
         *(F.sum(name).alias(name) for name in ("total_orders", "buyers", "total_quantity")),
         money.total("total_revenue").alias("total_revenue"),
@@ -87,7 +85,9 @@ def top_products(fact: DataFrame, products: DataFrame, count: int = 10) -> DataF
 
     The category's total is ranked along with its products, ahead of them, so one pass yields both.
     """
-    sold = fact.groupBy("category", "product_id").agg(*(F.sum(name).alias(name) for name in ("quantity", "sales_amount")))
+    sold = fact.groupBy("category", "product_id").agg(
+        F.sum("quantity").alias("quantity"), F.sum("sales_amount").alias("sales_amount")
+    )
     totals = sold.groupingSets([["category", "product_id"], ["category"]], "category", "product_id").agg(
         *_quantity_and_revenue()
     )

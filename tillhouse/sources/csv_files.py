@@ -107,7 +107,8 @@ def _headers(spark: SparkSession, files: Sequence[str]) -> _Headers:
     text = spark.read.text([literal_path(file) for file in files], lineSep="\n")
     first_lines = _first_lines(text.selectExpr("value", *FILE_ORDER_FROM_SCAN).filter("_source_block = 0"))
     names = f"if(length(first_line) <= {MAX_HEADER_LENGTH}, {split_fields('first_line')}, NULL)"
-    return {file: _distinct_names(file, header) for file, header in first_lines.selectExpr(SOURCE_FILE, names).collect()}
+    found = first_lines.selectExpr(SOURCE_FILE, names).collect()
+    return {file: _distinct_names(file, header) for file, header in found}
 
 
 def _distinct_names(file: str, names: list[str] | None) -> list[str]:
