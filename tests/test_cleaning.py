@@ -54,6 +54,12 @@ def test_the_newest_customer_record_survives(spark, delivered, survivor):
     assert rows_of(cleaning.judged(records(spark, CUSTOMERS, delivered), CUSTOMERS), "seq", "outcome") == [survivor]
 
 
+def test_headers_in_camel_case_need_no_configuration(spark):
+    names = "seq", "OrderID", "CustomerID", "ProductID", "OrderDate", "Quantity", "UnitPrice", "StoreCode"
+    delivered = records(spark, ORDERS, [order(1, "7")])
+    assert rows_of(cleaning.valid(delivered.toDF(*names), ORDERS)) == rows_of(cleaning.typed(delivered, ORDERS))
+
+
 def test_phones_are_judged_as_delivered(spark):
     phones = ["0000000001", "0000000001\n", " 0000000001", "000000001", "０００００００００１", "", None]
     delivered = [customer(seq, None, phone=phone, customer_id=str(seq)) for seq, phone in enumerate(phones)]

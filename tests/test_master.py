@@ -1,5 +1,6 @@
 """Whole runs from landed files. All people and contacts are made up for the test."""
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -86,6 +87,17 @@ def test_two_deliveries_with_a_stop_in_the_second_run(spark, store, landing, loa
     assert checks.run_checks(spark, store.read).passed
 
 
+def test_a_changed_rule_makes_an_incremental_run_judge_old_rows_again(spark, store, landing):
+    retail = Configuration.retail("incremental")
+    control.set_up(store, retail)
+    land_first_delivery(landing)
+    master.run_all(store, landing, JULY)
+    stricter = Configuration.from_entries(quality_rules=[(1, "orders", "quantity", "greater_than", "1")])
+    control.reconfigure(store, replace(retail, quality_rules=stricter.quality_rules))
+    master.run_all(store, landing, AUGUST)
+    assert rows_of(spark.table("fact_orders"), "order_id") == [(1,)]
+
+
 def test_the_command_line_runs_and_checks_a_new_store(store, landing, capsys):
     assert cli.main(["check", "--store", store.root]) == 1
     land_first_delivery(landing)

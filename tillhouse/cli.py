@@ -30,9 +30,10 @@ def setup(options: argparse.Namespace) -> None:
     store = _store(options)
     if options.config:
         tables = {name: read_table(store.spark, options.config, name) for name in control.HAND_KEPT}
-        control.set_up(store, Configuration.from_frames(store.spark, **tables))
+        configuration = Configuration.from_frames(store.spark, **tables)
     else:
-        control.set_up(store, Configuration.retail(options.load_type))
+        configuration = Configuration.retail(options.load_type)
+    (control.reconfigure if options.replace else control.set_up)(store, configuration)
 
 
 def run(options: argparse.Namespace) -> int:
@@ -66,7 +67,11 @@ def sql(options: argparse.Namespace) -> None:
 
 def query(options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables."""
-    _deliver(all_queries()[options.name](build_session(), options.data), options)
+    function = all_queries()[options.name]
+    if options.store and "store" not in inspect.signature(function).parameters:
+        raise SystemExit(f"{options.name} keeps nothing in a store")
+    in_store = {"store": _store(options)} if options.store else {}
+    _deliver(function(build_session(), options.data, **in_store), options)
 
 
 def queries(options: argparse.Namespace) -> None:
@@ -99,10 +104,12 @@ def _parser() -> argparse.ArgumentParser:
         of[command].add_argument("--output", help="write the whole result to this new Parquet folder")
     of[setup].add_argument("--config", help="a folder with the three control tables (default: the retail feeds)")
     of[setup].add_argument("--load-type", choices=("full", "incremental"), default="full", help="for the retail feeds")
+    of[setup].add_argument("--replace", action="store_true", help="replace the stored entries instead of adding")
     of[run].add_argument("--landing", required=True, help="the folder to which the source paths are relative")
     of[run].add_argument("--run-id", default=str(uuid.uuid4()), help="stamped on rows and logs (default: a new one)")
     of[run].add_argument("--all-rules", action="store_true", help="also enforce range, phone and format rules")
     of[sql].add_argument("select")
     of[query].add_argument("name", choices=all_queries(), metavar="name")
     of[query].add_argument("--data", required=True, help="the folder that holds <table>.parquet")
+    of[query].add_argument("--store", help="keep the job's tables and checkpoints here (default: in scratch space)")
     return parser

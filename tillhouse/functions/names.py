@@ -44,5 +44,13 @@ def delivered_as(name: str, columns: Collection[str]) -> str:
     return next((quoted(stored) for stored in (_suffixed(name), name) if stored in columns), text_literal(None))
 
 
+def spelled_like(name: str, columns: Collection[str]) -> str:
+    """The name if it was delivered, else a column that differs in case and underscores alone, such as `OrderID`."""
+    if name in columns or _suffixed(name) in columns:
+        return name
+    letters = name.lower().replace("_", "")
+    return next((other for other in columns if other[0] != "_" and other.lower().replace("_", "") == letters), name)
+
+
 def _suffixed(name: str) -> str:
     return f"{name}_{zlib.crc32(name.encode()):08x}".lstrip("_")

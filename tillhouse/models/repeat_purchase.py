@@ -17,27 +17,27 @@ def buy_probabilities(fact: DataFrame, horizon_days: int = 90) -> DataFrame:
     The model learns from the last such horizon: the features as they stood before it, and whether an order
     followed. With nobody to learn from the probability is null; if all did the same, it is what they did.
     """
-    days = materialize(
-        fact.groupBy("customer_id", F.unix_date("order_date").alias("day")).agg(
-            F.count("*").alias("orders"), F.sum("sales_amount").alias("revenue")
+    sales = materialize(fact.select("customer_id", F.unix_date("order_date").alias("day"), "sales_amount"))
+    today = sales.agg(F.max("day")).first()[0] or 0
+    cutoff = today - horizon_days
+    customers = materialize(
+        sales.groupBy("customer_id").agg(
+            _features_on(today).alias("features"),
+            _features_on(cutoff).alias("earlier_features"),
+            (F.min("day") <= cutoff).alias("was_customer"),
+            (F.max("day") > cutoff).cast("double").alias("label"),
         )
     )
-    today = days.agg(F.max("day")).first()[0] or 0
-    with cached(_customers_at(days, today - horizon_days)) as training:
-        probability = _fit(training)
-    return _customers_at(days, today).select("customer_id", probability.alias("buy_probability"))
-
-
-def _customers_at(days: DataFrame, cutoff: int) -> DataFrame:
-    """The customers with an order by the cutoff: their features then, and as `label` whether they came back."""
-    known = F.col("day") <= cutoff
-    recency = cutoff - F.max(F.when(known, F.col("day")))
-    orders, revenue = (F.sum(F.when(known, F.col(name))).cast("double") for name in ("orders", "revenue"))
-    customers = days.groupBy("customer_id").agg(
-        F.array(F.log1p(recency), F.log1p(orders), F.log1p(revenue)).alias("features"),
-        F.bool_or(~known).cast("double").alias("label"),
-    )
-    return customers.filter(F.col("features")[0].isNotNull())
+    training = customers.filter("was_customer").selectExpr("earlier_features AS features", "label")
+    return customers.select("customer_id", _fit(training).alias("buy_probability"))
+
+
+def _features_on(day: int) -> Column:
+    """The logarithms of a customer's recency, orders and spend, from the sales up to and including a day."""
+    known = F.col("day") <= day
+    recency = day - F.max(F.when(known, F.col("day")))
+    spend = F.sum(F.when(known, F.col("sales_amount")))
+    return F.array(F.log1p(recency), F.log1p(F.count_if(known)), F.log1p(spend))
 
 
 def _fit(training: DataFrame) -> Column:

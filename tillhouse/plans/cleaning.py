@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import convert, json_text
-from tillhouse.functions.names import column, delivered_as, quoted
+from tillhouse.functions.names import column, delivered_as, quoted, spelled_like
 from tillhouse.operators import rules
 from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.flatten import flatten
@@ -36,7 +36,10 @@ def typed(records: DataFrame, feed: Feed) -> DataFrame:
     not_business = (*lineage, *(field.name for field in delivery), RESCUED_DATA, RESCUE_REASON)
     fields = [*(feed.fields or (Field(name, None) for name in present if name not in not_business)), *delivery]
 
-    delivered = {field.name: field.parse or delivered_as(field.delivered_name, present) for field in fields}
+    delivered = {
+        field.name: field.parse or delivered_as(spelled_like(field.delivered_name, present), present)
+        for field in fields
+    }
     renamed = flat.selectExpr(*(f"({sql}) AS {quoted(name)}" for name, sql in delivered.items()), *lineage)
     types = dict(renamed.dtypes)
     judged_as_text = sorted({rule.column for rule in feed.rules if rule.name in rules.TEXT_RULES} & types.keys())

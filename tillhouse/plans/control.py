@@ -175,6 +175,13 @@ def set_up(store: Store, configuration: Configuration) -> None:
     in_parallel(store.spark, fill, SCHEMAS)
 
 
+def reconfigure(store: Store, configuration: Configuration) -> None:
+    """Replace all sources, registered columns and rules, to change or withdraw entries. Marks and logs stay."""
+    for name in HAND_KEPT:
+        table(store, name).replace(frame_of(store.spark, getattr(configuration, name), SCHEMAS[name]).coalesce(1))
+    set_up(store, configuration)
+
+
 def _column_types(name: str) -> dict[str, str]:
     return dict(column.split() for column in SCHEMAS[name].split(", "))
 

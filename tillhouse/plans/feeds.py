@@ -12,8 +12,10 @@ PRICE = "decimal(10,2)"
 
 @dataclass(frozen=True)
 class Field:
-    """A silver column. It comes from the delivered column `source`, by default its namesake, or from the SQL
-    expression `parse` over the delivered columns. A `data_type` of None keeps the delivered type.
+    """A silver column.
+
+    It comes from the delivered column `source`, by default its namesake, or from the SQL expression `parse` over
+    the delivered columns after flattening. A `data_type` of None keeps the delivered type.
     """
 
     name: str

@@ -1,6 +1,6 @@
 """Ready-made jobs and reports. Each is a function of `(spark, data_dir)` that returns a DataFrame.
 
-`data_dir` is a folder of Parquet tables (see `tillhouse.sources.datasets`). A job that stores tables does so in a
-new store under `spark.checkpoint.dir` and returns what it stored. Where plain SQL can state a result, a `.sql`
-file of the query's name beside its code does, and the tests hold the two against each other.
+`data_dir` is a folder of Parquet tables (see `tillhouse.sources.datasets`). A job that stores tables returns what it
+stored. It uses its `store` argument, or else a new store under `spark.checkpoint.dir`. Where plain SQL can state a
+result, a `.sql` file of the query's name beside its code does, and the tests hold the two against each other.
 """

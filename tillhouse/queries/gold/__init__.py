@@ -13,29 +13,29 @@ from tillhouse.run import Run, in_parallel
 from tillhouse.sources.tables import Store
 
 
-def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_products(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The product dimension: every cleaned product, sold or not."""
-    return _replace("dim_products", gold.dim_products(Inputs(spark, data_dir).silver(PRODUCTS)))
+    return _replace(store, "dim_products", gold.dim_products(Inputs(spark, data_dir).silver(PRODUCTS)))
 
 
-def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_orders(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Every cleaned order with a cleaned product and customer, and its sales amount."""
-    return _replace("fact_orders", Inputs(spark, data_dir).fact())
+    return _replace(store, "fact_orders", Inputs(spark, data_dir).fact())
 
 
-def daily_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sales_summary(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Orders and revenue for each trading day."""
-    return _replace("daily_sales_summary", gold.daily_sales_summary(Inputs(spark, data_dir).fact()))
+    return _replace(store, "daily_sales_summary", gold.daily_sales_summary(Inputs(spark, data_dir).fact()))
 
 
-def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_performance(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Units sold and revenue for each product category."""
-    return _replace("category_performance", gold.category_performance(Inputs(spark, data_dir).fact()))
+    return _replace(store, "category_performance", gold.category_performance(Inputs(spark, data_dir).fact()))
 
 
-def city_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_revenue_summary(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Orders and revenue for each city and state in which customers now live."""
-    return _replace("city_revenue_summary", gold.city_revenue_summary(Inputs(spark, data_dir).fact()))
+    return _replace(store, "city_revenue_summary", gold.city_revenue_summary(Inputs(spark, data_dir).fact()))
 
 
 def sample_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +43,9 @@ def sample_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sample_sales(Inputs(spark, data_dir).fact())
 
 
-def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_refresh(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Rebuild the five gold tables from stored silver tables, and show that their totals agree."""
-    store = Store.scratch(spark)
+    store = store or Store.scratch(spark)
     Inputs(spark, data_dir).store_silver(store, SALES_FEEDS)
     gold.refresh(store)
     return gold.totals(store)
@@ -68,5 +68,5 @@ def daily_sales_restatement(spark: SparkSession, data_dir: str, cutoff: datetime
     return incremental.restate_daily_sales(published, Inputs(spark, data_dir).fact())
 
 
-def _replace(name: str, rows: DataFrame) -> DataFrame:
-    return Store.scratch(rows.sparkSession).table(gold.LAYER, name).replace(rows)
+def _replace(store: Store | None, name: str, rows: DataFrame) -> DataFrame:
+    return (store or Store.scratch(rows.sparkSession)).table(gold.LAYER, name).replace(rows)

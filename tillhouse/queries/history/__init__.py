@@ -13,18 +13,21 @@ from tillhouse.queries.inputs import MERGE_TIME, Inputs
 from tillhouse.sources.tables import Store, Table
 
 
-def dim_customers_initial_load(spark: SparkSession, data_dir: str, at: datetime = MERGE_TIME) -> DataFrame:
+def dim_customers_initial_load(
+    spark: SparkSession, data_dir: str, store: Store | None = None, at: datetime = MERGE_TIME
+) -> DataFrame:
     """Fill an empty customer dimension with one current version per cleaned customer."""
-    dimension = _new_dimension(spark)
+    dimension = _dimension(spark, store)
     customers.initial_load(dimension, Inputs(spark, data_dir).silver(CUSTOMERS), at)
     return dimension.read()
 
 
-def dim_customers_scd2_merge(spark: SparkSession, data_dir: str, at: datetime = MERGE_TIME) -> DataFrame:
+def dim_customers_scd2_merge(
+    spark: SparkSession, data_dir: str, store: Store | None = None, at: datetime = MERGE_TIME
+) -> DataFrame:
     """Merge the cleaned customers into the history: close the versions of those who moved, and open new ones."""
-    inputs = Inputs(spark, data_dir)
-    versions = inputs.table("customer_versions")
-    return customers.merge_customers(_new_dimension(spark), inputs.silver(CUSTOMERS), at, versions)
+    inputs, dimension = Inputs(spark, data_dir), _dimension(spark, store)
+    return customers.merge_customers(dimension, inputs.silver(CUSTOMERS), at, _history(dimension, inputs))
 
 
 def customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,18 +47,18 @@ def customer_move_history(
     """Correct one customer's city by hand as part of a merge, and show that customer's versions in order."""
     inputs = Inputs(spark, data_dir)
     corrected = set_where(inputs.silver(CUSTOMERS), F.col("customer_id") == customer_id, {"city": city})
-    merged = customers.merge_customers(_new_dimension(spark), corrected, at, inputs.table("customer_versions"))
+    merged = customers.merge_customers(_dimension(spark), corrected, at, inputs.table("customer_versions"))
     return customers.versions_of(merged, customer_id)
 
 
-def dim_customers_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_customers_backfill(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Rebuild the history from every delivered record, dated by when each move happened."""
-    return _new_dimension(spark).replace(customers.backfill(Inputs(spark, data_dir).records(CUSTOMERS)))
+    return _dimension(spark, store).replace(customers.backfill(Inputs(spark, data_dir).records(CUSTOMERS)))
 
 
-def dim_customers_monthly_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_customers_monthly_replay(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Recover the history that a merge at the end of every month would have built."""
-    return _new_dimension(spark).replace(customers.monthly_replay(Inputs(spark, data_dir).records(CUSTOMERS)))
+    return _dimension(spark, store).replace(customers.monthly_replay(Inputs(spark, data_dir).records(CUSTOMERS)))
 
 
 def dim_customers_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +66,10 @@ def dim_customers_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.broken_histories(Inputs(spark, data_dir).table("customer_versions"), "customer_id")
 
 
-def dim_customers_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_customers_repair(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Replace the stored history by one without repeats, gaps or overlaps, and with one current version each."""
-    versions = Inputs(spark, data_dir).table("customer_versions")
-    return _new_dimension(spark).replace(history.repaired(versions, customers.DIMENSION))
+    dimension = _dimension(spark, store)
+    return dimension.replace(history.repaired(_history(dimension, Inputs(spark, data_dir)), customers.DIMENSION))
 
 
 def customers_since_mark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +97,13 @@ def customers_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFram
     return incremental.upsert_since_mark(table, source_marks, CUSTOMERS, _cleaned_customers(inputs))
 
 
-def _new_dimension(spark: SparkSession) -> Table:
-    return customers.dimension_table(Store.scratch(spark))
+def _dimension(spark: SparkSession, store: Store | None = None) -> Table:
+    return customers.dimension_table(store or Store.scratch(spark))
+
+
+def _history(dimension: Table, inputs: Inputs) -> DataFrame:
+    """The store's own history once it has one; until then the one among the input tables."""
+    return dimension.read() if dimension.exists() else inputs.table("customer_versions")
 
 
 def _cleaned_customers(inputs: Inputs) -> DataFrame:

@@ -14,9 +14,9 @@ from tillhouse.reports import loads
 from tillhouse.sources.tables import Store
 
 
-def control_tables_setup(spark: SparkSession, data_dir: str) -> DataFrame:
+def control_tables_setup(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Create and fill the control and audit tables, repeat the setup, and count the rows that are then stored."""
-    inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
+    inputs, store = Inputs(spark, data_dir), store or Store.scratch(spark)
     given = {name: inputs.table(name) for name in control.HAND_KEPT}
     configuration = Configuration.from_frames(spark, **given)
     control.set_up(store, configuration)
@@ -50,9 +50,9 @@ def table_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> Da
     return report.as_frame(spark)
 
 
-def error_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_log(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Fill the error log from the failed loads of the load log."""
-    table = control.table(Store.scratch(spark), "error_log")
+    table = control.table(store or Store.scratch(spark), "error_log")
     return audit.log_errors(table, Inputs(spark, data_dir).table("load_log"))
 
 

@@ -12,39 +12,39 @@ from tillhouse.run import Run, in_parallel
 from tillhouse.sources.tables import Store
 
 
-def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_orders(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """One typed row per order: its first record, if that is complete and has a positive quantity and price."""
-    return _valid(spark, data_dir, ORDERS)
+    return _valid(Inputs(spark, data_dir), store or Store.scratch(spark), ORDERS)
 
 
-def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_products(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """One typed row per product: its first record, if that is classified, branded and has a positive cost."""
-    return _valid(spark, data_dir, PRODUCTS)
+    return _valid(Inputs(spark, data_dir), store or Store.scratch(spark), PRODUCTS)
 
 
-def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_customers(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """One typed row per customer: the newest record, if that has an address and an email."""
-    return _valid(spark, data_dir, CUSTOMERS)
+    return _valid(Inputs(spark, data_dir), store or Store.scratch(spark), CUSTOMERS)
 
 
-def silver_exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_exchange_rates(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """One row per base currency and date, with each quoted currency's rate as delivered."""
-    return _valid(spark, data_dir, EXCHANGE_RATES)
+    return _valid(Inputs(spark, data_dir), store or Store.scratch(spark), EXCHANGE_RATES)
 
 
-def reject_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_orders(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The orders in quarantine for a quantity or price that is not positive, with the reason."""
-    return _rejected(spark, data_dir, ORDERS)
+    return _rejected(Inputs(spark, data_dir), store or Store.scratch(spark), ORDERS)
 
 
-def reject_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_products(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The products in quarantine for a cost that is not positive."""
-    return _rejected(spark, data_dir, PRODUCTS)
+    return _rejected(Inputs(spark, data_dir), store or Store.scratch(spark), PRODUCTS)
 
 
-def reject_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_customers(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The customers in quarantine because their newest record has no email."""
-    return _rejected(spark, data_dir, CUSTOMERS)
+    return _rejected(Inputs(spark, data_dir), store or Store.scratch(spark), CUSTOMERS)
 
 
 def dropped_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +53,9 @@ def dropped_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_fates.dropped_records({feed.name: inputs.judged(feed) for feed in SALES_FEEDS})
 
 
-def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_refresh(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Rebuild the tables of the active retail feeds under the configured rules, and account for every row."""
-    inputs, store, run = Inputs(spark, data_dir), Store.scratch(spark), Run()
+    inputs, store, run = Inputs(spark, data_dir), store or Store.scratch(spark), Run()
     configuration = Configuration.from_frames(
         spark, source_config=inputs.table("source_config"), quality_rules=inputs.table("quality_rules")
     )
@@ -65,10 +65,10 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.account_for_rows(store, records)
 
 
-def silver_web_orders_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_web_orders_flat(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The web orders flattened until no struct or array is left. Order lines and coupons multiply."""
     flat = flatten(Inputs(spark, data_dir).table("web_orders"))
-    return Store.scratch(spark).table("silver", "web_orders").replace(flat)
+    return (store or Store.scratch(spark)).table("silver", "web_orders").replace(flat)
 
 
 def web_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,16 +76,11 @@ def web_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return web_orders.order_lines(Inputs(spark, data_dir).table("web_orders"))
 
 
-def _rebuild(spark: SparkSession, data_dir: str, feed: Feed) -> Store:
-    store = Store.scratch(spark)
-    silver.rebuild(store, feed, Inputs(spark, data_dir).records(feed), Run())
-    return store
+def _valid(inputs: Inputs, store: Store, feed: Feed) -> DataFrame:
+    silver.rebuild(store, feed, inputs.records(feed), Run())
+    return store.read("silver", feed.name).select(*feed.columns, "seq")
 
 
-def _valid(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return _rebuild(spark, data_dir, feed).read("silver", feed.name).select(*feed.columns, "seq")
-
-
-def _rejected(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    rejected = _rebuild(spark, data_dir, feed).read("reject", feed.name)
-    return rejected.select(*feed.columns, "seq", "is_rejected", "reject_reason")
+def _rejected(inputs: Inputs, store: Store, feed: Feed) -> DataFrame:
+    silver.rebuild(store, feed, inputs.records(feed), Run())
+    return store.read("reject", feed.name).select(*feed.columns, "seq", "is_rejected", "reject_reason")

@@ -1,4 +1,7 @@
-"""The streaming jobs, run over the files of the raw feeds until these are drained."""
+"""The streaming jobs, run over the files of the raw feeds until these are drained.
+
+Called again with the same `store`, each reads only the files that have been added since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,40 +13,39 @@ from tillhouse.sources.tables import Store
 from tillhouse.streaming import customers, orders, silver
 
 
-def stream_orders_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_orders_gate(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Validate order records as they arrive, and route each to the valid, reject or dropped table."""
-    routed = orders.route_records(Store.scratch(spark), Inputs(spark, data_dir).stream(ORDERS), Run())
+    routed = orders.route_records(store or Store.scratch(spark), Inputs(spark, data_dir).stream(ORDERS), Run())
     return routed.select("seq", *ORDERS.columns, "outcome", "reject_reason")
 
 
-def stream_silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_orders(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Keep the silver orders current, removing duplicates across batches."""
-    return _keep_silver(spark, data_dir, ORDERS)
+    return _keep_silver(Inputs(spark, data_dir), store or Store.scratch(spark), ORDERS)
 
 
-def stream_silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_customers(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Keep each customer's newest record current, as long as it is valid."""
-    return _keep_silver(spark, data_dir, CUSTOMERS)
+    return _keep_silver(Inputs(spark, data_dir), store or Store.scratch(spark), CUSTOMERS)
 
 
-def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_sales(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Keep sales per day and category live from the order stream, with products and customers as lookups."""
     inputs = Inputs(spark, data_dir)
     lookups = [inputs.silver(PRODUCTS).select("product_id", "category"), inputs.silver(CUSTOMERS).select("customer_id")]
     products, known_customers = in_parallel(spark, materialize, lookups)
-    return orders.keep_daily_sales(Store.scratch(spark), inputs.stream(ORDERS), products, known_customers)
+    return orders.keep_daily_sales(store or Store.scratch(spark), inputs.stream(ORDERS), products, known_customers)
 
 
-def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_history(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Keep the customer history current from changes that can arrive out of order."""
-    return customers.keep_history(Store.scratch(spark), Inputs(spark, data_dir).stream(CUSTOMERS))
+    return customers.keep_history(store or Store.scratch(spark), Inputs(spark, data_dir).stream(CUSTOMERS))
 
 
-def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_monitor(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Watch the order feed for volume, defects and lateness in daily windows per store."""
-    return orders.monitor_feed(Store.scratch(spark), Inputs(spark, data_dir).stream(ORDERS))
+    return orders.monitor_feed(store or Store.scratch(spark), Inputs(spark, data_dir).stream(ORDERS))
 
 
-def _keep_silver(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    kept = silver.keep_silver(Store.scratch(spark), feed, Inputs(spark, data_dir).stream(feed), Run())
-    return kept.select(*feed.columns, "seq")
+def _keep_silver(inputs: Inputs, store: Store, feed: Feed) -> DataFrame:
+    return silver.keep_silver(store, feed, inputs.stream(feed), Run()).select(*feed.columns, "seq")

@@ -12,7 +12,6 @@ SETTINGS = {
     # Lets a task write the silver, reject and dropped rows side by side instead of sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -28,7 +27,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def preferring(spark: SparkSession, setting: str, value: int) -> Iterator[None]:
+def preferring(spark: SparkSession, setting: str, value: int | bool) -> Iterator[None]:
     """Within a block, use this value for a setting that only affects speed, unless the user has chosen one."""
     if spark.conf.get(setting, None) is not None:
         yield

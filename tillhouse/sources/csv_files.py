@@ -31,6 +31,8 @@ from tillhouse.sources.landed import (
 from tillhouse.sources.literals import frame_of
 
 MAX_HEADER_LENGTH = 64 * 1024
+# The layouts of any usual batch are far below this. Beyond it, records are shuffled to them instead.
+_BROADCAST_BYTES = 16 * 1024 * 1024
 
 # A Unicode noncharacter as separator makes the CSV reader return whole lines, less each file's header.
 _NO_SEPARATOR = "\ufdd0"
@@ -140,8 +142,9 @@ def _bind_by_name(records: DataFrame, headers: _Headers, known: Collection[str],
     reason = f"""CASE sign(size({split_fields(misfit)}) - width)
         WHEN -1 THEN 'too_few_fields' WHEN 1 THEN 'too_many_fields' ELSE 'broken_quoting'
     END"""
-    # The layouts are bounded: one row per file of the batch, with at most `MAX_COLUMNS` numbers.
-    return records.join(F.broadcast(layouts), SOURCE_FILE, "left").selectExpr(
+    if sum(len(file) + 4 * len(names) for file in headers) <= _BROADCAST_BYTES:
+        layouts = F.broadcast(layouts)
+    return records.join(layouts, SOURCE_FILE, "left").selectExpr(
         *(f"{empty_as_null(f'get(fields, places[{at}])')} AS {quoted(name)}" for at, name in enumerate(names.values())),
         f"{misfit} AS {RESCUED_DATA}",
         f"nvl2({misfit}, {reason}, NULL) AS {RESCUE_REASON}",

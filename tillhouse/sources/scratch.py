@@ -8,9 +8,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import preferring
 from tillhouse.sources.files import literal_path
 
 _choosing_folder = threading.Lock()
+_caching = threading.Lock()
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -28,8 +30,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share `rows` between the actions of a block. The lineage stays, so lost partitions are recomputed."""
+    # Otherwise a small batch keeps all shuffle partitions, and is written as that many tiny files.
+    with _caching, preferring(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", True):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 
