@@ -3,15 +3,15 @@
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 
-from tests.support import rows_of, sql_rows, stated
+from tests.support import rows_of, sql_rows, stated, utc
 from tillhouse.plans.feeds import EXCHANGE_RATES, SALES_FEEDS
 from tillhouse.queries import quality, sales
-from tillhouse.reports import currency, estimates
+from tillhouse.reports import currency, estimates, feed_quality
 from tillhouse.sources.literals import frame_of
 
 
@@ -55,6 +55,18 @@ def test_registry_conformance(spark, datasets):
     assert len(found) == 8 + 16
 
 
+def test_delivery_anomalies_know_the_weekly_rhythm(spark):
+    monday = utc("2025-01-06 02:00")
+    sizes = {day: 10 if day % 7 < 5 else 0 for day in range(40)} | {9: 0, 29: 0, 31: 3, 32: 31, 35: 30}
+    landings = [(monday + timedelta(day),) for day, size in sizes.items() for _ in range(size)]
+    found = feed_quality.delivery_anomalies({"rates": frame_of(spark, landings, "landed_at timestamp")})
+    assert rows_of(found, "landing_date", "anomaly") == [
+        (date(2025, 2, 4), "missing"),
+        (date(2025, 2, 6), "low"),
+        (date(2025, 2, 7), "high"),
+    ]
+
+
 def assert_hot_keys(found: list[tuple], columns: dict[str, list]) -> None:
     for name, values in columns.items():
         true, rows = Counter(value for value in values if value is not None), len(values)

@@ -12,6 +12,7 @@ from tillhouse.plans import cleaning, customers, gold
 from tillhouse.plans.feeds import CUSTOMERS, ORDERS, PRODUCTS, SALES_FEEDS
 from tillhouse.queries import history, quality, sales
 from tillhouse.queries.inputs import Inputs
+from tillhouse.reports import feed_quality, order_fates
 
 # What a cluster meets with terabytes, brought down to kilobytes: no side is small, and a hot key is oversized.
 AS_IF_LARGE = {
@@ -73,6 +74,23 @@ def test_the_key_range_of_a_batch_reaches_the_scan(spark, store):
         assert "GreaterThanOrEqual(id,90)" in final_plan(rows_for_keys(stored, spark.range(90, 95), ["id"]))
 
 
+@pytest.mark.parametrize(
+    "build",
+    [
+        Inputs.fact,
+        lambda inputs: customers.backfill(inputs.records(CUSTOMERS)),
+        lambda inputs: feed_quality.cast_failures(inputs.sales_records()),
+        lambda inputs: order_fates.recoverable_orders(inputs.records(ORDERS)),
+    ],
+    ids=["fact", "backfill", "cast_failures", "recoverable_orders"],
+)
+def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, inputs, capsys, build):
+    """A filter that Spark pushes below the conversions copies them. Beyond 8000 bytes a method is interpreted."""
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        build(inputs).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 @pytest.mark.parametrize(
     "query",
     [

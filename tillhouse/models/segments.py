@@ -59,17 +59,17 @@ def _band(rank: Column, customers: int, count: int) -> Column:
 
 def _means(points: DataFrame, group: Column, former_group: Column) -> tuple[_Centres, int]:
     """The mean point of each group that has members, and how many points have changed their group."""
-    groups = points.groupBy(group.alias("group")).agg(
-        F.array(*map(F.avg, _AXES)).alias("mean"), F.count_if(group != former_group).alias("moved")
-    )
-    found = sorted(groups.collect())
+    mean = ", ".join(f"avg({axis})" for axis in _AXES)
+    groups = points.withColumns({"present": group, "former": former_group}).groupBy("present")
+    measured = groups.agg(F.expr(f"array({mean}) AS mean"), F.expr("count_if(present != former) AS moved"))
+    found = sorted(measured.collect())
     return [row.mean for row in found], sum(row.moved for row in found)
 
 
 def _completed(points: DataFrame, centres: _Centres, count: int) -> _Centres:
     """Replace centres that have lost all members by the points farthest from any centre, while there are such."""
     while len(centres) < count:
-        distance = F.array_min(_distances(centres)).alias("distance")
+        distance = _nearest(centres, "distance").alias("distance")
         farthest = points.select(distance, *_AXES).orderBy(F.desc("distance"), *_AXES).first()
         if farthest.distance < 1e-20:
             break
@@ -77,11 +77,8 @@ def _completed(points: DataFrame, centres: _Centres, count: int) -> _Centres:
     return centres
 
 
-def _distances(centres: _Centres) -> Column:
+def _nearest(centres: _Centres, field: str = "segment") -> Column:
+    """The number of the nearest centre as `segment`, or the squared `distance` to it."""
     squares = (" + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(_AXES, centre)) for centre in centres)
-    return F.expr(f"array({', '.join(squares)})")
-
-
-def _nearest(centres: _Centres) -> Column:
-    distances = _distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    choices = (f"struct({square} AS distance, {number} AS segment)" for number, square in enumerate(squares))
+    return F.expr(f"array_min(array({', '.join(choices)})).{field}")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.rules import Rule
 from tillhouse.plans import cleaning, control, silver
-from tillhouse.plans.feeds import CUSTOMERS, ORDERS, PRODUCTS, SALES_FEEDS, Feed, Field
+from tillhouse.plans.feeds import CUSTOMERS, ORDERS, PRODUCTS, RETAIL_FEEDS, SALES_FEEDS, Feed, Field
 from tillhouse.queries.inputs import Inputs
 from tillhouse.reports import estimates, feed_quality, order_fates
 from tillhouse.run import Run
@@ -71,6 +71,12 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.column_profile(Inputs(spark, data_dir).sales_records())
 
 
+def delivery_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly deliveries that failed to come or were of unusual size, which no successful load reveals."""
+    inputs = Inputs(spark, data_dir)
+    return feed_quality.delivery_anomalies({name: inputs.table(f"raw_{name}") for name in RETAIL_FEEDS})
+
+
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers and products that dominate the order feed: all with 1% of its rows, none below 0.5%."""
     orders = cleaning.typed(Inputs(spark, data_dir).records(ORDERS), ORDERS)

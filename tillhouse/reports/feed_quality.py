@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import convert
 from tillhouse.functions.names import quoted, text_literal
+from tillhouse.functions.times import utc_date
 from tillhouse.operators.dedupe import stack
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import cleaning
@@ -72,10 +73,11 @@ def cast_failures(feeds: Mapping[str, DataFrame]) -> DataFrame:
 
     def failures(name: str) -> DataFrame:
         typed = [field for field in RETAIL_FEEDS[name].fields if field.data_type not in ("string", None)]
-        fails = {field.name: convert.fails_to_convert(field.name, field.data_type) for field in typed}
-        lost = (f"if({failed}, {field}, NULL) AS {field}" for field, failed in fails.items())
-        faulty = feeds[name].filter(" OR ".join(fails.values()))
-        wide = faulty.selectExpr(f"{text_literal(name)} AS source_name", "seq", *lost)
+        lost = [
+            f"if({convert.fails_to_convert(field.name, field.data_type)}, {field.name}, NULL) AS {field.name}"
+            for field in typed
+        ]
+        wide = feeds[name].selectExpr(f"{text_literal(name)} AS source_name", "seq", *lost)
         return wide.unpivot(["source_name", "seq"], None, "column_name", "raw_text").filter("raw_text IS NOT NULL")
 
     return stack(map(failures, feeds)).distinct()
@@ -134,6 +136,37 @@ def column_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def delivery_anomalies(feeds: Mapping[str, DataFrame], weeks: int = 4, factor: int = 3) -> DataFrame:
+    """The days on which a feed delivered nothing, or `factor` times fewer or more records than it usually does.
+
+    Usual is the range of the same weekday over the `weeks` before, so a feed that rests at weekends raises no
+    alarm. Only days between a feed's first and last delivery are judged, and only once those weeks have passed.
+    """
+    landings = stack(
+        records.select(F.lit(name).alias("source_name"), utc_date("landed_at").alias("day"))
+        for name, records in feeds.items()
+    )
+    next_day = F.lead("day").over(Window.partitionBy("source_name").orderBy("day"))
+    calendar = (
+        landings.groupBy("source_name", "day")
+        .count()
+        .withColumn("quiet_until", F.coalesce(F.date_sub(next_day, 1), "day"))
+        .withColumn("landing_date", F.explode(F.sequence("day", "quiet_until")))
+        .selectExpr("source_name", "landing_date", "if(landing_date = day, count, 0) AS records")
+    )
+    weekday = Window.partitionBy("source_name", F.dayofweek("landing_date")).orderBy("landing_date")
+    before = weekday.rowsBetween(-weeks, -1)
+    records, fewest, most = F.col("records"), F.col("usual_min"), F.col("usual_max")
+    anomaly = F.when(records * factor < fewest, F.when(records == 0, "missing").otherwise("low")).when(
+        (most > 0) & (records > most * factor), "high"
+    )
+    return (
+        calendar.withColumns({"usual_min": F.min(records).over(before), "usual_max": F.max(records).over(before)})
+        .withColumn("anomaly", F.when(F.count("*").over(before) == weeks, anomaly))
+        .filter("anomaly IS NOT NULL")
+    )
+
+
 def _business_columns(records: DataFrame) -> list[str]:
     delivery = {field.name for field in cleaning.DELIVERY_FIELDS}
     return [name for name in records.columns if name not in delivery and not name.startswith("_")]
