@@ -48,6 +48,11 @@ def fact_orders(orders: DataFrame, products: DataFrame, customers: DataFrame) ->
     return sales.withColumn("sales_amount", money.line_amount())
 
 
+def in_date_order(fact: DataFrame) -> DataFrame:
+    """Sorted within each output file, so that a query for a few days skips most pages. It costs no shuffle."""
+    return fact.sortWithinPartitions("order_date")
+
+
 def daily_sales_summary(fact: DataFrame) -> DataFrame:
     """Orders and revenue per day. An order has one fact row, so counting needs no shuffle of order ids."""
     return fact.groupBy("order_date").agg(
@@ -82,7 +87,8 @@ def stored_silver(store: Store, tables: Mapping[str, str] | None = None) -> list
 def refresh(store: Store, tables: Mapping[str, str] | None = None) -> None:
     """Replace the five tables from the stored silver tables, and make them available to SQL by name."""
     orders, products, customers = stored_silver(store, tables)
-    replace_tables(store, dim_products=dim_products(products), fact_orders=fact_orders(orders, products, customers))
+    fact = in_date_order(fact_orders(orders, products, customers))
+    replace_tables(store, dim_products=dim_products(products), fact_orders=fact)
     refresh_summaries(store)
     register_views(store)
 

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Skew is measured in compressed bytes, and the rows of one hot key compress better than the rest.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Lets a task write the silver, reject and dropped rows side by side instead of sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.codegen.cache.maxEntries": "2000",
