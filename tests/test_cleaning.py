@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql.types import IntegerType, StringType
 
-from tests.support import records, rows_of
+from tests.support import land, records, rows_of
 from tillhouse import Run
 from tillhouse.operators import rules
 from tillhouse.operators.rules import Rule
-from tillhouse.plans import cleaning, silver
-from tillhouse.plans.feeds import CUSTOMERS, ORDERS
+from tillhouse.plans import bronze, cleaning, silver
+from tillhouse.plans.control import Source
+from tillhouse.plans.feeds import CUSTOMERS, ORDERS, Feed
 
 
 def order(seq, order_id, quantity="1", price="1.00", day="2025-01-01"):
@@ -54,10 +55,20 @@ def test_the_newest_customer_record_survives(spark, delivered, survivor):
     assert rows_of(cleaning.judged(records(spark, CUSTOMERS, delivered), CUSTOMERS), "seq", "outcome") == [survivor]
 
 
-def test_headers_in_camel_case_need_no_configuration(spark):
+def test_headers_in_camel_case_need_no_configuration(store, landing):
     names = "seq", "OrderID", "CustomerID", "ProductID", "OrderDate", "Quantity", "UnitPrice", "StoreCode"
-    delivered = records(spark, ORDERS, [order(1, "7")])
-    assert rows_of(cleaning.valid(delivered.toDF(*names), ORDERS)) == rows_of(cleaning.typed(delivered, ORDERS))
+    lines = [("1.csv", names, order(1, "7")), ("2.csv", ("seq", *ORDERS.columns), order(2, "8"))]
+    for file, header, record in lines:
+        land(landing, f"in/{file}", f"{','.join(header)}\n{','.join(map(str, record))}")
+        stored = bronze.ingest(store, Source("orders", "in", "csv", "orders"), landing, Run())
+        assert cleaning.valid(stored, ORDERS).count() == stored.count()
+    assert rows_of(cleaning.valid(stored, ORDERS), "order_id", "quantity") == [(7, 1), (8, 1)]
+
+
+@pytest.mark.parametrize("name", ["Outcome", "processed_at"])
+def test_a_delivered_column_is_never_overwritten_by_a_stamp(spark, store, name):
+    with pytest.raises(ValueError, match=name.lower()):
+        silver.rebuild(store, Feed("calls"), spark.range(1).toDF(name), Run())
 
 
 def test_phones_are_judged_as_delivered(spark):

@@ -31,16 +31,16 @@ def test_deliveries_in_any_order_give_the_full_fact_table(spark, store, folder):
 
 
 def test_a_restatement_adds_corrects_and_removes_days(spark, store):
-    def fact(values: str):
-        return spark.sql(f"SELECT date(day) order_date, sales_amount FROM VALUES {values} AS t (day, sales_amount)")
+    def summary(sales: str):
+        fact = spark.sql(f"SELECT date(day) order_date, sales_amount FROM VALUES {sales} AS t (day, sales_amount)")
+        return gold.daily_sales_summary(fact)
 
     published = store.table("gold", "daily_sales_summary")
-    then = fact("('2025-01-01', 1.00), ('2025-01-02', 2.00), ('2025-01-03', 3.00)")
-    published.replace(gold.daily_sales_summary(then))
-    now = fact("('2025-01-01', 1.00), ('2025-01-02', 7.00), ('2025-01-04', 4.00)")
+    published.replace(summary("('2025-01-01', 1.00), ('2025-01-02', 2.00), ('2025-01-03', 3.00)"))
+    now = summary("('2025-01-01', 1.00), ('2025-01-02', 7.00), ('2025-01-04', 4.00)")
     restated = rows_of(incremental.restate_daily_sales(published, now), "order_date", "revenue_change")
     assert [(day.day, change) for day, change in restated] == [(2, 5), (3, -3), (4, 4)]
-    assert rows_of(published.read()) == rows_of(gold.daily_sales_summary(now))
+    assert rows_of(published.read()) == rows_of(now)
     assert incremental.restate_daily_sales(published, now).isEmpty()
 
 

@@ -110,6 +110,20 @@ def test_the_command_line_runs_and_checks_a_new_store(store, landing, capsys):
     assert store.spark.read.parquet(f"{landing.root}/out").count() == 18
 
 
+def test_the_command_line_resumes_a_stream_in_its_store(store, datasets):
+    command = ["query", "stream_orders_gate", "--data", datasets["awkward"], "--store", store.root]
+    assert cli.main(command) == 0 and cli.main(command) == 0
+    delivered = read_table(store.spark, datasets["awkward"], "raw_orders")
+    assert silver.stored_outcomes(store, "order_records").count() == delivered.count()
+
+
+def test_the_command_line_replaces_the_configuration(store, datasets):
+    assert cli.main(["setup", "--store", store.root, "--config", datasets["awkward"]]) == 0
+    assert len(Configuration.stored(store).active_sources()) == 8
+    assert cli.main(["setup", "--store", store.root, "--replace"]) == 0
+    assert Configuration.stored(store) == Configuration.retail()
+
+
 def test_a_new_source_reaches_silver_by_control_entries_alone(store, landing):
     land(landing, "cards/1.csv", 'Card,Balance,Note\n1,"12,50",a\n1,"99,00",b\n2,"-1,00",c\n3,"900,00",d\nx,"1,00",e')
     entries = Configuration.from_entries(

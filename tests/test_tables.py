@@ -1,5 +1,6 @@
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -7,7 +8,7 @@ from pyspark.errors import SparkRuntimeException
 from tests.support import rows_of
 from tillhouse import Store
 from tillhouse.sources.literals import frame_of
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_path
 
 
 def reopened(store: Store, name: str = "t"):
@@ -81,3 +82,9 @@ def test_a_table_name_cannot_leave_its_layer(store, name):
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     (file,) = materialize(spark.range(0, 1, 1, 1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
+
+
+def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(SimpleNamespace(conf={}, sparkContext=context))

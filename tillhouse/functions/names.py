@@ -1,7 +1,8 @@
 """Names and texts that come from delivered files or the configuration, and may hold anything."""
 
 import zlib
-from collections.abc import Collection, Iterable
+from collections import Counter
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +24,12 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def refuse_clashes(names: Iterable[str]) -> None:
+    """Stop before one column would silently take the place of another."""
+    if clashes := [name for name, uses in Counter(map(str.lower, names)).items() if uses > 1]:
+        raise ValueError(f"several columns would be named {', '.join(clashes)}; register the source under other names")
+
+
 def stored_names(delivered: Iterable[str], known: Collection[str]) -> dict[str, str]:
     """The column that stores each delivered name, in a table that already has the `known` columns.
 
@@ -44,12 +51,21 @@ def delivered_as(name: str, columns: Collection[str]) -> str:
     return next((quoted(stored) for stored in (_suffixed(name), name) if stored in columns), text_literal(None))
 
 
-def spelled_like(name: str, columns: Collection[str]) -> str:
-    """The name if it was delivered, else a column that differs in case and underscores alone, such as `OrderID`."""
-    if name in columns or _suffixed(name) in columns:
-        return name
-    letters = name.lower().replace("_", "")
-    return next((other for other in columns if other[0] != "_" and other.lower().replace("_", "") == letters), name)
+def in_any_spelling(name: str, columns: Sequence[str]) -> str:
+    """Like `delivered_as`, but falling back on names that differ in case and underscores alone, as `OrderID` does."""
+    exact = [stored for stored in (_suffixed(name), name) if stored in columns][:1]
+    alike = [stored for stored in columns if stored[0] != "_" and _letters(_unsuffixed(stored)) == _letters(name)]
+    spellings = ", ".join(map(quoted, dict.fromkeys(exact + alike)))
+    return f"coalesce({spellings})" if spellings else text_literal(None)
+
+
+def _letters(name: str) -> str:
+    return name.lower().replace("_", "")
+
+
+def _unsuffixed(stored: str) -> str:
+    name = stored.rpartition("_")[0]
+    return name if _suffixed(name) == stored else stored
 
 
 def _suffixed(name: str) -> str:

@@ -1,13 +1,12 @@
 """Nested records as plain columns."""
 
-from collections import Counter
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tillhouse.functions.names import column, quoted
+from tillhouse.functions.names import column, quoted, refuse_clashes
 
 
 def flatten(rows: DataFrame, arrays: Collection[str] | None = None) -> DataFrame:
@@ -26,7 +25,7 @@ def flatten(rows: DataFrame, arrays: Collection[str] | None = None) -> DataFrame
                 for struct in structs
                 for child in struct.dataType.names
             ]
-            _refuse_clashes([name for name, _ in plain])
+            refuse_clashes(name for name, _ in plain)
             rows = rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in plain))
             continue
         lists = [field.name for field in fields if isinstance(field.dataType, ArrayType)]
@@ -43,8 +42,3 @@ def elements_of(rows: DataFrame, array: str, position: str) -> DataFrame:
     elements = rows.select(*others, F.posexplode(column(array)).alias(position, array))
     present = elements.filter(column(array).isNotNull()).withColumn(position, F.col(position) + 1)
     return flatten(present, arrays=())
-
-
-def _refuse_clashes(names: list[str]) -> None:
-    if clashes := [name for name, uses in Counter(map(str.lower, names)).items() if uses > 1]:
-        raise ValueError(f"flattening gives several columns named {', '.join(clashes)}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
 from tillhouse.functions import convert
-from tillhouse.functions.names import quoted, text_literal
+from tillhouse.functions.names import quoted, refuse_clashes, text_literal
 
 VALID, REJECTED, DROPPED = "valid", "rejected", "dropped"
 VERDICT_COLUMNS = ("outcome", "reject_reason", "drop_cause", "drop_column")
@@ -58,6 +58,7 @@ def gate(rows: DataFrame, required: Sequence[str], checks: Sequence[Check]) -> D
     A row that lacks a required value is dropped. Otherwise the first violated check rejects it. Otherwise a
     check that cannot decide, having met a null, drops it. Otherwise it is valid.
     """
+    refuse_clashes([*rows.columns, *VERDICT_COLUMNS])
     verdicts = [
         *((f"{quoted(name)} IS NULL", (DROPPED, None, "required", name)) for name in required),
         *((check.violated, (REJECTED, check.reason, None, None)) for check in checks),

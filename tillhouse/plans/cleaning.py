@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import convert, json_text
-from tillhouse.functions.names import column, delivered_as, quoted, spelled_like
+from tillhouse.functions.names import column, delivered_as, in_any_spelling, quoted
 from tillhouse.operators import rules
 from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.flatten import flatten
@@ -20,6 +20,7 @@ from tillhouse.sources.landed import FILE_ORDER, RESCUE_REASON, RESCUED_DATA
 
 RUN_ID = "_run_id"
 INGESTED_AT = "_ingested_at"
+_LINEAGE = (RUN_ID, INGESTED_AT, *FILE_ORDER)
 
 # A sender may number and date its records. Lower numbers were delivered earlier, and equal ones are copies.
 DELIVERY_FIELDS = (Field("seq", "bigint"), Field("landed_at", "timestamp"))
@@ -31,15 +32,9 @@ def typed(records: DataFrame, feed: Feed) -> DataFrame:
     """Every record with the feed's silver columns, and whatever delivery and lineage columns it came with."""
     flat = flatten(_unpack_json(records, feed), _arrays_in_use(feed))
     present = flat.columns
-    lineage = [name for name in (RUN_ID, INGESTED_AT, *FILE_ORDER) if name in present]
-    delivery = [field for field in DELIVERY_FIELDS if field.name in present and field.name not in feed.columns]
-    not_business = (*lineage, *(field.name for field in delivery), RESCUED_DATA, RESCUE_REASON)
-    fields = [*(feed.fields or (Field(name, None) for name in present if name not in not_business)), *delivery]
-
-    delivered = {
-        field.name: field.parse or delivered_as(spelled_like(field.delivered_name, present), present)
-        for field in fields
-    }
+    lineage = [name for name in _LINEAGE if name in present]
+    fields = _fields(feed, present)
+    delivered = {field.name: field.parse or in_any_spelling(field.delivered_name, present) for field in fields}
     renamed = flat.selectExpr(*(f"({sql}) AS {quoted(name)}" for name, sql in delivered.items()), *lineage)
     types = dict(renamed.dtypes)
     judged_as_text = sorted({rule.column for rule in feed.rules if rule.name in rules.TEXT_RULES} & types.keys())
@@ -51,19 +46,24 @@ def typed(records: DataFrame, feed: Feed) -> DataFrame:
 
 
 def precedence(feed: Feed, columns: Collection[str]) -> list[Column]:
-    """The order in which a key's records compete. Unnumbered records go by load, file and place in the file."""
+    """The order in which a key's records compete."""
     newest = [column(feed.newest_by).desc_nulls_last()] if feed.newest_by else []
-    arrival = [name for name in ("seq", INGESTED_AT, *FILE_ORDER) if name in columns]
-    return newest + [column(name).asc_nulls_last() for name in arrival or columns]
+    return newest + [column(name).asc_nulls_last() for name in arrival_columns(columns)]
+
+
+def arrival_columns(columns: Collection[str]) -> list[str]:
+    """What tells which record came first: its number, then its load, file and line. Without those, its values."""
+    return [name for name in ("seq", INGESTED_AT, *FILE_ORDER) if name in columns] or list(columns)
 
 
 def survivors(records: DataFrame, feed: Feed) -> DataFrame:
     """One typed record per key, before validation. A feed without keys keeps all its records."""
     rows = typed(records, feed)
-    if "seq" in rows.columns or not feed.keys:
-        rows = rows.drop(*FILE_ORDER)
     if not feed.keys:
-        return rows
+        return rows.drop(*FILE_ORDER)
+    if {"seq", *FILE_ORDER} <= set(rows.columns):
+        # A numbered record need not carry its file's long name through the shuffle.
+        rows = rows.withColumns({name: F.expr(f"if(seq IS NULL, {name}, NULL)") for name in FILE_ORDER})
     return first_per_key(rows, [quoted(key) for key in feed.keys], precedence(feed, rows.columns))
 
 
@@ -95,6 +95,14 @@ def bind_rule(rule: rules.Rule, rows: DataFrame, feed: Feed) -> rules.Check | No
     return rules.bind(rule, rows.schema[rule.column].dataType if is_business else None)
 
 
+def _fields(feed: Feed, delivered: list[str]) -> list[Field]:
+    """The feed's fields, or else every delivered business column as it is; then the delivery fields present."""
+    delivery = [field for field in DELIVERY_FIELDS if field.name in delivered and field.name not in feed.columns]
+    not_business = {*_LINEAGE, *(field.name for field in delivery), RESCUED_DATA, RESCUE_REASON}
+    as_delivered = (Field(name, None, parse=quoted(name)) for name in delivered if name not in not_business)
+    return [*(feed.fields or as_delivered), *delivery]
+
+
 def _unpack_json(records: DataFrame, feed: Feed) -> DataFrame:
     for name, keys in feed.json_objects.items():
         records = records.withColumn(name, F.expr(json_text.members(delivered_as(name, records.columns))))

@@ -9,6 +9,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.names import quoted, refuse_clashes
 from tillhouse.operators.changes import DELETED, rows_for_keys
 from tillhouse.operators.dedupe import stack
 from tillhouse.operators.rules import DROPPED, REJECTED, STANDARD_RULES, VALID, with_outcome
@@ -16,7 +17,6 @@ from tillhouse.plans import cleaning
 from tillhouse.plans.control import Configuration, Source
 from tillhouse.plans.feeds import Feed
 from tillhouse.run import Run, in_parallel
-from tillhouse.sources.landed import FILE_ORDER
 from tillhouse.sources.literals import frame_of
 from tillhouse.sources.scratch import cached
 from tillhouse.sources.tables import APPEND, SNAPSHOT, Store
@@ -31,7 +31,9 @@ _ACCOUNT = (
 
 def stamped(judged: DataFrame, run: Run) -> DataFrame:
     """Judged rows with the time of processing and the rejected flag."""
-    return judged.withColumns({"processed_at": F.lit(run.at), "is_rejected": F.expr(f"outcome = '{REJECTED}'")})
+    stamps = {"processed_at": F.lit(run.at), "is_rejected": F.expr(f"outcome = '{REJECTED}'")}
+    refuse_clashes([*judged.columns, *stamps])
+    return judged.withColumns(stamps)
 
 
 def quarantine(store: Store, name: str, judged: DataFrame, run: Run) -> DataFrame:
@@ -122,9 +124,8 @@ def account_for_rows(store: Store, inputs: dict[str, DataFrame]) -> DataFrame:
 
 def _contest(holders: DataFrame, challengers: DataFrame, feed: Feed) -> DataFrame:
     """Challengers that win their key, and deletes for holders that are left in another table than the winner."""
-    ranking = {*feed.keys, feed.newest_by, "seq", cleaning.INGESTED_AT, *FILE_ORDER, "outcome"}
-    if ranking & {"seq", cleaning.INGESTED_AT} & set(holders.columns):
-        holders = holders.select(*(name for name in holders.columns if name in ranking))
+    ranking = {*feed.keys, feed.newest_by, *cleaning.arrival_columns(challengers.columns), "outcome"}
+    holders = holders.select(*(quoted(name) for name in holders.columns if name in ranking))
     held = F.col(DELETED)
     rivals = stack(
         [

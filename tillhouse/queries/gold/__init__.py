@@ -1,5 +1,6 @@
 """The star schema: building it, and keeping it up to date."""
 
+import operator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from tillhouse.plans.feeds import PRODUCTS, SALES_FEEDS
 from tillhouse.queries.inputs import PUBLISHED_UNTIL, Inputs
 from tillhouse.reports import sales
 from tillhouse.run import Run, in_parallel
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Store
 
 
@@ -64,8 +66,10 @@ def fact_orders_incremental_merge(spark: SparkSession, data_dir: str, cutoff: da
 def daily_sales_restatement(spark: SparkSession, data_dir: str, cutoff: datetime = PUBLISHED_UNTIL) -> DataFrame:
     """Publish the daily summary as of the cutoff, correct it for what landed since, and list the changed days."""
     published = Store.scratch(spark).table(gold.LAYER, "daily_sales_summary")
-    published.replace(gold.daily_sales_summary(Inputs(spark, data_dir, F.col("landed_at") < F.lit(cutoff)).fact()))
-    return incremental.restate_daily_sales(published, Inputs(spark, data_dir).fact())
+    then = gold.daily_sales_summary(Inputs(spark, data_dir, F.col("landed_at") < F.lit(cutoff)).fact())
+    now = gold.daily_sales_summary(Inputs(spark, data_dir).fact())
+    _, summary = in_parallel(spark, operator.call, (lambda: published.replace(then), lambda: materialize(now)))
+    return incremental.restate_daily_sales(published, summary)
 
 
 def _replace(store: Store | None, name: str, rows: DataFrame) -> DataFrame:
