@@ -3,13 +3,16 @@
 Spark binds CSV fields by position, so a reordered header would swap values unnoticed. A first, light scan
 therefore finds each file's header, and records are then joined to the layout of their file. There are two dialects:
 
-* In `csv` a quoted field may hold line breaks. Such a file cannot be split between tasks.
+* In `csv` records end as the header does, with LF or CRLF, and a quoted field may hold line breaks. Such a file
+  cannot be split between tasks.
 * In `csv_lines` every LF or CRLF ends a record, so files of any size are split, and a stray quote spoils only
   its own line.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Collection, Sequence
+from itertools import starmap
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +37,17 @@ MAX_HEADER_LENGTH = 64 * 1024
 # The layouts of any usual batch are far below this. Beyond it, records are shuffled to them instead.
 _BROADCAST_BYTES = 16 * 1024 * 1024
 
-# A Unicode noncharacter as separator makes the CSV reader return whole lines, less each file's header.
-_NO_SEPARATOR = "\ufdd0"
+# With Unicode noncharacters as separator and quote, the CSV reader returns whole lines, less each file's header.
+_WHOLE_LINES = {"header": True, "sep": "\ufdd0", "quote": "\ufdd1", "lineSep": "\n"}
+# Quotes are doubled inside a field. Unless told so twice, the parser takes NUL for a further escape character.
+_QUOTED_RECORDS = {"header": True, "multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_HEADER_NAMES = split_fields(without_line_end("first_line"))
 
-_Headers = dict[str, list[str]]
+
+class _Header(NamedTuple):
+    file: str
+    names: list[str]
+    line_end: str
 
 
 def read_csv(spark: SparkSession, files: Sequence[str], known: Collection[str] = ()) -> DataFrame:
@@ -45,24 +55,24 @@ def read_csv(spark: SparkSession, files: Sequence[str], known: Collection[str] =
     headers = _headers(spark, files)
     if not headers:
         return read_csv_lines(spark, files, known)
-    by_width = defaultdict(list)
-    for file, header in headers.items():
-        by_width[len(header)].append(literal_path(unquote(file)))
+    alike = defaultdict(list)
+    for header in headers:
+        alike[len(header.names), header.line_end].append(literal_path(unquote(header.file)))
 
-    def scan(width: int) -> DataFrame:
+    def scan(width: int, line_end: str) -> DataFrame:
         """The parser hands over the text of a record only if it does not fit this width."""
         places = [f"_c{place}" for place in range(width)]
         reader = spark.read.schema(", ".join(f"{name} string" for name in (*places, "misfit")))
-        reader = reader.options(header=True, multiLine=True, escape='"', columnNameOfCorruptRecord="misfit")
-        records = reader.csv(by_width[width])
+        reader = reader.options(**_QUOTED_RECORDS, lineSep=line_end, columnNameOfCorruptRecord="misfit")
+        records = reader.csv(alike[width, line_end])
         return records.selectExpr(f"array({', '.join(places)}) AS fields", "misfit", *FILE_ORDER_FROM_SCAN)
 
-    return _bind_by_name(stack(map(scan, by_width)), headers, known, "misfit")
+    return _bind_by_name(stack(starmap(scan, alike)), headers, known, "misfit")
 
 
 def read_csv_lines(spark: SparkSession, files: Sequence[str], known: Collection[str] = ()) -> DataFrame:
     """The records of a batch of `csv_lines` files, for a table that already has the `known` columns."""
-    reader = spark.read.schema("line string").options(header=True, sep=_NO_SEPARATOR, quote="", lineSep="\n")
+    reader = spark.read.schema("line string").options(**_WHOLE_LINES)
     records = (
         reader.csv([literal_path(file) for file in files])
         .selectExpr(f"{without_line_end('line')} AS line", *FILE_ORDER_FROM_SCAN)
@@ -84,7 +94,7 @@ def describe_csv_folder(spark: SparkSession, folder: str, expected: Sequence[str
         .groupBy(F.regexp_replace(SOURCE_FILE, r"^(\w+):///", "$1:/").alias("file"))
         .agg(F.max("first_line").alias("first_line"), F.max("lines").alias("lines"))
     )
-    header = F.expr(f"coalesce({split_fields('first_line')}, array())")
+    header = F.expr(f"coalesce({_HEADER_NAMES}, array())")
     return files.select(
         "file",
         F.size(header).alias("column_count"),
@@ -99,18 +109,17 @@ def _first_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.filter(F.col("value").rlike(r"[^\x00-\x20]"))
         .groupBy(SOURCE_FILE)
-        .agg(F.min_by("value", F.struct(*FILE_ORDER[1:])).alias("value"), F.count("*").alias("lines"))
-        .selectExpr(SOURCE_FILE, f"{without_line_end('value')} AS first_line", "lines")
+        .agg(F.min_by("value", F.struct(*FILE_ORDER[1:])).alias("first_line"), F.count("*").alias("lines"))
     )
 
 
-def _headers(spark: SparkSession, files: Sequence[str]) -> _Headers:
+def _headers(spark: SparkSession, files: Sequence[str]) -> list[_Header]:
     """The names in the header of each file of a batch that has one. Only a file's first split is aggregated."""
     text = spark.read.text([literal_path(file) for file in files], lineSep="\n")
     first_lines = _first_lines(text.selectExpr("value", *FILE_ORDER_FROM_SCAN).filter("_source_block = 0"))
-    names = f"if(length(first_line) <= {MAX_HEADER_LENGTH}, {split_fields('first_line')}, NULL)"
-    found = first_lines.selectExpr(SOURCE_FILE, names).collect()
-    return {file: _distinct_names(file, header) for file, header in found}
+    names = f"if(length(first_line) <= {MAX_HEADER_LENGTH}, {_HEADER_NAMES}, NULL)"
+    found = first_lines.selectExpr(SOURCE_FILE, names, r"if(endswith(first_line, '\r'), '\r\n', '\n')").collect()
+    return [_Header(file, _distinct_names(file, header), line_end) for file, header, line_end in found]
 
 
 def _distinct_names(file: str, names: list[str] | None) -> list[str]:
@@ -125,9 +134,9 @@ def _distinct_names(file: str, names: list[str] | None) -> list[str]:
     return distinct
 
 
-def _bind_by_name(records: DataFrame, headers: _Headers, known: Collection[str], misfit: str) -> DataFrame:
+def _bind_by_name(records: DataFrame, headers: list[_Header], known: Collection[str], misfit: str) -> DataFrame:
     """Turn each record's `fields` into columns. `misfit` is SQL for the text of a record that must be rescued."""
-    names = stored_names((name for header in headers.values() for name in header), known)
+    names = stored_names((name for header in headers for name in header.names), known)
     if len({*known, *names.values()}) > MAX_COLUMNS:
         raise ValueError(f"the headers would widen the table beyond {MAX_COLUMNS} columns")
 
@@ -136,13 +145,13 @@ def _bind_by_name(records: DataFrame, headers: _Headers, known: Collection[str],
 
     layouts = frame_of(
         records.sparkSession,
-        ((file, len(header), places(header)) for file, header in headers.items()),
+        ((file, len(header), places(header)) for file, header, _ in headers),
         f"{SOURCE_FILE} string, width int, places array<int>",
     )
     reason = f"""CASE sign(size({split_fields(misfit)}) - width)
         WHEN -1 THEN 'too_few_fields' WHEN 1 THEN 'too_many_fields' ELSE 'broken_quoting'
     END"""
-    if sum(len(file) + 4 * len(names) for file in headers) <= _BROADCAST_BYTES:
+    if sum(len(header.file) + 4 * len(names) for header in headers) <= _BROADCAST_BYTES:
         layouts = F.broadcast(layouts)
     return records.join(layouts, SOURCE_FILE, "left").selectExpr(
         *(f"{empty_as_null(f'get(fields, places[{at}])')} AS {quoted(name)}" for at, name in enumerate(names.values())),
