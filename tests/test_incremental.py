@@ -1,5 +1,7 @@
 """Incremental jobs end with the tables of a full rebuild, and can be repeated after a stop."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tests.support import Stopped, assert_same_rows, rows_of, stated, stop_befor
 from tillhouse import Run
 from tillhouse.plans import control, customers, gold, incremental, marks, silver
 from tillhouse.plans.feeds import CUSTOMERS, SALES_FEEDS
+from tillhouse.queries import history
 from tillhouse.queries.inputs import Inputs
 
 
@@ -66,3 +69,10 @@ def test_the_first_load_of_the_dimension_is_not_repeated(spark, store, folder):
     assert customers.initial_load(dimension, cleaned, utc("2026-01-02"))
     assert not customers.initial_load(dimension, cleaned, utc("2026-01-03"))
     assert_same_rows(rows_of(dimension.read()), stated(folder, "dim_customers_initial_load"))
+
+
+@pytest.mark.parametrize("query", [history.advance_marks, history.customers_incremental_upsert])
+def test_without_a_mark_all_customers_are_new(spark, datasets, tmp_path, query):
+    unmarked = shutil.copytree(datasets["awkward"], str(tmp_path / "unmarked"))
+    shutil.copy(f"{datasets['empty']}/source_marks.parquet", unmarked)
+    assert_same_rows(rows_of(query(spark, unmarked)), stated(unmarked, query.__name__))

@@ -16,7 +16,7 @@ def top_per_key(
     of the table sends only `count` rows from each input partition.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, place).filter(F.col(rank) <= count)
+    return rows.withColumn(rank, place).filter(f"{rank} <= {count}")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:

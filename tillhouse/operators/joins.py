@@ -1,13 +1,13 @@
 """Equi-joins that stay balanced when one key holds much of the data."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from tillhouse.functions.names import quoted
+
 _KEY_HASH = "_key_hash"
 
 
@@ -26,11 +26,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 def join_nulls_equal(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which a null key matches a null key."""
     twins = {key: f"_other_{key}" for key in keys}
-    same_key = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()))
+    same_key = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(twin)}" for key, twin in twins.items()))
     return rows.join(other.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     """Equal for equal keys, also when one side stores them as int and the other as bigint."""
     types = {field.name: field.dataType for field in rows.schema}
-    return F.hash(*(F.col(key).cast("bigint") if isinstance(types[key], IntegralType) else key for key in keys))
+    widened = (f"bigint({quoted(key)})" if isinstance(types[key], IntegralType) else quoted(key) for key in keys)
+    return F.expr(f"hash({', '.join(widened)})")

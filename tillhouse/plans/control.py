@@ -125,7 +125,7 @@ class Configuration:
             fields=tuple(fields.values()),
             keys=tuple(dict.fromkeys((*feed.keys, *keys))),
             required=tuple(dict.fromkeys((*feed.required, *required))),
-            rules=tuple(as_rule(entry) for entry in own_rules if entry.rule_name in enforced),
+            rules=tuple(dict.fromkeys(as_rule(entry) for entry in own_rules if entry.rule_name in enforced)),
         )
 
 

@@ -1,6 +1,6 @@
 """Gold: the product dimension, the sales fact table and its three summaries."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,14 +37,17 @@ def match_orders(orders: DataFrame, products: DataFrame, customers: DataFrame, h
     return lookup(lookup(orders, products, ["product_id"], how), customers, ["customer_id"], how)
 
 
-def fact_orders(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per silver order with a silver product and customer, at the customer's present address."""
+def fact_orders(orders: DataFrame, products: DataFrame, customers: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """One row per silver order with a silver product and customer, at the customer's present address.
+
+    `also` names further product columns to take along, which spares a report a join of its own.
+    """
     matched = match_orders(
         orders.selectExpr(*ORDER_COLUMNS),
-        products.selectExpr("product_id", *PRODUCT_COLUMNS),
+        products.selectExpr("product_id", *PRODUCT_COLUMNS, *also),
         customers.selectExpr("customer_id", *ADDRESS_COLUMNS),
     )
-    sales = matched.selectExpr(*ORDER_COLUMNS, *PRODUCT_COLUMNS, *ADDRESS_COLUMNS)
+    sales = matched.selectExpr(*ORDER_COLUMNS, *PRODUCT_COLUMNS, *ADDRESS_COLUMNS, *also)
     return sales.withColumn("sales_amount", money.line_amount())
 
 

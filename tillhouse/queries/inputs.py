@@ -1,6 +1,6 @@
 """The inputs that the queries share."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -54,5 +54,5 @@ class Inputs:
         """Write just the silver tables, for a job that starts from stored ones."""
         in_parallel(self.spark, lambda feed: store.table("silver", feed.name).replace(self.silver(feed)), feeds)
 
-    def fact(self) -> DataFrame:
-        return gold.fact_orders(*map(self.silver, SALES_FEEDS))
+    def fact(self, also: Sequence[str] = ()) -> DataFrame:
+        return gold.fact_orders(*map(self.silver, SALES_FEEDS), also)

@@ -36,8 +36,7 @@ def daily_sales_all_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gross margin of each brand within its subcategory, and its orders sold below cost."""
-    inputs = Inputs(spark, data_dir)
-    return sales.brand_margin(inputs.fact(), inputs.silver(PRODUCTS))
+    return sales.brand_margin(Inputs(spark, data_dir).fact(also=["cost_price"]))
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,9 +50,8 @@ def all_channels(fact: DataFrame, web_lines: DataFrame, products: DataFrame) ->
     )
 
 
-def brand_margin(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Revenue against product cost for each brand within its subcategory."""
-    costed = lookup(fact, products.select("product_id", "cost_price"), ["product_id"])
+def brand_margin(costed: DataFrame) -> DataFrame:
+    """Revenue against cost for each brand within its subcategory, from fact rows that have a `cost_price`."""
     revenue, cost = money.total("sales_amount"), money.total(money.line_amount("cost_price"))
     return costed.groupBy(*PRODUCT_COLUMNS).agg(
         revenue.alias("total_revenue"),

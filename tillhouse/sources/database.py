@@ -1,5 +1,6 @@
 """Tables of a SQL database, read over JDBC."""
 
+import logging
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -9,6 +10,8 @@ from pyspark.sql.types import IntegralType
 
 _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}")
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -31,6 +34,7 @@ def read_database_table(spark: SparkSession, database: Database, table: str) ->
     whole = spark.read.jdbc(database.url, table, properties=properties)
     split = next((field.name for field in whole.schema if isinstance(field.dataType, IntegralType)), None)
     if split is None:
+        log.warning("%s has no integer column to divide it by, so one connection reads it all", table)
         return whole
     quote = database.identifier_quote
     quoted = quote + split.replace(quote, 2 * quote) + quote
