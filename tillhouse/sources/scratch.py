@@ -23,7 +23,9 @@ def scratch_path(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage. Later steps read only the columns that they need."""
     path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
+    # Nothing needs the shuffle files once the result is stored, but they would stay until a garbage collection.
+    with preferring(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
