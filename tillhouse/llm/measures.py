@@ -36,10 +36,11 @@ def text_statistics(texts: pa.Array, words: Words | None = None) -> Statistics:
         "n_dup_lines": n_lines - [len(set(own)) for own in lines],
         "n_repeat_words": run_sums(_in_repeated_windows(words), words.offsets),
     }
-    n_words = np.maximum(words.counts, 1)
+    n_words, n_chars = np.maximum(words.counts, 1), np.maximum(counts["word_chars"], 1)
     return counts | {
         "mean_word_length": counts["word_chars"] / n_words,
-        "symbol_share": counts["n_symbols"] / np.maximum(counts["word_chars"], 1),
+        "symbol_share": counts["n_symbols"] / n_chars,
+        "letter_share": words.totals(pc.utf8_length(pc.replace_substring_regex(spellings, r"\PL+", ""))) / n_chars,
         "dup_line_share": counts["n_dup_lines"] / np.maximum(n_lines, 1),
         "repeat_share": counts["n_repeat_words"] / n_words,
         "distinct_share": np.diff(words.bags().offsets) / n_words,

@@ -50,7 +50,8 @@ LABELLERS: Mapping[str, Labeller] = {
     "repeated_lines": lambda text: _vote(bad=text["dup_line_share"] > 0.3),
     "symbols": lambda text: _vote(bad=text["symbol_share"] > 0.05),
     "shouting": lambda text: _vote(bad=text["capitals_share"] > 0.4),
-    "letters": lambda text: _vote(_is_varied(text) & (text["lettered_share"] > 0.95), text["lettered_share"] < 0.7),
+    "bare_signs": lambda text: _vote(bad=text["lettered_share"] < 0.7),
+    "letters": lambda text: _vote(_is_varied(text) & (text["letter_share"] > 0.9), text["letter_share"] < 0.7),
     "plain_words": lambda text: _vote(_is_varied(text) & (text["plain_share"] > 0.85), text["plain_share"] < 0.6),
     "sentences": lambda text: _vote(
         _is_varied(text) & (text["sentence_end_share"] > 0.03) & (text["sentence_end_share"] < 0.25),
