@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import salted_lookup
 from tillhouse.plans import cleaning
 from tillhouse.plans.feeds import CUSTOMERS
 from tillhouse.sources.scratch import materialize
@@ -23,11 +23,11 @@ def identity_clusters(records: DataFrame) -> DataFrame:
     contact = F.explode(F.array(usable_email(F.col("email")), usable_phone(F.col("phone"))))
     contacts = materialize(typed.select("customer_id", contact.alias("contact")).distinct())
     shared = contacts.groupBy("contact").agg(F.min("customer_id").alias("a"), F.count("*").alias("accounts"))
-    links = lookup(contacts, shared.filter("accounts > 1"), ["contact"]).withColumnRenamed("customer_id", "b")
+    links = salted_lookup(contacts, shared.filter("accounts > 1"), ["contact"]).withColumnRenamed("customer_id", "b")
 
     members = materialize(connected_components(links.filter("a != b")))
     groups = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    linked = lookup(members, groups, ["component"]).withColumnRenamed("node", "customer_id")
+    linked = salted_lookup(members, groups, ["component"]).withColumnRenamed("node", "customer_id")
     return (
         contacts.select("customer_id")
         .distinct()

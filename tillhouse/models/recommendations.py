@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import stack, top_per_key
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, salted_lookup
 from tillhouse.operators.ordering import number_rows
 from tillhouse.sources.scratch import materialize
 
@@ -49,7 +49,7 @@ def recommend_products(fact: DataFrame, count: int = 10) -> DataFrame:
         ((own_pull + prior / all_purchases) / (F.col("all_bought") + prior)).alias("weight"),
     )
     scored = (
-        lookup(_slots_in_reach(purchases, slots, weighted, count), slots, ["slot"])
+        salted_lookup(materialize(_slots_in_reach(purchases, slots, weighted, count)), slots, ["slot"])
         .groupBy("customer_id", "product_id")
         .agg(F.max(F.col("buyers") * F.col("weight")).alias("score"), F.bool_or("is_bought").alias("is_bought"))
         .filter(~F.col("is_bought"))
@@ -88,8 +88,9 @@ def _slots_in_reach(purchases: DataFrame, slots: DataFrame, visits: DataFrame, c
     Those lie within the first `bought + count` slots, and each at most `count` after the shelf's start or after a
     bought slot. Candidates thus grow with purchases row by row, however many one account has made.
     """
-    bought = lookup(purchases.drop("category"), slots.select("product_id", "shelf", "slot"), ["product_id"])
-    taken = lookup(bought, visits, ["customer_id", "shelf"]).filter("slot <= reach").withColumnRenamed("slot", "start")
+    bought = salted_lookup(purchases.drop("category"), slots.select("product_id", "shelf", "slot"), ["product_id"])
+    visited = salted_lookup(bought, visits, ["customer_id", "shelf"], counted=_on_shelves(purchases))
+    taken = visited.filter("slot <= reach").withColumnRenamed("slot", "start")
     starts = stack([taken, visits.withColumn("start", F.col("first_slot") - 1)])
     ahead = F.sequence(F.greatest("start", "first_slot"), F.least("reach", F.col("start") + count))
     reached = starts.withColumn("slot", F.explode(ahead))

@@ -12,8 +12,8 @@ from tillhouse.operators.ordering import number_rows
 from tillhouse.sources.scratch import cached
 
 MEASURES = ("recency_days", "total_orders", "total_revenue")
-MAX_STEPS = 200
 # The search ends when at most this share of customers is nearer to another segment's mean than to their own.
+# Every step that moves a customer tightens the grouping, so that point is always reached.
 UNSETTLED_SHARE = 0.01
 
 _AXES = [f"{measure}_z" for measure in MEASURES]
@@ -40,14 +40,13 @@ def _fit(points: DataFrame, customers: int, count: int) -> _Centres:
     with cached(ranked.select(*_AXES, _band(F.col("rank"), customers, count).alias("band"))) as banded:
         centres, _ = _means(banded, F.col("band"), F.col("band"))
         previous = None
-        for _ in range(MAX_STEPS):
+        while True:
             completed = _completed(banded, centres, count)
             means, moved = _means(banded, _nearest(completed), _nearest(previous or completed))
             # `centres` are the means of the grouping by `previous`, so `moved` measures that grouping.
             if previous and completed == centres and moved <= UNSETTLED_SHARE * customers:
-                break
+                return previous
             previous, centres = completed, means
-    return previous
 
 
 def _band(rank: Column, customers: int, count: int) -> Column:

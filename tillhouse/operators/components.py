@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import salted_lookup
 from tillhouse.sources.scratch import materialize
 
 
@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In every pass each node takes the name of the neighbour, itself included, with the lowest hash, and nodes
     with the same name fuse. The graph shrinks by a constant factor whatever its shape, so a chain of n nodes
     takes about log n passes, and all passes together cost a small multiple of the first. Hubs are harmless:
-    neighbours are aggregated, never listed. Each pass is written out, which cuts the lineage.
+    neighbours are aggregated, never listed, and joins are salted. Each pass is written out, which cuts the lineage.
     """
     edges = materialize(edges.select("a", "b"))
     renamings = []
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = renamings.pop()
     while renamings:
         later = labels.select(F.col("node").alias("name"), F.col("name").alias("final"))
-        labels = lookup(renamings.pop(), later, ["name"], "left").select(
+        labels = salted_lookup(renamings.pop(), later, ["name"], "left").select(
             "node", F.coalesce("final", "name").alias("name")
         )
     return labels.withColumnRenamed("name", "component")
@@ -46,10 +46,11 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, names: DataFrame) -> DataFrame:
+    named = edges
     for end in ("a", "b"):
-        edges = lookup(edges, names.toDF(end, f"new_{end}"), [end])
+        named = salted_lookup(named, names.toDF(end, f"new_{end}"), [end], counted=edges)
     return (
-        edges.filter(F.col("new_a") != F.col("new_b"))
+        named.filter(F.col("new_a") != F.col("new_b"))
         .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
         .distinct()
     )

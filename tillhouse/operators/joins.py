@@ -8,7 +8,10 @@ from pyspark.sql.types import IntegralType
 
 from tillhouse.functions.names import quoted
 
-_KEY_HASH = "_key_hash"
+MAX_BROADCAST_BYTES = 32 * 1024**2
+# A key is hot if it may hold this share of the rows. There are at most a hundred such keys.
+HOT_SHARE = 0.01
+_KEY_HASH, _SALT = "_key_hash", "_salt"
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,6 +26,34 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", counted: DataFrame | None = None
+) -> DataFrame:
+    """A `lookup` for rows so narrow that a hot key compresses too well for Spark to notice it.
+
+    A first pass finds the hot keys, over `counted` if that has the same keys and is cheaper to read. Their rows are
+    then dealt over all partitions by a hash of their values, and their rows of `table` are copied to each.
+    """
+    hashes = (rows if counted is None else counted).select(_key_hash(rows, keys).alias(_KEY_HASH))
+    hot = ", ".join(map(str, hashes.freqItems([_KEY_HASH], HOT_SHARE).first()[0])) or "NULL"
+    salts = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = F.expr(f"if({_KEY_HASH} IN ({hot}), {salts}, 1)")
+    left, right = (side.withColumn(_KEY_HASH, _key_hash(side, keys)) for side in (rows, table))
+    left = left.withColumn(_SALT, F.pmod(F.xxhash64(*map(quoted, rows.columns)), shares).cast("int"))
+    right = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return left.join(right, [*keys, _KEY_HASH, _SALT], how).drop(_KEY_HASH, _SALT)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows may be broadcast. They are measured, so they should be cached or stored."""
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 16) > MAX_BROADCAST_BYTES).first()[0] is not True
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Spare the other side of a join its shuffle where that is safe. Larger rows are joined by a shuffle as usual."""
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
 def join_nulls_equal(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join in which a null key matches a null key."""
     twins = {key: f"_other_{key}" for key in keys}
