@@ -1,6 +1,6 @@
 """Intermediate results on shared storage, where they outlive the loss of any executor."""
 
-import tempfile
+import os
 import threading
 import uuid
 from collections.abc import Iterator
@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.session import preferring
 from tillhouse.sources.files import literal_path
 
-_choosing_folder = threading.Lock()
+LOCAL_SCRATCH_VARIABLE = "TILLHOUSE_LOCAL_SCRATCH"
+
 _caching = threading.Lock()
 
 
@@ -42,12 +43,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    if folder := spark.conf.get("spark.checkpoint.dir", None):
-        return folder
+    """Only a session that runs in one process and names no folder falls back on the one in the environment."""
     context = spark.sparkContext
-    with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            if not context.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-        return context.getCheckpointDir()
+    local = os.environ.get(LOCAL_SCRATCH_VARIABLE) if context.master.partition("[")[0] == "local" else None
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir() or local:
+        return folder
+    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
