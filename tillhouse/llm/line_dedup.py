@@ -8,6 +8,7 @@ joined to the earliest of them, never to all.
 A line of n characters has 2n + 1 variants for one edit, and nearly all of them are its own. Whole stretches are
 therefore deleted first: about half the line, then about the root of its length. Where no other line leaves the same
 remainder, no variant with a gap in that stretch can have a partner, so leaving those out changes no result.
+Stretches are counted in bytes until the last step, because finding a character takes a walk through its line.
 """
 
 from collections.abc import Callable
@@ -23,7 +24,7 @@ from tillhouse.sources.scratch import materialize
 
 # No line holds a line break, so it can mark the gaps of a variant.
 _GAP = "\n"
-_DIGEST = ["digest", "second_digest"]
+_MAX_CHARACTER_BYTES = 4
 
 
 def dedupe_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 20) -> DataFrame:
@@ -45,103 +46,106 @@ def dedupe_lines(docs: DataFrame, max_edits: int = 1, min_length: int = 20) -> D
 
 
 def _repeated_lines(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """The `place` of every line to remove. Equal lines are merged by a 128-bit digest before any variant is made."""
-    line = F.col("line")
-    lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.filter(F.ltrim(line, F.lit(WHITE_SPACE)) != "").withColumn("length", F.length(line))
-    whole = F.array(F.struct(F.lit(0).alias("before"), F.lit(0).alias("after")))
-    cuts = _cuts(F.col("length"), _half) if max_edits == 1 else whole
-    halves = F.transform(cuts, lambda cut: cut.withField("remainder", _remainder(line, cut["before"], cut["after"])))
-    digests = materialize(
-        lines.select(
-            F.struct(*KEY, "line_no").alias("place"),
-            F.xxhash64(line).alias("digest"),
-            F.xxhash64("length", line).alias("second_digest"),
-            F.when(F.col("length") >= min_length, halves).alias("halves"),
-        )
-    )
-    copies = followers(digests.drop("halves"), _DIGEST).select("place")
+    """The `place` of every line to remove. Equal lines are merged by their hashes before any variant is made."""
+    halves = materialize(_halves(texts, max_edits, min_length))
+    varied = (F.min("digest") < F.max("digest")).alias("varied")
+    remainders = halves.groupBy("remainder").agg(varied, F.count("*").alias("lines")).filter("lines > 1")
+    shared = materialize(lookup(halves, remainders.drop("lines"), ["remainder"]))
+    copies = followers(shared.filter("is_first_cut"), ["remainder", "digest"]).select("place")
     if max_edits == 0:
         return copies
-    suspects = materialize(_with_lines(texts, _shared_halves(digests)))
-    stretches = suspects.select("place", "line", F.inline("cuts"))
-    stretches = materialize(_narrowed(stretches)) if max_edits == 1 else _split(stretches)
-    pairs = followers(_variants(stretches, max_edits), ["variant"]).drop("variant").distinct()
-    return copies.unionByName(_verified(pairs, suspects.select("place", "line"), max_edits))
+    wanted = shared.filter("varied").groupBy("remainder", "digest", "before", "after")
+    suspects = materialize(_with_lines(texts, wanted.agg(F.min("place").alias("place"))))
+    stretches = materialize(_narrowed(suspects)) if max_edits == 1 else suspects
+    variants = materialize(_variants(stretches, max_edits))
+    pairs = followers(variants, ["variant"]).drop("variant").distinct()
+    return copies.unionByName(_verified(pairs, stretches, max_edits))
 
 
-def _cuts(length: Column, width_for: Callable[[Column], Column]) -> Column:
-    """Stretches of a text, as the characters `before` and `after` each, one of which holds any single edit.
+def _halves(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+    """For each line with a word its `digest`, and the `remainder` after each of its coarsest cuts."""
+    lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = lines.filter(F.ltrim("line", F.lit(WHITE_SPACE)) != "")
+    is_fuzzy = F.lit(max_edits > 0) & (F.substring("line", max(min_length, 1), 1) != "")
+    lines = lines.select(
+        F.struct(*KEY, "line_no").alias("place"),
+        F.col("line").cast("binary").alias("bytes"),
+        F.xxhash64("line").alias("digest"),
+        is_fuzzy.alias("is_fuzzy"),
+        F.lit(0).alias("before"),
+        F.lit(0).alias("after"),
+    )
+    halves = _cut(lines, F.when(F.col("is_fuzzy") & (max_edits == 1), F.length("bytes")).otherwise(0), _half)
+    remainder = F.when(F.col("is_fuzzy"), _remainder("bytes")).otherwise(F.xxhash64("digest", "bytes"))
+    return halves.select("place", "digest", "before", "after", "is_first_cut", remainder.alias("remainder"))
 
-    Around an edit, two texts agree in all but one of the longer one's characters. Counted in whole widths from
-    both ends, that loses at most one width. The longer one is this text or has one character more.
+
+def _cut(rows: DataFrame, size: Column, width_for: Callable[[Column], Column]) -> DataFrame:
+    """Replace each stretch of `size` bytes by shorter ones, one of which holds any single edit that lies in it.
+
+    A stretch is given by the bytes `before` and `after` it. Around an edit, two stretches agree in all bytes but
+    those of one character. Counted in whole widths from both ends, that loses at most one more width.
     """
 
-    def for_agreeing(agreeing: Column) -> Column:
-        width = width_for(agreeing)
-        last = F.greatest((agreeing / width).cast("int") - 1, F.lit(0))
-        return F.transform(
-            F.sequence(F.lit(0), last),
-            lambda step: F.struct((step * width).alias("before"), ((last - step) * width).alias("after")),
-        )
+    def grid(agreeing: Column) -> Column:
+        width = width_for(F.greatest(agreeing, F.lit(0)))
+        return F.struct(width.alias("width"), F.greatest((agreeing / width).cast("int") - 1, F.lit(0)).alias("last"))
 
-    shorter, longer = for_agreeing(length - 1), for_agreeing(length)
-    alike = (width_for(length - 1) == width_for(length)) & (length % width_for(length) != 0)
-    return F.when(alike, longer).otherwise(F.concat(shorter, longer))
+    # Widths change and end only at multiples of 4, so the grids of the two extremes are all that there are.
+    fewest, most = grid(size - _MAX_CHARACTER_BYTES), grid(size)
+    grids = rows.select("*", F.inline(F.when(fewest == most, F.array(most)).otherwise(F.array(fewest, most))))
+    steps = grids.withColumn("step", F.explode(F.sequence(F.lit(0), "last")))
+    moved = {"before": "before + step * width", "after": "after + (last - step) * width", "is_first_cut": "step = 0"}
+    return steps.withColumns({name: F.expr(sql) for name, sql in moved.items()}).drop("width", "last", "step")
 
 
-def _half(length: Column) -> Column:
-    """Rounded down to a multiple of 8, so that neighbouring lengths mostly share their cuts."""
-    return F.greatest(F.shiftright(length, 4), F.lit(1)) * 8
+def _half(size: Column) -> Column:
+    """Rounded down to a multiple of 16, so that neighbouring sizes mostly share their cuts."""
+    return F.greatest(F.shiftright(size, 5) * 16, F.lit(8))
 
 
-def _root(length: Column) -> Column:
-    return F.greatest((F.sqrt(length) / 4).cast("int"), F.lit(1)) * 4
+def _root(size: Column) -> Column:
+    return F.greatest((F.sqrt(size) / 4).cast("int"), F.lit(1)) * 4
 
 
-def _remainder(line: Column, before: Column, after: Column) -> Column:
-    return F.xxhash64(before, after, F.left(line, before), F.right(line, after))
+def _ends(line: str) -> list[Column]:
+    return [F.expr(f"substring({line}, 1, before)"), F.expr(f"substring({line}, length({line}) - after + 1)")]
 
 
-def _stretch(line: str) -> Column:
-    return F.expr(f"substring({line}, before + 1, length({line}) - before - after)")
+def _remainder(line: str) -> Column:
+    return F.xxhash64("before", "after", *_ends(line))
 
 
-def _shared_halves(digests: DataFrame) -> DataFrame:
-    """The first `place` of each line that leaves the same remainder as a different line, with those `cuts`."""
-    halves = digests.select("place", *_DIGEST, F.inline("halves"))
-    varied = halves.groupBy("remainder").agg((F.min("digest") < F.max("digest")).alias("varied")).filter("varied")
-    cuts = F.collect_set(F.struct("before", "after")).alias("cuts")
-    return lookup(halves, varied, ["remainder"]).groupBy(*_DIGEST).agg(F.min("place").alias("place"), cuts)
+def _stretch(line: str) -> Column:
+    return F.expr(f"substring({line}, before + 1, length({line}) - before - after)")
 
 
 def _with_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Fetch the `line` at each wanted place."""
-    by_document = wanted.select("place.*", "cuts").groupBy(*KEY)
-    found = texts.join(by_document.agg(F.collect_list(F.struct("line_no", "cuts")).alias("wanted")), list(KEY))
+    """Fetch the `line` of each wanted stretch."""
+    stretch = F.struct("line_no", "before", "after")
+    by_document = wanted.select("place.*", "before", "after").groupBy(*KEY).agg(F.collect_list(stretch).alias("wanted"))
     filled = _from_lines(lambda lines: F.transform("wanted", lambda one: one.withField("line", lines[one["line_no"]])))
-    fetched = found.select(*KEY, F.inline(filled)).select(F.struct(*KEY, "line_no").alias("place"), "line", "cuts")
-    return fetched.dropDuplicates(["place"])
+    fetched = texts.join(by_document, list(KEY)).select(*KEY, F.inline(filled)).dropDuplicates()
+    return fetched.select(F.struct(*KEY, "line_no").alias("place"), "before", "after", "line")
 
 
-def _split(stretches: DataFrame) -> DataFrame:
-    """Replace each line by its `stretch` and a hash of the `remainder`."""
-    remainder = _remainder(F.col("line"), F.col("before"), F.col("after"))
-    return stretches.select("place", "before", "after", remainder.alias("remainder"), _stretch("line").alias("stretch"))
+def _narrowed(stretches: DataFrame) -> DataFrame:
+    """The short stretches within the given ones whose deletion leaves another line's remainder, in characters."""
+    in_bytes = stretches.withColumn("bytes", F.col("line").cast("binary"))
+    short = _cut(in_bytes, F.expr("length(bytes) - before - after"), _root).withColumn("remainder", _remainder("bytes"))
+    remainders = materialize(short.select("place", "before", "after", "remainder").distinct())
+    found = in_company(remainders, "remainder").join(stretches.select("place", "line").distinct(), "place")
 
+    def characters_up_to(byte: str) -> str:
+        return f"length(make_valid_utf8(string(substring(binary(line), 1, {byte}))))"
 
-def _narrowed(stretches: DataFrame) -> DataFrame:
-    """The short stretches within the given ones whose deletion leaves the same remainder as in another line."""
-    inner = F.explode(_cuts(F.expr("length(line) - before - after"), _root))
-    short = stretches.withColumn("cut", inner).withColumns(
-        {"before": F.expr("before + cut.before"), "after": F.expr("after + cut.after")}
-    )
-    return in_company(_split(short), "remainder").drop("group_size")
+    before, after = characters_up_to("before"), f"length(line) - {characters_up_to('octet_length(line) - after')}"
+    return found.selectExpr("place", f"{before} AS before", f"{after} AS after", "line")
 
 
 def _variants(stretches: DataFrame, max_edits: int) -> DataFrame:
     """The hash of every variant of the whole line whose gaps lie in the stretch. Gaps are set from left to right."""
-    rows = stretches.withColumn("gap", F.lit(0))
+    rows = stretches.withColumns({"remainder": _remainder("line"), "stretch": _stretch("line"), "gap": F.lit(0)})
     for _ in range(max_edits):
         rows = rows.withColumn("gap", F.explode(F.expr("sequence(gap + 1, length(stretch) + 1)")))
         rows = rows.withColumn("deleted", F.explode(F.expr("sequence(0, int(gap <= length(stretch)))")))
@@ -149,12 +153,12 @@ def _variants(stretches: DataFrame, max_edits: int) -> DataFrame:
     return rows.select("place", "before", "after", F.xxhash64("remainder", "stretch").alias("variant"))
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+def _verified(pairs: DataFrame, stretches: DataFrame, max_edits: int) -> DataFrame:
     """Check the pairs on the lines themselves. The distance takes quadratic time, so equal ends are left out of it."""
-    both = lookup(pairs.join(lines, "place"), lines.toDF("earliest", "other"), ["earliest"])
-    same_ends = F.expr("left(line, before) = left(other, before) AND right(line, after) = right(other, after)")
+    others = stretches.withColumnsRenamed({"place": "earliest", "line": "other"})
+    both = lookup(pairs.join(stretches, ["place", "before", "after"]), others, ["earliest", "before", "after"])
     close = F.levenshtein(_stretch("line"), _stretch("other"), max_edits) >= 0
-    return both.filter(same_ends & close).select("place")
+    return both.filter((F.array(*_ends("line")) == F.array(*_ends("other"))) & close).select("place")
 
 
 def _without_lines(numbers: Column) -> Column:
