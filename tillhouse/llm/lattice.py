@@ -150,6 +150,10 @@ class Lattice:
         for first, last in pairwise(offsets_of(np.bincount(steps))):
             self._advance(starts[order[first:last]], pieces[order[first:last]])
 
+    def end_weights(self) -> np.ndarray:
+        """As one column, the weight of the best path from each stretch's entry to exactly its end."""
+        return self._best[self._ends, None]
+
     def weights(self, exits: Sequence[State]) -> np.ndarray:
         """The weight of the best path from each stretch's entry (row) to each of the states at its end (column)."""
         pieces, overhangs = np.array(exits).T

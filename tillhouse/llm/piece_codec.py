@@ -56,9 +56,11 @@ class Codec:
         matrices = []
         for text, length, entries, exits in zip(*(column.to_pylist() for column in chunks)):
             head, _, tail = self._partition(text[:length])
-            texts, lengths = [head + tail + text[length:]] * len(entries), [len(head + tail)] * len(entries)
-            lattice = Lattice(self._vocabulary, texts, lengths, _states(entries))
-            matrices.append(lattice.weights(_states(exits)).tolist())
+            entries, exits = _states(entries), _states(exits)
+            to_cut = Lattice(self._vocabulary, [head] * len(entries), entries=entries).end_weights() if head else 0
+            ways_in = [State()] if head else entries
+            texts, lengths = [text[length - len(tail) :]] * len(ways_in), [len(tail)] * len(ways_in)
+            matrices.append((to_cut + Lattice(self._vocabulary, texts, lengths, ways_in).weights(exits)).tolist())
         return {"matrix": matrices}
 
     def trace(self, *chunks: pa.Array) -> Columns:
