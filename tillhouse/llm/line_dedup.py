@@ -56,10 +56,9 @@ def _repeated_lines(texts: DataFrame, max_edits: int, min_length: int) -> DataFr
         return copies
     wanted = shared.filter("varied").groupBy("remainder", "digest", "before", "after")
     suspects = materialize(_with_lines(texts, wanted.agg(F.min("place").alias("place"))))
-    stretches = materialize(_narrowed(suspects)) if max_edits == 1 else suspects
-    variants = materialize(_variants(stretches, max_edits))
-    pairs = followers(variants, ["variant"]).drop("variant").distinct()
-    return copies.unionByName(_verified(pairs, stretches, max_edits))
+    stretches = _stretches(_narrowed(suspects) if max_edits == 1 else suspects)
+    pairs = followers(materialize(_variants(stretches, max_edits)), ["variant"]).dropDuplicates(["place", "earliest"])
+    return copies.unionByName(_verified(pairs, suspects.drop("cuts"), max_edits))
 
 
 def _halves(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
@@ -121,26 +120,32 @@ def _stretch(line: str) -> Column:
 
 
 def _with_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Fetch the `line` of each wanted stretch."""
-    stretch = F.struct("line_no", "before", "after")
-    by_document = wanted.select("place.*", "before", "after").groupBy(*KEY).agg(F.collect_list(stretch).alias("wanted"))
-    filled = _from_lines(lambda lines: F.transform("wanted", lambda one: one.withField("line", lines[one["line_no"]])))
-    fetched = texts.join(by_document, list(KEY)).select(*KEY, F.inline(filled)).dropDuplicates()
-    return fetched.select(F.struct(*KEY, "line_no").alias("place"), "before", "after", "line")
+    """Fetch the `line` at each place, and list its wanted stretches as `cuts`."""
+    lines = wanted.groupBy("place").agg(F.collect_list(F.struct("before", "after")).alias("cuts"))
+    listed = lines.select("place.*", "cuts").groupBy(*KEY).agg(F.collect_list(F.struct("line_no", "cuts")).alias("own"))
+    filled = _from_lines(lambda split: F.transform("own", lambda one: one.withField("line", split[one["line_no"]])))
+    fetched = texts.join(listed, list(KEY)).select(*KEY, F.inline(filled)).dropDuplicates([*KEY, "line_no"])
+    return fetched.select(F.struct(*KEY, "line_no").alias("place"), "line", "cuts")
 
 
-def _narrowed(stretches: DataFrame) -> DataFrame:
-    """The short stretches within the given ones whose deletion leaves another line's remainder, in characters."""
-    in_bytes = stretches.withColumn("bytes", F.col("line").cast("binary"))
+def _stretches(lines: DataFrame) -> DataFrame:
+    """One row per cut. Each repeats its line, so they are reduced to hashes before they are shuffled or stored."""
+    return lines.select("place", "line", F.inline("cuts"))
+
+
+def _narrowed(lines: DataFrame) -> DataFrame:
+    """As `cuts`, and now in characters, the short stretches whose deletion leaves the remainder of another line."""
+    in_bytes = _stretches(lines).withColumn("bytes", F.col("line").cast("binary"))
     short = _cut(in_bytes, F.expr("length(bytes) - before - after"), _root).withColumn("remainder", _remainder("bytes"))
     remainders = materialize(short.select("place", "before", "after", "remainder").distinct())
-    found = in_company(remainders, "remainder").join(stretches.select("place", "line").distinct(), "place")
+    found = in_company(remainders, "remainder").groupBy("place").agg(F.expr("collect_list(struct(before, after)) cuts"))
 
     def characters_up_to(byte: str) -> str:
         return f"length(make_valid_utf8(string(substring(binary(line), 1, {byte}))))"
 
-    before, after = characters_up_to("before"), f"length(line) - {characters_up_to('octet_length(line) - after')}"
-    return found.selectExpr("place", f"{before} AS before", f"{after} AS after", "line")
+    before, end = characters_up_to("cut.before"), characters_up_to("octet_length(line) - cut.after")
+    in_characters = f"transform(cuts, cut -> struct({before} AS before, length(line) - {end} AS after))"
+    return lines.drop("cuts").join(found, "place").withColumn("cuts", F.expr(in_characters))
 
 
 def _variants(stretches: DataFrame, max_edits: int) -> DataFrame:
@@ -153,10 +158,9 @@ def _variants(stretches: DataFrame, max_edits: int) -> DataFrame:
     return rows.select("place", "before", "after", F.xxhash64("remainder", "stretch").alias("variant"))
 
 
-def _verified(pairs: DataFrame, stretches: DataFrame, max_edits: int) -> DataFrame:
+def _verified(pairs: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
     """Check the pairs on the lines themselves. The distance takes quadratic time, so equal ends are left out of it."""
-    others = stretches.withColumnsRenamed({"place": "earliest", "line": "other"})
-    both = lookup(pairs.join(stretches, ["place", "before", "after"]), others, ["earliest", "before", "after"])
+    both = lookup(pairs.join(lines, "place"), lines.toDF("earliest", "other"), ["earliest"])
     close = F.levenshtein(_stretch("line"), _stretch("other"), max_edits) >= 0
     return both.filter((F.array(*_ends("line")) == F.array(*_ends("other"))) & close).select("place")
 
