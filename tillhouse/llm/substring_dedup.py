@@ -15,6 +15,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -129,7 +130,10 @@ def _blocks(lot: pa.RecordBatch, window: int, anchor_words: int) -> Columns:
     starts = words.window_starts(window)
     anchors = smallest[starts]
     rows, numbers = words.locate(starts)
-    begins_run = (anchors != np.roll(anchors, 1)) | (numbers == 0)
+    windows = window_hashes(hashes, window)[starts]
+    # Windows that the text has had before get blocks of their own, so that no block needs itself as a reference.
+    again = pd.Series(windows + rows.view(np.uint64)).duplicated().to_numpy()
+    begins_run = (anchors != np.roll(anchors, 1)) | (again != np.roll(again, 1)) | (numbers == 0)
     into_run = starts - np.maximum.accumulate(np.where(begins_run, starts, 0))
     firsts = np.flatnonzero(into_run % MAX_BLOCK_WINDOWS == 0)
     offsets = np.append(firsts, len(starts))
@@ -138,7 +142,7 @@ def _blocks(lot: pa.RecordBatch, window: int, anchor_words: int) -> Columns:
         "start": numbers[firsts],
         "length": np.diff(offsets) + window - 1,
         "anchor": anchors[firsts].view(np.int64),
-        "content": run_sums(window_hashes(hashes, window)[starts] * (2 * _rank(offsets) + 1), offsets).view(np.int64),
+        "content": run_sums(windows * (2 * _rank(offsets) + 1), offsets).view(np.int64),
     }
 
 
