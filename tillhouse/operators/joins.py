@@ -8,9 +8,9 @@ from pyspark.sql.types import IntegralType
 
 from tillhouse.functions.names import quoted
 
-MAX_BROADCAST_BYTES = 32 * 1024**2
-# A key is hot if it may hold this share of the rows. There are at most a hundred such keys.
-HOT_SHARE = 0.01
+MAX_BROADCAST_BYTES = 64 * 1024**2
+# Of the keys beyond the hundred commonest, none can hold as much as a hundredth of the rows.
+_SALTED_KEYS, _LEAST_ROWS_PER_SALT = 100, 500
 _KEY_HASH, _SALT = "_key_hash", "_salt"
 
 
@@ -32,21 +32,30 @@ def salted_lookup(
     """A `lookup` for rows so narrow that a hot key compresses too well for Spark to notice it.
 
     A first pass finds the hot keys, over `counted` if that has the same keys and is cheaper to read. Their rows are
-    then dealt over all partitions by a hash of their values, and their rows of `table` are copied to each.
+    dealt by a hash of their values into shares of a quarter partition, and their rows of `table` are copied to each.
     """
-    hashes = (rows if counted is None else counted).select(_key_hash(rows, keys).alias(_KEY_HASH))
-    hot = ", ".join(map(str, hashes.freqItems([_KEY_HASH], HOT_SHARE).first()[0])) or "NULL"
-    salts = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shares = F.expr(f"if({_KEY_HASH} IN ({hot}), {salts}, 1)")
+    counts = (rows if counted is None else counted).select(_key_hash(rows, keys).alias(_KEY_HASH)).rollup(_KEY_HASH)
+    commonest = dict(counts.count().orderBy(F.desc("count"), _KEY_HASH).take(_SALTED_KEYS + 1))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_salt = max(commonest.pop(None, 0) // (4 * partitions), _LEAST_ROWS_PER_SALT)
+    hot = [f"WHEN {key} THEN {count // per_salt}" for key, count in commonest.items() if count >= 2 * per_salt]
+    if not hot:
+        return lookup(rows, table, keys, how)
+    shares = F.expr(f"CASE {_KEY_HASH} {' '.join(hot)} ELSE 1 END")
     left, right = (side.withColumn(_KEY_HASH, _key_hash(side, keys)) for side in (rows, table))
     left = left.withColumn(_SALT, F.pmod(F.xxhash64(*map(quoted, rows.columns)), shares).cast("int"))
     right = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
     return left.join(right, [*keys, _KEY_HASH, _SALT], how).drop(_KEY_HASH, _SALT)
 
 
+def total_bytes() -> Column:
+    """An aggregate that overstates the size of all rows a little."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 16), F.lit(0))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows may be broadcast. They are measured, so they should be cached or stored."""
-    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 16) > MAX_BROADCAST_BYTES).first()[0] is not True
+    return rows.agg(total_bytes()).first()[0] <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
