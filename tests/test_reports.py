@@ -67,6 +67,14 @@ def test_delivery_anomalies_know_the_weekly_rhythm(spark):
     ]
 
 
+def test_delivery_anomalies_list_every_day_of_a_long_outage_and_of_a_dead_feed(spark):
+    times = [utc("2025-01-06 02:00") + timedelta(day) for day in range(100)]
+    quiet = {"dead": times[60:], "paused": times[40:61]}
+    feeds = {name: frame_of(spark, zip(set(times) - set(gap)), "landed_at timestamp") for name, gap in quiet.items()}
+    expected = [(name, time.date(), "missing") for name, gap in quiet.items() for time in gap]
+    assert rows_of(feed_quality.delivery_anomalies(feeds), "source_name", "landing_date", "anomaly") == expected
+
+
 def assert_hot_keys(found: list[tuple], columns: dict[str, list]) -> None:
     for name, values in columns.items():
         true, rows = Counter(value for value in values if value is not None), len(values)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import convert
@@ -15,6 +15,7 @@ from tillhouse.plans.control import as_rule
 from tillhouse.plans.feeds import PRICE, RETAIL_FEEDS
 from tillhouse.reports.estimates import SKETCH_BITS
 from tillhouse.sources.literals import frame_of
+from tillhouse.sources.scratch import materialize
 
 # The types that the silver tables of the retail feeds use.
 REGISTRY_TYPES = ("string", "int", "bigint", PRICE, "date", "timestamp")
@@ -139,33 +140,39 @@ def column_profile(feeds: Mapping[str, DataFrame]) -> DataFrame:
 def delivery_anomalies(feeds: Mapping[str, DataFrame], weeks: int = 4, factor: int = 3) -> DataFrame:
     """The days on which a feed delivered nothing, or `factor` times fewer or more records than it usually does.
 
-    Usual is the range of the same weekday over the `weeks` before, so a feed that rests at weekends raises no
-    alarm. Only days between a feed's first and last delivery are judged, and only once those weeks have passed.
+    Usual is the range of the same weekday over the last `weeks` on which it was not anomalous itself. So a feed that
+    rests at weekends raises no alarm, and an outage stays listed for as long as it lasts. A feed is judged from
+    `weeks` after its first delivery up to the last delivery of any feed.
     """
     landings = stack(
         records.select(F.lit(name).alias("source_name"), utc_date("landed_at").alias("day"))
         for name, records in feeds.items()
     )
+    daily = materialize(landings.groupBy("source_name", "day").count())
+    last_day = F.lit(daily.agg(F.max("day")).first()[0]).cast("date")
     next_day = F.lead("day").over(Window.partitionBy("source_name").orderBy("day"))
-    calendar = (
-        landings.groupBy("source_name", "day")
-        .count()
-        .withColumn("quiet_until", F.coalesce(F.date_sub(next_day, 1), "day"))
+    weekdays = (
+        daily.withColumn("quiet_until", F.coalesce(F.date_sub(next_day, 1), last_day))
         .withColumn("landing_date", F.explode(F.sequence("day", "quiet_until")))
-        .selectExpr("source_name", "landing_date", "if(landing_date = day, count, 0) AS records")
-    )
-    weekday = Window.partitionBy("source_name", F.dayofweek("landing_date")).orderBy("landing_date")
-    before = weekday.rowsBetween(-weeks, -1)
-    records, fewest, most = F.col("records"), F.col("usual_min"), F.col("usual_max")
-    anomaly = F.when(records * factor < fewest, F.when(records == 0, "missing").otherwise("low")).when(
-        (most > 0) & (records > most * factor), "high"
-    )
-    return (
-        calendar.withColumns({"usual_min": F.min(records).over(before), "usual_max": F.max(records).over(before)})
-        .withColumn("anomaly", F.when(F.count("*").over(before) == weeks, anomaly))
-        .filter("anomaly IS NOT NULL")
+        .withColumn("records", F.expr("if(landing_date = day, count, 0)"))
+        .groupBy("source_name", F.dayofweek("landing_date"))
+        .agg(F.sort_array(F.collect_list(F.struct("landing_date", "records"))).alias("days"))
     )
 
+    def judge(so_far: Column, day: Column) -> Column:
+        usual, found, records = so_far["usual"], so_far["found"], day["records"]
+        fewest, most = F.array_min(usual).alias("usual_min"), F.array_max(usual).alias("usual_max")
+        low, high = records * factor < fewest, (most > 0) & (records > most * factor)
+        anomaly = F.when(high, "high").when(records == 0, "missing").otherwise("low").alias("anomaly")
+        line = F.struct(day["landing_date"].alias("landing_date"), records.alias("records"), fewest, most, anomaly)
+        listed = so_far.withField("found", F.array_append(found, line))
+        learned = so_far.withField("usual", F.slice(F.array_prepend(usual, records), 1, weeks))
+        return F.when((F.size(usual) == weeks) & (low | high), listed).otherwise(learned)
+
+    line = "struct<landing_date: date, records: bigint, usual_min: bigint, usual_max: bigint, anomaly: string>"
+    start = F.struct(F.array(), F.array()).cast(f"struct<usual: array<bigint>, found: array<{line}>>")
+    return weekdays.select("source_name", F.inline(F.aggregate("days", start, judge)["found"]))
+
 
 def _business_columns(records: DataFrame) -> list[str]:
     delivery = {field.name for field in cleaning.DELIVERY_FIELDS}
