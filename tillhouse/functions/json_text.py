@@ -9,7 +9,7 @@ from collections.abc import Collection
 
 from tillhouse.functions.names import text_literal
 
-# A Unicode noncharacter: reserved for a program's own use and never part of interchanged text.
+# Only its place in a value gives it a meaning, so delivered text may hold this character too.
 _MARK = "\ufdd0"
 
 _STRING = r'(?:[^"\\]++|\\.)*+'
@@ -57,7 +57,9 @@ def _as_json(value: str) -> str:
 
 
 def _unmarked(value: str) -> str:
-    return f"""regexp_replace({value}, r'"({_NUMBER}){_MARK}"|{_MARK}', '$1')"""
+    """Each string is matched whole, whether it is a key, a marked number or a marked text."""
+    marked = rf'\A({_NUMBER}){_MARK}\z|("{_STRING}":)|"({_NUMBER}){_MARK}"|("){_MARK}({_STRING}")'
+    return f"regexp_replace({value}, r'{marked}', '$1$2$3$4$5')"
 
 
 def _in_quotes(text: str) -> str:
