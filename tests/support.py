@@ -86,16 +86,16 @@ def settings(spark, values: dict[str, str]):
 
 @contextmanager
 def stop_before_writing(table):
-    """Within the block, the next write to the table fails before it begins."""
+    """Within the block, the next write to the table or merge into it fails before it begins."""
 
     def stop(*arguments):
         raise Stopped
 
-    table._next_output = stop
+    table._next_output = table.merge = stop
     try:
         yield
     finally:
-        del table._next_output
+        del table._next_output, table.merge
 
 
 def _plain(value, to_utc):

@@ -8,12 +8,14 @@ from dataclasses import replace
 
 import pytest
 
-from tests.support import Stopped, land, rows_of, stop_before_writing
+from tests.support import Stopped, land, rows_of, stop_before_writing, utc
 from tillhouse import Run, Store
 from tillhouse.functions.names import delivered_as
-from tillhouse.plans import bronze, control, marks
+from tillhouse.plans import bronze, cleaning, control, marks
 from tillhouse.plans.bronze import Landing
 from tillhouse.plans.control import Configuration, Source
+from tillhouse.plans.feeds import Feed
+from tillhouse.sources import csv_files
 from tillhouse.sources.csv_files import describe_csv_folder
 from tillhouse.sources.database import Database, read_database_table
 from tillhouse.sources.literals import frame_of
@@ -74,9 +76,42 @@ def test_lines_that_do_not_fit_their_header_are_kept_and_rescued(store, landing,
     ]
 
 
-def test_a_stray_quote_spoils_only_its_own_line(store, landing):
+@DIALECTS
+def test_a_stray_quote_spoils_only_its_own_line(store, landing, dialect):
     land(landing, "in/1.csv", 'a,b\n1,"open\n2,cr\rinside\n')
-    assert rows_of(ingest(store, landing, "csv_lines"), "a", "b")[1:] == [("2", "cr\rinside")]
+    stored = ingest(store, landing, dialect)
+    assert rows_of(stored, "a", "b")[1:] == [("2", "cr\rinside")]
+    assert rows_of(stored, "_rescued_data", "_rescue_reason") == [(None, None), ('1,"open', "unclosed_quote")]
+
+
+@DIALECTS
+def test_line_ends_may_change_within_a_file_and_no_character_is_special(store, landing, dialect):
+    land(landing, "in/1.csv", "a,b\r\n1,x\ufdd0y\n2\ufdd0,z\r\n")
+    land(landing, "in/2 é.csv", "a,b\n3,x\r\n\x004,\ufdd1\n")
+    expected = [("\x004", "\ufdd1"), ("1", "x\ufdd0y"), ("2\ufdd0", "z"), ("3", "x")]
+    assert rows_of(ingest(store, landing, dialect), "a", "b", "_rescued_data") == [(*row, None) for row in expected]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 3, 2000])
+def test_the_batch_size_has_no_effect_on_which_record_survives(store, landing, files_per_batch):
+    for number, age in enumerate((3, 0, 2, 1)):
+        os.utime(land(landing, f"in/{number}.csv", f"id,n\n7,{number}"), (10**9 + age, 10**9 + age))
+    stored = ingest(store, replace(landing, files_per_batch=files_per_batch), "csv")
+    assert rows_of(cleaning.valid(stored, Feed("feed", keys=("id",))), "n") == [("0",)]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2000])
+def test_an_unusable_file_is_rescued_and_stops_no_other(store, landing, monkeypatch, files_per_batch):
+    monkeypatch.setattr(csv_files, "_HEADER_CHARACTERS", 20)
+    for name, content in {"good.csv": "a\n1", "manifest.json": '{"files": 2}', "endless.csv": "x" * 30}.items():
+        land(landing, f"in/{name}", content)
+    stored = ingest(store, replace(landing, files_per_batch=files_per_batch), "csv")
+    assert rows_of(stored, "a", "_rescued_data") == [(None, "x" * 30), (None, '{"files": 2}'), ("1", None)]
+
+
+def test_a_header_of_any_width_widens_the_table(store, landing):
+    land(landing, "in/1.csv", ",".join(f"c{n}" for n in range(1100)) + "\n" + ",".join(map(str, range(1100))))
+    assert rows_of(ingest(store, landing, "csv"), "c0", "c1099") == [("0", "1099")]
 
 
 @pytest.mark.parametrize("file_format", ["csv", "csv_lines", "json"])
@@ -117,11 +152,13 @@ def test_the_keys_of_an_unregistered_json_feed_are_learned(store, landing):
     ]
 
 
-def test_parquet_keeps_its_types_and_a_column_that_changes_type_is_rescued(spark, store, landing):
+@pytest.mark.parametrize("in_one_batch", [False, True])
+def test_parquet_keeps_its_types_and_a_column_that_changes_type_is_rescued(spark, store, landing, in_one_batch):
     selects = ("1 id, named_struct('a', 2) s, 3 n", "2 id, named_struct('b', 'x', 'a', 4) s, 'many' n")
     for select in selects:
         spark.sql(f"SELECT {select}").write.mode("append").parquet(f"{landing.root}/in")
-        stored = ingest(store, landing, "parquet")
+        if select == selects[-1] or not in_one_batch:
+            stored = ingest(store, landing, "parquet")
     first, second = rows_of(stored, "id", "s.a", "s.b", "n", "_rescued_data")
     assert first == (1, 2, None, 3, None)
     assert second[:4] == (2, 4, "x", None) and json.loads(second[4]) == {"n": "many"}
@@ -134,9 +171,29 @@ def test_a_database_table_is_read_whole_over_several_connections(spark, store, t
     frame_of(spark, rows, "seq bigint, name string").write.jdbc(database.url, "items")
     assert read_database_table(spark, database, "items").rdd.getNumPartitions() == 3
 
-    source, landing, run = Source("items", "erp/items", "jdbc", "items"), Landing(databases={"erp": database}), Run()
-    bronze.ingest(store, source, landing, run)
-    assert rows_of(bronze.ingest(store, source, landing, run), "seq", "name") == rows
+    source, landing = Source("items", "erp/items", "jdbc", "items"), Landing(databases={"erp": database})
+    bronze.ingest(store, source, landing, Run())
+    assert rows_of(bronze.ingest(Store(spark, store.root), source, landing, Run()), "seq", "name") == rows
+
+
+def test_only_database_rows_above_the_mark_are_fetched_even_after_a_stop(spark, store, tmp_path):
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    source = Source("items", "erp/items?mark=at&split=at", "jdbc", "items")
+    landing = Landing(databases={"erp": database})
+
+    def add(*days: int) -> None:
+        rows = [(day, utc(f"2025-01-0{day} 00:00:00.000001")) for day in days]
+        frame_of(spark, rows, "day int, at timestamp").write.jdbc(database.url, "items", "append")
+
+    add(1, 2)
+    with pytest.raises(Stopped), stop_before_writing(control.table(store, "source_marks")):
+        bronze.ingest(store, source, landing, Run("stopped"))
+    for run_id in ("restarted", "idle"):
+        bronze.ingest(store, source, landing, Run(run_id))
+    add(3, 3)
+    stored = bronze.ingest(store, source, landing, Run("next"))
+    assert rows_of(stored, "day", "_run_id") == [(1, "stopped"), (2, "stopped"), (3, "next"), (3, "next")]
 
 
 def test_a_failing_source_is_logged_and_stops_no_other(store, landing):

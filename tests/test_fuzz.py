@@ -17,7 +17,7 @@ from tillhouse.sources.json_lines import parse_json_lines
 from tillhouse.sources.literals import frame_of
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-CSV_CHARACTERS = '"",,\\\\ \t#a1\x00\x1a\x85\u2028\ufeff🛒\r'
+CSV_CHARACTERS = '"",,\\\\ \t#a1\x00\x1a\x85\u2028\ufeff\ufdd0\ufdd1🛒\r'
 
 
 def scrambled(texts: list[str], alphabet: str, count: int) -> list[str]:
@@ -67,7 +67,7 @@ def test_json_lines(spark):
         return json.loads(text, parse_float=lambda spelling: (spelling,), parse_int=lambda spelling: (spelling,))
 
     seeds = [r'{"a": {"x": 1.50, "y": "2\"\\"}, "b": -0e1}', r'{"b":"1:","a":[10,"é",null,true],"a":"z"}']
-    lines = scrambled(seeds, '"\\{}[]:, 01.e-a', 4000)
+    lines = scrambled(seeds, '"\\{}[]:, 01.e-a\ufdd0', 4000)
     parsed = parse_json_lines(frame_of(spark, zip(lines, lines), "text string, line string"), "line", ["a"], ["a"])
     for line, value, rescued, reason in rows_of(parsed, "text", "a", "_rescued_data", "_rescue_reason"):
         try:
@@ -103,3 +103,12 @@ def test_csv_lines_of_a_file_that_is_split_between_tasks(spark, landing):
         records = read_csv_lines(spark, [str(land(landing, "1.csv", text))])
         assert records.rdd.getNumPartitions() > 3
         assert rows_of(records, "n", "a", "b") == rows
+
+
+def test_stray_quotes_spoil_only_their_own_lines_among_records_that_span_lines(spark, landing):
+    text = "".join(random.Random(2).choices(['"', '"', ",", "a", "a", "\n", "\r\n"], k=20_000)) + "\n"
+    field = r'(?:"(?:[^"]|"")*+"|(?!")[^,\n]*+)'
+    expected = [record.removesuffix("\r") for record in re.findall(rf"({field}(?:,{field})*+\r?|.*)\n", text)]
+    too_wide = ",".join(f"c{number}" for number in range(30))
+    found = read_csv(spark, [str(land(landing, "1.csv", f"\n{too_wide}\n{text}"))])
+    assert [record for _, record in rows_of(found, "_source_row", "_rescued_data")] == list(filter(None, expected))

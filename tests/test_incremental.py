@@ -5,7 +5,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, assert_same_rows, rows_of, stated, stop_before_writing, utc
+from tests.support import Stopped, assert_same_rows, records, rows_of, stated, stop_before_writing, utc
 from tillhouse import Run
 from tillhouse.plans import control, customers, gold, incremental, marks, silver
 from tillhouse.plans.feeds import CUSTOMERS, SALES_FEEDS
@@ -33,6 +33,20 @@ def test_deliveries_in_any_order_give_the_full_fact_table(spark, store, folder):
     assert_same_rows(rows_of(store.read("gold", "fact_orders")), stated(folder, "fact_orders"))
 
 
+def test_a_change_of_contact_alone_touches_no_fact_row(spark, store):
+    def customer(seq: int, phone: str, city: str):
+        """Made up for the test."""
+        record = seq, "7", "A", "B", "a@shop.example", phone, city, "North", f"2025-01-0{seq}"
+        return records(spark, CUSTOMERS, [record])
+
+    silver.rebuild(store, CUSTOMERS, customer(1, "1", "Avon"), Run())
+    incremental.merge_silver(store, CUSTOMERS, customer(2, "2", "Avon"), Run())
+    assert rows_of(store.read("silver", "customers"), "phone") == [("2",)]
+    assert store.read("state", "pending_customers").isEmpty()
+    incremental.merge_silver(store, CUSTOMERS, customer(3, "2", "Brill"), Run())
+    assert rows_of(store.read("state", "pending_customers")) == [(7,)]
+
+
 def test_a_restatement_adds_corrects_and_removes_days(spark, store):
     def summary(sales: str):
         fact = spark.sql(f"SELECT date(day) order_date, sales_amount FROM VALUES {sales} AS t (day, sales_amount)")

@@ -8,9 +8,8 @@ from pathlib import Path
 import pytest
 
 from tests.support import Stopped, land, rows_of, stop_before_writing, utc
-from tillhouse import Run, cli
-from tillhouse.operators.rules import ALL_RULES
-from tillhouse.plans import audit, checks, control, customers, marks, master, silver
+from tillhouse import Run, Store, cli
+from tillhouse.plans import audit, checks, control, customers, enforcement, marks, master, silver
 from tillhouse.plans.control import Configuration
 from tillhouse.plans.feeds import CUSTOMERS, ORDERS, PRODUCTS, RETAIL_FEEDS, Field
 from tillhouse.sources.datasets import read_table
@@ -56,6 +55,7 @@ def customer_mark(store):
 
 @pytest.mark.parametrize("load_type", ["full", "incremental"])
 def test_two_deliveries_with_a_stop_in_the_second_run(spark, store, landing, load_type):
+    store = Store(spark, store.root, range_bytes=2000)
     control.set_up(store, Configuration.retail(load_type))
     land_first_delivery(landing)
     master.run_all(store, landing, JULY)
@@ -82,7 +82,7 @@ def test_two_deliveries_with_a_stop_in_the_second_run(spark, store, landing, loa
     run_audit = control.table(store, "run_audit").read()
     audited = rows_of(run_audit, "start_time", "status", "records_processed", "last_step")
     assert [row[1:] for row in audited] == [("SUCCESS", 10, "gold"), ("FAILED", 5, "silver"), ("SUCCESS", 0, "gold")]
-    was_merged = any(Path(store.table("gold", "fact_orders").path).glob("*-changes"))
+    was_merged = any(Path(store.table("gold", "fact_orders").path).glob("*-ranges"))
     assert was_merged == (load_type == "incremental")
     assert checks.run_checks(spark, store.read).passed
 
@@ -106,6 +106,9 @@ def test_the_command_line_runs_and_checks_a_new_store(store, landing, capsys):
     capsys.readouterr()
     assert cli.main(["sql", "--store", store.root, "SELECT sum(sales_amount) FROM fact_orders"]) == 0
     assert "25.00" in capsys.readouterr().out
+    select = "SELECT reject_reason, (SELECT max(status) FROM control_run_audit) FROM reject_orders"
+    assert cli.main(["sql", "--store", store.root, select]) == 0
+    assert "|quantity <= 0|SUCCESS" in capsys.readouterr().out
     assert cli.main(["tables", "--store", store.root, "--output", f"{landing.root}/out"]) == 0
     assert store.spark.read.parquet(f"{landing.root}/out").count() == 18
 
@@ -135,9 +138,14 @@ def test_a_new_source_reaches_silver_by_control_entries_alone(store, landing):
         quality_rules=[
             (2, "gift_cards", "balance", "range", "1..500"),
             (1, "gift_cards", "balance", "greater_than", "0"),
+            (3, "gift_cards", "Balance", "not_null"),
+            (4, "gift_cards", "balance", "range", "many"),
+            (5, "gift_cards", "balance", "prime"),
         ],
     )
-    master.onboard(store, landing, JULY, entries, ALL_RULES)
+    master.onboard(store, landing, JULY, entries)
+    skipped = rows_of(audit.skipped_rules(store).read(), "rule_id", "cause")
+    assert skipped == [(3, "unknown_column"), (4, "unusable_value"), (5, "unknown_rule")]
     assert rows_of(control.table(store, "load_log").read(), "status", "records_processed") == [("SUCCESS", 5)]
     assert rows_of(silver.stored_outcomes(store, "vouchers"), "card_id", "balance", "outcome", "reject_reason") == [
         (None, Decimal(1), "dropped", None),
@@ -147,6 +155,32 @@ def test_a_new_source_reaches_silver_by_control_entries_alone(store, landing):
     ]
 
 
+def test_a_new_source_may_write_dates_in_its_own_patterns(store, landing):
+    land(landing, "visits/1.csv", "n,day\n1,29.02.2024\n2,20240301\n3,2024-03-02\n4,30.02.2024\n5,1.3.2024")
+    entries = Configuration.from_entries(
+        source_config=[("visits", Path(landing.root, "visits").as_uri(), "csv", "visits", "full", "Y")],
+        schema_registry=[("visits", "n", "int"), ("visits", "day", "date", *[None] * 4, "DD.MM.YYYY|YYYYMMDD")],
+        quality_rules=[(7, "visits", "day", "date_format", "DD.MM.YYYY|YYYYMMDD")],
+    )
+    master.onboard(store, replace(landing, root=""), JULY, entries)
+    assert rows_of(silver.stored_outcomes(store, "visits"), "n", "day", "_rule_id") == [
+        (1, date(2024, 2, 29), None), (2, date(2024, 3, 1), None), (3, date(2024, 3, 2), 7), (4, None, 7), (5, None, 7)
+    ]
+
+
+def test_further_rules_reach_gold_even_after_a_stop(store, landing):
+    land_first_delivery(landing)
+    control.set_up(store, Configuration.retail())
+    control.set_up(store, Configuration.from_entries(quality_rules=[(9, "orders", "unit_price", "range", "6..50")]))
+    master.run_all(store, landing, JULY)
+    assert rows_of(audit.skipped_rules(store).read(), "rule_id", "cause") == [(9, "not_enforced")]
+    with pytest.raises(Stopped), stop_before_writing(store.table("gold", "fact_orders")):
+        enforcement.enforce_all_rules(store, AUGUST)
+    assert rows_of(enforcement.enforce_all_rules(store, AUGUST)) == [(2, date(2025, 6, 1), Decimal(5), 9, None, None)]
+    assert rows_of(store.read("reject", "orders"), "order_id") == [(2,), (3,), (4,)]
+    assert rows_of(store.read("gold", "daily_sales_summary")) == [(date(2025, 6, 1), 1, Decimal(20))]
+
+
 def test_the_default_configuration_describes_the_retail_feeds():
     assert {name: Configuration.retail().feed(name) for name in RETAIL_FEEDS} == RETAIL_FEEDS
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import final_plan, settings
 from tillhouse.operators.changes import rows_for_keys
+from tillhouse.operators.joins import salted_lookup
 from tillhouse.plans import cleaning, customers, gold
 from tillhouse.plans.feeds import CUSTOMERS, ORDERS, PRODUCTS, SALES_FEEDS
 from tillhouse.queries import history, quality, sales
@@ -48,6 +49,15 @@ def test_hot_customers_and_products_are_split_between_tasks(spark):
     assert max(per_task.values()) < 90_000 / 10
 
 
+def test_salting_spreads_a_hot_key_without_help_from_adaptive_execution(spark):
+    rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 0, id % 5000) AS key")
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_lookup(rows, spark.range(4000).selectExpr("int(id) AS key", "id AS found"), ["key"], "left")
+        found = joined.select(F.spark_partition_id(), "key", "found").collect()
+    assert len(found) == 90_000 and all(value == (key if key < 4000 else None) for _, key, value in found)
+    assert max(Counter(task for task, *_ in found).values()) < 90_000 / 10
+
+
 @pytest.mark.parametrize("feed", SALES_FEEDS, ids=lambda feed: feed.name)
 def test_cleaning_takes_one_shuffle_and_removes_repeats_before_it(inputs, feed):
     plan = final_plan(inputs.silver(feed))

@@ -1,19 +1,22 @@
 import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
 from tillhouse import Store
+from tillhouse.operators import joins
+from tillhouse.sources.files import FileSystem
 from tillhouse.sources.literals import frame_of
-from tillhouse.sources.scratch import materialize, scratch_path
+from tillhouse.sources.scratch import LOCAL_SCRATCH_VARIABLE, materialize, scratch_path
 
 
 def reopened(store: Store, name: str = "t"):
-    """The table as another process would find it."""
-    return Store(store.spark, store.root).table("gold", name)
+    """The table as another process would find it, with key ranges of a few hundred rows."""
+    return Store(store.spark, store.root, range_bytes=5000).table("gold", name)
 
 
 def test_a_table_can_be_replaced_from_itself_and_readers_keep_their_rows(spark, store):
@@ -52,7 +55,9 @@ def test_a_batch_is_appended_once_and_new_columns_widen_the_table(spark, store):
     assert reopened(store).appended_since(reopened(store).version()).isEmpty()
 
 
-def test_merges_behave_like_a_dictionary_and_mostly_write_only_their_changes(spark, store):
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0], ids=["few changes", "many changes"])
+def test_merges_behave_like_a_dictionary(spark, store, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     chance = random.Random(3)
     schema = "key int, value bigint, _deleted boolean"
     expected = {}
@@ -62,9 +67,32 @@ def test_merges_behave_like_a_dictionary_and_mostly_write_only_their_changes(spa
         reopened(store).merge(frame_of(spark, changes, schema).coalesce(1), ["key"])
         expected |= {key: None if deleted else value for key, value, deleted in changes}
         assert set(rows_of(reopened(store).read())) == {item for item in expected.items() if item[1] is not None}
-    kinds = [folder.name.split("-")[1] for folder in sorted(Path(reopened(store).path).iterdir())]
-    assert kinds[:4] == ["snapshot", "changes", "changes", "changes"]
-    assert "snapshot" in kinds[4:]
+    assert not re.search("Join|Exchange", final_plan(reopened(store).read()))
+
+
+def test_a_merge_rewrites_only_the_ranges_that_it_touches_and_can_empty_them(spark, store):
+    def rows(start: int, end: int, deleted: bool = False):
+        return spark.range(start, end, 1, 1).selectExpr("id", "xxhash64(id) AS value", f"{deleted} AS _deleted")
+
+    for batch in (rows(0, 2000), rows(2000, 2001)):
+        reopened(store).merge(batch, ["id"])
+    before = set(reopened(store).read().inputFiles())
+    reopened(store).merge(rows(3, 4).union(rows(2001, 2002)), ["id"])
+    after = set(reopened(store).read().inputFiles())
+    assert len({Path(file).parent for file in after - before}) == 2 < len(before & after)
+    assert reopened(store).near(rows(0, 1).union(rows(1999, 2000)), "id").count() < 600
+    reopened(store).merge(rows(0, 1500, deleted=True), ["id"])
+    assert rows_of(reopened(store).read(), "id") == [(key,) for key in range(1500, 2002)]
+
+
+def test_opening_a_table_takes_no_call_per_folder(spark, store, monkeypatch):
+    reopened(store).append(spark.range(1))
+    for number in range(2, 5001):
+        (folder := Path(reopened(store).path, f"{number:08d}-append")).mkdir()
+    (folder / "_SUCCESS").touch()
+    probes, exists = [], FileSystem.exists
+    monkeypatch.setattr(FileSystem, "exists", lambda files, path: probes.append(path) or exists(files, path))
+    assert reopened(store).version() == 5000 and len(probes) <= 2
 
 
 def test_a_root_may_hold_pattern_characters(spark, tmp_path):
@@ -84,7 +112,11 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
-def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize(
+    ("master", "offered"), [("yarn", "/scratch"), ("local-cluster[2,1,512]", "/scratch"), ("local[2]", "")]
+)
+def test_without_a_checkpoint_folder_no_local_one_is_chosen(monkeypatch, master, offered):
+    monkeypatch.setenv(LOCAL_SCRATCH_VARIABLE, offered)
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(conf={}, sparkContext=context))

@@ -2,18 +2,20 @@
 
 import argparse
 import inspect
-import uuid
+import json
 from collections.abc import Sequence
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.rules import ALL_RULES, STANDARD_RULES
-from tillhouse.plans import checks, control, gold, master
+from tillhouse.plans import checks, control, enforcement, master
 from tillhouse.plans.bronze import Landing
 from tillhouse.plans.control import Configuration
 from tillhouse.queries.catalog import all_queries
 from tillhouse.run import Run
 from tillhouse.session import build_session
+from tillhouse.sources.database import Database
 from tillhouse.sources.datasets import read_table
 from tillhouse.sources.tables import Store
 
@@ -39,12 +41,20 @@ def setup(options: argparse.Namespace) -> None:
 def run(options: argparse.Namespace) -> int:
     """Load what has landed and bring all layers up to date."""
     enforced = ALL_RULES if options.all_rules else STANDARD_RULES
-    loads = master.run_all(_store(options), Landing(options.landing), Run(options.run_id), enforced)
+    connections = json.loads(Path(options.databases).read_text(encoding="utf-8")) if options.databases else {}
+    landing = Landing(options.landing, {name: Database(**settings) for name, settings in connections.items()})
+    store = _store(options)
+    loads = master.run_all(store, landing, Run(options.run_id) if options.run_id else master.next_run(store), enforced)
     for load in loads:
         print(load.source.name, load.status, load.records, load.error or "")
     return int(any(load.error for load in loads))
 
 
+def enforce(options: argparse.Namespace) -> None:
+    """Enforce all configured rules on the stored sales tables, and show the sales that this costs."""
+    _deliver(enforcement.enforce_all_rules(_store(options), Run()), options)
+
+
 def check(options: argparse.Namespace) -> int:
     """Run the acceptance checks on the stored tables."""
     store = _store(options)
@@ -59,10 +69,8 @@ def tables(options: argparse.Namespace) -> None:
 
 
 def sql(options: argparse.Namespace) -> None:
-    """Run a SELECT over the gold tables."""
-    store = _store(options)
-    gold.register_views(store)
-    _deliver(store.spark.sql(options.select), options)
+    """Run a SELECT over the stored tables, named as in silver_orders, reject_orders or control_load_log."""
+    _deliver(_store(options).sql(options.select), options)
 
 
 def query(options: argparse.Namespace) -> None:
@@ -71,7 +79,7 @@ def query(options: argparse.Namespace) -> None:
     if options.store and "store" not in inspect.signature(function).parameters:
         raise SystemExit(f"{options.name} keeps nothing in a store")
     in_store = {"store": _store(options)} if options.store else {}
-    _deliver(function(build_session(), options.data, **in_store), options)
+    _deliver(function(_session(options), options.data, **in_store), options)
 
 
 def queries(options: argparse.Namespace) -> None:
@@ -80,8 +88,16 @@ def queries(options: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(function).splitlines()[0]}")
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    spark = build_session()
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not named and (scratch := options.scratch or options.store and f"{options.store}/scratch"):
+        spark.sparkContext.setCheckpointDir(scratch)
+    return spark
+
+
 def _store(options: argparse.Namespace) -> Store:
-    return Store(build_session(), options.store)
+    return Store(_session(options), options.store)
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -93,20 +109,22 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tillhouse", description="A retail lakehouse on Apache Spark.")
+    parser.add_argument("--scratch", help="a shared folder, if spark.checkpoint.dir names none (default: in the store)")
     commands = parser.add_subparsers(required=True)
     of = {}
-    for command in (setup, run, check, tables, sql, query, queries):
+    for command in (setup, run, enforce, check, tables, sql, query, queries):
         of[command] = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         of[command].set_defaults(command=command)
-    for command in (setup, run, check, tables, sql):
+    for command in (setup, run, enforce, check, tables, sql):
         of[command].add_argument("--store", required=True, help="the root folder of the stored tables")
-    for command in (tables, sql, query):
+    for command in (enforce, tables, sql, query):
         of[command].add_argument("--output", help="write the whole result to this new Parquet folder")
     of[setup].add_argument("--config", help="a folder with the three control tables (default: the retail feeds)")
     of[setup].add_argument("--load-type", choices=("full", "incremental"), default="full", help="for the retail feeds")
     of[setup].add_argument("--replace", action="store_true", help="replace the stored entries instead of adding")
     of[run].add_argument("--landing", required=True, help="the folder to which the source paths are relative")
-    of[run].add_argument("--run-id", default=str(uuid.uuid4()), help="stamped on rows and logs (default: a new one)")
+    of[run].add_argument("--run-id", help="stamped on rows and logs (default: the number of the run)")
+    of[run].add_argument("--databases", help="a JSON file with the url and properties of each database, by name")
     of[run].add_argument("--all-rules", action="store_true", help="also enforce range, phone and format rules")
     of[sql].add_argument("select")
     of[query].add_argument("name", choices=all_queries(), metavar="name")

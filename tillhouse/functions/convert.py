@@ -6,9 +6,11 @@ is allowed. Surrounding ASCII white space is ignored everywhere.
 """
 
 import re
+from collections.abc import Sequence
 
 NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)"
 EXPONENT = r"[eE][+-]?\d+"
+ISO_DATE = "YYYY-MM-DD"
 
 _INTEGER = r"[+-]?\d+"
 _YEAR = r"(?!0000)\d{4}"
@@ -79,7 +81,29 @@ def to_date(text: str) -> str:
 
 def to_iso_date(text: str) -> str:
     """Exactly YYYY-MM-DD, without padding."""
-    return rf"CASE WHEN {text} RLIKE r'\A{_YEAR}-\d\d-\d\d\z' THEN try_cast({text} AS date) END"
+    return to_patterned_date(text, [ISO_DATE])
+
+
+def date_patterns(listed: str | None) -> tuple[str, ...]:
+    """The patterns of a list such as `YYYY-MM-DD|DD/MM/YYYY`; none if one of them is unusable.
+
+    A pattern has each of YYYY, MM and DD once, in any order, with a dash, slash, point, blank or nothing between.
+    """
+    patterns = tuple((listed or "").split("|"))
+    parts = (re.fullmatch("[-/. ]?".join(["(YYYY|MM|DD)"] * 3), pattern) for pattern in patterns)
+    return patterns if all(found and len(set(found.groups())) == 3 for found in parts) else ()
+
+
+def to_patterned_date(text: str, patterns: Sequence[str]) -> str:
+    """A real date written exactly in one of the patterns, with ASCII digits. The first pattern that fits decides."""
+
+    def in_pattern(pattern: str) -> str:
+        shape = pattern.replace(".", r"\.").replace("YYYY", _YEAR).replace("MM", r"\d\d").replace("DD", r"\d\d")
+        parts = (f"substring({text}, {pattern.index(part) + 1}, {len(part)})" for part in ISO_DATE.split("-"))
+        iso = text if pattern == ISO_DATE else f"concat_ws('-', {', '.join(parts)})"
+        return rf"CASE WHEN {text} RLIKE r'\A{shape}\z' THEN try_cast({iso} AS date) END"
+
+    return f"coalesce({', '.join(map(in_pattern, patterns))})"
 
 
 def to_timestamp(text: str) -> str:

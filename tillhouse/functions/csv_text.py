@@ -1,13 +1,18 @@
 """Fields of one CSV record held as text, for when their number matters and is not known in advance."""
 
-_FIELD_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
+import re
+
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD_AND_COMMA = rf'("{_QUOTED_TEXT}"|[^,]*+),'
+_SOUND_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
+_UP_TO_OPEN_QUOTE = rf'(?:{_SOUND_FIELD},)*+"{_QUOTED_TEXT}'
 
 
 def split_fields(record: str) -> str:
     """All fields, empty and trailing ones too. Quotes around a field protect commas and are doubled inside it."""
     return f"""CASE
         WHEN contains({record}, '"') THEN transform(
-            regexp_extract_all({record} || ',', r'{_FIELD_AND_COMMA}', 1),
+            regexp_extract_all({record} || ',', r'\\G{_FIELD_AND_COMMA}', 1),
             field -> if(field LIKE '"%"', replace(substring(field, 2, length(field) - 2), '""', '"'), field)
         )
         ELSE split({record}, ',', -1)
@@ -17,3 +22,24 @@ def split_fields(record: str) -> str:
 def without_line_end(line: str) -> str:
     """Drop the CR that is left when a CRLF file is split at LF."""
     return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+
+
+def fields_of(header: str) -> list[str]:
+    """What `split_fields` gives, for a header that is already at hand."""
+    fields = re.findall(_FIELD_AND_COMMA, f"{header},")
+    return [field[1:-1].replace('""', '"') if re.fullmatch('(?s)".*"', field) else field for field in fields]
+
+
+def opens_quote(line: str) -> str:
+    """Whether a line that begins a record ends within a quoted field."""
+    return rf"""(contains({line}, '"') AND {line} RLIKE r'\A{_UP_TO_OPEN_QUOTE}\z')"""
+
+
+def stays_in_quote(line: str) -> str:
+    """Whether a line that begins within a quoted field also ends within one."""
+    return rf"""{line} RLIKE r'\A{_QUOTED_TEXT}(?:",{_UP_TO_OPEN_QUOTE})?\z'"""
+
+
+def closes_record(line: str) -> str:
+    """Whether a line that begins within a quoted field closes it, and ends its record with sound fields."""
+    return rf"""{line} RLIKE r'\A{_QUOTED_TEXT}"(?:,{_SOUND_FIELD})*+\r?\z'"""

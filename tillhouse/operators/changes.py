@@ -6,7 +6,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_nulls_equal
+from tillhouse.functions.names import column
+from tillhouse.operators.joins import MAX_BROADCAST_BYTES, join_nulls_equal, total_bytes
 
 DELETED = "_deleted"
 
@@ -21,35 +22,31 @@ def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
 
 def change_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per insert, update or delete that turns `old` into `new`. A delete shows the old values."""
-    change_type = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete")
-    return (
-        differences(old, new, keys)
-        .select(change_type.otherwise("update").alias("change_type"), *keys, F.coalesce("new", "old").alias("row"))
-        .select("change_type", *keys, "row.*")
-    )
+    return describe_changes(differences(old, new, keys), keys)
 
 
-def as_change_set(changes: DataFrame) -> DataFrame:
-    """The output of `change_rows` in the form that `apply_changes` and `Table.merge` take."""
-    return changes.withColumn(DELETED, F.col("change_type") == "delete").drop("change_type")
+def describe_changes(changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The output of `differences` in the form of `change_rows`."""
+    change_type = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    described = changed.select(change_type.alias("change_type"), *keys, F.coalesce("new", "old").alias("row"))
+    return described.select("change_type", *keys, "row.*")
 
 
-def apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert `changes`, one per key, into `rows`; those flagged as `DELETED` remove their key instead."""
-    untouched = join_nulls_equal(rows, changes.select(*keys), keys, "left_anti")
-    return untouched.unionByName(changes.filter(~F.col(DELETED)).drop(DELETED), allowMissingColumns=True)
+def as_change_set(changes: DataFrame) -> DataFrame:
+    """The output of `change_rows` in the form that `Table.merge` takes."""
+    return changes.withColumn(DELETED, F.col("change_type") == "delete").drop("change_type")
 
 
 def rows_for_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in `batch`, null matching null. `batch` is read twice.
 
     The batch's range of the leading key is pushed into the scan. Where ids grow with time, as order numbers
-    do, that skips the old part of a large table unread.
+    do, that skips the old part of a large table unread. The rest is shuffled only for a large batch.
     """
-    leading = F.col(keys[0])
-    low, high = batch.agg(F.min(leading), F.max(leading)).first()
+    leading, wanted = column(keys[0]), batch.select(*map(column, keys))
+    low, high, size = wanted.agg(F.min(leading), F.max(leading), total_bytes()).first()
     in_range = stored.filter(leading.between(low, high) | leading.isNull())
-    return join_nulls_equal(in_range, batch.select(*keys), keys, "left_semi")
+    return join_nulls_equal(in_range, F.broadcast(wanted) if size <= MAX_BROADCAST_BYTES else wanted, keys, "left_semi")
 
 
 def since(rows: DataFrame, time: str, mark: datetime | None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,8 @@ from tillhouse.functions.names import quoted, refuse_clashes, text_literal
 
 VALID, REJECTED, DROPPED = "valid", "rejected", "dropped"
 VERDICT_COLUMNS = ("outcome", "reject_reason", "drop_cause", "drop_column")
+# Beside the verdict, the id of the configured rule that rejected a row.
+RULE_ID = "_rule_id"
 
 # The rule names that a configured gate enforces unless its caller asks for more.
 STANDARD_RULES = frozenset({"greater_than", "not_null", "valid_date"})
@@ -30,6 +32,7 @@ class Rule:
     column: str | None
     name: str | None
     value: str | None = None
+    id: int | None = field(default=None, compare=False)
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,7 @@ class Check:
     column: str
     violated: str
     reason: str
+    rule_id: int | None = None
 
 
 def text_column(name: str) -> str:
@@ -49,11 +53,23 @@ def text_column(name: str) -> str:
 def bind(rule: Rule, data_type: DataType | None) -> Check | None:
     """The rule's check on a column of this type; None if the column, the name or the value is unusable."""
     build = _BUILDERS.get(rule.name)
-    return build(rule, data_type) if build and data_type else None
+    check = build(rule, data_type) if build and data_type else None
+    return check and replace(check, rule_id=rule.id)
+
+
+def why_unusable(rule: Rule, data_type: DataType | None) -> str | None:
+    """What keeps `bind` from giving a check, if anything."""
+    if rule.name not in _BUILDERS:
+        return "unknown_rule"
+    if data_type is None:
+        return "unknown_column"
+    if rule.name in ("greater_than", "range") and not isinstance(data_type, NumericType):
+        return "not_numeric"
+    return None if bind(rule, data_type) else "unusable_value"
 
 
 def gate(rows: DataFrame, required: Sequence[str], checks: Sequence[Check]) -> DataFrame:
-    """Add the `VERDICT_COLUMNS`. No row is removed.
+    """Add the `VERDICT_COLUMNS`, and `RULE_ID` if the checks have ids. No row is removed.
 
     A row that lacks a required value is dropped. Otherwise the first violated check rejects it. Otherwise a
     check that cannot decide, having met a null, drops it. Otherwise it is valid.
@@ -70,7 +86,11 @@ def gate(rows: DataFrame, required: Sequence[str], checks: Sequence[Check]) -> D
         branches = (f"WHEN {applies} THEN {text_literal(verdict[place])}" for applies, verdict in verdicts)
         return f"CASE {' '.join(branches)} END"
 
-    return rows.withColumns({name: F.expr(first_that_applies(place)) for place, name in enumerate(VERDICT_COLUMNS)})
+    judged = rows.withColumns({name: F.expr(first_that_applies(place)) for place, name in enumerate(VERDICT_COLUMNS)})
+    numbered = [f"WHEN {check.violated} THEN {check.rule_id}L" for check in checks if check.rule_id is not None]
+    if not numbered:
+        return judged
+    return judged.withColumn(RULE_ID, F.expr(f"CASE WHEN outcome != '{REJECTED}' THEN NULL {' '.join(numbered)} END"))
 
 
 def with_outcome(judged: DataFrame, outcome: str) -> DataFrame:
@@ -121,10 +141,10 @@ def _valid_phone(rule: Rule, data_type: DataType) -> Check:
 
 
 def _date_format(rule: Rule, data_type: DataType) -> Check | None:
-    if rule.value != "YYYY-MM-DD":
+    if not (patterns := convert.date_patterns(rule.value)):
         return None
-    text = quoted(text_column(rule.column))
-    return Check(rule.column, f"{convert.to_iso_date(text)} IS NULL", f"{rule.column} Invalid Format")
+    date = convert.to_patterned_date(quoted(text_column(rule.column)), patterns)
+    return Check(rule.column, f"{date} IS NULL", f"{rule.column} Invalid Format")
 
 
 _BUILDERS: dict[str, Callable[[Rule, DataType], Check | None]] = {

@@ -1,19 +1,22 @@
-"""The load log, the error log and the run audit."""
+"""The load log, the error log, the run audit and the list of skipped rules."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.plans import control
-from tillhouse.plans.control import Source
+from tillhouse.plans import cleaning, control
+from tillhouse.plans.control import Configuration, Source
+from tillhouse.plans.feeds import Feed
 from tillhouse.run import Run, utc_now
-from tillhouse.sources.tables import Store, Table
+from tillhouse.sources.literals import frame_of
+from tillhouse.sources.tables import Store, Table, Tally
 
 SUCCESS, FAILED = "SUCCESS", "FAILED"
+_SKIPPED_RULES = f"run_id string, run_time timestamp, {control.SCHEMAS['quality_rules']}, cause string"
 
 
 @dataclass(frozen=True)
@@ -57,3 +60,27 @@ def log_errors(error_log: Table, load_log: DataFrame) -> DataFrame:
 def log_run(store: Store, run: Run, job: str, started_at: datetime, status: str, records: int, step: str | None):
     """Append the audit row of a run that ends now. `step` is the last one that it completed."""
     control.add_entries(store, "run_audit", [(run.id, job, started_at, utc_now(), status, records, step)])
+
+
+def finished_runs(store: Store) -> Tally:
+    """Counts the runs that have come to their end, whether or not all their sources loaded."""
+    return store.tally("runs")
+
+
+def skipped_rules(store: Store) -> Table:
+    return store.table("audit", "skipped_rules")
+
+
+def log_skipped_rules(store: Store, run: Run, configuration: Configuration, feeds: Mapping[str, Feed]) -> None:
+    """Store, with the cause, each configured rule that was not applied when the named silver tables were built."""
+    built = {feed.name: (store.table("silver", table).schema(), feed) for table, feed in feeds.items()}
+
+    def cause(entry: Row) -> str | None:
+        if entry.table_name not in built:
+            return "source_not_processed"
+        rule, (schema, feed) = control.as_rule(entry), built[entry.table_name]
+        return cleaning.why_skipped(rule, schema, feed) or (None if rule in feed.rules else "not_enforced")
+
+    rows = [(run.id, run.at, *entry, why) for entry in configuration.quality_rules if (why := cause(entry))]
+    if rows or not skipped_rules(store).exists():
+        skipped_rules(store).append(frame_of(store.spark, rows, _SKIPPED_RULES).coalesce(1))

@@ -4,29 +4,40 @@ import hashlib
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillhouse.functions.names import quoted
+from tillhouse.operators.dedupe import stack
 from tillhouse.plans import audit, control, marks
 from tillhouse.plans.audit import Load
-from tillhouse.plans.cleaning import INGESTED_AT, RUN_ID
+from tillhouse.plans.cleaning import INGESTED_AT, LOAD_NO, RUN_ID
 from tillhouse.plans.control import Configuration, Source
 from tillhouse.plans.feeds import RETAIL_FEEDS, Feed
 from tillhouse.run import Run, in_parallel, utc_now
-from tillhouse.sources.csv_files import read_csv, read_csv_lines
-from tillhouse.sources.database import Database, read_database_table
-from tillhouse.sources.files import FileSystem, is_plain_name
+from tillhouse.sources.csv_files import CsvBatch, files_with_open_quotes
+from tillhouse.sources.database import Database, TablePath, read_database_table
+from tillhouse.sources.files import FileSystem, is_plain_name, literal_path
 from tillhouse.sources.json_lines import read_json_lines
-from tillhouse.sources.landed import RESCUE_REASON, RESCUED_DATA, SOURCE_FILE, rescue_changed_types, under_stored_names
+from tillhouse.sources.landed import (
+    RESCUE_REASON,
+    RESCUED_DATA,
+    SOURCE_FILE,
+    rescue_changed_types,
+    rescue_files,
+    under_stored_names,
+)
 from tillhouse.sources.literals import frame_of
 from tillhouse.sources.parquet_files import read_parquet
-from tillhouse.sources.tables import Store
+from tillhouse.sources.tables import Store, Table
 from tillhouse.streaming.drain import for_new_files
 
 JOB = "bronze_ingest"
+# This bounds the file names held at a time, and has no effect on any row.
 FILES_PER_BATCH = 2000
 
 # The file name extensions by which each format is recognised.
@@ -44,9 +55,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Landing:
-    """Where sources are found. A file source's path is a folder below `root`.
+    """Where sources are found. A file source's path is a folder below `root`, an absolute path or a URI.
 
-    The path of a `jdbc` source is `<database>/<table>`, which keeps credentials out of the control tables.
+    The path of a `jdbc` source is a `TablePath`. It names one of `databases`, which keeps credentials out of the
+    control tables.
     """
 
     root: str = ""
@@ -89,74 +101,125 @@ def ingest(
     feed: Feed | None = None,
     on_batch: Callable[[int], None] | None = None,
 ) -> DataFrame:
-    """Append a source's unseen files, or a copy of its database table, to its bronze table, and return that table.
+    """Append a source's unseen files or database rows to its bronze table, and return that table.
 
-    `on_batch` is told the number of records of each batch once it is stored.
+    All that is appended until a call ends well is one load, however many batches and restarts it takes. A database
+    table without a mark column is copied once per run id and finished run. `on_batch` is told the number of records
+    of each batch once it is stored.
     """
     if None in source:
         raise ValueError(f"incomplete entry {source}")
-    feed = feed or RETAIL_FEEDS.get(source.name, Feed(source.name))
-    table = store.table("bronze", source.target)
-
-    def append(records: DataFrame, batch: str) -> None:
-        stored = table.append(stamp_lineage(rescue_changed_types(records, table.schema()), run), batch)
-        if on_batch:
-            on_batch(stored.count())
-
+    table, loads = store.table("bronze", source.target), store.tally(f"loads/{source.target}")
+    load = _Load(store, source, run, loads.count(), on_batch)
     if source.file_format == "jdbc":
-        records = under_stored_names(_read_database(store.spark, source, landing), table.schema().names)
-        append(records, _digest(*source, run.id, run.at.isoformat()))
+        load.take_database_rows(landing)
     else:
-        for_new_files(
-            store.spark,
-            _folder(store.spark, source, landing),
-            store.checkpoint(f"bronze/{source.target}/{_digest(*source)}"),
-            lambda spark, files, batch: append(_read_files(spark, files, source, feed, table.schema().names), batch),
-            landing.files_per_batch,
-        )
+        load.take_files(landing, feed or RETAIL_FEEDS.get(source.name, Feed(source.name)))
     if not table.exists():
         table.append(stamp_lineage(frame_of(store.spark, [], _NOTHING_LANDED), run))
+    loads.add_one()
     return table.read()
 
 
-def stamp_lineage(records: DataFrame, run: Run) -> DataFrame:
-    """Add the run's id and the clock time of this batch, which is fixed so that a retried task repeats it."""
-    return records.withColumns({RUN_ID: F.lit(run.id), INGESTED_AT: F.lit(utc_now())})
+def stamp_lineage(records: DataFrame, run: Run, load_no: int = 0) -> DataFrame:
+    """Add the run's id, the load's number and the clock time, which is fixed so that a retried task repeats it."""
+    return records.withColumns({RUN_ID: F.lit(run.id), LOAD_NO: F.lit(load_no), INGESTED_AT: F.lit(utc_now())})
+
+
+@dataclass(frozen=True)
+class _Load:
+    store: Store
+    source: Source
+    run: Run
+    number: int
+    on_batch: Callable[[int], None] | None
+
+    def take_files(self, landing: Landing, feed: Feed) -> None:
+        folder = _folder(self.store.spark, self.source, landing)
+
+        def take(spark: SparkSession, files: list[str], batch: str) -> None:
+            read = _reader(spark, folder, files, self.source.file_format, feed, self._table.schema())
+
+            def with_lines_joined(stored: DataFrame) -> DataFrame | None:
+                spanning = self.source.file_format == "csv" and files_with_open_quotes(stored)
+                return self._stamped(read(spanning)) if spanning else None
+
+            self._report(self._table.append(self._stamped(read(())), batch, with_lines_joined))
+
+        checkpoint = self.store.checkpoint(f"bronze/{self.source.target}/{_digest(*self.source)}")
+        for_new_files(self.store.spark, folder, checkpoint, take, landing.files_per_batch)
+
+    def take_database_rows(self, landing: Landing) -> None:
+        """The batch is named after what is stored and not after the clock, so a restart finds it again."""
+        path, source_marks = TablePath.parse(self.source.path), control.table(self.store, "source_marks")
+        if path.database not in landing.databases:
+            raise ValueError(f"no connection is given for the database {path.database}")
+        marked = marks.database_mark_name(self.source.name, path.mark)
+        mark = marks.high_water_mark(source_marks.read(), marked) if path.mark and source_marks.exists() else None
+        database, after = landing.databases[path.database], mark and (path.mark, mark)
+        rows = read_database_table(self.store.spark, database, path.table, path.split, after)
+        turn = (self.number, mark) if path.mark else (self.run.id, audit.finished_runs(self.store).count())
+        records = self._stamped(under_stored_names(rows, self._table.schema().names))
+        stored = self._table.append(records, _digest(*self.source, *map(str, turn)))
+        self._report(stored)
+        if path.mark:
+            marks.advance(source_marks, {marked: (stored, quoted(path.mark))})
+
+    @property
+    def _table(self) -> Table:
+        return self.store.table("bronze", self.source.target)
+
+    def _stamped(self, records: DataFrame) -> DataFrame:
+        return stamp_lineage(rescue_changed_types(records, self._table.schema()), self.run, self.number)
+
+    def _report(self, stored: DataFrame) -> None:
+        if self.on_batch:
+            self.on_batch(stored.count())
 
 
 def _folder(spark: SparkSession, source: Source, landing: Landing) -> str:
     if source.file_format not in EXTENSIONS:
         raise ValueError(f"unknown format {source.file_format}")
-    if not all(map(is_plain_name, source.path.split("/"))):
-        raise ValueError(f"{source.path} is not a plain relative path")
-    folder = f"{landing.root.rstrip('/')}/{source.path}"
+    if re.match(r"([A-Za-z][A-Za-z0-9+.-]*:)?/", source.path):
+        folder = source.path
+    elif all(map(is_plain_name, source.path.split("/"))):
+        folder = f"{landing.root.rstrip('/')}/{source.path}"
+    else:
+        raise ValueError(f"{source.path} is neither a plain relative path nor an absolute one")
     if not FileSystem(spark, folder).exists(folder):
         raise FileNotFoundError(f"no landing folder {folder}")
     return folder
 
 
-def _read_files(spark: SparkSession, files: list[str], source: Source, feed: Feed, known: list[str]) -> DataFrame:
-    # Text readers take any bytes, so a wrong format in the configuration would fill bronze with rubbish.
-    foreign = set().union(*EXTENSIONS.values()) - EXTENSIONS[source.file_format]
-    for file in files:
-        if re.sub(r"\.(gz|bz2|zst|deflate)$", "", file.lower()).rpartition(".")[2] in foreign:
-            raise ValueError(f"{file} is not a {source.file_format} file")
-    match source.file_format:
-        case "csv":
-            return read_csv(spark, files, known)
-        case "csv_lines":
-            return read_csv_lines(spark, files, known)
-        case "json":
-            return read_json_lines(spark, files, known, feed.delivered_columns, feed.json_objects)
-        case _:
-            return read_parquet(spark, files, known)
-
-
-def _read_database(spark: SparkSession, source: Source, landing: Landing) -> DataFrame:
-    name, _, table = source.path.partition("/")
-    if name not in landing.databases:
-        raise ValueError(f"no connection is given for the database {name}")
-    return read_database_table(spark, landing.databases[name], table)
+def _reader(
+    spark: SparkSession, folder: str, files: list[str], file_format: str, feed: Feed, known: StructType
+) -> Callable[[Collection[str]], DataFrame]:
+    """A function that gives the records of a batch, when told the CSV files whose records may span lines."""
+    strays = _strays(spark, folder, files, file_format)
+    rescued = [rescue_files(spark, sorted(strays))] if strays else []
+    if not (own := [file for file in files if file not in strays]):
+        return lambda spanning: stack(rescued)
+    if file_format == "parquet":
+        return lambda spanning: stack([read_parquet(spark, own, known), *rescued])
+    if file_format == "json":
+        keys = feed.delivered_columns
+        return lambda spanning: stack([read_json_lines(spark, own, known.names, keys, feed.json_objects), *rescued])
+    batch = CsvBatch(spark, own, known.names)
+    return lambda spanning: stack([batch.records(spanning), *rescued])
+
+
+def _strays(spark: SparkSession, folder: str, files: list[str], file_format: str) -> set[str]:
+    """The files that are named as another format. If the folder has no others, the configuration is wrong."""
+    others = "|".join(set().union(*EXTENSIONS.values()) - EXTENSIONS[file_format])
+    foreign = rf"(?i)\.({others})(\.(gz|bz2|zst|deflate))?$"
+    strays = {file for file in files if re.search(foreign, file)}
+    if len(strays) == len(files):
+        listing = spark.read.load(literal_path(folder), "binaryFile", recursiveFileLookup=True).select("path")
+        if listing.filter(~F.col("path").rlike(foreign)).isEmpty():
+            raise ValueError(f"{folder} holds no {file_format} file")
+    for file in strays:
+        log.warning("%s is not a %s file, so its lines are rescued", file, file_format)
+    return strays
 
 
 def _digest(*identity: str) -> str:

@@ -9,18 +9,20 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions import convert, json_text
 from tillhouse.functions.names import column, delivered_as, in_any_spelling, quoted
 from tillhouse.operators import rules
 from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.flatten import flatten
-from tillhouse.plans.feeds import Feed, Field
+from tillhouse.plans.feeds import RETAIL_FEEDS, Feed, Field
 from tillhouse.sources.landed import FILE_ORDER, RESCUE_REASON, RESCUED_DATA
 
 RUN_ID = "_run_id"
 INGESTED_AT = "_ingested_at"
-_LINEAGE = (RUN_ID, INGESTED_AT, *FILE_ORDER)
+LOAD_NO = "_load_no"
+_LINEAGE = (RUN_ID, LOAD_NO, INGESTED_AT, *FILE_ORDER)
 
 # A sender may number and date its records. Lower numbers were delivered earlier, and equal ones are copies.
 DELIVERY_FIELDS = (Field("seq", "bigint"), Field("landed_at", "timestamp"))
@@ -53,7 +55,7 @@ def precedence(feed: Feed, columns: Collection[str]) -> list[Column]:
 
 def arrival_columns(columns: Collection[str]) -> list[str]:
     """What tells which record came first: its number, then its load, file and line. Without those, its values."""
-    return [name for name in ("seq", INGESTED_AT, *FILE_ORDER) if name in columns] or list(columns)
+    return [name for name in ("seq", LOAD_NO, *FILE_ORDER) if name in columns] or list(columns)
 
 
 def survivors(records: DataFrame, feed: Feed) -> DataFrame:
@@ -91,8 +93,15 @@ def judge(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def bind_rule(rule: rules.Rule, rows: DataFrame, feed: Feed) -> rules.Check | None:
     """The rule's check on typed rows; None unless it can apply to one of the feed's business columns."""
-    is_business = rule.column in (feed.columns or rows.columns)
-    return rules.bind(rule, rows.schema[rule.column].dataType if is_business else None)
+    return None if why_skipped(rule, rows.schema, feed) else rules.bind(rule, rows.schema[rule.column].dataType)
+
+
+def why_skipped(rule: rules.Rule, schema: StructType, feed: Feed) -> str | None:
+    """Why a rule cannot apply to a feed's typed rows, if so. The retail feeds have agreed on one way to write dates."""
+    is_business = rule.column in (feed.columns or schema.names)
+    is_foreign_format = rule.name == "date_format" and feed.name in RETAIL_FEEDS and rule.value != convert.ISO_DATE
+    cause = rules.why_unusable(rule, schema[rule.column].dataType if is_business else None)
+    return cause or ("unusable_value" if is_foreign_format else None)
 
 
 def _fields(feed: Feed, delivered: list[str]) -> list[Field]:
@@ -123,6 +132,8 @@ def _converted(field: Field, delivered_type: str) -> str:
     value = quoted(field.name)
     if field.data_type is None:
         return value
+    if delivered_type == "string" and field.data_type == "date" and field.date_patterns:
+        return f"coalesce({convert.to_patterned_date(value, field.date_patterns)}, {convert.to_date(value)})"
     if delivered_type == "string" and convert.is_known_type(field.data_type):
         return convert.from_text(value, field.data_type)
     return f"try_cast({value} AS {field.data_type})"

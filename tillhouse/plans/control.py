@@ -4,13 +4,13 @@ import logging
 import re
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
-from itertools import zip_longest
+from itertools import starmap, zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from tillhouse.functions import convert
-from tillhouse.operators.rules import STANDARD_RULES, Rule
+from tillhouse.operators.rules import ALL_RULES, STANDARD_RULES, Rule
 from tillhouse.plans.feeds import RETAIL_FEEDS, Feed, Field
 from tillhouse.run import in_parallel
 from tillhouse.sources.literals import frame_of
@@ -21,7 +21,7 @@ SCHEMAS = {
     "source_config": "source_name string, source_path string, file_format string, target_table string, "
     "load_type string, is_active string",
     "schema_registry": "source_name string, column_name string, expected_datatype string, target_name string, "
-    "parse_expression string, is_key boolean, is_required boolean",
+    "parse_expression string, is_key boolean, is_required boolean, date_patterns string",
     "quality_rules": "rule_id bigint, table_name string, column_name string, rule_name string, rule_value string",
     "source_marks": "source_name string, last_processed_file string, last_processed_timestamp timestamp, "
     "watermark_value timestamp",
@@ -104,7 +104,8 @@ class Configuration:
         """A source's feed, under its configured rules of the `enforced` kinds, lowest `rule_id` first.
 
         The registry defines the columns of a new source. The retail feeds have theirs built in, and there only
-        entries with a `target_name` count: they add a column, or say where a built-in one comes from.
+        entries with a `target_name` count: they add a column, or say where a built-in one comes from. A new source
+        is always held to all its rules.
         """
         feed = RETAIL_FEEDS.get(name, Feed(name))
         registered = [
@@ -113,19 +114,17 @@ class Configuration:
             if entry.source_name == name and entry.column_name and (entry.target_name or not feed.fields)
         ]
         by_name = {entry.target_name or entry.column_name: entry for entry in registered}
-        fields = {field.name: field for field in feed.fields} | {
-            target: Field(target, _registered_type(entry), entry.column_name, entry.parse_expression)
-            for target, entry in by_name.items()
-        }
+        fields = {field.name: field for field in (*feed.fields, *starmap(_registered_field, by_name.items()))}
         keys = [target for target, entry in by_name.items() if entry.is_key]
         required = [target for target, entry in by_name.items() if entry.is_required]
         own_rules = sorted((rule for rule in self.quality_rules if rule.table_name == name), key=_rule_order)
+        kinds = enforced if name in RETAIL_FEEDS else ALL_RULES
         return replace(
             feed,
             fields=tuple(fields.values()),
             keys=tuple(dict.fromkeys((*feed.keys, *keys))),
             required=tuple(dict.fromkeys((*feed.required, *required))),
-            rules=tuple(dict.fromkeys(as_rule(entry) for entry in own_rules if entry.rule_name in enforced)),
+            rules=tuple(dict.fromkeys(as_rule(entry) for entry in own_rules if entry.rule_name in kinds)),
         )
 
 
@@ -134,7 +133,7 @@ def table(store: Store, name: str) -> Table:
 
 
 def as_rule(entry: Row) -> Rule:
-    return Rule(entry.column_name, entry.rule_name, entry.rule_value)
+    return Rule(entry.column_name, entry.rule_name, entry.rule_value, entry.rule_id)
 
 
 def entries(rows: DataFrame, name: str) -> tuple[Row, ...]:
@@ -142,6 +141,8 @@ def entries(rows: DataFrame, name: str) -> tuple[Row, ...]:
     present = rows.columns
     layout = [f"CAST({column if column in present else 'NULL'} AS {to})" for column, to in _column_types(name).items()]
     found = rows.selectExpr(*layout).take(MAX_ENTRIES + 1)
+    if len(found) > MAX_ENTRIES:
+        found = rows.selectExpr(*layout).distinct().take(MAX_ENTRIES + 1)
     if len(found) > MAX_ENTRIES:
         raise ValueError(f"{name} has more than {MAX_ENTRIES} entries")
     return _as_entries(found, name)
@@ -194,6 +195,13 @@ def _rule_order(entry: Row) -> tuple:
     return entry.rule_id is None, entry.rule_id or 0
 
 
+def _registered_field(name: str, entry: Row) -> Field:
+    patterns = convert.date_patterns(entry.date_patterns)
+    if entry.date_patterns and not patterns:
+        log.warning("%s.%s: unusable date patterns %s", entry.source_name, entry.column_name, entry.date_patterns)
+    return Field(name, _registered_type(entry), entry.column_name, entry.parse_expression, patterns)
+
+
 def _registered_type(entry: Row) -> str | None:
     """The registered type in its usual spelling. A column of no or an unknown type stays as delivered."""
     data_type = re.sub(r"\s", "", entry.expected_datatype or "").lower()

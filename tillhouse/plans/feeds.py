@@ -15,13 +15,15 @@ class Field:
     """A silver column.
 
     It comes from the delivered column `source`, by default its namesake, or from the SQL expression `parse` over
-    the delivered columns after flattening. A `data_type` of None keeps the delivered type.
+    the delivered columns after flattening. A `data_type` of None keeps the delivered type. A date may also be written
+    in one of its `date_patterns`.
     """
 
     name: str
     data_type: str | None = "string"
     source: str | None = None
     parse: str | None = None
+    date_patterns: tuple[str, ...] = ()
 
     @property
     def delivered_name(self) -> str:

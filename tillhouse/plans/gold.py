@@ -10,7 +10,7 @@ from tillhouse.operators.dedupe import stack
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.feeds import PRODUCTS, SALES_FEEDS
 from tillhouse.run import in_parallel
-from tillhouse.sources.tables import Store
+from tillhouse.sources.tables import Store, Table
 
 LAYER = "gold"
 PRODUCT_COLUMNS = ("category", "sub_category", "brand")
@@ -82,9 +82,13 @@ SUMMARIES = {
 }
 
 
-def stored_silver(store: Store, tables: Mapping[str, str] | None = None) -> list[DataFrame]:
+def silver_tables(store: Store, tables: Mapping[str, str] | None = None) -> list[Table]:
     """The silver orders, products and customers. `tables` names those that are not called after their feed."""
-    return [store.read("silver", (tables or {}).get(feed.name, feed.name)) for feed in SALES_FEEDS]
+    return [store.table("silver", (tables or {}).get(feed.name, feed.name)) for feed in SALES_FEEDS]
+
+
+def stored_silver(store: Store, tables: Mapping[str, str] | None = None) -> list[DataFrame]:
+    return [table.read() for table in silver_tables(store, tables)]
 
 
 def refresh(store: Store, tables: Mapping[str, str] | None = None) -> None:
@@ -93,7 +97,13 @@ def refresh(store: Store, tables: Mapping[str, str] | None = None) -> None:
     fact = in_date_order(fact_orders(orders, products, customers))
     replace_tables(store, dim_products=dim_products(products), fact_orders=fact)
     refresh_summaries(store)
-    register_views(store)
+    store.register_views([LAYER])
+
+
+def refresh_from_fact(store: Store, tables: Mapping[str, str] | None = None) -> None:
+    """After a merge into the fact table, replace the product dimension and the summaries, which are small."""
+    replace_tables(store, dim_products=dim_products(silver_tables(store, tables)[1].read()))
+    refresh_summaries(store)
 
 
 def refresh_summaries(store: Store) -> None:
@@ -106,12 +116,6 @@ def replace_tables(store: Store, **tables: DataFrame) -> None:
     in_parallel(store.spark, lambda name: store.table(LAYER, name).replace(tables[name]), tables)
 
 
-def register_views(store: Store) -> None:
-    """Let `spark.sql` read each gold table, as it is now, under its name."""
-    for name in store.names(LAYER):
-        store.read(LAYER, name).createOrReplaceTempView(name)
-
-
 def revenue_column(name: str) -> str | None:
     return _MEASURES[name][2] if name in _MEASURES else None
 

@@ -30,6 +30,11 @@ def high_water_mark(marks: DataFrame, source: str) -> datetime | None:
     return mark and mark.astimezone(UTC)
 
 
+def database_mark_name(source: str, column: str | None) -> str:
+    """The name under which it is kept how far a database table was fetched, apart from the source's silver mark."""
+    return f"{source}.{column}"
+
+
 def note_loads(marks: Table, loaded_at: Mapping[str, datetime]) -> None:
     """Record when sources were last loaded."""
     _add(marks, [(source, None, time) for source, time in loaded_at.items()])
@@ -40,7 +45,7 @@ def advance(marks: Table, sources: Mapping[str, tuple[DataFrame, str]]) -> DataF
 
     Call this after the rows are safely written. Returns the old and new marks, and the number of rows between.
     """
-    stored = marks.read()
+    stored = marks.read() if marks.exists() else frame_of(marks.spark, [], SCHEMAS["source_marks"])
 
     def measure(source: str) -> tuple:
         rows, time = sources[source]

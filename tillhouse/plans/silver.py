@@ -4,7 +4,7 @@ Together the three tables hold every key's surviving record, so nothing vanishes
 be merged in later without going back to bronze.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.names import quoted, refuse_clashes
 from tillhouse.operators.changes import DELETED, rows_for_keys
 from tillhouse.operators.dedupe import stack
-from tillhouse.operators.rules import DROPPED, REJECTED, STANDARD_RULES, VALID, with_outcome
-from tillhouse.plans import cleaning
+from tillhouse.operators.rules import DROPPED, REJECTED, RULE_ID, STANDARD_RULES, VALID, with_outcome
+from tillhouse.plans import audit, cleaning
 from tillhouse.plans.control import Configuration, Source
 from tillhouse.plans.feeds import Feed
 from tillhouse.run import Run, in_parallel
 from tillhouse.sources.literals import frame_of
-from tillhouse.sources.scratch import cached
+from tillhouse.sources.scratch import cached, materialize
 from tillhouse.sources.tables import APPEND, SNAPSHOT, Store
 
 LAYERS = {VALID: "silver", REJECTED: "reject", DROPPED: "dropped"}
@@ -30,10 +30,10 @@ _ACCOUNT = (
 
 
 def stamped(judged: DataFrame, run: Run) -> DataFrame:
-    """Judged rows with the time of processing and the rejected flag."""
+    """Judged rows with the time of processing and the rejected flag, and a rule id even if their rules have none."""
     stamps = {"processed_at": F.lit(run.at), "is_rejected": F.expr(f"outcome = '{REJECTED}'")}
     refuse_clashes([*judged.columns, *stamps])
-    return judged.withColumns(stamps)
+    return judged.withColumns(stamps if RULE_ID in judged.columns else {RULE_ID: F.lit(None).cast("bigint"), **stamps})
 
 
 def quarantine(store: Store, name: str, judged: DataFrame, run: Run) -> DataFrame:
@@ -59,33 +59,41 @@ def rebuild(store: Store, feed: Feed, records: DataFrame, run: Run, name: str |
 
 
 def merge_records(
-    store: Store, feed: Feed, records: DataFrame, run: Run, batch: str | None = None, name: str | None = None
+    store: Store,
+    feed: Feed,
+    records: DataFrame,
+    run: Run,
+    batch: str | None = None,
+    name: str | None = None,
+    watch: Callable[[DataFrame], None] | None = None,
 ) -> None:
     """Bring a feed's tables to what `rebuild` would give over the earlier records and these, in any order.
 
     A new record competes with its key's stored survivor, valid or not. If it wins it goes to the table for its
-    outcome, and the loser is removed from its own. Only these changes are written. Repeating the call after a
-    stop between two tables completes it.
+    outcome, and the loser is removed from its own. Repeating the call after a stop between two tables completes it.
+    Before anything is written, `watch` sees the rows that are about to enter or leave the silver table.
     """
     name = name or feed.name
     if not feed.keys:
         append_to_tables(store, name, cleaning.judged(records, feed), run, batch)
         return
-    holders = stored_outcomes(store, name)
-    if holders is None:
+    tables = {outcome: store.table(layer, name) for outcome, layer in LAYERS.items()}
+    if not (stored := [outcome for outcome, table in tables.items() if table.exists()]):
         rebuild(store, feed, records, run, name)
         return
 
     def merge(outcome: str) -> None:
-        own = changes.filter(F.col("outcome") == outcome).drop("outcome")
-        store.table(LAYERS[outcome], name).merge(own, feed.keys)
+        own = changes.filter(F.col("outcome") == outcome).filter(f"NOT ({DELETED} AND outcome = _winning_outcome)")
+        tables[outcome].merge(own.drop("outcome", "_winning_outcome"), feed.keys)
+
+    def holders(outcome: str) -> DataFrame:
+        return tables[outcome].near(challengers, feed.keys[0]).withColumn("outcome", F.lit(outcome))
 
-    with (
-        cached(stamped(cleaning.judged(records, feed), run)) as challengers,
-        cached(_contest(holders, challengers, feed)) as changes,
-    ):
-        merge(VALID)
-        in_parallel(store.spark, merge, (REJECTED, DROPPED))
+    with cached(stamped(cleaning.judged(records, feed), run)) as challengers:
+        changes = materialize(_contest(stack(map(holders, stored)), challengers, feed))
+    if watch:
+        watch(changes.filter(F.col("outcome") == VALID))
+    in_parallel(store.spark, merge, LAYERS)
 
 
 def refresh_active_sources(
@@ -93,12 +101,10 @@ def refresh_active_sources(
 ) -> None:
     """Rebuild the tables of every active source from its bronze table, under the configured rules."""
     configuration = configuration or Configuration.stored(store)
-
-    def refresh(source: Source) -> None:
-        feed = configuration.feed(source.name, enforced)
-        rebuild(store, feed, store.read("bronze", source.target), run, source.target)
-
-    in_parallel(store.spark, refresh, loaded_sources(store, configuration))
+    sources = loaded_sources(store, configuration)
+    feeds = {source.target: configuration.feed(source.name, enforced) for source in sources}
+    in_parallel(store.spark, lambda name: rebuild(store, feeds[name], store.read("bronze", name), run, name), feeds)
+    audit.log_skipped_rules(store, run, configuration, feeds)
 
 
 def loaded_sources(store: Store, configuration: Configuration) -> list[Source]:
@@ -123,18 +129,11 @@ def account_for_rows(store: Store, inputs: dict[str, DataFrame]) -> DataFrame:
 
 
 def _contest(holders: DataFrame, challengers: DataFrame, feed: Feed) -> DataFrame:
-    """Challengers that win their key, and deletes for holders that are left in another table than the winner."""
-    ranking = {*feed.keys, feed.newest_by, *cleaning.arrival_columns(challengers.columns), "outcome"}
-    holders = holders.select(*(quoted(name) for name in holders.columns if name in ranking))
-    held = F.col(DELETED)
-    rivals = stack(
-        [
-            challengers.withColumn(DELETED, F.lit(False)),
-            rows_for_keys(holders, challengers, feed.keys).withColumn(DELETED, F.lit(True)),
-        ]
-    )
-    contest = Window.partitionBy(*feed.keys).orderBy(*cleaning.precedence(feed, challengers.columns), held.desc())
-    is_change = F.when(held, F.col("outcome") != F.first("outcome").over(contest)).otherwise(
-        F.row_number().over(contest) == 1
-    )
-    return rivals.withColumn("_is_change", is_change).filter("_is_change").select(*challengers.columns, DELETED)
+    """The challengers that win their key and, flagged as `DELETED`, the holders that lose it."""
+    held = rows_for_keys(holders, challengers, feed.keys)
+    rivals = stack([challengers.withColumn(DELETED, F.lit(False)), held.withColumn(DELETED, F.lit(True))])
+    order = [*cleaning.precedence(feed, challengers.columns), F.desc(DELETED)]
+    contest = Window.partitionBy(*map(quoted, feed.keys)).orderBy(*order)
+    standings = {"_wins": F.row_number().over(contest) == 1, "_winning_outcome": F.first("outcome").over(contest)}
+    changes = rivals.withColumns(standings).filter(f"_wins != {DELETED}")
+    return changes.select(*map(quoted, challengers.columns), DELETED, "_winning_outcome")

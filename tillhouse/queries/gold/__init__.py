@@ -1,17 +1,16 @@
 """The star schema: building it, and keeping it up to date."""
 
-import operator
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans import gold, incremental, silver
+from tillhouse.plans import bronze, control, enforcement, gold, incremental, silver
+from tillhouse.plans.control import Configuration
 from tillhouse.plans.feeds import PRODUCTS, SALES_FEEDS
 from tillhouse.queries.inputs import PUBLISHED_UNTIL, Inputs
 from tillhouse.reports import sales
 from tillhouse.run import Run, in_parallel
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Store
 
 
@@ -55,21 +54,40 @@ def gold_refresh(spark: SparkSession, data_dir: str, store: Store | None = None)
 
 def fact_orders_incremental_merge(spark: SparkSession, data_dir: str, cutoff: datetime = PUBLISHED_UNTIL) -> DataFrame:
     """Store the fact table as of the cutoff, merge in what landed since, and list the rows that this changed."""
-    store, run = Store.scratch(spark), Run()
-    is_early = F.col("landed_at") < F.lit(cutoff)
-    early = Inputs(spark, data_dir, is_early)
-    in_parallel(spark, lambda feed: silver.rebuild(store, feed, early.records(feed), run), SALES_FEEDS)
-    gold.replace_tables(store, fact_orders=gold.fact_orders(*gold.stored_silver(store)))
-    return incremental.apply_deliveries(store, Inputs(spark, data_dir, ~is_early).sales_records(), run)
+    store, deliveries = _published_until(spark, data_dir, cutoff)
+    return incremental.apply_deliveries(store, deliveries, Run())
 
 
 def daily_sales_restatement(spark: SparkSession, data_dir: str, cutoff: datetime = PUBLISHED_UNTIL) -> DataFrame:
     """Publish the daily summary as of the cutoff, correct it for what landed since, and list the changed days."""
-    published = Store.scratch(spark).table(gold.LAYER, "daily_sales_summary")
-    then = gold.daily_sales_summary(Inputs(spark, data_dir, F.col("landed_at") < F.lit(cutoff)).fact())
-    now = gold.daily_sales_summary(Inputs(spark, data_dir).fact())
-    _, summary = in_parallel(spark, operator.call, (lambda: published.replace(then), lambda: materialize(now)))
-    return incremental.restate_daily_sales(published, summary)
+    store, deliveries = _published_until(spark, data_dir, cutoff)
+    published = store.table(gold.LAYER, "daily_sales_summary")
+    summary = published.replace(gold.daily_sales_summary(store.read(gold.LAYER, "fact_orders")))
+    changed = incremental.merge_deliveries(store, deliveries, Run())
+    return incremental.restate_daily_sales(published, incremental.corrected_daily_sales(summary, changed))
+
+
+def gold_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the layers, then enforce every configured rule on them, and trace each lost sale to the rules behind it."""
+    inputs, store, run = Inputs(spark, data_dir), Store.scratch(spark), Run()
+    control.set_up(store, Configuration.from_frames(spark, quality_rules=inputs.table("quality_rules")))
+    records = {name: bronze.stamp_lineage(rows, run) for name, rows in inputs.sales_records().items()}
+    in_parallel(spark, lambda name: store.table("bronze", name).append(records[name]), records)
+    _build_fact(store, {name: store.read("bronze", name) for name in records})
+    return enforcement.enforce_all_rules(store, run)
+
+
+def _published_until(spark: SparkSession, data_dir: str, cutoff: datetime) -> tuple[Store, dict[str, DataFrame]]:
+    """A store with silver and the fact table as of the cutoff, and the records that have landed since."""
+    store, is_early = Store.scratch(spark), F.col("landed_at") < F.lit(cutoff)
+    _build_fact(store, Inputs(spark, data_dir, is_early).sales_records())
+    return store, Inputs(spark, data_dir, ~is_early).sales_records()
+
+
+def _build_fact(store: Store, records: dict[str, DataFrame]) -> None:
+    run = Run()
+    in_parallel(store.spark, lambda feed: silver.rebuild(store, feed, records[feed.name], run), SALES_FEEDS)
+    gold.replace_tables(store, fact_orders=gold.fact_orders(*gold.stored_silver(store)))
 
 
 def _replace(store: Store | None, name: str, rows: DataFrame) -> DataFrame:

@@ -1,27 +1,7 @@
--- uses: delivered_values
-WITH bounded AS (
-    SELECT *, column_name IN ('order_id', 'customer_id', 'product_id', 'quantity', 'unit_price', 'cost_price') AS is_number,
-        try_cast(rule_value AS DOUBLE) AS threshold,
-        try_cast(split_part(rule_value, '..', 1) AS DOUBLE) AS low,
-        try_cast(split_part(rule_value, '..', 2) AS DOUBLE) AS high
-    FROM quality_rules
-    WHERE (table_name, column_name) IN (SELECT (source_name, column_name) FROM business_columns)
-), counted AS (
-    SELECT rule_id,
-        count(seq) FILTER (CASE rule_name
-            WHEN 'greater_than' THEN try_cast(converted AS DOUBLE) <= threshold
-            WHEN 'range' THEN try_cast(converted AS DOUBLE) NOT BETWEEN low AND high
-            WHEN 'valid_phone' THEN raw_text IS NULL OR NOT regexp_full_match(raw_text, '\d{10}')
-            WHEN 'date_format' THEN try_cast(raw_text AS DATE) IS NULL OR raw_text < '0001'
-                OR NOT regexp_full_match(raw_text, '\d{4}-\d\d-\d\d')
-            ELSE converted IS NULL
-        END) AS violations,
-        count(seq) FILTER (rule_name IN ('greater_than', 'range') AND converted IS NULL) AS undecided
-    FROM bounded r LEFT JOIN delivered_values v ON v.source_name = r.table_name AND v.column_name = r.column_name
-    WHERE rule_name IN ('not_null', 'valid_date', 'valid_phone')
-        OR (rule_name = 'date_format' AND rule_value = 'YYYY-MM-DD')
-        OR (rule_name = 'greater_than' AND is_number AND isfinite(threshold))
-        OR (rule_name = 'range' AND is_number AND isfinite(low) AND isfinite(high))
+-- uses: rule_verdicts
+WITH counted AS (
+    SELECT rule_id, count(seq) FILTER (violated) AS violations, count(seq) FILTER (violated IS NULL) AS undecided
+    FROM usable_rules LEFT JOIN rule_verdicts USING (rule_id)
     GROUP BY rule_id
 )
 SELECT rule_id, table_name, column_name, rule_name, if(violations IS NULL, 'skipped', 'applied') AS status,

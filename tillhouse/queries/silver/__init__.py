@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.flatten import flatten
-from tillhouse.plans import silver, web_orders
+from tillhouse.plans import audit, silver, web_orders
 from tillhouse.plans.control import Configuration
 from tillhouse.plans.feeds import CUSTOMERS, EXCHANGE_RATES, ORDERS, PRODUCTS, RETAIL_FEEDS, SALES_FEEDS, Feed
 from tillhouse.queries.inputs import Inputs
@@ -61,7 +61,9 @@ def silver_refresh(spark: SparkSession, data_dir: str, store: Store | None = Non
     )
     active = {source.name for source in configuration.active_sources()}
     records = {name: inputs.records(feed) for name, feed in RETAIL_FEEDS.items() if name in active}
-    in_parallel(spark, lambda name: silver.rebuild(store, configuration.feed(name), records[name], run), records)
+    feeds = {name: configuration.feed(name) for name in records}
+    in_parallel(spark, lambda name: silver.rebuild(store, feeds[name], records[name], run), records)
+    audit.log_skipped_rules(store, run, configuration, feeds)
     return silver.account_for_rows(store, records)
 
 

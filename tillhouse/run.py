@@ -35,3 +35,9 @@ def in_parallel(spark: SparkSession, step: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
     return [future.result() for future in futures]
+
+
+def for_each_file(call: Callable[[str], Result], files: Iterable[str]) -> list[Result]:
+    """Make one small file system call per file, side by side, as each mostly waits for the storage."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+        return list(pool.map(call, files))

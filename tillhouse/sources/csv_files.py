@@ -1,84 +1,90 @@
 """CSV files whose headers may differ, read as text and bound to columns by name.
 
-Spark binds CSV fields by position, so a reordered header would swap values unnoticed. A first, light scan
-therefore finds each file's header, and records are then joined to the layout of their file. There are two dialects:
+Spark binds CSV fields by position, so a reordered header would swap values unnoticed. Each file's first line is
+therefore read on its own, and records are joined to the layout of their file.
 
-* In `csv` records end as the header does, with LF or CRLF, and a quoted field may hold line breaks. Such a file
-  cannot be split between tasks.
-* In `csv_lines` every LF or CRLF ends a record, so files of any size are split, and a stray quote spoils only
-  its own line.
+Files are read line by line, so that one of any size is split between tasks and every line may end in LF or CRLF. A
+line that leaves a quote open is rescued. In format `csv_lines` that is all. In format `csv` the files with such lines
+are read again, and the lines of a record whose quote is properly closed further on are joined.
 """
 
-from collections import Counter, defaultdict
+import logging
+import uuid
+from collections import Counter
 from collections.abc import Collection, Sequence
-from itertools import starmap
-from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions import csv_text
 from tillhouse.functions.convert import empty_as_null
 from tillhouse.functions.csv_text import split_fields, without_line_end
 from tillhouse.functions.names import quoted, stored_names
 from tillhouse.operators.dedupe import stack
-from tillhouse.sources.files import literal_path
+from tillhouse.run import for_each_file
+from tillhouse.sources.files import FileSystem, listed_files, literal_path
 from tillhouse.sources.landed import (
     FILE_ORDER,
     FILE_ORDER_FROM_SCAN,
-    MAX_COLUMNS,
     RESCUE_REASON,
     RESCUED_DATA,
     SOURCE_FILE,
+    rescue_files,
 )
 from tillhouse.sources.literals import frame_of
 
-MAX_HEADER_LENGTH = 64 * 1024
+OPEN_QUOTE = "unclosed_quote"
+# A first line that has not ended by then is no header, and its file is rescued line by line.
+_HEADER_CHARACTERS = 16 * 1024**2
 # The layouts of any usual batch are far below this. Beyond it, records are shuffled to them instead.
-_BROADCAST_BYTES = 16 * 1024 * 1024
+_BROADCAST_BYTES = 16 * 1024**2
+# What Spark's CSV reader does not skip as blank.
+_NOT_BLANK = r"[^\x00-\x20]"
 
-# With Unicode noncharacters as separator and quote, the CSV reader returns whole lines, less each file's header.
-_WHOLE_LINES = {"header": True, "sep": "\ufdd0", "quote": "\ufdd1", "lineSep": "\n"}
-# Quotes are doubled inside a field. Unless told so twice, the parser takes NUL for a further escape character.
-_QUOTED_RECORDS = {"header": True, "multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
-_HEADER_NAMES = split_fields(without_line_end("first_line"))
+log = logging.getLogger(__name__)
 
 
-class _Header(NamedTuple):
-    file: str
-    names: list[str]
-    line_end: str
+class CsvBatch:
+    """Some files with their headers, for a table that already has the `known` columns."""
 
+    def __init__(self, spark: SparkSession, files: Sequence[str], known: Collection[str] = ()):
+        self._spark, self._known = spark, known
+        system = FileSystem(spark, files[0])
+        self._heads = for_each_file(lambda file: system.head(file, _HEADER_CHARACTERS), files)
+        for head in self._heads:
+            if head.line is None:
+                log.warning("%s has no header, so its lines are rescued", head.path)
+
+    def records(self, spanning: Collection[str] = ()) -> DataFrame:
+        """One record per line, except in the files that `spanning` names by their `SOURCE_FILE`."""
+        usable = [head for head in self._heads if head.line is not None]
+        scans = [
+            scan(self._spark, paths)
+            for scan, joins_lines in ((_single_lines, False), (_joined_lines, True))
+            if (paths := [literal_path(head.path) for head in usable if (head.uri in spanning) == joins_lines])
+        ]
+        headers = {head.uri: _distinct_names(csv_text.fields_of(head.line)) for head in usable if head.line}
+        parts = [_bind_by_name(stack(scans), headers, self._known)] if scans else []
+        if unusable := [head.path for head in self._heads if head.line is None]:
+            parts.append(rescue_files(self._spark, unusable))
+        return stack(parts)
 
-def read_csv(spark: SparkSession, files: Sequence[str], known: Collection[str] = ()) -> DataFrame:
-    """The records of a batch of `csv` files, for a table that already has the `known` columns."""
-    headers = _headers(spark, files)
-    if not headers:
-        return read_csv_lines(spark, files, known)
-    alike = defaultdict(list)
-    for header in headers:
-        alike[len(header.names), header.line_end].append(literal_path(unquote(header.file)))
 
-    def scan(width: int, line_end: str) -> DataFrame:
-        """The parser hands over the text of a record only if it does not fit this width."""
-        places = [f"_c{place}" for place in range(width)]
-        reader = spark.read.schema(", ".join(f"{name} string" for name in (*places, "misfit")))
-        reader = reader.options(**_QUOTED_RECORDS, lineSep=line_end, columnNameOfCorruptRecord="misfit")
-        records = reader.csv(alike[width, line_end])
-        return records.selectExpr(f"array({', '.join(places)}) AS fields", "misfit", *FILE_ORDER_FROM_SCAN)
+def files_with_open_quotes(records: DataFrame) -> set[str]:
+    """The files of a batch in which a record may go on beyond its line."""
+    open_lines = records.filter(F.col(RESCUE_REASON) == OPEN_QUOTE)
+    return {file for (file,) in open_lines.select(SOURCE_FILE).distinct().collect()}
 
-    return _bind_by_name(stack(starmap(scan, alike)), headers, known, "misfit")
+
+def read_csv(spark: SparkSession, files: Sequence[str], known: Collection[str] = ()) -> DataFrame:
+    """The records of a batch of `csv` files."""
+    batch = CsvBatch(spark, files, known)
+    return batch.records(files_with_open_quotes(batch.records()))
 
 
 def read_csv_lines(spark: SparkSession, files: Sequence[str], known: Collection[str] = ()) -> DataFrame:
-    """The records of a batch of `csv_lines` files, for a table that already has the `known` columns."""
-    reader = spark.read.schema("line string").options(**_WHOLE_LINES)
-    records = (
-        reader.csv([literal_path(file) for file in files])
-        .selectExpr(f"{without_line_end('line')} AS line", *FILE_ORDER_FROM_SCAN)
-        .selectExpr("*", f"{split_fields('line')} AS fields")
-    )
-    return _bind_by_name(records, _headers(spark, files), known, "if(size(fields) != width, line, NULL)")
+    """The records of a batch of `csv_lines` files."""
+    return CsvBatch(spark, files, known).records()
 
 
 def describe_csv_folder(spark: SparkSession, folder: str, expected: Sequence[str]) -> DataFrame:
@@ -87,14 +93,19 @@ def describe_csv_folder(spark: SparkSession, folder: str, expected: Sequence[str
     The folder is scanned once, and each task passes on one row per file.
     """
     text = spark.read.text(literal_path(folder), lineSep="\n", recursiveFileLookup=True)
+    counted = (
+        text.selectExpr("value", *FILE_ORDER_FROM_SCAN)
+        .filter(F.col("value").rlike(_NOT_BLANK))
+        .groupBy(SOURCE_FILE)
+        .agg(F.min_by("value", F.struct(*FILE_ORDER[1:])).alias("first_line"), F.count("*").alias("lines"))
+    )
     # A scan yields nothing for a file without lines, so such files are taken from Spark's listing.
-    listed = frame_of(spark, ((file,) for file in text.inputFiles()), f"{SOURCE_FILE} string")
     files = (
-        stack([_first_lines(text.selectExpr("value", *FILE_ORDER_FROM_SCAN)), listed])
+        stack([counted, listed_files(text).toDF(SOURCE_FILE)])
         .groupBy(F.regexp_replace(SOURCE_FILE, r"^(\w+):///", "$1:/").alias("file"))
         .agg(F.max("first_line").alias("first_line"), F.max("lines").alias("lines"))
     )
-    header = F.expr(f"coalesce({_HEADER_NAMES}, array())")
+    header = F.expr(f"coalesce({split_fields(without_line_end('first_line'))}, array())")
     return files.select(
         "file",
         F.size(header).alias("column_count"),
@@ -104,28 +115,50 @@ def describe_csv_folder(spark: SparkSession, folder: str, expected: Sequence[str
     )
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
-    """Per file, the first of its non-blank lines and their number. Blank is what Spark's CSV reader skips."""
-    return (
-        lines.filter(F.col("value").rlike(r"[^\x00-\x20]"))
-        .groupBy(SOURCE_FILE)
-        .agg(F.min_by("value", F.struct(*FILE_ORDER[1:])).alias("first_line"), F.count("*").alias("lines"))
-    )
+def _single_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """With a separator and a quote that no line holds, the CSV reader gives whole lines, less each file's header."""
+    reader = spark.read.schema("line string").options(header=True, sep=uuid.uuid4().hex, quote="\n", lineSep="\n")
+    return reader.csv(paths).selectExpr(f"{without_line_end('line')} AS record", *FILE_ORDER_FROM_SCAN)
+
 
+def _joined_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The records of files in which quoted fields hold line breaks.
 
-def _headers(spark: SparkSession, files: Sequence[str]) -> list[_Header]:
-    """The names in the header of each file of a batch that has one. Only a file's first split is aggregated."""
-    text = spark.read.text([literal_path(file) for file in files], lineSep="\n")
-    first_lines = _first_lines(text.selectExpr("value", *FILE_ORDER_FROM_SCAN).filter("_source_block = 0"))
-    names = f"if(length(first_line) <= {MAX_HEADER_LENGTH}, {_HEADER_NAMES}, NULL)"
-    found = first_lines.selectExpr(SOURCE_FILE, names, r"if(endswith(first_line, '\r'), '\r\n', '\n')").collect()
-    return [_Header(file, _distinct_names(file, header), line_end) for file, header, line_end in found]
+    Seen from inside a quote, a line either leaves it open or is a stop: it then closes the record properly or breaks
+    it. A quote that runs into a broken stop, or into none, was a stray one and spoils only its own line. The one
+    difficulty is a stop such as a lone quote, which closes if a quote is open and opens one otherwise. Along a run of
+    these the state alternates, so it follows from the last stop whose own outcome is certain.
+    """
+    in_order = Window.partitionBy(SOURCE_FILE).orderBy(*FILE_ORDER[1:])
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+    def latest(sql: str) -> Column:
+        return F.last(F.expr(sql), ignorenulls=True).over(before)
+
+    lines = (
+        spark.read.text(paths, lineSep="\n")
+        .selectExpr("value", *FILE_ORDER_FROM_SCAN)
+        .withColumn("opens", F.expr(csv_text.opens_quote("value")))
+        .withColumn("stops", ~F.expr(csv_text.stays_in_quote("value")))
+        .withColumn("closes", F.expr(csv_text.closes_record("value")))
+        .withColumn("stop_no", F.count_if("stops").over(before))
+        .withColumn("opened", latest("if(opens AND NOT stops, stop_no, NULL)").eqNullSafe(F.col("stop_no")))
+        .withColumn("open_after", F.expr("CASE WHEN NOT closes THEN opens WHEN opened OR NOT opens THEN false END"))
+        .withColumn("phase", latest("if(stops, stop_no + 1 + int(open_after), NULL)"))
+        .withColumn("closed_later", F.bool_or("closes").over(Window.partitionBy(SOURCE_FILE, "stop_no")))
+        .withColumn("continues", F.expr("closed_later AND (opened OR (stop_no + coalesce(phase, 0)) % 2 = 1)"))
+        .filter(F.col("continues") | F.col("value").rlike(_NOT_BLANK))
+        .withColumn("record_no", F.count_if(~F.col("continues")).over(in_order))
+    )
+    parts = F.sort_array(F.collect_list(F.struct(*FILE_ORDER[1:], "value"))).alias("parts")
+    records = lines.filter("record_no > 1").groupBy(SOURCE_FILE, "record_no").agg(parts)
+    record = without_line_end(r"array_join(parts.value, '\n')")
+    first_line = (f"parts[0].{name} AS {name}" for name in FILE_ORDER[1:])
+    return records.selectExpr(f"{record} AS record", SOURCE_FILE, *first_line)
 
 
-def _distinct_names(file: str, names: list[str] | None) -> list[str]:
+def _distinct_names(names: list[str]) -> list[str]:
     """A name belongs to its first occurrence; later ones become `name#2` and so on."""
-    if names is None:
-        raise ValueError(f"the first line of {file} is too long for a header")
     uses = Counter()
     distinct = []
     for name in names:
@@ -134,28 +167,27 @@ def _distinct_names(file: str, names: list[str] | None) -> list[str]:
     return distinct
 
 
-def _bind_by_name(records: DataFrame, headers: list[_Header], known: Collection[str], misfit: str) -> DataFrame:
-    """Turn each record's `fields` into columns. `misfit` is SQL for the text of a record that must be rescued."""
-    names = stored_names((name for header in headers for name in header.names), known)
-    if len({*known, *names.values()}) > MAX_COLUMNS:
-        raise ValueError(f"the headers would widen the table beyond {MAX_COLUMNS} columns")
+def _bind_by_name(records: DataFrame, headers: dict[str, list[str]], known: Collection[str]) -> DataFrame:
+    """Turn each `record` into columns by the header of its file, and rescue it if it does not fit."""
+    names = stored_names((name for header in headers.values() for name in header), known)
 
     def places(header: list[str]) -> list[int | None]:
         return list(map({name: place for place, name in enumerate(header)}.get, names))
 
     layouts = frame_of(
         records.sparkSession,
-        ((file, len(header), places(header)) for file, header, _ in headers),
+        ((file, len(header), places(header)) for file, header in headers.items()),
         f"{SOURCE_FILE} string, width int, places array<int>",
     )
-    reason = f"""CASE sign(size({split_fields(misfit)}) - width)
-        WHEN -1 THEN 'too_few_fields' WHEN 1 THEN 'too_many_fields' ELSE 'broken_quoting'
-    END"""
-    if sum(len(header.file) + 4 * len(names) for header in headers) <= _BROADCAST_BYTES:
+    if sum(len(file) + 4 * len(names) for file in headers) <= _BROADCAST_BYTES:
         layouts = F.broadcast(layouts)
-    return records.join(layouts, SOURCE_FILE, "left").selectExpr(
+    reason = f"""CASE WHEN {csv_text.opens_quote("record")} THEN '{OPEN_QUOTE}'
+        WHEN size(fields) < width THEN 'too_few_fields' WHEN size(fields) > coalesce(width, 0) THEN 'too_many_fields'
+    END"""
+    split = records.withColumn("fields", F.expr(split_fields("record"))).join(layouts, SOURCE_FILE, "left")
+    return split.withColumn(RESCUE_REASON, F.expr(reason)).selectExpr(
         *(f"{empty_as_null(f'get(fields, places[{at}])')} AS {quoted(name)}" for at, name in enumerate(names.values())),
-        f"{misfit} AS {RESCUED_DATA}",
-        f"nvl2({misfit}, {reason}, NULL) AS {RESCUE_REASON}",
+        f"nvl2({RESCUE_REASON}, record, NULL) AS {RESCUED_DATA}",
+        RESCUE_REASON,
         *FILE_ORDER,
     )

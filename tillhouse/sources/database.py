@@ -4,11 +4,18 @@ import logging
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
+from typing import Self
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DateType, NumericType, TimestampType
+
+from tillhouse.functions.names import quoted
+from tillhouse.operators.changes import since
 
 _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}")
+_DIVISIBLE = NumericType | DateType | TimestampType
 
 log = logging.getLogger(__name__)
 
@@ -23,23 +30,59 @@ class Database:
     identifier_quote: str = '"'
 
 
-def read_database_table(spark: SparkSession, database: Database, table: str) -> DataFrame:
-    """A whole table, read over several connections that each take a range of its first integer column.
+@dataclass(frozen=True)
+class TablePath:
+    """A configured path such as `erp/items?mark=changed_at&split=item_id`. Both options may be left out.
+
+    `mark` is a timestamp column by which only new rows are fetched, and `split` divides the read between connections.
+    """
+
+    database: str
+    table: str
+    mark: str | None = None
+    split: str | None = None
+
+    @classmethod
+    def parse(cls, path: str) -> Self:
+        place, _, options = path.partition("?")
+        return cls(*place.partition("/")[::2], **dict(parse_qsl(options)))
 
+
+def read_database_table(
+    spark: SparkSession,
+    database: Database,
+    table: str,
+    split: str | None = None,
+    after: tuple[str, datetime] | None = None,
+) -> DataFrame:
+    """A table, or its rows whose timestamp column lies strictly `after` a mark, which the database itself selects.
+
+    Several connections each take a range of `split`, by default the first number, date or timestamp that varies.
     Spark leaves the outer ranges open and adds nulls to the first, so the division loses and doubles no row.
     """
     if not _TABLE_NAME.fullmatch(table):
         raise ValueError(f"{table} is not usable as the name of a database table")
-    properties = {"fetchsize": "10000", **database.properties}
-    whole = spark.read.jdbc(database.url, table, properties=properties)
-    split = next((field.name for field in whole.schema if isinstance(field.dataType, IntegralType)), None)
-    if split is None:
-        log.warning("%s has no integer column to divide it by, so one connection reads it all", table)
-        return whole
-    quote = database.identifier_quote
-    quoted = quote + split.replace(quote, 2 * quote) + quote
-    extremes = f"(SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {table}) extremes"
-    low, high = spark.read.jdbc(database.url, extremes, properties=properties).first()
-    if low == high:
-        return whole
-    return spark.read.jdbc(database.url, table, split, low, high, database.max_connections, properties=properties)
+
+    def read(source: str, **options: object) -> DataFrame:
+        settings = {"fetchsize": 10_000, **database.properties, **options, "url": database.url, "dbtable": source}
+        return spark.read.format("jdbc").options(**settings).load()
+
+    def identifier(name: str) -> str:
+        quote = database.identifier_quote
+        return quote + name.replace(quote, 2 * quote) + quote
+
+    rows = read(table)
+    wanted = f" WHERE {identifier(after[0])} > {{ts '{after[1].astimezone():%Y-%m-%d %H:%M:%S}'}}" if after else ""
+    divisible = [field.name for field in rows.schema if isinstance(field.dataType, _DIVISIBLE)]
+    for name in [split] if split else divisible:
+        extremes = f"MIN({identifier(name)}) AS lowest, MAX({identifier(name)}) AS highest"
+        low, high = read(f"(SELECT {extremes} FROM {table}{wanted}) extremes").first()
+        if low is not None and isinstance(rows.schema[name].dataType, NumericType):
+            low, high = int(low), int(high)
+        if low != high:
+            ranges = {"partitionColumn": name, "lowerBound": low, "upperBound": high}
+            rows = read(table, **ranges, numPartitions=database.max_connections)
+            break
+    else:
+        log.warning("no column of %s divides its rows, so one connection reads them", table)
+    return since(rows, quoted(after[0]), after[1]) if after else rows

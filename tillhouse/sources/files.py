@@ -3,20 +3,32 @@
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # By default a file stream ignores files dated a week before its newest, as a copied backlog may well be.
 NEVER_TOO_OLD = "36500d"
+_ARRAY_SEQUENCE = "scala.collection.immutable.ArraySeq"
+
+
+class Head(NamedTuple):
+    """A file, its address as a scan's `_metadata.file_path` gives it, and its first line that is not blank."""
+
+    path: str
+    uri: str
+    line: str | None
 
 
 class FileSystem:
     """The Hadoop file system that holds a location, under the session's settings."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._java, self._settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+        self._path = self._class("org.apache.hadoop.fs.Path")
+        self._system = self._path(location).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -25,7 +37,30 @@ class FileSystem:
         """The sorted names of a folder's entries; none if it doesn't exist."""
         if not self.exists(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+        return sorted(path.rpartition("/")[2] for path in self._paths_of(self._system.listStatus(self._path(folder))))
+
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The sorted paths below a folder that match a glob."""
+        found = self._paths_of(self._system.globStatus(self._path(f"{literal_path(folder)}/{pattern}")))
+        return sorted("/".join([folder, *path.split("/")[-1 - pattern.count("/") :]]) for path in found)
+
+    def head(self, file: str, most: int) -> Head:
+        """Read no further than needed. The line is empty if all are blank, and None if `most` characters hold none."""
+        codecs, scanner = self._text_readers
+        path = self._system.makeQualified(self._path(file))
+        stream, codec = self._system.open(path), codecs.getCodec(path)
+        with closing(scanner(codec.createInputStream(stream) if codec else stream, "UTF-8")) as text:
+            start = text.findWithinHorizon(r"\A\x{FEFF}?[\x00-\x20]*+[^\n]*+", most) or ""
+            if failure := text.ioException():
+                raise OSError(f"cannot read {file}: {failure.toString()}")
+        line = start.removeprefix("\ufeff").rpartition("\n")[2].removesuffix("\r")
+        uri = re.sub(r"^(\w+):///", r"\1:/", path.toUri().toString())
+        return Head(file, uri, None if len(start) >= most else line if max(line, default="") > " " else "")
+
+    def parquet_schema(self, file: str) -> str:
+        """The schema in a Parquet file's footer, as text."""
+        footer = self._class("org.apache.parquet.hadoop.ParquetFileReader").readFooter(self._settings, self._path(file))
+        return footer.getFileMetaData().getSchema().toString()
 
     def size(self, path: str) -> int:
         """The bytes at and below a path."""
@@ -48,6 +83,30 @@ class FileSystem:
         if not self.names_in(folder):
             self._system.delete(self._path(folder), False)
 
+    def _class(self, name: str):
+        return getattr(self._java, name)
+
+    @cached_property
+    def _text_readers(self) -> tuple:
+        codecs = self._class("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
+        return codecs, self._class("java.util.Scanner")
+
+    @cached_property
+    def _listers(self) -> tuple:
+        return self._class("org.apache.hadoop.fs.FileUtil").stat2Paths, self._class(_ARRAY_SEQUENCE).unsafeWrapArray
+
+    def _paths_of(self, statuses) -> list[str]:
+        """The paths of a listing, joined in the JVM so that they cross to Python in one call."""
+        to_paths, to_sequence = self._listers
+        return list(filter(None, to_sequence(to_paths(statuses)).mkString("\0").split("\0")))
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The files that Spark has listed for a scan, empty ones too, as a frame. They never leave the JVM."""
+    spark = scan.sparkSession
+    files = getattr(spark._jvm, _ARRAY_SEQUENCE).unsafeWrapArray(scan._jdf.inputFiles())
+    return DataFrame(spark._jsparkSession.createDataset(files, spark._jvm.Encoders.STRING()).toDF(), spark)
+
 
 def literal_path(path: str) -> str:
     """The path as Spark's readers need it, which would otherwise take brackets and stars for a pattern."""

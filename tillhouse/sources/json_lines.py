@@ -3,12 +3,11 @@
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.functions import json_text
 from tillhouse.functions.names import quoted, stored_names
 from tillhouse.sources.files import literal_path
-from tillhouse.sources.landed import FILE_ORDER_FROM_SCAN, MAX_COLUMNS, RESCUE_REASON, RESCUED_DATA
+from tillhouse.sources.landed import FILE_ORDER_FROM_SCAN, RESCUE_REASON, RESCUED_DATA
 
 
 def read_json_lines(
@@ -18,14 +17,10 @@ def read_json_lines(
     keys: Sequence[str] = (),
     nested: Collection[str] = (),
 ) -> DataFrame:
-    """The records of a batch of files, as `parse_json_lines` gives them.
-
-    Without `keys` they are learned from the files. Keys that would widen a table with the `known` columns
-    beyond `MAX_COLUMNS` are rescued instead, rarest first.
-    """
+    """The records of a batch of files, as `parse_json_lines` gives them. Without `keys`, all are learned."""
     text = spark.read.text([literal_path(file) for file in files])
     lines = text.selectExpr("value AS _line", *FILE_ORDER_FROM_SCAN)
-    return parse_json_lines(lines, "_line", keys or _learn_keys(text, known), nested, known)
+    return parse_json_lines(lines, "_line", keys or _learn_keys(text), nested, known)
 
 
 def parse_json_lines(
@@ -51,9 +46,5 @@ def parse_json_lines(
     )
 
 
-def _learn_keys(text: DataFrame, known: Collection[str]) -> list[str]:
-    uses = text.selectExpr(f"explode({json_text.members('value')}.key) AS key").groupBy("key").count()
-    is_known = F.col("key").isin(list(known))
-    commonest = [row.key for row in uses.orderBy(is_known.desc(), F.desc("count"), "key").take(MAX_COLUMNS)]
-    new = [key for key in commonest if key not in known]
-    return [key for key in commonest if key in known] + new[: max(MAX_COLUMNS - len(known), 0)]
+def _learn_keys(text: DataFrame) -> list[str]:
+    return sorted(key for (key,) in text.selectExpr(f"explode({json_text.members('value')}.key)").distinct().collect())

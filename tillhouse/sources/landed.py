@@ -2,11 +2,12 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from tillhouse.functions.names import quoted, stored_names, text_literal
+from tillhouse.sources.files import literal_path
 
 # Input that fits no column, and why. Both are null for a record that fits.
 RESCUED_DATA = "_rescued_data"
@@ -21,9 +22,6 @@ FILE_ORDER_FROM_SCAN = (
     "monotonically_increasing_id() AS _source_row",
 )
 
-# A wider record is taken for a file without a header, or for data used as keys.
-MAX_COLUMNS = 1000
-
 
 def under_stored_names(records: DataFrame, known: Collection[str], lineage: Sequence[str] = ()) -> DataFrame:
     """Typed records, named for a table with the `known` columns, and with nothing rescued."""
@@ -34,6 +32,13 @@ def under_stored_names(records: DataFrame, known: Collection[str], lineage: Sequ
     )
 
 
+def rescue_files(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Every line of files that cannot be read as records, as rescued data."""
+    lines = spark.read.text([literal_path(file) for file in files], lineSep="\n")
+    rescued = f"make_valid_utf8(value) AS {RESCUED_DATA}", f"'unusable_file' AS {RESCUE_REASON}"
+    return lines.selectExpr(*rescued, *FILE_ORDER_FROM_SCAN)
+
+
 def rescue_changed_types(records: DataFrame, known: StructType) -> DataFrame:
     """Move the values of columns that a table holds with another type into the rescued data, as JSON."""
     types = {field.name: field.dataType for field in known}
@@ -45,7 +50,7 @@ def rescue_changed_types(records: DataFrame, known: StructType) -> DataFrame:
     return records.withColumns(
         {
             RESCUED_DATA: F.when(has_misfit, as_json).otherwise(F.col(RESCUED_DATA)),
-            RESCUE_REASON: F.when(has_misfit, "changed_type").otherwise(F.col(RESCUE_REASON)),
+            RESCUE_REASON: F.coalesce(RESCUE_REASON, F.when(has_misfit, "changed_type")),
             **{name: F.lit(None).cast(types[name]) for name in misfits},
         }
     )

@@ -1,24 +1,38 @@
 """Parquet files, with the types and nesting that they carry."""
 
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, TimestampNTZType, TimestampType
 
-from tillhouse.sources.files import literal_path
-from tillhouse.sources.landed import FILE_ORDER_FROM_SCAN, under_stored_names
+from tillhouse.operators.dedupe import stack
+from tillhouse.run import for_each_file
+from tillhouse.sources.files import FileSystem, literal_path
+from tillhouse.sources.landed import FILE_ORDER_FROM_SCAN, rescue_changed_types, under_stored_names
+from tillhouse.sources.literals import frame_of
 
 
-def scan_parquet(spark: SparkSession, paths: Sequence[str], merge_schemas: bool = False) -> DataFrame:
-    """Read Parquet files or folders, taking timestamps that were stored without a zone as UTC."""
+def scan_parquet(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read Parquet files or folders of one schema, taking timestamps that were stored without a zone as UTC."""
     paths = [literal_path(path) for path in paths]
-    carried = spark.read.parquet(*paths, mergeSchema=merge_schemas).schema
-    return spark.read.schema(_in_utc(carried)).parquet(*paths)
-
-
-def read_parquet(spark: SparkSession, files: Sequence[str], known: Collection[str] = ()) -> DataFrame:
-    """The records of a batch of files, for a table that already has the `known` columns."""
-    return under_stored_names(scan_parquet(spark, files, merge_schemas=True), known, FILE_ORDER_FROM_SCAN)
+    return spark.read.schema(_in_utc(spark.read.parquet(*paths).schema)).parquet(*paths)
+
+
+def read_parquet(spark: SparkSession, files: Sequence[str], known: StructType) -> DataFrame:
+    """The records of a batch of files, for a table that already has the `known` columns.
+
+    Files are read in groups of one schema. The first file with a column fixes its type, and values of another type
+    are rescued, just as if each file had been a batch of its own.
+    """
+    alike = defaultdict(list)
+    for file, schema in zip(files, for_each_file(FileSystem(spark, files[0]).parquet_schema, files)):
+        alike[schema].append(file)
+    records = frame_of(spark, [], known)
+    for group in alike.values():
+        named = under_stored_names(scan_parquet(spark, group), records.columns, FILE_ORDER_FROM_SCAN)
+        records = stack([records, rescue_changed_types(named, records.schema)])
+    return records
 
 
 def _in_utc(data_type: DataType) -> DataType:

@@ -1,41 +1,47 @@
 """Tables as folders of numbered Parquet outputs.
 
-    <root>/silver/orders/00000001-snapshot/          all rows
-    <root>/silver/orders/00000002-changes/           upserts and deletes on top of them
-    <root>/bronze/orders/00000001-append-<batch>/    further rows
-
-Every write is one ordinary Spark job into a new folder, and counts once Spark has marked it `_SUCCESS`. A job
-that stops halfway therefore changes nothing, and a job may read the table that it is replacing. Nothing is
-overwritten or deleted. A table takes one writer at a time.
+    <root>/silver/orders/00000001-snapshot/                  all rows
+    <root>/silver/orders/00000002-ranges/_keys_from=<key>/   all rows of each key range that a merge rewrote
+    <root>/bronze/orders/00000001-append-<batch>/            further rows
+
+Every write is one ordinary Spark job into a new folder, and counts once it is marked `_SUCCESS`. A job that stops
+halfway therefore changes nothing, and a job may read the table that it is replacing. The next attempt takes the same
+number with a suffix, so only the newest folder can be unfinished. A read is a plain scan. Nothing is overwritten or
+deleted. A table takes one writer at a time.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.changes import DELETED, apply_changes
-from tillhouse.operators.dedupe import first_per_key, stack
+from tillhouse.functions.names import quoted
+from tillhouse.operators import key_ranges
+from tillhouse.operators.changes import DELETED, rows_for_keys
+from tillhouse.operators.dedupe import stack
+from tillhouse.operators.joins import is_small, join_nulls_equal
+from tillhouse.operators.key_ranges import LOWEST, RANGE
+from tillhouse.run import in_parallel
 from tillhouse.sources.files import FileSystem, is_plain_name, literal_path
 from tillhouse.sources.literals import frame_of
 from tillhouse.sources.scratch import scratch_path
 
-SNAPSHOT, APPEND, CHANGES = "snapshot", "append", "changes"
-
-# A merge rewrites the table only when the changes on top of it have reached this share of its bytes, or this
-# many folders. Otherwise its cost follows the size of the batch.
-MAX_CHANGE_SHARE = 0.5
-MAX_CHANGE_FOLDERS = 100
+SNAPSHOT, APPEND, RANGES = "snapshot", "append", "ranges"
+LAYERS = ("bronze", "silver", "reject", "dropped", "gold", "control", "audit", "monitoring")
+# A merge splits the key ranges that have grown beyond this. A smaller table is one range, and is replaced whole.
+RANGE_BYTES = 256 * 1024**2
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-_FOLDER_NAME = re.compile(rf"(\d{{8}})-({SNAPSHOT}|{APPEND}|{CHANGES})(?:-(.+))?")
+_FOLDER_NAME = re.compile(rf"(\d{{8}})(?:\.(\d+))?-({SNAPSHOT}|{APPEND}|{RANGES})(?:-(.+))?")
 
 
 class _Output(NamedTuple):
     number: int
+    attempt: int
     kind: str
     batch: str | None
     path: str
@@ -44,70 +50,72 @@ class _Output(NamedTuple):
 class Table:
     """A stored table. Writes that name a `batch` happen once, however often that batch is replayed."""
 
-    def __init__(self, spark: SparkSession, path: str, files: FileSystem | None = None):
+    def __init__(self, spark: SparkSession, path: str, files: FileSystem | None = None, range_bytes: int = RANGE_BYTES):
         self.spark = spark
         self.path = path
         self._files = files or FileSystem(spark, path)
+        self._range_bytes = range_bytes
         self._schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
-        return self._newest() is not None
+        return bool(self._outputs())
 
     def schema(self) -> StructType:
-        """The columns, found without listing the table's older files; none if there is no table yet."""
-        newest = self._newest()
-        return StructType([field for field in self._schema_of(newest) if field.name != DELETED] if newest else [])
+        """The columns of the newest output, which is the widest; none if there is no table yet."""
+        return self._schema_of(outputs[-1]) if (outputs := self._outputs()) else StructType()
 
     def read(self) -> DataFrame:
         """The rows as they are now. The frame keeps showing them after later writes."""
-        base, changes = self._live()
-        if not base:
-            raise FileNotFoundError(f"no table at {self.path}")
-        if not changes:
-            return self._scan(base)
-        latest = self._scan(changes)
-        keys = latest.schema[DELETED].metadata["keys"]
-        if len(changes) > 1:
-            numbered = latest.withColumn("_output", F.col("_metadata.file_path"))
-            latest = first_per_key(numbered, keys, [F.desc("_output")]).drop("_output")
-        return apply_changes(self._scan(base), latest, keys)
+        return self._scan(chain(*self._ranges().values()))
+
+    def near(self, batch: DataFrame, key: str) -> DataFrame:
+        """The rows of the ranges in which the batch's values of the leading merge key lie."""
+        ranges = self._ranges()
+        return self._scan(chain(*map(ranges.get, key_ranges.touched(batch, key, list(ranges)))))
+
+    def rows_for(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose merge keys, or the leading ones, occur in the batch. Other ranges are not even listed."""
+        return rows_for_keys(self.near(batch, keys[0]), batch, keys)
 
     def version(self) -> int:
         """A number that grows with every write; 0 before the first."""
-        return newest.number if (newest := self._newest()) else 0
+        return outputs[-1].number if (outputs := self._outputs()) else 0
 
     def appended_since(self, version: int) -> DataFrame:
         """The rows that were appended after the table had this version. Older files are not even listed."""
-        later = [output for output in self._outputs() if output.number > version and self._is_complete(output)]
-        return self._scan(later) if later else frame_of(self.spark, [], self.schema())
+        return self._scan(output.path for output in self._outputs() if output.number > version)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Replace rows and schema, and return what was stored."""
-        return self._scan([self._write(rows, SNAPSHOT)])
+        return self._rows_of(self._written(batch) or self._finish(self._write(rows, SNAPSHOT, batch)))
+
+    def append(
+        self, rows: DataFrame, batch: str | None = None, revise: Callable[[DataFrame], DataFrame | None] | None = None
+    ) -> DataFrame:
+        """Add rows and return them as stored. New columns widen the table; older rows read null there.
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Add rows and return them as stored. New columns widen the table; older rows read null there."""
+        `revise` sees the written rows before they count, and may return others to store in their place.
+        """
         if done := self._written(batch):
-            return self._scan([done])
-        if newest := self._newest():
-            if newest.kind == CHANGES:
-                raise ValueError(f"{self.path} is kept by merges; merge the rows instead of appending them")
-            rows = stack([self._scan([newest]).limit(0), rows])
-        return self._scan([self._write(rows, APPEND, batch)])
+            return self._rows_of(done)
+        output = self._write(stack([self._scan([]), rows]) if self.exists() else rows, APPEND, batch)
+        if revise and (revised := revise(self._rows_of(output))) is not None:
+            return self.append(revised, batch)
+        return self._rows_of(self._finish(output))
 
     def merge(self, changes: DataFrame, keys: Sequence[str], batch: str | None = None) -> None:
-        """Upsert `changes`, one row per key; a row whose optional `DELETED` flag is set removes its key."""
+        """Upsert `changes`, one row per key; a row whose optional `DELETED` flag is set removes its key.
+
+        The ranges of the first key that the changes touch are written anew, and all merges of a table must lead
+        with the same key. `changes` is read several times, so it should be cached or stored.
+        """
         if self._written(batch):
             return
-        if DELETED not in changes.columns:
-            changes = changes.withColumn(DELETED, F.lit(False))
-        base, earlier = self._live()
-        if not base:
-            self._write(changes.filter(~F.col(DELETED)).drop(DELETED), SNAPSHOT, batch)
-        elif earlier and self._outgrown(base, earlier):
-            self._write(apply_changes(self.read(), changes, keys).sortWithinPartitions(*keys), SNAPSHOT, batch)
-        else:
-            self._write(changes.withMetadata(DELETED, {"keys": list(keys)}), CHANGES, batch)
+        upserts = changes.filter(~F.col(DELETED)).drop(DELETED) if DELETED in changes.columns else changes
+        if not self.exists():
+            self.replace(upserts, batch)
+        elif not changes.isEmpty():
+            self._rewrite_ranges(changes.select(*map(quoted, keys)), upserts, batch)
 
     def adopt(self, folder: str, schema: StructType, kind: str, batch: str | None) -> None:
         """Take over Parquet files that were just written elsewhere. No folder stands for no rows."""
@@ -116,69 +124,124 @@ class Table:
         if self._files.exists(folder):
             output = self._next_output(kind, batch)
             self._files.move(folder, output.path)
-            self._files.touch(f"{output.path}/_SUCCESS")
             self._schemas[output.path] = schema
+            self._finish(output)
         elif kind == SNAPSHOT or not self.exists():
-            self._write(frame_of(self.spark, [], schema), kind, batch)
+            self._finish(self._write(frame_of(self.spark, [], schema), kind, batch))
 
     def superseded(self) -> list[str]:
-        """The folders before the last snapshot, which a retention job may remove once nobody reads them."""
-        base, _ = self._live()
-        return [output.path for output in self._outputs() if base and output.number < base[0].number]
+        """The folders that no read uses any more, which a retention job may remove once older readers are done."""
+        version = self.version()
+        used = set(chain(*self._ranges().values())) if version else set()
+        whole = [output.path for output in self._attempts() if output.kind != RANGES and output.number <= version]
+        return [folder for folder in (*whole, *self._range_folders(self._outputs())) if folder not in used]
+
+    def _rewrite_ranges(self, changed_keys: DataFrame, upserts: DataFrame, batch: str | None) -> None:
+        keys, ranges, few = changed_keys.columns, self._ranges(), is_small(changed_keys)
+        touched = {bound: ranges[bound] for bound in key_ranges.touched(changed_keys, keys[0], list(ranges))}
+        stored = self._scan(chain(*touched.values()))
+        kept = join_nulls_equal(stored, F.broadcast(changed_keys) if few else changed_keys, keys, "left_anti")
+        bounds = sorted({*touched, *self._cuts(touched.values(), keys[0])})
+        if len(ranges) == len(bounds) == 1:
+            self.replace(stack([kept, upserts]), batch)
+            return
+        kept, upserts = (key_ranges.with_range(rows, keys[0], bounds) for rows in (kept, upserts))
+        # Unless a shuffle or a split has mixed them, the kept rows go straight from their files to those of the range.
+        if not few or len(bounds) > len(touched):
+            kept = kept.hint("rebalance", RANGE)
+        rows = stack([kept, upserts.hint("rebalance", RANGE)])
+        output = self._write(rows, RANGES, batch)
+        for emptied in {f"{RANGE}={bound}" for bound in bounds}.difference(self._files.names_in(output.path)):
+            rows.drop(RANGE).limit(0).write.parquet(f"{output.path}/{emptied}")
+        self._finish(output)
+
+    def _cuts(self, ranges: Iterable[list[str]], key: str) -> list[int]:
+        """Further bounds that bring the overgrown ones among some ranges down to half the limit."""
+        sizes = ((folders, sum(map(self._files.size, folders))) for folders in ranges)
+        overgrown = {tuple(folders): size for folders, size in sizes if size > self._range_bytes}
+        parts = 2 * sum(overgrown.values()) // self._range_bytes
+        return key_ranges.cuts(self._scan(chain(*overgrown)), key, parts) if overgrown else []
+
+    def _attempts(self) -> list[_Output]:
+        names = filter(None, map(_FOLDER_NAME.fullmatch, self._files.names_in(self.path)))
+        found = (_Output(int(name[1]), int(name[2] or 0), name[3], name[4], f"{self.path}/{name[0]}") for name in names)
+        return sorted(found, key=lambda output: output[:2])
 
     def _outputs(self) -> list[_Output]:
-        names = filter(None, map(_FOLDER_NAME.fullmatch, self._files.names_in(self.path)))
-        return [_Output(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in names]
+        """The finished outputs. This takes one listing and one probe, however many there are."""
+        outputs = list({output.number: output for output in self._attempts()}.values())
+        return outputs if outputs and self._files.exists(f"{outputs[-1].path}/_SUCCESS") else outputs[:-1]
 
-    def _is_complete(self, output: _Output) -> bool:
-        return self._files.exists(f"{output.path}/_SUCCESS")
+    def _written(self, batch: str | None) -> _Output | None:
+        return next((output for output in self._outputs() if output.batch == batch), None) if batch else None
 
-    def _newest(self) -> _Output | None:
-        return next(filter(self._is_complete, reversed(self._outputs())), None)
+    def _ranges(self) -> dict[int, list[str]]:
+        """The newest folders of each key range, by its lower bound. A snapshot and its appends are a single range."""
+        if not (outputs := self._outputs()):
+            raise FileNotFoundError(f"no table at {self.path}")
+        live = outputs[max((at for at, output in enumerate(outputs) if output.kind == SNAPSHOT), default=0) :]
+        ranges = {LOWEST: [output.path for output in live if output.kind != RANGES]}
+        ranges |= {int(folder.rpartition("=")[2]): [folder] for folder in self._range_folders(live)}
+        return dict(sorted(ranges.items()))
 
-    def _written(self, batch: str | None) -> _Output | None:
-        attempts = [output for output in self._outputs() if output.batch == batch] if batch else []
-        return next(filter(self._is_complete, attempts), None)
-
-    def _live(self) -> tuple[list[_Output], list[_Output]]:
-        """From the last snapshot on: the outputs that hold rows, and those that hold changes."""
-        base, changes = [], []
-        for output in filter(self._is_complete, reversed(self._outputs())):
-            (changes if output.kind == CHANGES else base).insert(0, output)
-            if output.kind == SNAPSHOT:
-                break
-        return base, changes
-
-    def _outgrown(self, base: list[_Output], changes: list[_Output]) -> bool:
-        base_size, changes_size = (sum(self._files.size(output.path) for output in side) for side in (base, changes))
-        return len(changes) >= MAX_CHANGE_FOLDERS or changes_size >= MAX_CHANGE_SHARE * base_size
+    def _range_folders(self, outputs: list[_Output]) -> list[str]:
+        """Oldest first."""
+        merges = {output.path for output in outputs if output.kind == RANGES}
+        found = self._files.matching(self.path, f"*-{RANGES}*/{RANGE}=*") if merges else []
+        return [folder for folder in found if folder.rpartition("/")[0] in merges]
 
     def _schema_of(self, output: _Output) -> StructType:
         if output.path not in self._schemas:
-            self._schemas[output.path] = self.spark.read.parquet(literal_path(output.path)).schema
+            folder = self._range_folders([output])[0] if output.kind == RANGES else output.path
+            self._schemas[output.path] = self.spark.read.parquet(literal_path(folder)).schema
         return self._schemas[output.path]
 
-    def _scan(self, outputs: list[_Output]) -> DataFrame:
-        """Read outputs under the schema of the newest, which is the widest."""
-        paths = [literal_path(output.path) for output in outputs]
-        return self.spark.read.schema(self._schema_of(outputs[-1])).parquet(*paths)
+    def _scan(self, folders: Iterable[str], schema: StructType | None = None) -> DataFrame:
+        paths, schema = list(map(literal_path, folders)), schema or self.schema()
+        return self.spark.read.schema(schema).parquet(*paths) if paths else frame_of(self.spark, [], schema)
+
+    def _rows_of(self, output: _Output) -> DataFrame:
+        return self._scan([output.path], self._schema_of(output))
 
     def _next_output(self, kind: str, batch: str | None) -> _Output:
-        number = max((output.number for output in self._outputs()), default=0) + 1
-        return _Output(number, kind, batch, f"{self.path}/{number:08d}-{kind}" + (f"-{batch}" if batch else ""))
+        newest = self._outputs()[-1:]
+        if kind == APPEND and newest and newest[0].kind == RANGES:
+            raise ValueError(f"{self.path} is kept by merges; merge the rows instead of appending them")
+        number = newest[0].number + 1 if newest else 1
+        attempt = max((output.attempt + 1 for output in self._attempts() if output.number == number), default=0)
+        name = f"{number:08d}" + (f".{attempt}" if attempt else "") + f"-{kind}" + (f"-{batch}" if batch else "")
+        return _Output(number, attempt, kind, batch, f"{self.path}/{name}")
+
+    def _write(self, rows: DataFrame, kind: str, batch: str | None) -> _Output:
+        output, partitions = self._next_output(kind, batch), [RANGE] if kind == RANGES else []
+        rows.write.option(_MARK_SUCCESS, "false").partitionBy(*partitions).parquet(output.path)
+        self._schemas[output.path] = StructType([field for field in rows.schema if field.name not in partitions])
+        return output
 
-    def _write(self, rows: DataFrame, kind: str, batch: str | None = None) -> _Output:
-        output = self._next_output(kind, batch)
-        rows.write.option(_MARK_SUCCESS, "true").parquet(output.path)
-        self._schemas[output.path] = rows.schema
+    def _finish(self, output: _Output) -> _Output:
+        self._files.touch(f"{output.path}/_SUCCESS")
         return output
 
 
+class Tally:
+    """A stored count of finished jobs. A job that starts again after a stop finds the same number as before."""
+
+    def __init__(self, files: FileSystem, folder: str):
+        self._files, self._folder = files, folder
+
+    def count(self) -> int:
+        return sum(name.isdigit() for name in self._files.names_in(self._folder))
+
+    def add_one(self) -> None:
+        self._files.touch(f"{self._folder}/{self.count()}")
+
+
 class Store:
     """All tables and stream checkpoints of one lakehouse, below one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES):
         self.spark = spark
+        self._range_bytes = range_bytes
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, self.root)
         self._tables: dict[tuple[str, str], Table] = {}
@@ -191,7 +254,7 @@ class Store:
     def table(self, layer: str, name: str) -> Table:
         if not is_plain_name(name):
             raise ValueError(f"{name} is not usable as a table name")
-        table = Table(self.spark, f"{self.root}/{layer}/{name}", self._files)
+        table = Table(self.spark, f"{self.root}/{layer}/{name}", self._files, self._range_bytes)
         return self._tables.setdefault((layer, name), table)
 
     def read(self, layer: str, name: str) -> DataFrame:
@@ -201,6 +264,22 @@ class Store:
         """The tables that a layer holds."""
         return [name for name in self._files.names_in(f"{self.root}/{layer}") if self.table(layer, name).exists()]
 
+    def register_views(self, layers: Iterable[str] = LAYERS) -> None:
+        """Let `spark.sql` read each table, as it is now, as `<layer>_<name>`, and a gold table by its bare name too."""
+
+        def register(table: tuple[str, str]) -> None:
+            layer, name = table
+            rows = self.read(layer, name)
+            for view in (f"{layer}_{name}", *([name] if layer == "gold" else [])):
+                rows.createOrReplaceTempView(quoted(view))
+
+        in_parallel(self.spark, register, [(layer, name) for layer in layers for name in self.names(layer)])
+
+    def sql(self, select: str) -> DataFrame:
+        """Answer SQL that names stored tables as `register_views` does. Nothing is loaded or written."""
+        self.register_views()
+        return self.spark.sql(select)
+
     def route(
         self, rows: DataFrame, by: str, layers: Mapping[str, str], name: str, kind: str, batch: str | None = None
     ) -> None:
@@ -217,3 +296,6 @@ class Store:
 
     def checkpoint(self, stream: str) -> str:
         return f"{self.root}/checkpoints/{stream}"
+
+    def tally(self, name: str) -> Tally:
+        return Tally(self._files, self.checkpoint(f"finished/{name}"))

@@ -55,7 +55,7 @@ def for_new_files(
     """
 
     def handle_batch(listing: DataFrame, batch: str) -> None:
-        if files := sorted(row.path for row in listing.collect()):
+        if files := [path for _, path in sorted(listing.collect())]:
             handle(listing.sparkSession, files, batch)
 
     reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
@@ -63,4 +63,5 @@ def for_new_files(
     # By default Spark looks up each file of a batch in a task of its own.
     lookup_tasks = spark.sparkContext.defaultParallelism
     with preferring(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", lookup_tasks):
-        drain(reader.load(literal_path(folder)).select("path"), checkpoint, handle_batch)
+        listing = reader.load(literal_path(folder)).selectExpr("unix_millis(modificationTime)", "path")
+        drain(listing, checkpoint, handle_batch)

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import money
 from tillhouse.functions.times import utc_date
-from tillhouse.operators.changes import DELETED, rows_for_keys
 from tillhouse.operators.dedupe import stack
 from tillhouse.operators.rules import VALID
 from tillhouse.plans import cleaning, gold, silver
 from tillhouse.plans.feeds import ORDERS
 from tillhouse.run import Run
-from tillhouse.sources.scratch import cached
+from tillhouse.sources.scratch import cached, materialize
 from tillhouse.sources.tables import Store, Table
 from tillhouse.streaming.drain import drain
 
@@ -45,7 +44,7 @@ def keep_daily_sales(store: Store, records: DataFrame, products: DataFrame, cust
             if not ledger.exists():
                 _book(summary, ledger, offered, [_signed(offered, "sale", 1)], batch)
                 return
-            held = rows_for_keys(ledger.read(), offered, ["order_id"])
+            held = ledger.rows_for(offered, ["order_id"])
             held = held.select("order_id", F.col("seq").alias("held_seq"), F.col("sale").alias("displaced"))
             winners = offered.join(held, "order_id", "left").filter("held_seq IS NULL OR seq < held_seq")
             with cached(winners):
@@ -70,7 +69,11 @@ def monitor_feed(store: Store, records: DataFrame) -> DataFrame:
         F.count_if(F.datediff("landing_date", "order_date") > 1).alias("late_rows"),
     )
     monitor = store.table("monitoring", "order_feed")
-    drain(counts, store.checkpoint("order_feed"), lambda rows, batch: monitor.merge(rows, MONITOR_KEYS), "update")
+
+    def update(rows: DataFrame, batch: str) -> None:
+        monitor.merge(materialize(rows), MONITOR_KEYS)
+
+    drain(counts, store.checkpoint("order_feed"), update, "update")
     return monitor.read()
 
 
@@ -107,8 +110,6 @@ def _summed(rows: DataFrame) -> DataFrame:
 
 def _book(summary: Table, ledger: Table, winners: DataFrame, moves: list[DataFrame], batch: str) -> None:
     """The summary goes first: a replay must still find the ledger that the moves were worked out against."""
-    with cached(_summed(stack(moves))) as change:
-        if summary.exists():
-            change = _summed(stack([change, rows_for_keys(summary.read(), change, SALES_KEYS)]))
-        summary.merge(change.withColumn(DELETED, F.col("total_orders") == 0), SALES_KEYS, batch)
+    earlier = [summary.read()] if summary.exists() else []
+    summary.replace(_summed(stack([*earlier, *moves])).filter("total_orders != 0"), batch)
     ledger.merge(winners, ["order_id"], batch)
