@@ -89,7 +89,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, s
     """The rows that `find_contamination` does not mark, unchanged."""
     clean = documents.unused_name(docs, "clean")
     overlaps = _overlaps(docs, benchmark, window, substitutions)
-    return documents.attach(docs, overlaps, lambda found: F.struct(found.isNull().alias(clean))).filter(clean).drop(clean)
+    marked = documents.attach(docs, overlaps, lambda found: F.struct(found.isNull().alias(clean)))
+    return marked.filter(clean).drop(clean)
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, substitutions: int) -> DataFrame:

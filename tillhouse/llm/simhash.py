@@ -102,7 +102,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, blocks: int) -> D
     residents = _listed(documents.map_batches(fingerprints, homes, "anchor long, resident long"))
     # Spark sizes partitions by their input, which the visits multiply.
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    visitors = documents.map_batches(fingerprints.repartition(tasks, "fingerprint"), visits, "anchor long, visitor long")
+    spread = fingerprints.repartition(tasks, "fingerprint")
+    visitors = documents.map_batches(spread, visits, "anchor long, visitor long")
     met = lookup(visitors, residents, ["anchor"]).filter(F.exists("residents", is_close))
     close = met.select("visitor", F.filter("residents", is_close).alias("close"))
     return documents.map_batches(close, partial(map, _stars), "a long, b long")
