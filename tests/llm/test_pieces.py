@@ -59,6 +59,12 @@ def test_a_unigram_model_gets_its_likeliest_encoding(spark, tmp_path, chunk_char
         assert sum(processor.get_score(own)) == sum(processor.get_score(expected))
 
 
+def test_verifying_shows_the_texts_that_the_model_cannot_restore(spark):
+    docs = corpus(spark, [None, "short", "a▁b", "longer than a chunk", "longer▁than a chunk"])
+    encoded = encode_pieces(docs, piece_model_path(), 8, verify=True)
+    assert by_id(encoded, "round_trip") == [True, True, False, True, False]
+
+
 @pytest.mark.parametrize("length", [1, 2, 3, 8, 13])
 def test_the_scan_finds_a_best_path(length):
     chance = np.random.default_rng(length)

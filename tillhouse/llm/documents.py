@@ -19,6 +19,7 @@ KEY_SCHEMA = "doc long, version long"
 NO_ID = 2**63 - 1
 # Texts are worked on in lots of about this size, which bounds a task's arrays whatever Spark's batch size is.
 LOT_BYTES = 2 * 1024**2
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -108,6 +109,9 @@ def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
 
 
 def _prepare_workers(spark: SparkSession) -> None:
+    # A worker holds a whole batch and its result, so batches are kept to a few lots unless the user has sized them.
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * LOT_BYTES)
     environment = spark.sparkContext.environment
     # A lot's arrays live too briefly to repay the clearing of huge pages.
     environment.setdefault("NUMPY_MADVISE_HUGEPAGE", "0")

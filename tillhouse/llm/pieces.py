@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +26,12 @@ _STATES = "array<struct<piece: int, overhang: int>>"
 _CHUNKS_SCHEMA = f"chunks array<struct<text: string, length: int, entries: {_STATES}, exits: {_STATES}>>"
 
 
-def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = 32_768) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = 32_768, verify: bool = False) -> DataFrame:
     """Add the `token_ids` of each text under a BPE or unigram model with byte fallback.
 
     They are the ids that SentencePiece itself gives, except that a unigram model may choose another of several equally
-    likely encodings. `chunk_chars` affects only the cost: longer texts are encoded in chunks of that length.
+    likely encodings. `chunk_chars` affects only the cost: longer texts are encoded in chunks of that length. With
+    `verify` the ids are decoded again at once, and `round_trip` says whether that gives exactly the text.
 
     Null and empty texts have no ids. Null ids, repeated rows, clashing columns and empty tables follow the rules of
     `tillhouse.llm`.
@@ -39,9 +41,21 @@ def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = 32_768) -
     model = _shared_model(docs, model_path)
     is_giant = F.length(documents.text()) > chunk_chars
     ordinary, giants = docs.filter(~is_giant), docs.filter(is_giant)
-    encoded = documents.with_text_results(ordinary, lambda texts: _codec(model).encode(texts), "token_ids array<int>")
     scanned = _encode_in_chunks(documents.keyed_texts(giants), model, chunk_chars)
-    return encoded.union(documents.attach(giants, scanned, lambda found: found))
+    giants = documents.attach(giants, scanned, lambda found: found)
+
+    def check(texts: pa.Array, ids: pa.ListArray) -> Columns:
+        return {"round_trip": pc.equal(pa.array(_codec(model).decode(ids)["bytes"]), texts.cast(pa.binary()))}
+
+    def encode(texts: pa.Array) -> Columns:
+        encoded = _codec(model).encode(texts)
+        return encoded | check(texts, encoded["token_ids"]) if verify else encoded
+
+    if verify:
+        checked = documents.lot_function(docs.sparkSession, check, "round_trip boolean")
+        giants = documents.with_fields(giants, checked(documents.text(), "token_ids"))
+    schema = "token_ids array<int>, round_trip boolean" if verify else "token_ids array<int>"
+    return documents.with_text_results(ordinary, encode, schema).union(giants)
 
 
 def decode_pieces(rows: DataFrame, model_path: str, output: str = "text") -> DataFrame:

@@ -65,7 +65,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and digest what is left of each document without the passages of 20 words that occur earlier."""
     cleaned = substring_dedup.dedupe_substrings(read_table(spark, data_dir, "documents"), window=20)
     kept_words = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "removed_spans")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,11 +86,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document into SentencePiece ids, and show whether decoding them restores its text."""
-    encoded = pieces.encode_pieces(read_table(spark, data_dir, "documents"), piece_model_path())
-    restored = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return pieces.decode_pieces(encoded, piece_model_path(), output="decoded").select(
-        "doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", restored.alias("round_trip")
-    )
+    encoded = pieces.encode_pieces(read_table(spark, data_dir, "documents"), piece_model_path(), verify=True)
+    return encoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "round_trip")
 
 
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
