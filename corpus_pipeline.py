@@ -42,8 +42,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `token_ids` and `n_tokens`, replacing columns of those names. Null and empty texts have no tokens."""
-    return pieces.encode_pieces(docs, piece_model_path()).withColumn("n_tokens", F.size("token_ids"))
+    """Add or replace `token_ids`, `n_tokens`, and whether they decode to the text. Null and empty texts have none."""
+    return pieces.encode_pieces(docs, piece_model_path(), verify=True).withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [
