@@ -48,6 +48,12 @@ def test_agrees_with_comparing_all_windows(spark, monkeypatch, filter_words):
     assert 10 < sum(row[0] for row in found) < 35
 
 
+def test_a_short_item_must_occur_whole_and_a_tiny_one_is_ignored(spark):
+    items = frame_of(spark, [(1, "a b c d e f g h i"), (2, "x y z")], ITEMS)
+    texts = ["x y z: A b c d e f g h i!", "a b c d e f g h", "a b c d 0 f g h i", "x y z"]
+    assert by_id(find_contamination(corpus(spark, texts), items), "overlaps") == [[(3, 12)], [], [], []]
+
+
 def test_odd_and_empty_benchmarks(spark):
     passage = prose(random.Random(8), 15)
     docs, odd = corpus(spark, [passage, "clean"]), frame_of(spark, [(None, passage), (None, passage), (1, None)], ITEMS)

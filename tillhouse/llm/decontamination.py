@@ -8,9 +8,8 @@ Seeds of documents and benchmark are joined, and the two windows of each hit are
 Bloom filter of the benchmark's seeds keeps nearly all seeds that would find no partner out of that join.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
 from itertools import combinations
 from typing import Self
 
@@ -26,7 +25,7 @@ from tillhouse.llm.words import Words
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
-_SEEDS_SCHEMA = f"{KEY_SCHEMA}, start int, end int, tokens string, seeds array<long>"
+_SEEDS_SCHEMA = f"{KEY_SCHEMA}, start int, end int, is_whole_text boolean, tokens string, seeds array<long>"
 
 
 @dataclass(frozen=True)
@@ -63,16 +62,19 @@ def seed_masks(window: int, substitutions: int) -> list[list[int]]:
     return [[at for at in range(window) if at % classes in kept] for kept in combinations(range(classes), 2)]
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, substitutions: int = 2) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, substitutions: int = 2, min_tokens: int = 8
+) -> DataFrame:
     """Mark the documents in which `window` consecutive tokens equal those of an item in all but `substitutions`.
 
     `benchmark` has an integer `item_id` and a `text`. Tokens are words without case and punctuation. Adds
     `contaminated`, the `overlaps` as spans of tokens from 0 with exclusive ends, `n_overlap_tokens`, and `item_ids`:
     for each matched window the first item that holds it.
 
-    Texts and items with fewer tokens than a window match nothing, null and empty ones included. Texts of any length
-    are searched whole. An item without id marks documents but is not listed. Null ids, repeated rows, clashing
-    columns and empty tables follow the rules of `tillhouse.llm`.
+    An item that is shorter than a window must occur whole and unchanged. One with fewer than `min_tokens` would be
+    found by chance and matches nothing, nor do null and empty texts. Texts of any length are searched whole. An item
+    without id marks documents but is not listed. Null ids, repeated rows, clashing columns and empty tables follow
+    the rules of `tillhouse.llm`.
     """
 
     def described(found: Column) -> Column:
@@ -82,55 +84,69 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
             *(F.coalesce(found[name], F.array()).alias(name) for name in ("overlaps", "item_ids")),
         )
 
-    return documents.attach(docs, _overlaps(docs, benchmark, window, substitutions), described)
+    return documents.attach(docs, _overlaps(docs, benchmark, window, substitutions, min_tokens), described)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, substitutions: int = 2) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, substitutions: int = 2, min_tokens: int = 8
+) -> DataFrame:
     """The rows that `find_contamination` does not mark, unchanged."""
     clean = documents.unused_name(docs, "clean")
-    overlaps = _overlaps(docs, benchmark, window, substitutions)
+    overlaps = _overlaps(docs, benchmark, window, substitutions, min_tokens)
     marked = documents.attach(docs, overlaps, lambda found: F.struct(found.isNull().alias(clean)))
     return marked.filter(clean).drop(clean)
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, substitutions: int) -> DataFrame:
+def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, substitutions: int, min_tokens: int) -> DataFrame:
     """One row for each contaminated document."""
-    if not 0 <= substitutions <= window - 2:
-        raise ValueError("substitutions must lie between 0 and window - 2")
-    seeded = partial(_seeded_windows, window=window, masks=seed_masks(window, substitutions))
-    items = seeded(benchmark.select(F.col("item_id").alias("doc_id"), "text"), lambda seeds: np.arange(len(seeds)))
-    first_item = F.nullif(F.min("doc"), F.lit(NO_ID)).alias("item_id")
-    items = materialize(items.groupBy("seed", F.col("tokens").alias("item_tokens")).agg(first_item))
+    if not 0 <= substitutions <= window - 2 or min_tokens < 1:
+        raise ValueError("substitutions must lie between 0 and window - 2, and min_tokens must be positive")
+    masks = {short: [list(range(short))] for short in range(min_tokens, window)}
+    masks[window] = seed_masks(window, substitutions)
+    items = _seeded_windows(benchmark.select(F.col("item_id").alias("doc_id"), "text"), masks, _all_of)
+    items = items.filter(f"is_whole_text OR end - start = {window}")
+    kinds = items.groupBy("seed", F.col("tokens").alias("item_tokens"), F.expr("end - start AS length"))
+    items = materialize(kinds.agg(F.nullif(F.min("doc"), F.lit(NO_ID)).alias("item_id")))
+
     known = docs.sparkSession.sparkContext.broadcast(SeedFilter.of(items))
-    hits = lookup(seeded(docs, lambda seeds: known.value.passing(seeds)), items, ["seed"])
+    needed = {length: masks[length] for (length,) in items.select("length").distinct().collect()}
+    hits = lookup(_seeded_windows(docs, needed, lambda seeds: known.value.passing(seeds)), items, ["seed"])
     differing = F.zip_with(F.split("tokens", " "), F.split("item_tokens", " "), lambda own, other: own != other)
-    n_differing = F.size(F.array_remove(differing, False))
-    return materialize(_merged(hits.filter((F.col("tokens") == F.col("item_tokens")) | (n_differing <= substitutions))))
+    is_close = (F.col("length") == window) & (F.size(F.array_remove(differing, False)) <= substitutions)
+    return materialize(_merged(hits.filter((F.col("tokens") == F.col("item_tokens")) | is_close)))
+
+
+def _all_of(seeds: np.ndarray) -> np.ndarray:
+    return np.arange(len(seeds))
 
 
 def _seeded_windows(
-    docs: DataFrame, choose: Callable[[np.ndarray], np.ndarray], window: int, masks: list[list[int]]
+    docs: DataFrame, masks: Mapping[int, list[list[int]]], choose: Callable[[np.ndarray], np.ndarray]
 ) -> DataFrame:
-    """Each `seed` whose index `choose` returns, with the place and the `tokens` of its window."""
-    factors = mix(np.arange(1, window + 1)) | 1
-
-    def seed(lot: pa.RecordBatch) -> Columns:
-        words = Words.of(lot["text"]).folded()
-        starts, hashes = words.window_starts(window), np.pad(words.hashes(), (0, window))
-        terms = [factor * hashes[at : at - window] for at, factor in enumerate(factors)]
-        seeds = np.column_stack([mix(sum(terms[at] for at in mask))[starts] for mask in masks]).ravel().view(np.int64)
-        chosen = choose(seeds)
-        windows, counts = np.unique(chosen // len(masks), return_counts=True)
-        rows, numbers = words.locate(starts[windows])
+    """Each `seed` whose index `choose` returns, with the place and `tokens` of its window. `masks` is by length."""
+
+    def windows(lot: pa.RecordBatch, words: Words, length: int) -> Columns:
+        starts, hashes = words.window_starts(length), np.pad(words.hashes(), (0, length))
+        terms = [factor * hashes[at : at - length] for at, factor in enumerate(mix(np.arange(1, length + 1)) | 1)]
+        seeds = np.column_stack([mix(sum(terms[at] for at in mask))[starts] for mask in masks[length]]).view(np.int64)
+        chosen = choose(seeds.ravel())
+        hit, counts = np.unique(chosen // len(masks[length]), return_counts=True)
+        rows, numbers = words.locate(starts[hit])
         return {
             **{name: lot[name].take(rows) for name in KEY},
             "start": numbers,
-            "end": numbers + window,
-            "tokens": words.phrases(starts[windows], np.full(len(windows), window)),
-            "seeds": as_lists(seeds[chosen], offsets_of(counts)),
+            "end": numbers + length,
+            "is_whole_text": words.counts[rows] == length,
+            "tokens": words.phrases(starts[hit], np.full(len(hit), length)),
+            "seeds": as_lists(seeds.take(chosen), offsets_of(counts)),
         }
 
-    seeded = documents.map_lots(documents.keyed_texts(docs), seed, _SEEDS_SCHEMA)
+    def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for lot in documents.text_lots(batches):
+            words = Words.of(lot["text"]).folded()
+            yield from (windows(lot, words, length) for length in masks)
+
+    seeded = documents.map_batches(documents.keyed_texts(docs), seed, _SEEDS_SCHEMA)
     return seeded.withColumn("seed", F.explode("seeds")).drop("seeds")
 
 
