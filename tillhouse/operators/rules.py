@@ -50,14 +50,16 @@ def text_column(name: str) -> str:
     return f"_text_{name}"
 
 
-def bind(rule: Rule, data_type: DataType | None) -> Check | None:
+def bind(rule: Rule, data_type: DataType | None, any_date_pattern: bool = False) -> Check | None:
     """The rule's check on a column of this type; None if the column, the name or the value is unusable."""
+    if rule.name == "date_format" and rule.value != convert.ISO_DATE and not any_date_pattern:
+        return None
     build = _BUILDERS.get(rule.name)
     check = build(rule, data_type) if build and data_type else None
     return check and replace(check, rule_id=rule.id)
 
 
-def why_unusable(rule: Rule, data_type: DataType | None) -> str | None:
+def why_unusable(rule: Rule, data_type: DataType | None, any_date_pattern: bool = False) -> str | None:
     """What keeps `bind` from giving a check, if anything."""
     if rule.name not in _BUILDERS:
         return "unknown_rule"
@@ -65,7 +67,7 @@ def why_unusable(rule: Rule, data_type: DataType | None) -> str | None:
         return "unknown_column"
     if rule.name in ("greater_than", "range") and not isinstance(data_type, NumericType):
         return "not_numeric"
-    return None if bind(rule, data_type) else "unusable_value"
+    return None if bind(rule, data_type, any_date_pattern) else "unusable_value"
 
 
 def gate(rows: DataFrame, required: Sequence[str], checks: Sequence[Check]) -> DataFrame:

@@ -9,14 +9,14 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from tillhouse.functions import convert, json_text
 from tillhouse.functions.names import column, delivered_as, in_any_spelling, quoted
 from tillhouse.operators import rules
 from tillhouse.operators.dedupe import first_per_key
 from tillhouse.operators.flatten import flatten
-from tillhouse.plans.feeds import RETAIL_FEEDS, Feed, Field
+from tillhouse.plans.feeds import Feed, Field
 from tillhouse.sources.landed import FILE_ORDER, RESCUE_REASON, RESCUED_DATA
 
 RUN_ID = "_run_id"
@@ -93,15 +93,16 @@ def judge(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def bind_rule(rule: rules.Rule, rows: DataFrame, feed: Feed) -> rules.Check | None:
     """The rule's check on typed rows; None unless it can apply to one of the feed's business columns."""
-    return None if why_skipped(rule, rows.schema, feed) else rules.bind(rule, rows.schema[rule.column].dataType)
+    return rules.bind(rule, _business_type(rule.column, rows.schema, feed), feed.has_own_date_patterns)
 
 
 def why_skipped(rule: rules.Rule, schema: StructType, feed: Feed) -> str | None:
-    """Why a rule cannot apply to a feed's typed rows, if so. The retail feeds have agreed on one way to write dates."""
-    is_business = rule.column in (feed.columns or schema.names)
-    is_foreign_format = rule.name == "date_format" and feed.name in RETAIL_FEEDS and rule.value != convert.ISO_DATE
-    cause = rules.why_unusable(rule, schema[rule.column].dataType if is_business else None)
-    return cause or ("unusable_value" if is_foreign_format else None)
+    """Why a rule cannot apply to a feed's typed rows, if so."""
+    return rules.why_unusable(rule, _business_type(rule.column, schema, feed), feed.has_own_date_patterns)
+
+
+def _business_type(name: str | None, schema: StructType, feed: Feed) -> DataType | None:
+    return schema[name].dataType if name in (feed.columns or schema.names) else None
 
 
 def _fields(feed: Feed, delivered: list[str]) -> list[Field]:

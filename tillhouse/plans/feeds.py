@@ -58,6 +58,11 @@ class Feed:
         names = (column.delivered_name for column in self.fields)
         return list(dict.fromkeys(parents.get(name, name) for name in names))
 
+    @property
+    def has_own_date_patterns(self) -> bool:
+        """The retail feeds have agreed on one way to write a date. Any other source may name its own."""
+        return self.name not in RETAIL_FEEDS
+
     def with_rules(self, *rules: Rule) -> "Feed":
         return replace(self, rules=rules)
 
