@@ -11,7 +11,7 @@ from tillhouse import Store
 from tillhouse.operators import joins
 from tillhouse.sources.files import FileSystem
 from tillhouse.sources.literals import frame_of
-from tillhouse.sources.scratch import LOCAL_SCRATCH_VARIABLE, materialize, scratch_path
+from tillhouse.sources.scratch import LOCAL_SCRATCH_VARIABLE, materialize, releasing_intermediates, scratch_path
 
 
 def reopened(store: Store, name: str = "t"):
@@ -112,6 +112,16 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_only_the_intermediate_results_of_a_block_are_released(spark):
+    def stored() -> Path:
+        return Path(materialize(spark.range(0, 1, 1, 1)).inputFiles()[0].removeprefix("file://"))
+
+    earlier = stored()
+    with releasing_intermediates():
+        assert (within := stored()).exists()
+    assert earlier.exists() and not within.exists()
+
+
 @pytest.mark.parametrize(
     ("master", "offered"), [("yarn", "/scratch"), ("local-cluster[2,1,512]", "/scratch"), ("local[2]", "")]
 )

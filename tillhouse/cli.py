@@ -17,6 +17,7 @@ from tillhouse.run import Run
 from tillhouse.session import build_session
 from tillhouse.sources.database import Database
 from tillhouse.sources.datasets import read_table
+from tillhouse.sources.scratch import releasing_intermediates
 from tillhouse.sources.tables import Store
 
 SHOWN_ROWS = 50
@@ -24,7 +25,8 @@ SHOWN_ROWS = 50
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
-    return options.command(options) or 0
+    with releasing_intermediates():
+        return options.command(options) or 0
 
 
 def setup(options: argparse.Namespace) -> None:

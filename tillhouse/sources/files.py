@@ -69,6 +69,10 @@ class FileSystem:
     def touch(self, file: str) -> None:
         self._system.create(self._path(file)).close()
 
+    def remove(self, folder: str) -> None:
+        """Remove a folder that the caller has made itself."""
+        self._system.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         """Move a folder to a path that must not exist yet."""
         self._system.mkdirs(self._path(target).getParent())

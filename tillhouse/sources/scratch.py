@@ -4,16 +4,17 @@ import os
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import preferring
-from tillhouse.sources.files import literal_path
+from tillhouse.sources.files import FileSystem, literal_path
 
 LOCAL_SCRATCH_VARIABLE = "TILLHOUSE_LOCAL_SCRATCH"
 
 _caching = threading.Lock()
+_releases: list[ExitStack] = []
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -27,9 +28,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     # Nothing needs the shuffle files once the result is stored, but they would stay until a garbage collection.
     with preferring(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
         rows.write.parquet(path)
+    if _releases:
+        _releases[-1].callback(FileSystem(rows.sparkSession, path).remove, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
+@contextmanager
+def releasing_intermediates() -> Iterator[None]:
+    """When the block ends, remove the folders that `materialize` has made in any thread since it began."""
+    with ExitStack() as releases:
+        _releases.append(releases)
+        try:
+            yield
+        finally:
+            _releases.remove(releases)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share `rows` between the actions of a block. The lineage stays, so lost partitions are recomputed."""
