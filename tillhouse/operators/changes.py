@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.names import column
-from tillhouse.operators.joins import MAX_BROADCAST_BYTES, join_nulls_equal, total_bytes
+from tillhouse.operators.joins import join_nulls_equal, may_broadcast, total_bytes
 
 DELETED = "_deleted"
 
@@ -46,7 +46,7 @@ def rows_for_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     leading, wanted = column(keys[0]), batch.select(*map(column, keys))
     low, high, size = wanted.agg(F.min(leading), F.max(leading), total_bytes()).first()
     in_range = stored.filter(leading.between(low, high) | leading.isNull())
-    return join_nulls_equal(in_range, F.broadcast(wanted) if size <= MAX_BROADCAST_BYTES else wanted, keys, "left_semi")
+    return join_nulls_equal(in_range, F.broadcast(wanted) if may_broadcast(size) else wanted, keys, "left_semi")
 
 
 def since(rows: DataFrame, time: str, mark: datetime | None) -> DataFrame:

@@ -53,14 +53,13 @@ def total_bytes() -> Column:
     return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 16), F.lit(0))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows may be broadcast. They are measured, so they should be cached or stored."""
-    return rows.agg(total_bytes()).first()[0] <= MAX_BROADCAST_BYTES
+def may_broadcast(size: int) -> bool:
+    return size <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Spare the other side of a join its shuffle where that is safe. Larger rows are joined by a shuffle as usual."""
-    return F.broadcast(rows) if is_small(rows) else rows
+    """Spare the other side of a join its shuffle, if the rows measure small enough. They should be cached or stored."""
+    return F.broadcast(rows) if may_broadcast(rows.agg(total_bytes()).first()[0]) else rows
 
 
 def join_nulls_equal(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

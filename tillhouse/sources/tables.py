@@ -23,7 +23,7 @@ from tillhouse.functions.names import quoted
 from tillhouse.operators import key_ranges
 from tillhouse.operators.changes import DELETED, rows_for_keys
 from tillhouse.operators.dedupe import stack
-from tillhouse.operators.joins import is_small, join_nulls_equal
+from tillhouse.operators.joins import join_nulls_equal, may_broadcast, total_bytes
 from tillhouse.operators.key_ranges import LOWEST, RANGE
 from tillhouse.run import in_parallel
 from tillhouse.sources.files import FileSystem, is_plain_name, literal_path
@@ -112,10 +112,11 @@ class Table:
         if self._written(batch):
             return
         upserts = changes.filter(~F.col(DELETED)).drop(DELETED) if DELETED in changes.columns else changes
+        changed_keys = changes.select(*map(quoted, keys))
         if not self.exists():
             self.replace(upserts, batch)
-        elif not changes.isEmpty():
-            self._rewrite_ranges(changes.select(*map(quoted, keys)), upserts, batch)
+        elif size := changed_keys.agg(total_bytes()).first()[0]:
+            self._rewrite_ranges(changed_keys, may_broadcast(size), upserts, batch)
 
     def adopt(self, folder: str, schema: StructType, kind: str, batch: str | None) -> None:
         """Take over Parquet files that were just written elsewhere. No folder stands for no rows."""
@@ -136,8 +137,8 @@ class Table:
         whole = [output.path for output in self._attempts() if output.kind != RANGES and output.number <= version]
         return [folder for folder in (*whole, *self._range_folders(self._outputs())) if folder not in used]
 
-    def _rewrite_ranges(self, changed_keys: DataFrame, upserts: DataFrame, batch: str | None) -> None:
-        keys, ranges, few = changed_keys.columns, self._ranges(), is_small(changed_keys)
+    def _rewrite_ranges(self, changed_keys: DataFrame, few: bool, upserts: DataFrame, batch: str | None) -> None:
+        keys, ranges = changed_keys.columns, self._ranges()
         touched = {bound: ranges[bound] for bound in key_ranges.touched(changed_keys, keys[0], list(ranges))}
         stored = self._scan(chain(*touched.values()))
         kept = join_nulls_equal(stored, F.broadcast(changed_keys) if few else changed_keys, keys, "left_anti")
