@@ -40,6 +40,8 @@ _HEADER_CHARACTERS = 16 * 1024**2
 _BROADCAST_BYTES = 16 * 1024**2
 # What Spark's CSV reader does not skip as blank.
 _NOT_BLANK = r"[^\x00-\x20]"
+# With a separator and a quote that no line holds, the CSV reader gives whole lines, less each file's header.
+_WHOLE_LINES = {"header": True, "sep": "\ufdd0" + uuid.uuid4().hex, "quote": "\n", "lineSep": "\n"}
 
 log = logging.getLogger(__name__)
 
@@ -116,8 +118,7 @@ def describe_csv_folder(spark: SparkSession, folder: str, expected: Sequence[str
 
 
 def _single_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """With a separator and a quote that no line holds, the CSV reader gives whole lines, less each file's header."""
-    reader = spark.read.schema("line string").options(header=True, sep=uuid.uuid4().hex, quote="\n", lineSep="\n")
+    reader = spark.read.schema("line string").options(**_WHOLE_LINES)
     return reader.csv(paths).selectExpr(f"{without_line_end('line')} AS record", *FILE_ORDER_FROM_SCAN)
 
 
