@@ -152,6 +152,11 @@ def test_the_keys_of_an_unregistered_json_feed_are_learned(store, landing):
     ]
 
 
+def test_every_json_key_gets_a_column(store, landing):
+    land(landing, "in/1.json", json.dumps({f"k{n}": n for n in range(1100)}))
+    assert rows_of(ingest(store, landing, "json"), "k0", "k999", "k1099") == [("0", "999", "1099")]
+
+
 @pytest.mark.parametrize("in_one_batch", [False, True])
 def test_parquet_keeps_its_types_and_a_column_that_changes_type_is_rescued(spark, store, landing, in_one_batch):
     selects = ("1 id, named_struct('a', 2) s, 3 n", "2 id, named_struct('b', 'x', 'a', 4) s, 'many' n")

@@ -97,10 +97,11 @@ def test_csv_with_quoted_line_breaks(spark, landing, line_end):
     assert rows_of(read_csv(spark, [str(land(landing, "1.csv", text))]), "n", "a", "b") == rows
 
 
-def test_csv_lines_of_a_file_that_is_split_between_tasks(spark, landing):
+@pytest.mark.parametrize("read", [read_csv, read_csv_lines])
+def test_csv_lines_of_a_file_that_is_split_between_tasks(spark, landing, read):
     text, rows = csv_file(CSV_CHARACTERS, "\r\n")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
-        records = read_csv_lines(spark, [str(land(landing, "1.csv", text))])
+        records = read(spark, [str(land(landing, "1.csv", text))])
         assert records.rdd.getNumPartitions() > 3
         assert rows_of(records, "n", "a", "b") == rows
 

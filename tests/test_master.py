@@ -12,6 +12,7 @@ from tillhouse import Run, Store, cli
 from tillhouse.plans import audit, checks, control, customers, enforcement, marks, master, silver
 from tillhouse.plans.control import Configuration
 from tillhouse.plans.feeds import CUSTOMERS, ORDERS, PRODUCTS, RETAIL_FEEDS, Field
+from tillhouse.sources.database import Database
 from tillhouse.sources.datasets import read_table
 
 JULY, AUGUST = Run("july", utc("2025-07-01")), Run("august", utc("2025-08-01"))
@@ -113,6 +114,18 @@ def test_the_command_line_runs_and_checks_a_new_store(store, landing, capsys):
     assert store.spark.read.parquet(f"{landing.root}/out").count() == 18
 
 
+def test_the_command_line_takes_connections_and_resumes_a_run_under_its_id(store, landing, monkeypatch):
+    started = []
+    monkeypatch.setattr(master, "run_all", lambda store, site, run, enforced: started.append((site, run.id)) or [])
+    connections = land(landing, "databases.json", '{"erp": {"url": "jdbc:made-up:erp", "max_connections": 2}}')
+    command = ["run", "--store", store.root, "--landing", landing.root, "--databases", str(connections)]
+    assert cli.main(command) == cli.main(command) == 0
+    audit.finished_runs(store).add_one()
+    cli.main(command)
+    assert [run_id for _, run_id in started] == ["run-000001", "run-000001", "run-000002"]
+    assert started[0][0].databases == {"erp": Database("jdbc:made-up:erp", max_connections=2)}
+
+
 def test_the_command_line_resumes_a_stream_in_its_store(store, datasets):
     command = ["query", "stream_orders_gate", "--data", datasets["awkward"], "--store", store.root]
     assert cli.main(command) == 0 and cli.main(command) == 0
