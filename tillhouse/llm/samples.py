@@ -1,4 +1,7 @@
-"""Bounded, repeatable samples of whole documents, on which the classifiers are fitted."""
+"""Bounded, repeatable samples of whole documents, on which the classifiers are fitted.
+
+Copies of a text count once, so that a large group of them cannot fill a sample. The draw depends on texts alone.
+"""
 
 from dataclasses import dataclass
 
@@ -7,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import KEY, key, keyed_texts
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
 
@@ -20,7 +24,7 @@ class SampleBound:
 
 @dataclass(frozen=True)
 class Sample:
-    """`rows` has `draw` (a fixed random order), `label` and `text`. `population` counts all documents by label."""
+    """`rows` has `draw` (a fixed random order), `label` and `text`. `population` counts all texts by label."""
 
     rows: DataFrame
     population: dict[int, int]
@@ -40,16 +44,17 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
     """A sample of the documents that `labels` marks 0 or 1 in the column `label`. Where it says both, 1 holds."""
     marks = labels.select(F.col("doc_id").cast("long").alias("doc"), F.col(label).try_cast("int").alias("label"))
     marks = marks.filter("label IN (0, 1)").groupBy("doc").agg(F.max("label").alias("label"))
-    return _draw(docs, _sizes(docs).join(marks, "doc"), bound)
+    return _draw(docs, lookup(_sizes(docs), marks, ["doc"]), bound)
 
 
 def _sizes(docs: DataFrame) -> DataFrame:
-    return docs.select(*key(), F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")).distinct()
+    return docs.select(*key(), F.coalesce(F.octet_length("text"), F.lit(0)).alias("size"))
 
 
 def _draw(docs: DataFrame, candidates: DataFrame, bound: SampleBound) -> Sample:
     """Take the documents of each label in the order of a hash, for as long as they fit into its share."""
-    candidates = materialize(candidates.withColumn("draw", F.xxhash64(*KEY) / 2.0**64 + 0.5))
+    distinct = candidates.groupBy("version", "size").agg(F.min("doc").alias("doc"), F.max("label").alias("label"))
+    candidates = materialize(distinct.withColumn("draw", F.col("version") / 2.0**64 + 0.5))
     population = dict(candidates.groupBy("label").count().collect())
     drawn = candidates.limit(0)
     for label, total in population.items():
