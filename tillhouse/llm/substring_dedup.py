@@ -26,6 +26,8 @@ from tillhouse.llm.documents import KEY, KEY_SCHEMA, Columns
 from tillhouse.llm.groups import followers, in_company
 from tillhouse.llm.words import WHITE_SPACE, Words
 from tillhouse.operators.dedupe import stack
+from tillhouse.operators.joins import lookup
+from tillhouse.run import in_parallel
 from tillhouse.sources.scratch import materialize
 
 # Text that repeats one phrase keeps its anchor for ever; its blocks end after this many windows.
@@ -63,19 +65,16 @@ def long_factors(docs: DataFrame, window: int = 20, anchor_words: int = 8, max_r
     texts = documents.keyed_texts(docs)
     cut_blocks = partial(_blocks, window=window, anchor_words=min(anchor_words, window))
     index = documents.map_lots(texts, cut_blocks, f"{KEY_SCHEMA}, start int, length int, anchor long, content long")
-    shared = _placed(materialize(in_company(index, "anchor")))
+    shared = _placed(materialize(in_company(materialize(index), "anchor").drop("group_size")))
     # A block that equals an earlier one is a single factor. Only the first of its kind is parsed or referred to.
     kind = ["anchor", "content", "length"]
-    distinct = materialize(shared.groupBy(*kind).agg(F.min("place").alias("place")).drop("content"))
-    references = materialize(_with_words(texts, in_company(distinct, "anchor")))
+    firsts = materialize(shared.groupBy(*kind).agg(F.min("place").alias("place")))
+    copies = lookup(shared, firsts.withColumnRenamed("place", "earliest"), kind).filter("earliest < place")
+    references = materialize(_with_words(texts, in_company(firsts.drop("content"), "anchor")))
     crowded = F.col("group_size") > max_references
-    return stack(
-        [
-            _copies(shared, kind),
-            _parsed(references.filter(~crowded), window),
-            _copies(_single_windows(references.filter(crowded), window), ["words"]),
-        ]
-    )
+    parsed = _parsed(references.filter(~crowded), window)
+    repeated_windows = _as_factors(followers(_single_windows(references.filter(crowded), window), ["words"]))
+    return stack([_as_factors(copies), *in_parallel(docs.sparkSession, materialize, (parsed, repeated_windows))])
 
 
 class Reference:
@@ -155,9 +154,8 @@ def _placed(blocks: DataFrame) -> DataFrame:
     return blocks.withColumn("place", F.struct(*KEY, "start")).drop(*KEY, "start")
 
 
-def _copies(blocks: DataFrame, kind: list[str]) -> DataFrame:
-    later = followers(blocks, kind)
-    return later.select("place.*", "length", "earliest.doc", "earliest.start").toDF(*_FACTOR_COLUMNS)
+def _as_factors(copies: DataFrame) -> DataFrame:
+    return copies.select("place.*", "length", "earliest.doc", "earliest.start").toDF(*_FACTOR_COLUMNS)
 
 
 def _with_words(texts: DataFrame, blocks: DataFrame) -> DataFrame:
