@@ -76,7 +76,7 @@ def lot_function(spark: SparkSession, compute: Callable[..., Columns], schema: s
 
     def by_lots(*arguments: pa.Array) -> pa.Array:
         results = (compute(*(argument[lot] for argument in arguments)) for lot in lots(arguments[0]))
-        return pa.concat_arrays([_batch(result, fields).to_struct_array() for result in results])
+        return pa.concat_arrays([batch.to_struct_array() for batch in _batches(results, fields)])
 
     return F.arrow_udf(by_lots, struct)
 
@@ -92,7 +92,7 @@ def map_batches(
     """The rows that `produce` makes of the batches of each partition."""
     _prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: (_batch(result, fields) for result in produce(batches)), schema)
+    return rows.mapInArrow(lambda batches: _batches(produce(batches), fields), schema)
 
 
 def map_lots(rows: DataFrame, produce: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
@@ -104,8 +104,11 @@ def text_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[lot] for batch in batches for lot in lots(batch["text"]))
 
 
-def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(columns[field.name], field.type) for field in fields], schema=fields)
+def _batches(results: Iterator[Columns], fields: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for columns in results:
+        yield pa.record_batch([pa.array(columns[field.name], field.type) for field in fields], schema=fields)
+    # Workers live on from job to job, and would each keep the most memory that any operator has needed.
+    pa.default_memory_pool().release_unused()
 
 
 def _prepare_workers(spark: SparkSession) -> None:
@@ -115,6 +118,8 @@ def _prepare_workers(spark: SparkSession) -> None:
     environment = spark.sparkContext.environment
     # A lot's arrays live too briefly to repay the clearing of huge pages.
     environment.setdefault("NUMPY_MADVISE_HUGEPAGE", "0")
+    # On one heap, Arrow and numpy can reuse what the other has freed, and it can be given back together.
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
     # Workers also look for this package where it lies here, in case it is not installed.
     folders = [*filter(None, environment.get("PYTHONPATH", "").split(os.pathsep)), str(Path(__file__).parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(folders))

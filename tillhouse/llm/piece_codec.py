@@ -1,7 +1,7 @@
 """The steps of SentencePiece encoding and decoding for one lot of rows."""
 
 from collections.abc import Iterator
-from itertools import islice, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from tillhouse.llm.documents import Columns, lots
 from tillhouse.llm.lattice import BLANK, Lattice, State, Vocabulary
 
 # A worker remembers the ids of this many segments of up to this many bytes.
-_KNOWN_SEGMENTS, _KNOWN_BYTES = 600_000, 24
+_KNOWN_SEGMENTS, _KNOWN_BYTES = 250_000, 24
 _LATTICE_BYTES = 64 * 1024
 
 
@@ -27,7 +27,7 @@ class Codec:
     def __init__(self, model: bytes):
         self._processor = processor = SentencePieceProcessor(model_proto=model)
         self._vocabulary = vocabulary = Vocabulary(model)
-        self._known: dict[bytes, bytes] = {}
+        self._known = self._known_ids = pa.array([], pa.binary())
         self._parts = np.ones((256, 256), bool)
         self._parts[:, 0x80:0xC0] = False
         self._parts[*zip(*{pair for piece in vocabulary.ids for pair in pairwise(piece.encode() + b"\x80")})] = False
@@ -105,20 +105,22 @@ class Codec:
     def _trace_segments(self, segment_lists: pa.ListArray) -> pa.BinaryArray:
         """The packed ids of each list of whole segments."""
         encoded = segment_lists.flatten().dictionary_encode()
-        known = pa.array(map(self._known.get, encoded.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
+        known = self._known_ids.take(pc.index_in(encoded.dictionary, self._known))
         new = encoded.dictionary.filter(known.is_null())
-        traced = pa.concat_arrays([known[:0], *(self._learn(new[lot]) for lot in lots(new, _LATTICE_BYTES))])
+        traced = pa.concat_arrays([known[:0], *(self._paths(new[lot]) for lot in lots(new, _LATTICE_BYTES))])
+        self._remember(new, traced)
         packed = pc.replace_with_mask(known, known.is_null(), traced).take(encoded.indices)
         return pc.binary_join(as_lists(packed, segment_lists.offsets), b"")
 
-    def _learn(self, segments: pa.Array) -> pa.BinaryArray:
-        """Trace new segments. The common ones come early, so the memory is filled once and then left as it is."""
-        packed = Lattice(self._vocabulary, segments.cast(pa.string()).to_numpy(zero_copy_only=False)).paths()
+    def _paths(self, segments: pa.Array) -> pa.BinaryArray:
+        return Lattice(self._vocabulary, segments.cast(pa.string()).to_numpy(zero_copy_only=False)).paths()
+
+    def _remember(self, segments: pa.Array, packed: pa.Array) -> None:
+        """The common segments come early, so the memory is filled once and then left as it is."""
         if room := _KNOWN_SEGMENTS - len(self._known):
             short = pc.less_equal(pc.binary_length(segments), _KNOWN_BYTES)
-            both = (column.filter(short).to_numpy(zero_copy_only=False) for column in (segments, packed))
-            self._known.update(islice(zip(*both), room))
-        return packed
+            self._known = pa.concat_arrays([self._known, segments.filter(short)[:room]])
+            self._known_ids = pa.concat_arrays([self._known_ids, packed.filter(short)[:room]])
 
 
 def _states(structs: list[dict]) -> list[State]:
