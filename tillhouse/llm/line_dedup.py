@@ -54,29 +54,36 @@ def _repeated_lines(texts: DataFrame, max_edits: int, min_length: int) -> DataFr
     copies = followers(shared.filter("is_first_cut"), ["remainder", "digest"]).select("place")
     if max_edits == 0:
         return copies
-    wanted = shared.filter("varied").groupBy("remainder", "digest", "before", "after")
-    suspects = materialize(_with_lines(texts, wanted.agg(F.min("place").alias("place"))))
+    suspects = materialize(_with_lines(texts, _of_like_length(shared.filter("varied"), max_edits)))
     stretches = _stretches(_narrowed(suspects) if max_edits == 1 else suspects)
     pairs = followers(materialize(_variants(stretches, max_edits)), ["variant"]).dropDuplicates(["place", "earliest"])
     return copies.unionByName(_verified(pairs, suspects.drop("cuts"), max_edits))
 
 
 def _halves(texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
-    """For each line with a word its `digest`, and the `remainder` after each of its coarsest cuts."""
+    """For each line with a word its `digest` and `length`, and the `remainder` after each of its coarsest cuts."""
     lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.filter(F.ltrim("line", F.lit(WHITE_SPACE)) != "")
-    is_fuzzy = F.lit(max_edits > 0) & (F.substring("line", max(min_length, 1), 1) != "")
     lines = lines.select(
         F.struct(*KEY, "line_no").alias("place"),
         F.col("line").cast("binary").alias("bytes"),
         F.xxhash64("line").alias("digest"),
-        is_fuzzy.alias("is_fuzzy"),
+        F.length("line").alias("length"),
         F.lit(0).alias("before"),
         F.lit(0).alias("after"),
     )
-    halves = _cut(lines, F.when(F.col("is_fuzzy") & (max_edits == 1), F.length("bytes")).otherwise(0), _half)
-    remainder = F.when(F.col("is_fuzzy"), _remainder("bytes")).otherwise(F.xxhash64("digest", "bytes"))
-    return halves.select("place", "digest", "before", "after", "is_first_cut", remainder.alias("remainder"))
+    is_fuzzy = (F.col("length") >= min_length) & (max_edits > 0)
+    halves = _cut(lines, F.when(is_fuzzy & (max_edits == 1), F.length("bytes")).otherwise(0), _half)
+    remainder = F.when(is_fuzzy, _remainder("bytes")).otherwise(F.xxhash64("digest", "bytes"))
+    return halves.select("place", "digest", "length", "before", "after", "is_first_cut", remainder.alias("remainder"))
+
+
+def _of_like_length(halves: DataFrame, max_edits: int) -> DataFrame:
+    """The cuts, at a line's first place, that share their remainder with a line whose length is within the bound."""
+    firsts = halves.groupBy("remainder", "digest", "length", "before", "after").agg(F.min("place").alias("place"))
+    grown = firsts.withColumn("grown", F.explode(F.sequence("length", F.col("length") + max_edits)))
+    alike = in_company(grown.withColumn("grown", F.xxhash64("remainder", "grown")), "grown")
+    return alike.select("place", "before", "after").distinct()
 
 
 def _cut(rows: DataFrame, size: Column, width_for: Callable[[Column], Column]) -> DataFrame:
