@@ -26,13 +26,13 @@ from tillhouse.llm.documents import KEY, KEY_SCHEMA, Columns
 from tillhouse.llm.groups import followers, in_company
 from tillhouse.llm.words import WHITE_SPACE, Words
 from tillhouse.operators.dedupe import stack
-from tillhouse.operators.joins import lookup
 from tillhouse.run import in_parallel
 from tillhouse.sources.scratch import materialize
 
 # Text that repeats one phrase keeps its anchor for ever; its blocks end after this many windows.
 MAX_BLOCK_WINDOWS = 64
 _FACTORS_PER_BATCH = 10_000
+_BLOCK_SCHEMA = f"{KEY_SCHEMA}, start int, length int, anchor long, content long"
 _FACTOR_COLUMNS = (*KEY, "start", "length", "source_doc", "source_start")
 _FACTOR_SCHEMA = f"{KEY_SCHEMA}, start int, length int, source_doc long, source_start int"
 _RESULT_SCHEMA = "text string, n_words long, n_removed long, removed_spans array<struct<start: int, end: int>>"
@@ -64,12 +64,15 @@ def long_factors(docs: DataFrame, window: int = 20, anchor_words: int = 8, max_r
         raise ValueError("window and anchor_words must be positive")
     texts = documents.keyed_texts(docs)
     cut_blocks = partial(_blocks, window=window, anchor_words=min(anchor_words, window))
-    index = documents.map_lots(texts, cut_blocks, f"{KEY_SCHEMA}, start int, length int, anchor long, content long")
-    shared = _placed(materialize(in_company(materialize(index), "anchor").drop("group_size")))
+    index = materialize(documents.map_lots(texts, cut_blocks, _BLOCK_SCHEMA))
+    # The two large joins meet stored tables with one short row per key. Hashing those spares the blocks a sort, and
+    # Spark can still split a hot anchor.
+    recurring = materialize(index.groupBy("anchor").count().filter("count > 1").drop("count"))
+    shared = _placed(materialize(index.join(recurring.hint("shuffle_hash"), "anchor", "left_semi")))
     # A block that equals an earlier one is a single factor. Only the first of its kind is parsed or referred to.
     kind = ["anchor", "content", "length"]
     firsts = materialize(shared.groupBy(*kind).agg(F.min("place").alias("place")))
-    copies = lookup(shared, firsts.withColumnRenamed("place", "earliest"), kind).filter("earliest < place")
+    copies = shared.join(firsts.toDF(*kind, "earliest").hint("shuffle_hash"), kind).filter("earliest < place")
     references = materialize(_with_words(texts, in_company(firsts.drop("content"), "anchor")))
     crowded = F.col("group_size") > max_references
     parsed = _parsed(references.filter(~crowded), window)
