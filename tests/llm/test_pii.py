@@ -12,7 +12,7 @@ from tillhouse.llm import pii
 from tillhouse.llm.transducers import UNDISGUISE, Rewritten
 
 FRAGMENTS = [*"a@.+- ()09é", "1.2", ".256", "x@y.z", "4111 1111", "11111111"]
-DISGUISES = [" at ", " dot ", "one ", "\u200b", "ﬁ", "０"]
+DISGUISES = [" at ", " dot ", "one ", "\u200b", "ﬁ", "０", "&#64;", "&#1;", "%40", " arroba ", " punto ", "un "]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS + DISGUISES), max_size=25).map("".join)
 
 
@@ -59,6 +59,16 @@ def test_rewritten_characters_map_back_in_order(text):
         ("email", "аnn＠exаmple．com"),
         ("email", "ann\u200b@\u200bexample.org"),
         ("email", "one@example (dot) org"),
+        ("email", "&#97;nn&#x40;example&period;or&#103;"),
+        ("email", "ann%40example.org"),
+        ("email", "ana punto ruiz arroba example punto org"),
+        ("email", "anne AROBASE mail point example point org"),
+        ("email", "anna at example Punkt org"),
+        ("email", "ana [arroba] example (punto) org"),
+        ("ip", "uno nueve dos punto cero punto dos punto uno"),
+        ("card", "vier eins eins eins 1111 1111 1111"),
+        ("phone", "plus un quatre un cinq cinq cinq cinq zéro un deux trois"),
+        ("phone", "+1 415 FÜNF fünf fünf oh one two three"),
         ("ip", "10[.]0[.]0[.]1"),
         ("ip", "one nine two dot zero dot two dot one"),
         ("card", "4111 one one one one 1111 1111"),
@@ -81,7 +91,15 @@ def test_everyday_text_is_left_alone(text):
     assert pii.spans_in(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1 ", "a.", "one ", "+1", "a at ", "ж"])
+@pytest.mark.parametrize(
+    "text",
+    ["Stop at some point soon", "+1 415 555 0123 un soir", "the point ann@example.org point taken", "up 100%40 &#x;"],
+)
+def test_words_that_also_name_a_digit_or_sign_add_no_span(text):
+    assert {span[:3] for span in pii.spans_in(text)} == plain_spans(text)
+
+
+@pytest.mark.parametrize("unit", ["a", "1", "1 ", "a.", "one ", "+1", "a at ", "ж", "un ", "a punto ", "&#"])
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     assert [span.kind for span in pii.spans_in(unit * 100_000 + "; x@example.org")] == ["email"]

@@ -1,5 +1,6 @@
 """Text rewriting that remembers where each character came from, and the rewrites that undo common disguises."""
 
+import html
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterable
@@ -7,6 +8,7 @@ from dataclasses import dataclass
 from functools import cache
 from operator import attrgetter
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import regex
 
@@ -16,8 +18,18 @@ _LOOKALIKES = {
     **dict(zip("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧαικνορυ", "ABEZHIKMNOPTYXaikvopu")),
     **dict(zip("ıɡ‐‑‒–−。｡", "ig-----..")),
 }
-_DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
-_SIGN_NAMES = {"at": "@", "dot": ".", "point": ".", "dash": "-", "plus": "+"}
+# The names of the digits from 0 to 9, by language.
+_DIGIT_NAMES = {
+    "en": "zero one two three four five six seven eight nine".split(),
+    "de": "null eins zwei drei vier fünf sechs sieben acht neun".split(),
+    "es": "cero uno dos tres cuatro cinco seis siete ocho nueve".split(),
+    "fr": "zéro un deux trois quatre cinq six sept huit neuf".split(),
+}
+# How "@" and "." are read out in German, Spanish and French.
+_AT_AND_DOT = (("at", "punkt"), ("arroba", "punto"), ("arobase", "point"))
+_DIGITS = {name: str(digit) for names in _DIGIT_NAMES.values() for digit, name in enumerate(names)} | {"oh": "0"}
+_SIGNS = {name: sign for names in _AT_AND_DOT for name, sign in zip(names, "@.")}
+_SPELLED = _DIGITS | _SIGNS | {"dot": ".", "dash": "-", "plus": "+"}
 
 
 class Edit(NamedTuple):
@@ -91,23 +103,42 @@ def _plain(char: str) -> str:
 
 def _named(match: regex.Match) -> str:
     """The digit or sign that the group `name` spells."""
-    name = match["name"].lower()
-    return str(_DIGIT_NAMES.index(name)) if name in _DIGIT_NAMES else _SIGN_NAMES.get(name, name)
+    return _SPELLED.get(match["name"].lower(), match["name"])
+
+
+def _read_out(match: regex.Match) -> str:
+    """The part of an address in which every other word names a sign."""
+    words = match[0].split()
+    return "".join(_SPELLED.get(sign.lower(), sign) + label for sign, label in zip(words[::2], words[1::2]))
 
 
 def _by_name(pattern: str) -> Transducer:
     return Transducer(regex.compile(pattern, regex.IGNORECASE), _named)
 
 
-_DIGIT = rf"\b(?:{'|'.join(_DIGIT_NAMES)})\b"
+_DIGIT = rf"\b(?:{'|'.join(_DIGITS)})\b"
+_ENGLISH_DIGIT = rf"\b(?:{'|'.join(_DIGIT_NAMES['en'])})"
+_BETWEEN_DIGITS = "(?:, ?|[ -]| (?:dot|point|punkt|punto|dash) )"
 _LABEL = "[a-z0-9-]++"
+_ADDRESS_READ_OUT = "|".join(rf" {at} {_LABEL}(?: {dot} {_LABEL})++" for at, dot in _AT_AND_DOT)
+_DOT_IN_NAME = "|".join(rf" {dot} {_LABEL}(?= {at} {_LABEL} {dot} )" for at, dot in _AT_AND_DOT)
 
+# "ann&#64;example&#46;org" and "ann%40example.org", as web pages and links write them.
+ESCAPES = Transducer(
+    regex.compile(r"&(?:#[0-9]{1,7}|#[Xx][0-9A-Fa-f]{1,6}|commat|period|plus);|%(?:40|2[BbEe])"),
+    lambda match: html.unescape(unquote(match[0])),
+)
 # Accented Latin letters are what they seem, and too common to look up.
 HOMOGLYPHS = Transducer(regex.compile(r"[^\x00-\x7f\xc0-\xff]"), lambda match: _plain(match[0]))
-# "four one one" becomes "411".
-SPELLED_DIGITS = _by_name(rf"(?P<name>{_DIGIT})(?:(?:, ?|[ -])(?={_DIGIT}))?")
+# "four one one" becomes "411". Names such as "un", "null" and "oh" are everyday words, and count only beside another.
+SPELLED_DIGITS = _by_name(
+    rf"(?P<name>{_DIGIT})(?:(?<={_ENGLISH_DIGIT}|{_DIGIT}{_BETWEEN_DIGITS}{_DIGIT})|(?={_BETWEEN_DIGITS}{_DIGIT}))"
+    rf"(?:(?:, ?|[ -])(?={_DIGIT}))?"
+)
+# "ana arroba ejemplo punto org". Both words must be of one language, which leaves "at some point we" alone.
+ADDRESSES_READ_OUT = Transducer(regex.compile(f"{_ADDRESS_READ_OUT}|{_DOT_IN_NAME}", regex.IGNORECASE), _read_out)
 # "ann [at] example (dot) org". Brackets leave no doubt, so no context is needed.
-BRACKETED_SIGNS = _by_name(r" ?[\[({<] ?(?P<name>at|dot|[@.]) ?[\])}>] ?")
+BRACKETED_SIGNS = _by_name(rf" ?[\[({{<] ?(?P<name>{'|'.join(_SIGNS)}|dot|[@.]) ?[\])}}>] ?")
 # A bare "at" is an everyday word. It counts before a spelled "dot", or between a name such as "ann.lee" and a domain.
 BARE_AT = _by_name(
     rf"(?P<gap>[ _-])(?P<name>at|@)(?P=gap)(?<=[a-z0-9].(?:at|@).)"
@@ -116,8 +147,8 @@ BARE_AT = _by_name(
 )
 # A bare "dot" joins the words around it, and the other signs count only beside digits.
 BARE_SIGNS = _by_name(
-    r"(?P<gap>[ _-])(?P<name>dot)(?P=gap)(?=[a-z0-9])|(?<=[0-9]) (?P<name>point|dash|\.) (?=[0-9])"
+    r"(?P<gap>[ _-])(?P<name>dot)(?P=gap)(?=[a-z0-9])|(?<=[0-9]) (?P<name>point|punkt|punto|dash|\.) (?=[0-9])"
     r"|\b(?P<name>plus) (?=[0-9])"
 )
 
-UNDISGUISE = (HOMOGLYPHS, SPELLED_DIGITS, BRACKETED_SIGNS, BARE_AT, BARE_SIGNS)
+UNDISGUISE = (ESCAPES, HOMOGLYPHS, SPELLED_DIGITS, ADDRESSES_READ_OUT, BRACKETED_SIGNS, BARE_AT, BARE_SIGNS)
