@@ -32,7 +32,9 @@ def close_pairs(prints: list[int], distance: int) -> list[tuple[int, int]]:
     return [(one, other) for one, other in pairs if ((prints[one] ^ prints[other]) & MASK).bit_count() <= distance]
 
 
-def test_groups_agree_with_comparing_all_pairs(spark):
+@pytest.mark.parametrize("two_block_fingerprints", [simhash.TWO_BLOCK_FINGERPRINTS, 10], ids=["small", "outgrown"])
+def test_groups_agree_with_comparing_all_pairs(spark, monkeypatch, two_block_fingerprints):
+    monkeypatch.setattr(simhash, "TWO_BLOCK_FINGERPRINTS", two_block_fingerprints)
     chance = random.Random(2)
     texts = [None, "", " \n", "One", "oNE", "É two", "é two"]
     for _ in range(12):

@@ -27,16 +27,20 @@ from tillhouse.sources.scratch import materialize
 SEED = 42
 # The residents of a crowded anchor are dealt into lists of about this many.
 RESIDENTS_PER_LIST = 512
+# Two blocks have 2**24 anchors. Beyond 32 residents for each, the visits of a third cost less than the comparisons.
+TWO_BLOCK_FINGERPRINTS = 2**29
 _SHINGLES_AT_ONCE = 65_535
 _VISITORS_AT_ONCE = 1_000
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, blocks: int = 2) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, blocks: int | None = None
+) -> DataFrame:
     """For each row only its `doc_id`, its `fingerprint`, and the smallest id in its group as `component_id`.
 
     Fingerprints that differ in at most `max_distance` bits are linked, and a group is all that links connect. The
     code has 4,096 anchors to the power of `blocks`, which affects only the cost: a fingerprint makes about 150 visits
-    with two blocks. Three take a few times as many, and save comparisons beyond a billion distinct fingerprints.
+    with two blocks. Three take a few times as many, and are the default beyond `TWO_BLOCK_FINGERPRINTS` distinct ones.
 
     A text with fewer words than a shingle is one shingle. Null and empty texts have the fingerprint 0, which links
     like any other. Texts of any length count whole. A group with only null ids has a null `component_id`. Repeated
@@ -47,7 +51,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     return members.select(own.alias("doc_id"), "fingerprint", leader.alias("component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, blocks: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, blocks: int | None = None
+) -> DataFrame:
     """The earliest document of each of the `near_duplicate_groups`, unchanged, and once even if it is listed twice."""
     members = _members(docs, shingle_words, max_distance, blocks)
     names = [documents.unused_name(docs, name) for name in KEY]
@@ -56,14 +62,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     return first_per_key(keyed.join(leaders, names, "left_semi"), names, names).drop(*names)
 
 
-def _members(docs: DataFrame, shingle_words: int, max_distance: int, blocks: int) -> DataFrame:
+def _members(docs: DataFrame, shingle_words: int, max_distance: int, blocks: int | None) -> DataFrame:
     """The key and `fingerprint` of each row, and the key of its group's earliest document as `leader`."""
-    if shingle_words < 1 or max_distance < 0 or blocks not in (1, 2, 3):
+    if shingle_words < 1 or max_distance < 0 or blocks not in (None, 1, 2, 3):
         raise ValueError("shingle_words must be positive, max_distance not negative, and blocks 1, 2 or 3")
     compute = partial(_fingerprints, shingle_words=shingle_words)
     prints = documents.with_text_results(docs.select(*documents.key(), "text"), compute, "fingerprint long")
     prints = materialize(prints.drop("text"))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first")))
+    blocks = blocks or (2 if distinct.count() <= TWO_BLOCK_FINGERPRINTS else 3)
     components = connected_components(spanning_links(distinct.select("fingerprint"), max_distance, blocks))
     linked = materialize(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"))
     leaders = lookup(linked, linked.groupBy("component").agg(F.min("first").alias("leader")), ["component"])
