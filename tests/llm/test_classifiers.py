@@ -98,6 +98,20 @@ def test_languages_of_unseen_texts(spark):
     assert np.array_equal(language.fit_language_model(training.coalesce(1)).log_probabilities, model.log_probabilities)
 
 
+def test_hundreds_of_languages_share_a_model_of_bounded_size(spark):
+    langs = [f"l{number:03d}" for number in range(300)]
+    texts = ["".join(chr(0x4E00 + 5 * number + place) for place in range(5)) for number in range(300)]
+    model = language.fit_language_model(frame_of(spark, zip(texts, langs), "text string, lang string"))
+    assert model.log_probabilities.size <= language.MAX_MODEL_CELLS
+    assert by_id(language.identify_language(corpus(spark, [text[1:] for text in texts]), model), "lang_pred") == langs
+
+
+def test_languages_that_tie_share_the_probability_and_the_first_wins():
+    model = language.LanguageModel(["a", "b", "c"], (1,), np.log([0.2, 0.4, 0.4]), np.log(np.full((3, 4), 0.25)))
+    found = model.predict(pa.array(["word"]))
+    assert found["lang_pred"].to_pylist() == ["b"] and found["lang_score"].to_pylist() == pytest.approx([0.4])
+
+
 def test_ngram_counts_agree_with_counting_substrings():
     text = "Abab, abab éa b -- 🛒x"
     grams = Counter(

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import documents
-from tillhouse.llm.arrays import softmax
 from tillhouse.llm.documents import Columns
 from tillhouse.llm.words import NgramCounts
 
 UNDETERMINED = "und"
 # The bound on the matrix that is collected and broadcast: 32 MB, or 256 languages with the default buckets.
 MAX_MODEL_CELLS = 2**23
+# More languages get fewer buckets each, down to this many bits. That leaves room for 32,768, more than are spoken.
+_LEAST_HASH_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -33,23 +34,32 @@ class LanguageModel:
         if not self.languages:
             return {"lang_pred": [UNDETERMINED] * len(texts), "lang_score": np.zeros(len(texts))}
         counts = NgramCounts.of(texts, self.sizes, self.log_probabilities.shape[1].bit_length() - 1)
-        posteriors = softmax(self.log_priors + np.column_stack([counts.times(row) for row in self.log_probabilities]))
+        # One language at a time, so that no array has a cell for every text and language.
+        likeliest, (best, total) = np.zeros(len(texts), int), np.full((2, len(texts)), -np.inf)
+        for number, (log_prior, row) in enumerate(zip(self.log_priors, self.log_probabilities)):
+            joint = log_prior + counts.times(row)
+            likeliest[joint > best] = number
+            best, total = np.maximum(best, joint), np.logaddexp(total, joint)
         has_letter = pc.match_substring_regex(texts, r"\pL")
         return {
-            "lang_pred": pc.if_else(has_letter, pa.array(self.languages).take(posteriors.argmax(axis=1)), UNDETERMINED),
-            "lang_score": pc.if_else(has_letter, posteriors.max(axis=1), 0.0),
+            "lang_pred": pc.if_else(has_letter, pa.array(self.languages).take(likeliest), UNDETERMINED),
+            "lang_score": pc.if_else(has_letter, np.exp(best - total), 0.0),
         }
 
 
 def fit_language_model(
     docs: DataFrame, sizes: tuple[int, ...] = (1, 2, 3, 4), hash_bits: int = 15, smoothing: float = 0.1
 ) -> LanguageModel:
-    """Count the n-grams of every whole text whose `lang` is not null. A repeated row counts each time."""
+    """Count the n-grams of every whole text whose `lang` is not null. A repeated row counts each time.
+
+    `hash_bits` is lowered as far as the number of languages requires for the model to stay within `MAX_MODEL_CELLS`.
+    """
     labelled = docs.select(F.col("lang").cast("string"), documents.text().alias("text")).filter("lang IS NOT NULL")
-    most = MAX_MODEL_CELLS >> hash_bits
+    most = MAX_MODEL_CELLS >> _LEAST_HASH_BITS
     frequencies = dict(sorted(labelled.groupBy("lang").count().take(most + 1)))
     if len(frequencies) > most:
-        raise ValueError(f"more than {most} languages need fewer hash_bits")
+        raise ValueError(f"lang has more than {most} values, so it cannot be a column of languages")
+    hash_bits = min(hash_bits, (MAX_MODEL_CELLS // max(len(frequencies), 1)).bit_length() - 1)
     languages, priors = list(frequencies), np.array(list(frequencies.values()))
     count = partial(_count_ngrams, languages=languages, sizes=sizes, hash_bits=hash_bits)
     cells = documents.map_batches(labelled, count, "cell int, count long").groupBy("cell")
