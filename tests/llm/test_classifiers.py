@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.llm.support import SYLLABLES, by_id, corpus, junk, prose
 from tests.support import rows_of
@@ -66,7 +67,9 @@ def test_the_weakly_trained_scorer_tells_junk_from_prose(spark):
     assert [score > 0.5 for score in scores] == labels[TRAINED:]
 
 
-def test_toxicity_carries_over_to_unseen_misspellings(spark):
+@pytest.fixture(scope="module")
+def abuse(spark) -> tuple[DataFrame, list[int], toxicity.ToxicityModel]:
+    """Documents, their labels, and a model of the first of them. In the others the insults are misspelled."""
     chance, labels = random.Random(10), [int(number % 6 == 0) for number in range(420)]
 
     def text(number: int) -> str:
@@ -75,10 +78,28 @@ def test_toxicity_carries_over_to_unseen_misspellings(spark):
         return " ".join(chance.sample(words, len(words)))
 
     docs = corpus(spark, list(map(text, range(len(labels)))))
-    model = toxicity.fit_toxicity_model(docs, first_labels(spark, labels, "toxic"))
+    return docs, labels, toxicity.fit_toxicity_model(docs, first_labels(spark, labels, "toxic"))
+
+
+def test_toxicity_carries_over_to_unseen_misspellings(abuse):
+    docs, labels, model = abuse
     assert [score >= 0.3 for score in by_id(toxicity.score_toxicity(docs, model), "toxicity")] == labels
 
 
+def test_an_abusive_passage_is_found_anywhere_in_a_long_text(spark, abuse):
+    words, insults = prose(random.Random(12), 20_000).split(), ["numbskull", "blockhead"] * 2
+    places = [0, 126, 254, 9_999, 20_000]
+    texts = [" ".join(words), *(" ".join(words[:at] + insults + words[at:]) for at in places)]
+    clean, *abusive = by_id(toxicity.score_toxicity(corpus(spark, texts), abuse[2]), "toxicity")
+    alone = abuse[2].predict(pa.array([" ".join(words[:252] + insults)]))["toxicity"][0]
+    assert clean < 0.3 and min(abusive) > max(2 * clean, 0.8 * alone)
+
+
+def test_repeating_one_word_does_not_pile_up_toxicity(abuse):
+    few, many = abuse[2].predict(pa.array(["block " * 4, "block " * 5_000]))["toxicity"]
+    assert many <= few and many < 0.3
+
+
 def test_with_one_label_only_every_text_gets_its_smoothed_share(spark):
     docs = corpus(spark, ["one", "two", None])
     model = toxicity.fit_toxicity_model(docs, first_labels(spark, [0, 0, None], "toxic"))

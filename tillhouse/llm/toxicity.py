@@ -1,21 +1,25 @@
 """Scoring toxicity with a bag of subwords (Joulin and others, "Bag of tricks for efficient text classification", 2017).
 
-Every character n-gram is hashed to a vector. A text is the mean of the vectors of its words' n-grams, and a linear
+Every character n-gram is hashed to a vector. A passage is the mean of the vectors of its words' n-grams, and a linear
 layer with a softmax turns that into the chance of each label. Vectors and layer are trained together. A misspelling
 that was never seen still shares most of its n-grams, and so most of its weight, with the word that was.
+
+A mean over a long text would drown an abusive paragraph in the rest. Texts are therefore covered by passages that
+overlap by half, and a text scores as its worst passage. A label does not say which that is, so training averages them.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillhouse.llm.arrays import softmax
+from tillhouse.llm.arrays import SparseRows, offsets_of, ranges, softmax
 from tillhouse.llm.documents import Columns, lots, with_text_results
 from tillhouse.llm.samples import SampleBound, labelled_sample
-from tillhouse.llm.words import NgramCounts
+from tillhouse.llm.words import NgramCounts, Words
 
 SAMPLE = SampleBound(rows=10_000, text_bytes=16 * 1024**2)
 # Step sizes of the vectors, the layer and the bias, and the share of a vector's last step that is taken again.
@@ -32,7 +36,8 @@ class Subwords:
 
     Only the `learned_buckets` that differ most between the labels get a vector other than zero, and `sparsity`
     shrinks those back to zero whose evidence is weak. Every bag also holds `padding` zero vectors, so that a single
-    word does not decide a very short text.
+    word does not decide a very short text. A passage has at most `passage_words` words. Within each half of it, a word
+    adds zero vectors after its first `repeats` occurrences, so that spam cannot pile up a harmless word's faint weight.
     """
 
     sizes: tuple[int, ...] = (3, 4, 5)
@@ -42,6 +47,8 @@ class Subwords:
     learned_buckets: int = 8_192
     sparsity: float = 1e-3
     steps: int = 120
+    passage_words: int = 256
+    repeats: int = 2
 
 
 @dataclass(frozen=True)
@@ -55,9 +62,9 @@ class ToxicityModel:
     bias: np.ndarray
 
     def predict(self, texts: pa.Array) -> Columns:
-        counts = NgramCounts.of(texts, self.subwords.sizes, self.subwords.hash_bits)
-        bags = _Bags(counts.only(self.buckets), _sizes(counts, self.subwords))
-        return {"toxicity": softmax(bags.means(self.vectors @ self.layer) + self.bias)[:, 1]}
+        bags = _Bags.of(texts, self.subwords).only(self.buckets)
+        chances = softmax(bags.means(self.vectors @ self.layer) + self.bias)[:, 1]
+        return {"toxicity": np.maximum.reduceat(chances, bags.offsets[:-1])}
 
 
 def fit_toxicity_model(
@@ -79,7 +86,7 @@ def fit_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `toxicity`, the probability that a text is toxic.
+    """Add `toxicity`, the probability that the worst passage of a text is toxic.
 
     Null and empty texts are an empty bag and get the score of the bias alone. Texts of any length count whole. Each
     row is judged alone, so ids, ties and repeated rows play no part; clashing columns and empty tables follow the
@@ -90,20 +97,40 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Bags:
+    """The passages of some texts, each made of two neighbouring `halves`. Those of text `i` begin at `offsets[i]`."""
+
     counts: NgramCounts
+    halves: SparseRows
     sizes: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, subwords: Subwords) -> Self:
+        words = Words.of(texts).folded()
+        passages = np.maximum((2 * words.counts - 1) // subwords.passage_words, 1)
+        counts = NgramCounts.of_words(words.divided(passages + 1), subwords.sizes, subwords.hash_bits)
+        half_offsets, twos = offsets_of(passages + 1), np.full(passages.sum(), 2)
+        halves = SparseRows(offsets_of(twos), ranges(ranges(half_offsets[:-1], passages), twos), half_offsets[-1])
+        sizes = np.maximum(halves.times(counts.totals()) + subwords.padding, 1)
+        damped = replace(counts.words_of_texts, values=np.minimum(counts.words_of_texts.values, subwords.repeats))
+        return cls(replace(counts, words_of_texts=damped), halves, sizes, offsets_of(passages))
+
+    def only(self, buckets: np.ndarray) -> Self:
+        return replace(self, counts=self.counts.only(buckets))
 
     def means(self, per_bucket: np.ndarray) -> np.ndarray:
-        """For each text the mean of its buckets' rows. The layer is linear, so it may be applied before the mean."""
-        return np.column_stack([self.counts.times(column) / self.sizes for column in per_bucket.T.copy()])
+        """For each passage the mean of its buckets' rows. The layer is linear, so it may be applied before the mean."""
+        sums = [self.halves.times(self.counts.times(column)) for column in per_bucket.T.copy()]
+        return np.column_stack(sums) / self.sizes[:, None]
 
-    def spread(self, per_text: np.ndarray) -> np.ndarray:
-        """The way back: a figure for each text, shared out over its buckets."""
-        return self.counts.column_sums(per_text / self.sizes)
+    def text_means(self, per_bucket: np.ndarray) -> np.ndarray:
+        """For each text the average of its passages' `means`."""
+        return np.add.reduceat(self.means(per_bucket), self.offsets[:-1]) / np.diff(self.offsets)[:, None]
 
-
-def _sizes(counts: NgramCounts, subwords: Subwords) -> np.ndarray:
-    return np.maximum(counts.totals() + subwords.padding, 1)
+    def spread(self, per_text: np.ndarray) -> np.ndarray:
+        """The way back: a figure for each text, shared out over its passages and their buckets."""
+        passages = np.diff(self.offsets)
+        return self.counts.column_sums(self.halves.column_sums(np.repeat(per_text / passages, passages) / self.sizes))
 
 
 def _train(texts: pa.Array, labels: np.ndarray, subwords: Subwords) -> tuple[np.ndarray, ...]:
@@ -114,11 +141,11 @@ def _train(texts: pa.Array, labels: np.ndarray, subwords: Subwords) -> tuple[np.
         return np.zeros(0, int), np.zeros((0, subwords.dimensions)), layer, bias
     weights = 0.5 / np.bincount(labels)[labels]
     buckets, shares = _telling_buckets(texts, labels, weights, subwords)
-    parts = [(lot, _Bags(bags.counts.only(buckets), bags.sizes)) for lot, bags in _bags_by_lot(texts, subwords)]
+    parts = [(lot, bags.only(buckets)) for lot, bags in _bags_by_lot(texts, subwords)]
     scale = 1 / np.sqrt(shares + _LEAST_SHARE)[:, None]
     vectors = moves = np.zeros((len(buckets), subwords.dimensions))
     for _ in range(subwords.steps):
-        logits = np.concatenate([bags.means(vectors @ layer) for _, bags in parts]) + bias
+        logits = np.concatenate([bags.text_means(vectors @ layer) for _, bags in parts]) + bias
         errors = weights * (softmax(logits)[:, 1] - labels)
         # Measured from the average bag, the vectors need not make up for a wrong bias.
         slopes = np.outer(sum(bags.spread(errors[lot]) for lot, bags in parts) - errors.sum() * shares, [-1, 1])
@@ -133,9 +160,7 @@ def _train(texts: pa.Array, labels: np.ndarray, subwords: Subwords) -> tuple[np.
 
 
 def _bags_by_lot(texts: pa.Array, subwords: Subwords) -> Iterator[tuple[slice, _Bags]]:
-    for lot in lots(texts):
-        counts = NgramCounts.of(texts[lot], subwords.sizes, subwords.hash_bits)
-        yield lot, _Bags(counts, _sizes(counts, subwords))
+    return ((lot, _Bags.of(texts[lot], subwords)) for lot in lots(texts))
 
 
 def _telling_buckets(

@@ -50,6 +50,12 @@ class Words:
         encoded = spellings.dictionary_encode()
         return Words(encoded.dictionary, encoded.indices.to_numpy().take(self.ids), self.offsets)
 
+    def divided(self, parts: np.ndarray) -> Self:
+        """With text `i` cut into `parts[i]` texts of nearly equal numbers of words."""
+        texts, ranks = owners(offsets_of(parts)), ranges(np.zeros_like(parts), parts)
+        starts = self.offsets[texts] + self.counts[texts] * ranks // parts[texts]
+        return Words(self.vocabulary, self.ids, np.append(starts, self.offsets[-1]))
+
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)
@@ -101,7 +107,10 @@ class NgramCounts:
 
     @classmethod
     def of(cls, texts: pa.Array, sizes: Sequence[int], hash_bits: int) -> Self:
-        words = Words.of(texts).folded()
+        return cls.of_words(Words.of(texts).folded(), sizes, hash_bits)
+
+    @classmethod
+    def of_words(cls, words: Words, sizes: Sequence[int], hash_bits: int) -> Self:
         spellings = words.vocabulary.to_numpy(zero_copy_only=False)
         lengths = pc.utf8_length(words.vocabulary).to_numpy() + 2
         offsets = offsets_of(lengths)
