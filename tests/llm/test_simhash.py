@@ -6,8 +6,10 @@ import pytest
 import xxhash
 
 from tests.llm.support import by_id, corpus, edited, prose, words_of
+from tests.support import final_plan, settings
 from tillhouse.llm import covering_code, simhash
 from tillhouse.sources.literals import frame_of
+from tillhouse.sources.scratch import materialize
 
 MASK = 2**64 - 1
 
@@ -71,3 +73,11 @@ def test_a_dense_cluster_is_connected_without_listing_its_links(spark, monkeypat
 
 def test_the_votes_of_a_text_with_many_shingles_do_not_overflow():
     assert simhash.fingerprint(b"a " * 200_000, 3) & MASK == xxhash.xxh64_intdigest(b"a a a", 42)
+
+
+def test_the_visits_are_not_broadcast_however_small_the_fingerprints_look(spark):
+    fingerprints = materialize(spark.range(200).selectExpr("xxhash64(id) AS fingerprint"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        plan = final_plan(simhash.spanning_links(fingerprints, max_distance=3, blocks=2))
+    (meeting,) = (line for line in plan.splitlines() if "Join" in line and "visitor" in line)
+    assert "SortMergeJoin" in meeting

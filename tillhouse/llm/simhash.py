@@ -111,7 +111,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, blocks: int) -> D
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = fingerprints.repartition(tasks, "fingerprint")
     visitors = documents.map_batches(spread, visits, "anchor long, visitor long")
-    met = lookup(visitors, residents, ["anchor"]).filter(F.exists("residents", is_close))
+    # It also takes the visits to be as small as the fingerprints, and unless told otherwise would broadcast them all.
+    met = lookup(visitors, residents.hint("merge"), ["anchor"]).filter(F.exists("residents", is_close))
     close = met.select("visitor", F.filter("residents", is_close).alias("close"))
     return documents.map_batches(close, partial(map, _stars), "a long, b long")
 
