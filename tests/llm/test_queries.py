@@ -8,11 +8,11 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from tests.llm.support import by_id, junk, prose
+from tests.llm.support import by_id, corpus, junk, prose
 from tests.llm.test_pii import plain_spans
 from tests.llm.test_simhash import close_pairs, plain_fingerprint, smallest_reachable
-from tests.support import assert_matches_sql, sql_rows
-from tillhouse.llm import pii, queries, statements
+from tests.support import assert_matches_sql, final_plan, settings, sql_rows
+from tillhouse.llm import pii, queries, simhash, statements
 from tillhouse.sources.literals import frame_of
 
 
@@ -84,3 +84,13 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     encode = SentencePieceProcessor(queries.piece_model_path()).encode
     found = by_id(corpus_pipeline.run(spark, str(tmp_path)), "text", "n_chars", "token_ids")
     assert found == [(text, len(text), encode(text)) for text in (texts[0], *clean[1:])]
+
+
+def test_the_near_copy_stage_does_not_gather_its_visits_in_one_process(spark, monkeypatch):
+    plans, connect = [], simhash.connected_components
+    monkeypatch.setattr(simhash, "connected_components", lambda rows: plans.append(final_plan(rows)) or connect(rows))
+    texts = [prose(random.Random(seed), 60) for seed in (1, 2, 1)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m", "spark.sql.adaptive.enabled": "false"}):
+        assert by_id(corpus_pipeline.drop_near_copies(spark, corpus(spark, texts), ""), "text") == texts[:2]
+    (meeting,) = (line for line in plans[0].splitlines() if "Join" in line and "visitor" in line)
+    assert "SortMergeJoin" in meeting
