@@ -37,8 +37,9 @@ from tillhouse.sources.tables import Store, Table
 from tillhouse.streaming.drain import for_new_files
 
 JOB = "bronze_ingest"
-# This bounds the file names held at a time, and has no effect on any row.
-FILES_PER_BATCH = 2000
+# This bounds the file names held at a time, and has no effect on any row. Each batch costs several jobs and a pass
+# over the names of all landed files.
+FILES_PER_BATCH = 20_000
 
 # The file name extensions by which each format is recognised.
 EXTENSIONS = {

@@ -21,8 +21,7 @@ from tillhouse.functions.convert import empty_as_null
 from tillhouse.functions.csv_text import split_fields, without_line_end
 from tillhouse.functions.names import quoted, stored_names
 from tillhouse.operators.dedupe import stack
-from tillhouse.run import for_each_file
-from tillhouse.sources.files import FileSystem, listed_files, literal_path
+from tillhouse.sources.files import listed_files, literal_path, read_heads
 from tillhouse.sources.landed import (
     FILE_ORDER,
     FILE_ORDER_FROM_SCAN,
@@ -51,8 +50,7 @@ class CsvBatch:
 
     def __init__(self, spark: SparkSession, files: Sequence[str], known: Collection[str] = ()):
         self._spark, self._known = spark, known
-        system = FileSystem(spark, files[0])
-        self._heads = for_each_file(lambda file: system.head(file, _HEADER_CHARACTERS), files)
+        self._heads = read_heads(spark, files, _HEADER_CHARACTERS)
         for head in self._heads:
             if head.line is None:
                 log.warning("%s has no header, so its lines are rescued", head.path)
@@ -65,7 +63,8 @@ class CsvBatch:
             for scan, joins_lines in ((_single_lines, False), (_joined_lines, True))
             if (paths := [literal_path(head.path) for head in usable if (head.uri in spanning) == joins_lines])
         ]
-        headers = {head.uri: _distinct_names(csv_text.fields_of(head.line)) for head in usable if head.line}
+        names = {line: _distinct_names(csv_text.fields_of(line)) for line in {head.line for head in usable}}
+        headers = {head.uri: names[head.line] for head in usable if head.line}
         parts = [_bind_by_name(stack(scans), headers, self._known)] if scans else []
         if unusable := [head.path for head in self._heads if head.line is None]:
             parts.append(rescue_files(self._spark, unusable))
