@@ -87,7 +87,7 @@ def _published_until(spark: SparkSession, data_dir: str, cutoff: datetime) -> tu
 def _build_fact(store: Store, records: dict[str, DataFrame]) -> None:
     run = Run()
     in_parallel(store.spark, lambda feed: silver.rebuild(store, feed, records[feed.name], run), SALES_FEEDS)
-    gold.replace_tables(store, fact_orders=gold.fact_orders(*gold.stored_silver(store)))
+    gold.replace_tables(store, fact_orders=gold.fact_of_stored(*gold.stored_silver(store)))
 
 
 def _replace(store: Store | None, name: str, rows: DataFrame) -> DataFrame:
