@@ -1,6 +1,7 @@
 """The models against brute-force versions in NumPy and Python, and on held-out sales."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
@@ -187,3 +188,11 @@ def test_recommendations_beat_best_sellers_on_held_out_purchases(spark):
         for customer, product in held_out.items()
     )
     assert len(set(recommended) & set(held_out.items())) > 1.3 * plain_hits
+
+
+def test_candidates_are_dealt_out_by_their_number_before_they_are_grouped(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.joins.ROWS_PER_TASK", 10, raising=False)
+    known = [(customer, (customer + step) % 20, "one") for customer in range(40) for step in range(3)]
+    plan = recommendations.recommend_products(frame_of(spark, known, PURCHASES))._jdf.queryExecution().executedPlan()
+    (tasks,) = re.findall(r"hashpartitioning\(customer_id\S+ product_id\S+ (\d+)\), REPARTITION", plan.toString())
+    assert int(tasks) > 80

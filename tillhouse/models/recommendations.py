@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedupe import stack, top_per_key
-from tillhouse.operators.joins import lookup, salted_lookup
+from tillhouse.operators.joins import lookup, salted_lookup, tasks_for
 from tillhouse.operators.ordering import number_rows
 from tillhouse.sources.scratch import materialize
 
@@ -48,8 +48,12 @@ def recommend_products(fact: DataFrame, count: int = 10) -> DataFrame:
         F.least("last_slot", F.col("first_slot") + F.col("bought") + count - 1).alias("reach"),
         ((own_pull + prior / all_purchases) / (F.col("all_bought") + prior)).alias("weight"),
     )
+    candidates = materialize(_slots_in_reach(purchases, slots, weighted, count))
+    # A stored candidate takes a few bytes, so a task that grouped all those of its files would hold tens of millions.
+    tasks = max(tasks_for(candidates), fact.sparkSession.sparkContext.defaultParallelism)
     scored = (
-        salted_lookup(materialize(_slots_in_reach(purchases, slots, weighted, count)), slots, ["slot"])
+        salted_lookup(candidates, slots, ["slot"])
+        .repartition(tasks, "customer_id", "product_id")
         .groupBy("customer_id", "product_id")
         .agg(F.max(F.col("buyers") * F.col("weight")).alias("score"), F.bool_or("is_bought").alias("is_bought"))
         .filter(~F.col("is_bought"))
