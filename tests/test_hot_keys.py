@@ -6,6 +6,7 @@ from tests.support import settings
 from tillhouse.operators import joins
 from tillhouse.plans import cleaning, gold
 from tillhouse.plans.feeds import CUSTOMERS, ORDERS, PRODUCTS, SALES_FEEDS
+from tillhouse.streaming.orders import keep_daily_sales
 
 ORDER_COUNT = 40_000
 ALL_SHUFFLED = {
@@ -41,3 +42,11 @@ def test_the_fact_table_is_written_evenly(store, feeds):
         store.table("silver", feed.name).replace(cleaning.valid(feeds[feed.name], feed))
     gold.refresh(store)
     assert_written_evenly(store.read(gold.LAYER, "fact_orders"))
+
+
+def test_a_batch_of_the_order_stream_is_matched_evenly(spark, store, feeds, tmp_path):
+    feeds[ORDERS.name].write.parquet(folder := str(tmp_path / "orders"))
+    stream = spark.readStream.schema(feeds[ORDERS.name].schema).parquet(folder)
+    lookups = (cleaning.valid(feeds[feed.name], feed) for feed in (PRODUCTS, CUSTOMERS))
+    assert [row.total_orders for row in keep_daily_sales(store, stream, *lookups).collect()] == [ORDER_COUNT]
+    assert_written_evenly(store.read("state", "order_contributions"))

@@ -84,6 +84,7 @@ def _contributions(records: DataFrame, products: DataFrame, customers: DataFrame
         products.select("product_id", "category"),
         customers.select("customer_id", F.lit(True).alias("is_customer")),
         "left",
+        counted=cleaning.typed(records, ORDERS),
     )
     counts = (F.col("outcome") == VALID) & F.col("category").isNotNull() & F.col("is_customer")
     sale = F.struct(*SALES_KEYS, "quantity", "unit_price")
