@@ -2,11 +2,12 @@
 
 import gzip
 
-from tests.support import land, rows_of
+from tests.support import final_plan, land, rows_of
 from tillhouse import Run
 from tillhouse.plans import bronze
 from tillhouse.plans.control import Source
 from tillhouse.sources import files
+from tillhouse.sources.csv_files import describe_csv_folder
 from tillhouse.sources.files import FileSystem
 
 
@@ -26,3 +27,11 @@ def test_heads_read_together_equal_those_read_alone(spark, landing):
     paths.append(land(landing, "in/packed.csv.gz", gzip.compress(b"\ne,f\n1,2")))
     names, system = [f"file:{path}" for path in paths], FileSystem(spark, landing.root)
     assert files.read_heads(spark, names, 20) == [system.head(name, 20) for name in names]
+
+
+def test_a_folder_is_described_by_a_bounded_number_of_tasks(spark, landing):
+    for number in range(400):
+        land(landing, f"in/{number:03d}.csv", "a,c" + "\n1" * (number % 3))
+    described = describe_csv_folder(spark, f"{landing.root}/in", ["a", "b"])
+    assert "Coalesce" in final_plan(described)
+    assert [row[1:] for row in rows_of(described)] == [(2, number % 3, 1, 1) for number in range(400)]

@@ -94,9 +94,12 @@ def describe_csv_folder(spark: SparkSession, folder: str, expected: Sequence[str
     The folder is scanned once, and each task passes on one row per file.
     """
     text = spark.read.text(literal_path(folder), lineSep="\n", recursiveFileLookup=True)
+    # Spark would start a task for every 32 files, however small they are.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     counted = (
         text.selectExpr("value", *FILE_ORDER_FROM_SCAN)
         .filter(F.col("value").rlike(_NOT_BLANK))
+        .coalesce(tasks)
         .groupBy(SOURCE_FILE)
         .agg(F.min_by("value", F.struct(*FILE_ORDER[1:])).alias("first_line"), F.count("*").alias("lines"))
     )
