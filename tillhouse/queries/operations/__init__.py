@@ -35,7 +35,7 @@ def table_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> Da
     inputs, store = Inputs(spark, data_dir), Store.scratch(spark)
     inputs.store_silver(store, RETAIL_FEEDS.values())
     orders, products, cleaned_customers = gold.stored_silver(store)
-    fact = gold.fact_orders(orders, products, cleaned_customers)
+    fact = gold.fact_of_stored(orders, products, cleaned_customers)
     gold.replace_tables(store, fact_orders=fact, dim_products=gold.dim_products(products))
     customers.initial_load(customers.dimension_table(store), cleaned_customers, MERGE_TIME)
 
