@@ -3,6 +3,7 @@ import random
 import pytest
 
 from tests.llm.support import by_id, corpus, edited, prose, words_of
+from tillhouse.llm import substring_dedup
 from tillhouse.llm.substring_dedup import Reference, dedupe_substrings, long_factors
 
 
@@ -66,3 +67,13 @@ def test_the_layout_around_a_cut_is_kept(spark):
     passage = prose(random.Random(1), 60)
     texts = [passage, f" Title\n\n{passage}\nEnd\t"]
     assert by_id(dedupe_substrings(corpus(spark, texts)), "text") == [passage, " Title\n\nEnd\t"]
+
+
+def test_a_window_that_near_copies_have_in_common_leaves_each_share_once(spark, monkeypatch):
+    passage = [f"w{place}" for place in range(40)]
+    texts = [" ".join([*passage[: copy % 40], f"own{copy}", *passage[copy % 40 + 1 :]]) for copy in range(400)]
+    compared, followers = [], substring_dedup.followers
+    monkeypatch.setattr(substring_dedup, "followers", lambda rows, keys: compared.append(rows) or followers(rows, keys))
+    found = by_id(dedupe_substrings(corpus(spark, texts), max_references=50), "n_removed")
+    assert found == list(map(len, brute_force(texts, 20)))
+    assert max(count for _, count in compared[0].groupBy("words").count().collect()) <= len(texts) / 50

@@ -9,7 +9,7 @@ steps over matches that begin inside one factor and end beyond it, so the window
 up as well. The factors of a window's length or more then cover exactly the words of the repeated windows.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
@@ -19,6 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.llm import documents
 from tillhouse.llm.arrays import as_lists, covered, offsets_of, owners, run_sums, stretches, window_hashes
@@ -31,10 +32,11 @@ from tillhouse.sources.scratch import materialize
 
 # Text that repeats one phrase keeps its anchor for ever; its blocks end after this many windows.
 MAX_BLOCK_WINDOWS = 64
-_FACTORS_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 10_000
 _BLOCK_SCHEMA = f"{KEY_SCHEMA}, start int, length int, anchor long, content long"
 _FACTOR_COLUMNS = (*KEY, "start", "length", "source_doc", "source_start")
 _FACTOR_SCHEMA = f"{KEY_SCHEMA}, start int, length int, source_doc long, source_start int"
+_WINDOW_SCHEMA = f"{KEY_SCHEMA}, start int, length int, words string"
 _RESULT_SCHEMA = "text string, n_words long, n_removed long, removed_spans array<struct<start: int, end: int>>"
 _IN_WORD = ~np.isin(np.arange(256), list(WHITE_SPACE.encode()))
 
@@ -46,8 +48,8 @@ def dedupe_substrings(docs: DataFrame, window: int = 20, anchor_words: int = 8,
 
     Windows are judged on the input, and the earlier place may be in the same document. Adds `n_words` of the input,
     `n_removed`, and `removed_spans` in words from 0, ends exclusive. A removed word takes the white space after it
-    along, and the rest of the text is unchanged. `anchor_words` and `max_references`, the most blocks that one task
-    holds at a time, affect only the cost.
+    along, and the rest of the text is unchanged. `anchor_words` and `max_references`, about the most blocks that one
+    task holds at a time, affect only the cost.
 
     A null text comes back empty, with no words. Texts of any length are parsed whole. Ties, null ids, repeated rows,
     clashing columns and empty tables follow the rules of `tillhouse.llm`.
@@ -74,10 +76,17 @@ def long_factors(docs: DataFrame, window: int = 20, anchor_words: int = 8, max_r
     firsts = materialize(shared.groupBy(*kind).agg(F.min("place").alias("place")))
     copies = shared.join(firsts.toDF(*kind, "earliest").hint("shuffle_hash"), kind).filter("earliest < place")
     references = materialize(_with_words(texts, in_company(firsts.drop("content"), "anchor")))
+    # A crowded anchor is dealt into shares, each parsed on its own. That misses only windows that are new to their
+    # share, so those alone are compared across shares, and a window that near copies have in common goes once a share.
     crowded = F.col("group_size") > max_references
-    parsed = _parsed(references.filter(~crowded), window)
-    repeated_windows = _as_factors(followers(_single_windows(references.filter(crowded), window), ["words"]))
-    return stack([_as_factors(copies), *in_parallel(docs.sparkSession, materialize, (parsed, repeated_windows))])
+    share = F.pmod(F.xxhash64(*KEY, "start"), F.ceil(F.col("group_size") / max(max_references, 1)))
+    dealt = references.withColumn("share", share)
+    steps = (
+        _by_share(dealt, partial(_factor_in_order, window=window), _FACTOR_SCHEMA),
+        _by_share(dealt.filter(crowded), partial(_new_windows, window=window), _WINDOW_SCHEMA),
+    )
+    parsed, new_windows = in_parallel(docs.sparkSession, materialize, steps)
+    return stack([_as_factors(copies), parsed, _as_factors(followers(_placed(new_windows), ["words"]))])
 
 
 class Reference:
@@ -179,35 +188,41 @@ def _with_words(texts: DataFrame, blocks: DataFrame) -> DataFrame:
     return documents.map_lots(texts.join(listed, list(KEY)), fetch, schema).distinct()
 
 
-def _single_windows(blocks: DataFrame, window: int) -> DataFrame:
-    """The blocks of a crowded anchor, cut down to one window each: such a block is a copy or has no factor."""
-    starts = F.explode(F.sequence(F.lit(0), F.size("words") - window))
-    windows = blocks.withColumn("words", F.split("words", " ")).withColumn("at", starts)
-    words = F.array_join(F.slice("words", F.col("at") + 1, window), " ")
-    cut = {"start": F.col("start") + F.col("at"), "length": F.lit(window), "words": words}
-    return _placed(windows.withColumns(cut).select(*KEY, *cut))
+def _by_share(blocks: DataFrame, produce: Callable[[Iterable[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    """The rows that `produce` makes of the blocks of each share of an anchor, which it gets earliest first."""
+    names = StructType.fromDDL(schema).names
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        shares = groupby((row for batch in batches for row in zip(*batch.to_pydict().values())), key=itemgetter(0, 1))
+        made = (row for _, share in shares for row in produce(block[2:] for block in share))
+        while some := list(islice(made, _ROWS_PER_BATCH)):
+            yield dict(zip(names, zip(*some)))
 
-def _parsed(blocks: DataFrame, window: int) -> DataFrame:
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        factors = _factor_in_order((row for batch in batches for row in zip(*batch.to_pydict().values())), window)
-        while some := list(islice(factors, _FACTORS_PER_BATCH)):
-            yield dict(zip(_FACTOR_COLUMNS, zip(*some)))
-
-    order = ["anchor", *KEY, "start"]
-    ordered = blocks.select(*order, "words").repartition("anchor").sortWithinPartitions(*order)
-    return documents.map_batches(ordered, parse, _FACTOR_SCHEMA)
+    order = ["anchor", "share", *KEY, "start"]
+    ordered = blocks.select(*order, "words").repartition("anchor", "share").sortWithinPartitions(*order)
+    return documents.map_batches(ordered, run, schema)
 
 
 def _factor_in_order(blocks: Iterable[tuple], window: int) -> Iterator[tuple]:
-    """Factor each block against those of its anchor that came before it."""
-    for _, group in groupby(blocks, key=itemgetter(0)):
-        reference = Reference(window)
-        for _, doc, version, start, words in group:
-            block = tuple(words.split(" "))
-            for offset, *match in reference.factors(block):
-                yield doc, version, start + offset, *match
-            reference.add(block, doc, start)
+    """Factor each block against those that came before it."""
+    reference = Reference(window)
+    for doc, version, start, words in blocks:
+        block = tuple(words.split(" "))
+        for offset, *match in reference.factors(block):
+            yield doc, version, start + offset, *match
+        reference.add(block, doc, start)
+
+
+def _new_windows(blocks: Iterable[tuple], window: int) -> Iterator[tuple]:
+    """The windows of each block that none of the blocks before it has."""
+    seen = set()
+    for doc, version, start, words in blocks:
+        block = words.split(" ")
+        phrases = [" ".join(block[at : at + window]) for at in range(len(block) - window + 1)]
+        for at, phrase in enumerate(phrases):
+            if phrase not in seen:
+                yield doc, version, start + at, window, phrase
+        seen.update(phrases)
 
 
 def _cut_out(texts: pa.Array, factors: pa.ListArray) -> Columns:
