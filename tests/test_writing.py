@@ -1,5 +1,6 @@
 from tests.support import settings
 from tillhouse.session import preferring
+from tillhouse.sources.files import FileSystem
 from tillhouse.sources.tables import APPEND, Store
 
 WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
@@ -25,3 +26,10 @@ def test_a_preferred_setting_holds_until_the_last_of_overlapping_blocks_ends(spa
         first.__exit__(None, None, None)
         assert spark.conf.get(name, None) == "1"
     assert spark.conf.get(name, None) is None
+
+
+def test_ascending_ids_take_less_than_a_byte_each(spark, store: Store):
+    table = store.table("silver", "t")
+    stored = table.replace(spark.range(200_000, numPartitions=4))
+    assert stored.selectExpr("count(DISTINCT id)", "min(id)", "max(id)").first() == (200_000, 0, 199_999)
+    assert FileSystem(spark, table.path).size(table.path) < 200_000
