@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql.types import IntegerType, StringType
 
-from tests.support import land, records, rows_of
+from tests.support import final_plan, land, records, rows_of
 from tillhouse import Run
 from tillhouse.operators import rules
 from tillhouse.operators.rules import Rule
@@ -110,3 +110,10 @@ def test_a_rebuild_replaces_all_three_tables_and_empty_ones_keep_their_columns(s
     for layer in ("reject", "dropped"):
         assert store.read(layer, "orders").isEmpty()
         assert {*ORDERS.columns, "reject_reason"} <= set(store.read(layer, "orders").columns)
+
+
+def test_the_gate_evaluates_each_rule_once(spark):
+    rows = spark.range(2).selectExpr("id", f"repeat('1', 9 + int(id)) AS {rules.text_column('phone')}")
+    judged = rules.gate(rows, [], [rules.bind(Rule("phone", "valid_phone", "Y", 5), StringType())])
+    assert rows_of(judged, "id", "outcome", rules.RULE_ID) == [(0, "rejected", 5), (1, "valid", None)]
+    assert final_plan(judged).count("RLIKE") == 1

@@ -7,7 +7,7 @@ from tillhouse import Run
 from tillhouse.plans import bronze
 from tillhouse.plans.control import Source
 from tillhouse.sources import files
-from tillhouse.sources.csv_files import describe_csv_folder
+from tillhouse.sources.csv_files import describe_csv_folder, read_csv_lines
 from tillhouse.sources.files import FileSystem
 
 
@@ -35,3 +35,12 @@ def test_a_folder_is_described_by_a_bounded_number_of_tasks(spark, landing):
     described = describe_csv_folder(spark, f"{landing.root}/in", ["a", "b"])
     assert "Coalesce" in final_plan(described)
     assert [row[1:] for row in rows_of(described)] == [(2, number % 3, 1, 1) for number in range(400)]
+
+
+def test_records_are_joined_to_their_headers_only_if_those_differ(spark, landing):
+    texts = ["a,b\n1,2", "a,b\n3", "b,a\n6,5"]
+    paths = [f"file:{land(landing, f'in/{number}.csv', text)}" for number, text in enumerate(texts)]
+    alike, mixed = (read_csv_lines(spark, some).select("a", "b", "_rescue_reason") for some in (paths[:2], paths))
+    assert rows_of(alike) == [("1", "2", None), ("3", None, "too_few_fields")]
+    assert rows_of(mixed) == [*rows_of(alike), ("5", "6", None)]
+    assert "Join" not in final_plan(alike)

@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.changes import DELETED
+from tillhouse.functions.names import column
+from tillhouse.operators.changes import DELETED, rows_for_keys
 from tillhouse.operators.joins import join_nulls_equal, lookup
 from tillhouse.operators.rules import ALL_RULES, REJECTED, RULE_ID, with_outcome
 from tillhouse.plans import audit, cleaning, gold, incremental, silver
@@ -42,9 +43,19 @@ def enforce_all_rules(store: Store, run: Run) -> DataFrame:
 def _reject_violators(store: Store, feed: Feed, run: Run) -> None:
     """Some rules judge the delivered text, which only bronze has. Silver is written last, so this can be repeated."""
     valid, rejected = store.table("silver", feed.name), store.table("reject", feed.name)
-    judged = silver.stamped(cleaning.judged(store.read("bronze", feed.name), feed), run)
+    judged = silver.stamped(_judged_suspects(store.read("bronze", feed.name), feed), run)
     record = [*feed.keys, *cleaning.arrival_columns(judged.columns)]
-    moved = materialize(join_nulls_equal(with_outcome(judged, REJECTED), valid.read(), record, "left_semi"))
+    violators = materialize(with_outcome(judged, REJECTED))
+    moved = materialize(join_nulls_equal(violators, valid.rows_for(violators, feed.keys), record, "left_semi"))
     incremental.note_pending(store, feed, moved)
     rejected.merge(moved, feed.keys)
     valid.merge(moved.select(*feed.keys, F.lit(True).alias(DELETED)), feed.keys)
+
+
+def _judged_suspects(records: DataFrame, feed: Feed) -> DataFrame:
+    """The judged survivors of the keys of which any record breaks a rule. Other keys need no shuffle."""
+    rows = cleaning.typed(records, feed)
+    # A filter in place of this generator would be pushed below the conversions, and repeat them for every rule.
+    key_if_rejected = F.inline(F.when(F.col("outcome") == REJECTED, F.array(F.struct(*map(column, feed.keys)))))
+    suspects = materialize(cleaning.judge(rows, feed).select(key_if_rejected).distinct())
+    return cleaning.judge(cleaning.survivors_of_typed(rows_for_keys(rows, suspects, feed.keys), feed), feed)
