@@ -6,9 +6,12 @@ from tests.support import final_plan, land, rows_of
 from tillhouse import Run
 from tillhouse.plans import bronze
 from tillhouse.plans.control import Source
-from tillhouse.sources import files
-from tillhouse.sources.csv_files import describe_csv_folder, read_csv_lines
+from tillhouse.sources import csv_files, files
+from tillhouse.sources.csv_files import describe_csv_folder, read_csv, read_csv_lines
 from tillhouse.sources.files import FileSystem
+from tillhouse.sources.landed import FILE_ORDER
+
+READERS = read_csv_lines, read_csv
 
 
 def test_small_files_are_not_opened_one_by_one_for_their_headers(store, landing, monkeypatch):
@@ -44,3 +47,20 @@ def test_records_are_joined_to_their_headers_only_if_those_differ(spark, landing
     assert rows_of(alike) == [("1", "2", None), ("3", None, "too_few_fields")]
     assert rows_of(mixed) == [*rows_of(alike), ("5", "6", None)]
     assert "Join" not in final_plan(alike)
+
+
+def test_many_small_files_give_the_same_records_without_a_csv_reader_for_each(spark, landing, monkeypatch):
+    contents = [b"\r\n\n", b"a,b", b"\xef\xbb\xbfa,b\r\n1,\r\n\r\n", b"\n \nb,a\nb,a\n\t\n2\r3,\xff\xed\xa0\x80\n4,5,6"]
+    contents += [b'a,b\n"7,""8",\xef\xbb\xbf\n#9, \n', b'a,c\n1,"x\ny"\n2,z']
+    small = [f"file:{land(landing, f'in/{at} [é] %41.csv', content)}" for at, content in enumerate(contents * 20)]
+    others = {"packed.csv.gz": gzip.compress(b"b,a\n1,2"), "large.csv": b"a\n" + b"x" * 300_000 + b"\ny"}
+    paths = small + [f"file:{land(landing, f'in/{name}', content)}" for name, content in others.items()]
+
+    def in_order() -> list:
+        return [read(spark, paths).sort(*FILE_ORDER).drop(FILE_ORDER[-1]).collect() for read in READERS]
+
+    assert "Scan csv" not in final_plan(read_csv_lines(spark, small))
+    together = in_order()
+    monkeypatch.setattr(csv_files, "FEW_FILES", len(paths))
+    assert together == in_order()
+    assert list(map(len, together)) == [20 * 9 + 3, 20 * 8 + 3]

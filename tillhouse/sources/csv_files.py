@@ -5,13 +5,15 @@ therefore read on its own, and records are joined to the layout of their file.
 
 Files are read line by line, so that one of any size is split between tasks and every line may end in LF or CRLF. A
 line that leaves a quote open is rescued. In format `csv_lines` that is all. In format `csv` the files with such lines
-are read again, and the lines of a record whose quote is properly closed further on are joined.
+are read again, and the lines of a record whose quote is properly closed further on are joined. Of a batch
+with many files, the small ones are read whole and then cut into the same lines.
 """
 
 import logging
 import uuid
-from collections import Counter
-from collections.abc import Collection, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +23,16 @@ from tillhouse.functions.convert import empty_as_null
 from tillhouse.functions.csv_text import split_fields, without_line_end
 from tillhouse.functions.names import quoted, stored_names
 from tillhouse.operators.dedupe import stack
-from tillhouse.sources.files import listed_files, literal_path, read_heads
+from tillhouse.sources.files import (
+    FEW_FILES,
+    Head,
+    heads_of,
+    lines_after_head,
+    listed_files,
+    literal_path,
+    read_heads,
+    small_texts,
+)
 from tillhouse.sources.landed import (
     FILE_ORDER,
     FILE_ORDER_FROM_SCAN,
@@ -37,6 +48,8 @@ OPEN_QUOTE = "unclosed_quote"
 _HEADER_CHARACTERS = 16 * 1024**2
 # The layouts of any usual batch are far below this. Beyond it, records are shuffled to them instead.
 _BROADCAST_BYTES = 16 * 1024**2
+# Spark tells by its name whether a file must be unpacked.
+_UNCOMPRESSED = (".csv", ".txt")
 # What Spark's CSV reader does not skip as blank.
 _NOT_BLANK = r"[^\x00-\x20]"
 # With a separator and a quote that no line holds, the CSV reader gives whole lines, less each file's header.
@@ -50,7 +63,13 @@ class CsvBatch:
 
     def __init__(self, spark: SparkSession, files: Sequence[str], known: Collection[str] = ()):
         self._spark, self._known = spark, known
-        self._heads = read_heads(spark, files, _HEADER_CHARACTERS)
+        # Headers and records share a scan, so that Spark looks up each file once.
+        self._texts = cache(small_texts)
+        plain = tuple(file for file in files if file.lower().endswith(_UNCOMPRESSED))
+        self._small = heads_of(self._texts(spark, plain), _HEADER_CHARACTERS) if len(plain) > FEW_FILES else {}
+        others = [file for file in files if file not in self._small]
+        heads = self._small | dict(zip(others, read_heads(spark, others, _HEADER_CHARACTERS) if others else []))
+        self._heads = [heads[file] for file in files]
         for head in self._heads:
             if head.line is None:
                 log.warning("%s has no header, so its lines are rescued", head.path)
@@ -58,11 +77,10 @@ class CsvBatch:
     def records(self, spanning: Collection[str] = ()) -> DataFrame:
         """One record per line, except in the files that `spanning` names by their `SOURCE_FILE`."""
         usable = [head for head in self._heads if head.line is not None]
-        scans = [
-            scan(self._spark, paths)
-            for scan, joins_lines in ((_single_lines, False), (_joined_lines, True))
-            if (paths := [literal_path(head.path) for head in usable if (head.uri in spanning) == joins_lines])
-        ]
+        by_reader = defaultdict(list)
+        for head in usable:
+            by_reader[self._reader_of(head, spanning)].append(head.path)
+        scans = [read(self._spark, files) for read, files in by_reader.items()]
         names = {line: _distinct_names(csv_text.fields_of(line)) for line in {head.line for head in usable}}
         headers = {head.uri: names[head.line] if head.line else [] for head in usable}
         parts = [_bind_by_name(stack(scans), headers, self._known)] if scans else []
@@ -70,6 +88,15 @@ class CsvBatch:
             parts.append(rescue_files(self._spark, unusable))
         return stack(parts)
 
+    def _reader_of(self, head: Head, spanning: Collection[str]) -> Callable[[SparkSession, list[str]], DataFrame]:
+        if head.uri in spanning:
+            return _joined_lines
+        return self._small_file_lines if head.path in self._small else _single_lines
+
+    def _small_file_lines(self, spark: SparkSession, files: list[str]) -> DataFrame:
+        lines = self._texts(spark, tuple(files)).select(F.explode(lines_after_head("value")).alias("line"), "_metadata")
+        return _as_records(lines.filter(F.col("line").rlike(_NOT_BLANK)))
+
 
 def files_with_open_quotes(records: DataFrame) -> set[str]:
     """The files of a batch in which a record may go on beyond its line."""
@@ -119,12 +146,16 @@ def describe_csv_folder(spark: SparkSession, folder: str, expected: Sequence[str
     )
 
 
-def _single_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _single_lines(spark: SparkSession, files: list[str]) -> DataFrame:
     reader = spark.read.schema("line string").options(**_WHOLE_LINES)
-    return reader.csv(paths).selectExpr(f"{without_line_end('line')} AS record", *FILE_ORDER_FROM_SCAN)
+    return _as_records(reader.csv([literal_path(file) for file in files]))
+
+
+def _as_records(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(f"{without_line_end('line')} AS record", *FILE_ORDER_FROM_SCAN)
 
 
-def _joined_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _joined_lines(spark: SparkSession, files: list[str]) -> DataFrame:
     """The records of files in which quoted fields hold line breaks.
 
     Seen from inside a quote, a line either leaves it open or is a stop: it then closes the record properly or breaks
@@ -139,9 +170,9 @@ def _joined_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         return F.last(F.expr(sql), ignorenulls=True).over(before)
 
     # Lines compress so well beside their file's name that Spark would give a task many files to sort, several times.
-    tasks = min(len(paths), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(len(files), int(spark.conf.get("spark.sql.shuffle.partitions")))
     lines = (
-        spark.read.text(paths, lineSep="\n")
+        spark.read.text([literal_path(file) for file in files], lineSep="\n")
         .selectExpr("value", *FILE_ORDER_FROM_SCAN)
         .repartition(tasks, SOURCE_FILE)
         .withColumn("opens", F.expr(csv_text.opens_quote("value")))
