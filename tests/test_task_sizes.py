@@ -1,9 +1,14 @@
 """No task sorts a share of the input that grows with it. All records are made up for the test."""
 
-from tests.support import settings
+from tests.support import records, settings
 from tillhouse import Run
-from tillhouse.plans import silver
-from tillhouse.plans.feeds import Feed, Field
+from tillhouse.plans import cleaning, customers, gold, silver
+from tillhouse.plans.feeds import CUSTOMERS, SALES_FEEDS, Feed, Field
+
+AS_ON_ONE_CORE = {
+    "spark.sql.files.minPartitionNum": "1",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+}
 
 
 def test_a_rebuild_sorts_stored_records_in_small_splits_however_few_the_cores(spark, store, monkeypatch):
@@ -15,3 +20,42 @@ def test_a_rebuild_sorts_stored_records_in_small_splits_however_few_the_cores(sp
         silver.rebuild(store, Feed("t", (Field("id", None),), keys=("id",)), stored, Run())
     assert store.read("silver", "t").count() == 250_000
     assert splits == [3]
+
+
+def one_row(spark, feed: Feed):
+    return cleaning.typed(records(spark, feed, [(1, *"1" * len(feed.columns))]), feed)
+
+
+def many_rows(spark, feed: Feed, noisy: str):
+    """Some 40 MB of the feed's rows that do not compress, with different keys."""
+    noise = " || ".join(f"base64(unhex(sha2(concat(id, '-{seed}'), 512)))" for seed in range(6))
+    rows = spark.range(100_000, numPartitions=1).selectExpr(f"int(id) AS {feed.keys[0]}", f"{noise} AS {noisy}")
+    return rows.crossJoin(one_row(spark, feed).drop(*rows.columns))
+
+
+def test_the_fact_table_is_sorted_in_small_splits_however_few_the_cores(spark, store):
+    for feed in SALES_FEEDS:
+        rows = many_rows(spark, feed, "store_code") if feed.name == "orders" else one_row(spark, feed)
+        store.table("silver", feed.name).replace(rows)
+    with settings(spark, AS_ON_ONE_CORE):
+        gold.refresh(store)
+    shares = [count for _, count in store.read("gold", "fact_orders").groupBy("_metadata.file_name").count().collect()]
+    assert sum(shares) == 100_000 and max(shares) < 50_000
+
+
+def test_a_rebuild_sorts_shuffled_records_in_small_shares_too(spark, store):
+    stored = store.table("bronze", "customers").append(many_rows(spark, CUSTOMERS, "email"))
+    with settings(spark, AS_ON_ONE_CORE):
+        silver.rebuild(store, CUSTOMERS, stored, Run())
+    shares = [count for _, count in store.read("silver", "customers").groupBy("_metadata.file_name").count().collect()]
+    assert sum(shares) == 100_000 and max(shares) < 50_000
+
+
+def test_the_customer_history_is_merged_in_small_shares(spark, store):
+    cleaned = store.table("silver", "customers").replace(many_rows(spark, CUSTOMERS, "email"))
+    dimension, at = customers.dimension_table(store), Run().at
+    customers.initial_load(dimension, cleaned, at)
+    with settings(spark, AS_ON_ONE_CORE):
+        merged = customers.merge_customers(dimension, cleaned, at)
+    shares = [count for _, count in merged.groupBy("_metadata.file_name").count().collect()]
+    assert sum(shares) == 100_000 and max(shares) < 50_000
