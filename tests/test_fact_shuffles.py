@@ -29,3 +29,11 @@ def test_product_columns_are_added_after_the_last_shuffle_of_the_orders(spark):
     with settings(spark, NOTHING_IS_SMALL):
         last, first = (line for line in final_plan(gold.fact_orders(*feeds)).splitlines() if "Join" in line)
     assert "product_id" in last and "customer_id" in first
+
+
+def test_sales_that_all_leave_the_fact_table_are_not_shuffled(spark):
+    before = spark.range(5000).selectExpr("id AS order_id", "id % 7 AS quantity")
+    with settings(spark, NOTHING_IS_SMALL):
+        changed = incremental._changed_sales(before, before.filter("quantity > 7"))
+        assert sorted(changed.collect()) == [(n, (n % 7,), None) for n in range(5000)]
+    assert shuffled_rows(changed._jdf.queryExecution().executedPlan()) == 0

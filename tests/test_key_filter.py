@@ -5,6 +5,7 @@ import pytest
 from tests.support import final_plan, rows_of, settings
 from tillhouse.operators import joins, key_filter
 from tillhouse.operators.changes import rows_for_keys
+from tillhouse.sources.literals import frame_of
 
 
 @pytest.mark.parametrize("key_type", ["int", "decimal(10,0)"])
@@ -22,3 +23,24 @@ def test_a_batch_too_large_to_broadcast_shuffles_little_more_than_its_matches(sp
         plan = final_plan(rows_for_keys(stored, batch, ["id"]))
     assert re.search(r"Exchange hashpartitioning.*Filter.*BroadcastHashJoin.*FileScan", plan, re.DOTALL)
     assert 2000 <= key_filter._sifted(stored, batch)[0].count() < 2500
+
+
+def test_many_integer_keys_shuffle_no_row(spark):
+    edges = [-(2**63), -4097, -4096, -65, -64, -1, 0, 63, 64, 4032, 4095, 4096, 2**40, 2**63 - 1]
+    values = [None, *sorted({*edges, *range(-5000, 9000, 7), 2**63 - 2})]
+    rows = frame_of(spark, enumerate(values * 2), "place int, `a.b` bigint")
+    for wanted in ([*edges, *edges, *range(-700, 700, 3), *range(5000, 9000, 135)], [None, 2], []):
+        keys = frame_of(spark, zip(wanted), "`a.b` bigint")
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            for divide, matches in ((key_filter.with_keys, True), (key_filter.without_keys, False)):
+                found = divide(rows, keys, few=False)
+                assert "Exchange hashpartitioning" not in final_plan(found)
+                assert rows_of(found) == [row for row in enumerate(values * 2) if (row[1] in wanted) == matches]
+
+
+def test_integers_too_scattered_for_a_bitmap_are_still_divided_exactly(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
+    rows = spark.range(3000).selectExpr("xxhash64(id) AS key", "id")
+    keys = rows.filter("id % 3 = 0").select("key")
+    assert key_filter.split_by_bitmap(rows, keys) is None
+    assert rows_of(key_filter.without_keys(rows, keys, few=False), "id") == [(n,) for n in range(3000) if n % 3]
