@@ -81,3 +81,13 @@ def test_the_visits_are_not_broadcast_however_small_the_fingerprints_look(spark)
         plan = final_plan(simhash.spanning_links(fingerprints, max_distance=3, blocks=2))
     (meeting,) = (line for line in plan.splitlines() if "Join" in line and "visitor" in line)
     assert "SortMergeJoin" in meeting
+
+
+def test_no_table_with_a_row_for_each_document_is_broadcast(spark):
+    docs = materialize(corpus(spark, [f"text number {number % 40}" for number in range(60)]))
+    fingerprints = materialize(spark.range(200).selectExpr("xxhash64(id) AS fingerprint"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        kept = simhash.drop_near_duplicates(docs)
+        plans = final_plan(kept) + final_plan(simhash.spanning_links(fingerprints, max_distance=3, blocks=2))
+    assert by_id(kept, "text") == [f"text number {number}" for number in range(40)]
+    assert [line for line in plans.splitlines() if "BroadcastHashJoin" in line and "component" not in line] == []

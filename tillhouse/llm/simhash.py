@@ -4,6 +4,9 @@ Each distinct fingerprint lives at its home anchor and visits every anchor withi
 allowed distance (Afrati and others, "Anchor-points algorithms for Hamming and edit distances using MapReduce",
 2014). Comparing the visitors of an anchor with its residents therefore finds every link. Two close fingerprints
 would meet at both of their homes, so only the visit to the higher one is made.
+
+Tables with a row for each document or fingerprint are joined by sorting. Spark would judge them by their few bytes in
+a file and broadcast them, which takes over ten times as much of the submitting process's memory.
 """
 
 from collections.abc import Iterator
@@ -59,7 +62,7 @@ def drop_near_duplicates(
     names = [documents.unused_name(docs, name) for name in KEY]
     leaders = members.filter(F.col("leader") == F.struct(*KEY)).select(*KEY).toDF(*names)
     keyed = docs.withColumns(dict(zip(names, documents.key())))
-    return first_per_key(keyed.join(leaders, names, "left_semi"), names, names).drop(*names)
+    return first_per_key(keyed.join(leaders.hint("merge"), names, "left_semi"), names, names).drop(*names)
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, blocks: int | None) -> DataFrame:
@@ -72,10 +75,12 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, blocks: int
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first")))
     blocks = blocks or (2 if distinct.count() <= TWO_BLOCK_FINGERPRINTS else 3)
     components = connected_components(spanning_links(distinct.select("fingerprint"), max_distance, blocks))
-    linked = materialize(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"))
+    components = components.withColumnRenamed("node", "fingerprint")
+    linked = materialize(distinct.hint("merge").join(components, "fingerprint"))
     leaders = lookup(linked, linked.groupBy("component").agg(F.min("first").alias("leader")), ["component"])
-    classes = distinct.join(leaders.select("fingerprint", "leader"), "fingerprint", "left")
-    return lookup(prints, classes.select("fingerprint", F.coalesce("leader", "first").alias("leader")), ["fingerprint"])
+    classes = distinct.join(leaders.select("fingerprint", "leader").hint("merge"), "fingerprint", "left")
+    classes = classes.select("fingerprint", F.coalesce("leader", "first").alias("leader"))
+    return lookup(prints, classes.hint("merge"), ["fingerprint"])
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -129,7 +134,7 @@ def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
 
 def _listed(residents: DataFrame) -> DataFrame:
     """The `residents` of each anchor in lists of bounded length."""
-    lists = residents.groupBy("anchor").agg(F.ceil(F.count("*") / RESIDENTS_PER_LIST).alias("lists"))
+    lists = residents.groupBy("anchor").agg(F.ceil(F.count("*") / RESIDENTS_PER_LIST).alias("lists")).hint("merge")
     dealt = lookup(residents, lists, ["anchor"]).groupBy("anchor", F.pmod(F.xxhash64("resident"), F.col("lists")))
     return dealt.agg(F.collect_list("resident").alias("residents")).select("anchor", "residents")
 
