@@ -50,3 +50,11 @@ def test_a_batch_of_the_order_stream_is_matched_evenly(spark, store, feeds, tmp_
     lookups = (cleaning.valid(feeds[feed.name], feed) for feed in (PRODUCTS, CUSTOMERS))
     assert [row.total_orders for row in keep_daily_sales(store, stream, *lookups).collect()] == [ORDER_COUNT]
     assert_written_evenly(store.read("state", "order_contributions"))
+
+
+def test_hot_keys_are_found_without_a_count_for_every_key(spark, monkeypatch):
+    rows = spark.range(ORDER_COUNT).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    groups, take = [], type(rows).take
+    monkeypatch.setattr(type(rows), "take", lambda counts, most: groups.append(counts.count()) or take(counts, most))
+    assert joins.salted_lookup(rows, spark.range(ORDER_COUNT).toDF("key"), ["key"]).count() == ORDER_COUNT
+    assert max(groups) < 1000
