@@ -1,8 +1,9 @@
 """No task sorts a share of the input that grows with it. All records are made up for the test."""
 
-from tests.support import records, settings
+from tests.support import land, records, settings
 from tillhouse import Run
-from tillhouse.plans import cleaning, customers, gold, silver
+from tillhouse.operators import joins
+from tillhouse.plans import cleaning, customers, gold, master, silver
 from tillhouse.plans.feeds import CUSTOMERS, SALES_FEEDS, Feed, Field
 
 AS_ON_ONE_CORE = {
@@ -59,3 +60,18 @@ def test_the_customer_history_is_merged_in_small_shares(spark, store):
         merged = customers.merge_customers(dimension, cleaned, at)
     shares = [count for _, count in merged.groupBy("_metadata.file_name").count().collect()]
     assert sum(shares) == 100_000 and max(shares) < 50_000
+
+
+def test_a_run_takes_more_partitions_than_the_session_has_if_its_records_need_them(spark, store, landing, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 500)
+    for feed in SALES_FEEDS:
+        lines = (f"{key}" + ",2025" * (len(feed.columns) - 1) for key in range(3000))
+        land(landing, f"landing/{feed.name}/a.csv", "\n".join([",".join(feed.columns), *lines]))
+    land(landing, "landing/exchange_rates/a.json", '{"base": "USD", "rates": {"EUR": 0.90}}')
+    one_partition = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    with settings(spark, one_partition | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        master.run_all(store, landing, Run())
+    for feed in SALES_FEEDS:
+        shares = dict(store.read("silver", feed.name).groupBy("_metadata.file_name").count().collect()).values()
+        assert sum(shares) == 3000 and max(shares) < 600
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
