@@ -1,8 +1,11 @@
 """Loading folders of many small files. The files, odd ones included, are made up for the test."""
 
 import gzip
+from pathlib import Path
 
-from tests.support import final_plan, land, rows_of
+from pyspark.sql import DataFrameReader
+
+from tests.support import final_plan, land, rows_of, settings
 from tillhouse import Run
 from tillhouse.plans import bronze
 from tillhouse.plans.control import Source
@@ -64,3 +67,27 @@ def test_many_small_files_give_the_same_records_without_a_csv_reader_for_each(sp
     monkeypatch.setattr(csv_files, "FEW_FILES", len(paths))
     assert together == in_order()
     assert list(map(len, together)) == [20 * 9 + 3, 20 * 8 + 3]
+
+
+def test_a_load_reads_small_files_without_looking_them_up_again(store, landing, monkeypatch):
+    for number in range(150):
+        land(landing, f"in/{number} [é] %20.csv", f"a,b\n{number},x\n{number}")
+    land(landing, "in/packed.csv.gz", gzip.compress(b"b,a\ny,packed,surplus"))
+    land(landing, "in/large.csv", "b,a\n" + "y" * 300_000 + ",large")
+    looked_up, load = [], DataFrameReader.load
+    monkeypatch.setattr(DataFrameReader, "load", lambda *given, **more: looked_up.append(given) or load(*given, **more))
+    stored = bronze.ingest(store, Source("feed", "in", "csv_lines", "feed"), landing, Run())
+    small = [(str(number), reason) for number in range(150) for reason in (None, "too_few_fields")]
+    expected = [*small, ("packed", "too_many_fields"), ("large", None)]
+    assert rows_of(stored, "a", "_rescue_reason") == sorted(expected, key=lambda row: row[0])
+    assert looked_up == []
+    assert [source.name for source in Path(store.checkpoint("bronze/feed")).glob("*/sources/*")] == ["0"]
+
+
+def test_the_larger_ones_of_many_small_files_are_shared_between_tasks(spark, store, landing):
+    for number in range(200):
+        land(landing, f"in/{number}.csv", "a" + "\n123456789" * (2000 if number < 40 else 1))
+    with settings(spark, {"spark.sql.files.minPartitionNum": "8"}):
+        stored = bronze.ingest(store, Source("feed", "in", "csv_lines", "feed"), landing, Run())
+    shares = dict(stored.groupBy("_metadata.file_name").count().collect()).values()
+    assert sum(shares) == 80_160 and max(shares) <= 20_000

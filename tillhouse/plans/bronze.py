@@ -21,7 +21,7 @@ from tillhouse.plans.feeds import RETAIL_FEEDS, Feed
 from tillhouse.run import Run, in_parallel, utc_now
 from tillhouse.sources.csv_files import CsvBatch, files_with_open_quotes
 from tillhouse.sources.database import Database, TablePath, read_database_table
-from tillhouse.sources.files import FileSystem, is_plain_name, literal_path
+from tillhouse.sources.files import FileSystem, SmallFiles, is_plain_name, literal_path
 from tillhouse.sources.json_lines import read_json_lines
 from tillhouse.sources.landed import (
     RESCUE_REASON,
@@ -138,8 +138,8 @@ class _Load:
     def take_files(self, landing: Landing, feed: Feed) -> None:
         folder = _folder(self.store.spark, self.source, landing)
 
-        def take(spark: SparkSession, files: list[str], batch: str) -> None:
-            read = _reader(spark, folder, files, self.source.file_format, feed, self._table.schema())
+        def take(spark: SparkSession, files: list[str], batch: str, small: SmallFiles | None) -> None:
+            read = _reader(spark, folder, files, self.source.file_format, feed, self._table.schema(), small)
 
             def with_lines_joined(stored: DataFrame) -> DataFrame | None:
                 spanning = self.source.file_format == "csv" and files_with_open_quotes(stored)
@@ -148,7 +148,8 @@ class _Load:
             self._report(self._table.append(self._stamped(read(())), batch, with_lines_joined))
 
         checkpoint = self.store.checkpoint(f"bronze/{self.source.target}/{_digest(*self.source)}")
-        for_new_files(self.store.spark, folder, checkpoint, take, landing.files_per_batch)
+        is_csv = "csv" in EXTENSIONS[self.source.file_format]
+        for_new_files(self.store.spark, folder, checkpoint, take, landing.files_per_batch, with_texts=is_csv)
 
     def take_database_rows(self, landing: Landing) -> None:
         """The batch is named after what is stored and not after the clock, so a restart finds it again."""
@@ -193,7 +194,13 @@ def _folder(spark: SparkSession, source: Source, landing: Landing) -> str:
 
 
 def _reader(
-    spark: SparkSession, folder: str, files: list[str], file_format: str, feed: Feed, known: StructType
+    spark: SparkSession,
+    folder: str,
+    files: list[str],
+    file_format: str,
+    feed: Feed,
+    known: StructType,
+    small: SmallFiles | None,
 ) -> Callable[[Collection[str]], DataFrame]:
     """A function that gives the records of a batch, when told the CSV files whose records may span lines."""
     strays = _strays(spark, folder, files, file_format)
@@ -205,7 +212,7 @@ def _reader(
     if file_format == "json":
         keys = feed.delivered_columns
         return lambda spanning: stack([read_json_lines(spark, own, known.names, keys, feed.json_objects), *rescued])
-    batch = CsvBatch(spark, own, known.names)
+    batch = CsvBatch(spark, own, known.names, small)
     return lambda spanning: stack([batch.records(spanning), *rescued])
 
 

@@ -5,15 +5,15 @@ therefore read on its own, and records are joined to the layout of their file.
 
 Files are read line by line, so that one of any size is split between tasks and every line may end in LF or CRLF. A
 line that leaves a quote open is rescued. In format `csv_lines` that is all. In format `csv` the files with such lines
-are read again, and the lines of a record whose quote is properly closed further on are joined. Of a batch
-with many files, the small ones are read whole and then cut into the same lines.
+are read again, and the lines of a record whose quote is properly closed further on are joined. Of a stream,
+or a batch with many files, the small ones are read whole and then cut into the same lines.
 """
 
 import logging
+import re
 import uuid
 from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,8 +25,9 @@ from tillhouse.functions.names import quoted, stored_names
 from tillhouse.operators.dedupe import stack
 from tillhouse.sources.files import (
     FEW_FILES,
+    UNCOMPRESSED,
     Head,
-    heads_of,
+    SmallFiles,
     lines_after_head,
     listed_files,
     literal_path,
@@ -48,8 +49,6 @@ OPEN_QUOTE = "unclosed_quote"
 _HEADER_CHARACTERS = 16 * 1024**2
 # The layouts of any usual batch are far below this. Beyond it, records are shuffled to them instead.
 _BROADCAST_BYTES = 16 * 1024**2
-# Spark tells by its name whether a file must be unpacked.
-_UNCOMPRESSED = (".csv", ".txt")
 # What Spark's CSV reader does not skip as blank.
 _NOT_BLANK = r"[^\x00-\x20]"
 # With a separator and a quote that no line holds, the CSV reader gives whole lines, less each file's header.
@@ -59,14 +58,18 @@ log = logging.getLogger(__name__)
 
 
 class CsvBatch:
-    """Some files with their headers, for a table that already has the `known` columns."""
+    """Some files with their headers, for a table that already has the `known` columns.
 
-    def __init__(self, spark: SparkSession, files: Sequence[str], known: Collection[str] = ()):
+    A caller that has a scan of the `small` ones among them passes it, so that Spark need not look up each again.
+    """
+
+    def __init__(
+        self, spark: SparkSession, files: Sequence[str], known: Collection[str] = (), small: SmallFiles | None = None
+    ):
         self._spark, self._known = spark, known
-        # Headers and records share a scan, so that Spark looks up each file once.
-        self._texts = cache(small_texts)
-        plain = tuple(file for file in files if file.lower().endswith(_UNCOMPRESSED))
-        self._small = heads_of(self._texts(spark, plain), _HEADER_CHARACTERS) if len(plain) > FEW_FILES else {}
+        if not small and len(plain := [file for file in files if re.search(UNCOMPRESSED, file)]) > FEW_FILES:
+            small = SmallFiles.of(small_texts(spark, plain))
+        self._texts, self._small = (small.texts, small.heads(_HEADER_CHARACTERS)) if small else (None, {})
         others = [file for file in files if file not in self._small]
         heads = self._small | dict(zip(others, read_heads(spark, others, _HEADER_CHARACTERS) if others else []))
         self._heads = [heads[file] for file in files]
@@ -94,7 +97,8 @@ class CsvBatch:
         return self._small_file_lines if head.path in self._small else _single_lines
 
     def _small_file_lines(self, spark: SparkSession, files: list[str]) -> DataFrame:
-        lines = self._texts(spark, tuple(files)).select(F.explode(lines_after_head("value")).alias("line"), "_metadata")
+        texts = self._texts if len(files) == len(self._small) else small_texts(spark, files)
+        lines = texts.select(F.explode(lines_after_head("value")).alias("line"), "_metadata")
         return _as_records(lines.filter(F.col("line").rlike(_NOT_BLANK)))
 
 
