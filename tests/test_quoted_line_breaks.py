@@ -1,6 +1,6 @@
 """CSV files whose records span lines. The files are made up for the test."""
 
-from tests.support import land, rows_of
+from tests.support import land, rows_of, settings
 from tillhouse.sources.csv_files import read_csv
 
 
@@ -10,3 +10,12 @@ def test_files_with_quoted_line_breaks_are_not_all_sorted_by_one_task(spark, lan
     found = rows_of(joined.selectExpr("a", "b", "spark_partition_id()"))
     assert [row[:2] for row in found] == sorted((str(number), "x\ny") for number in range(40))
     assert len({task for *_, task in found}) >= 4
+
+
+def test_more_files_get_more_sorting_tasks_however_few_partitions_the_session_has(spark, landing):
+    paths = [land(landing, f"in/{number}.csv", f'a,b\n{number},"x\n{"y" * 300_000}"') for number in range(40)]
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        joined = read_csv(spark, [f"file:{path}" for path in paths])
+        found = rows_of(joined.selectExpr("int(a)", "length(b)", "spark_partition_id()"))
+    assert [row[:2] for row in found] == [(number, 300_002) for number in range(40)]
+    assert len({task for *_, task in found}) >= 12

@@ -49,6 +49,8 @@ OPEN_QUOTE = "unclosed_quote"
 _HEADER_CHARACTERS = 16 * 1024**2
 # The layouts of any usual batch are far below this. Beyond it, records are shuffled to them instead.
 _BROADCAST_BYTES = 16 * 1024**2
+# So many small files hold 16 MB at most.
+_SMALL_FILES_PER_SORT = 64
 # What Spark's CSV reader does not skip as blank.
 _NOT_BLANK = r"[^\x00-\x20]"
 # With a separator and a quote that no line holds, the CSV reader gives whole lines, less each file's header.
@@ -93,9 +95,15 @@ class CsvBatch:
 
     def _reader_of(self, head: Head, spanning: Collection[str]) -> Callable[[SparkSession, list[str]], DataFrame]:
         if head.uri in spanning:
-            return _joined_lines
+            return self._spanning_records
         return self._small_file_lines if head.path in self._small else _single_lines
 
+    def _spanning_records(self, spark: SparkSession, files: list[str]) -> DataFrame:
+        """Tasks are added with the files, beyond the session's partitions if need be, so that no share grows."""
+        small = sum(file in self._small for file in files)
+        usual = min(len(files), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return _joined_lines(spark, files, max(usual, len(files) - small + small // _SMALL_FILES_PER_SORT))
+
     def _small_file_lines(self, spark: SparkSession, files: list[str]) -> DataFrame:
         texts = self._texts if len(files) == len(self._small) else small_texts(spark, files)
         lines = texts.select(F.explode(lines_after_head("value")).alias("line"), "_metadata")
@@ -159,7 +167,7 @@ def _as_records(lines: DataFrame) -> DataFrame:
     return lines.selectExpr(f"{without_line_end('line')} AS record", *FILE_ORDER_FROM_SCAN)
 
 
-def _joined_lines(spark: SparkSession, files: list[str]) -> DataFrame:
+def _joined_lines(spark: SparkSession, files: list[str], tasks: int) -> DataFrame:
     """The records of files in which quoted fields hold line breaks.
 
     Seen from inside a quote, a line either leaves it open or is a stop: it then closes the record properly or breaks
@@ -174,7 +182,6 @@ def _joined_lines(spark: SparkSession, files: list[str]) -> DataFrame:
         return F.last(F.expr(sql), ignorenulls=True).over(before)
 
     # Lines compress so well beside their file's name that Spark would give a task many files to sort, several times.
-    tasks = min(len(files), int(spark.conf.get("spark.sql.shuffle.partitions")))
     lines = (
         spark.read.text([literal_path(file) for file in files], lineSep="\n")
         .selectExpr("value", *FILE_ORDER_FROM_SCAN)
